@@ -1,0 +1,67 @@
+"""Equi-joins in which one key, such as a promoted listing, may hold a large share of the rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 4096
+MAX_HOT_KEYS = 2048
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to ``table`` on ``keys``, without sending all rows of a key to one task.
+
+    A table within Spark's broadcast threshold is left to the optimizer, which broadcasts it. Beyond that, the rows
+    of each heavy key are dealt out by a hash of ``spread_by`` to as many salts as they need, and the table's rows
+    for that key are copied to every salt. Other keys are not copied at all.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return _join(rows, table, keys, how, nulls_match)
+
+    hot = F.broadcast(_hot_keys(rows, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = _join(rows, hot, keys, "left", True).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = _join(table, hot, keys, "left", True).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
+    """The join condition between two aliased frames under which null equals null."""
+    return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The heaviest keys and their number of salts.
+
+    The limit bounds the broadcast. A key beyond it is joined unsalted, and holds under 1/2048 of the rows.
+    """
+    heavy = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    return heavy.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    pairs = [(F.col(own), F.col(their)) for own, their in theirs.items()]
+    condition = reduce(and_, (own.eqNullSafe(their) if nulls_match else own == their for own, their in pairs))
+    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
