@@ -1 +1,18 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
+"""Scalar rules as Spark SQL expressions.
+
+Each function takes and returns expression text. The same rule can therefore serve a DataFrame and a view in the
+catalog, and a plan is handed to Spark in a few calls instead of one for every operator.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def quoted(text: str) -> str:
+    """A string literal. The dollar sign is escaped too, because Spark would substitute ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,92 +1,113 @@
-"""Calendar arithmetic on ``TIMESTAMP_NTZ`` columns.
+"""Calendar arithmetic on ``TIMESTAMP_NTZ`` values.
 
 ``date_trunc`` and ``date_format`` pass through the session time zone and shift times that fall into a daylight-saving
 gap. These functions do not, so results are the same in every session.
 """
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Moment = str | date
 
 GRAINS = ("hour", "day", "week", "month", "quarter", "year")
 UNKNOWN_MONTH = 0
 
+# Names of the day's six-hour quarters, from midnight.
+TIME_SLOTS = ("Sáng sớm", "Sáng", "Chiều", "Tối")
+# Hours at whose first minute marketplaces open their flash sales.
+FLASH_SALE_HOURS = (0, 9, 12, 21)
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 _CLOCK_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def instant(value: str | date) -> Column:
+def instant(value: Moment) -> str:
     """A literal wall-clock time, from a ``datetime``, a ``date`` or their ISO text."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(value))}'"
+
+
+def day_of(time: str) -> str:
+    return f"CAST({time} AS DATE)"
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> str:
     """The first day of the calendar month."""
-    return F.trunc(F.to_date(time), "month")
+    return f"trunc({day_of(time)}, 'month')"
 
 
-def month_key(time: Column | str) -> Column:
+def month_key(time: str) -> str:
     """``yyyymm``, or ``UNKNOWN_MONTH`` without a time, so that it can name a partition."""
-    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(UNKNOWN_MONTH))
+    return f"coalesce(year({time}) * 100 + month({time}), {UNKNOWN_MONTH})"
 
 
-def date_key(time: Column | str) -> Column:
-    return F.year(time) * 10000 + F.month(time) * 100 + F.dayofmonth(time)
+def date_key(time: str) -> str:
+    return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
 
 
-def time_key(time: Column | str) -> Column:
-    return F.hour(time) * 100 + F.minute(time)
+def time_key(time: str) -> str:
+    return f"(hour({time}) * 100 + minute({time}))"
 
 
-def iso_weekday(time: Column | str) -> Column:
+def iso_weekday(time: str) -> str:
     """1 for Monday to 7 for Sunday."""
-    return F.weekday(time) + 1
+    return f"(weekday({time}) + 1)"
+
+
+def day_name(time: str) -> str:
+    return f"array{WEEKDAYS}[weekday({time})]"
+
+
+def is_weekend(time: str) -> str:
+    return f"({iso_weekday(time)} >= 6)"
+
+
+def time_slot(time: str) -> str:
+    return f"array{TIME_SLOTS}[CAST(hour({time}) DIV 6 AS INT)]"
+
 
+def is_flash_sale_hour(time: str) -> str:
+    return f"(hour({time}) IN {FLASH_SALE_HOURS})"
 
-def is_weekend(time: Column | str) -> Column:
-    return iso_weekday(time) >= 6
 
+def is_flash_sale_frame(time: str) -> str:
+    return f"({is_flash_sale_hour(time)} AND minute({time}) = 0)"
 
-def period_start(time: Column | str, grain: str) -> Column:
+
+def day_kind(time: str) -> str:
+    """'double' for dates such as 5/5 and 'mid_month' for the 15th, when campaigns run; otherwise 'ordinary'."""
+    return f"CASE day({time}) WHEN month({time}) THEN 'double' WHEN 15 THEN 'mid_month' ELSE 'ordinary' END"
+
+
+def is_campaign_day(time: str) -> str:
+    return f"({day_kind(time)} != 'ordinary')"
+
+
+def period_start(time: str, grain: str) -> str:
     """The start of the hour, day, week (from Monday), month, quarter or year."""
     if grain not in GRAINS:
         raise ValueError(f"unknown time grain {grain!r}; choose from {', '.join(GRAINS)}")
     if grain == "hour":
-        return _midnight(time) + F.make_dt_interval(hours=F.hour(time))
-    if grain == "day":
-        return _midnight(time)
-    return F.trunc(F.to_date(time), grain).cast("timestamp_ntz")
+        return f"({_midnight(time)} + make_dt_interval(0, hour({time})))"
+    return _midnight(time if grain == "day" else f"trunc({day_of(time)}, '{grain}')")
 
 
-def quarter_hour(time: Column | str) -> Column:
+def quarter_hour(time: str) -> str:
     """The start of the clock quarter hour."""
-    minute = F.minute(time)
-    return _midnight(time) + F.make_dt_interval(hours=F.hour(time), mins=minute - minute % 15)
-
-
-def seconds(count: int) -> Column:
-    """A literal duration."""
-    return F.make_dt_interval(secs=F.lit(count))
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, cut toward zero."""
-    return (end - start).cast("bigint")
+    return f"({_midnight(time)} + make_dt_interval(0, hour({time}), minute({time}) - minute({time}) % 15))"
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+def micros_between(start: str, end: str) -> str:
+    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
 
 
-def clock_text(time: Column) -> Column:
+def clock_text(time: str) -> str:
     """``yyyy-MM-dd HH:mm:ss``, the form that times have in messages."""
-    return F.substring_index(time.cast("string"), ".", 1)
+    return f"substring_index(CAST({time} AS STRING), '.', 1)"
 
 
-def parse_clock_text(text: Column) -> Column:
+def parse_clock_text(text: str) -> str:
     """The inverse of ``clock_text``; null for any other form and for impossible dates."""
-    return F.when(text.rlike(_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
+    return f"CASE WHEN {text} RLIKE r'{_CLOCK_TEXT}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
-def _midnight(time: Column | str) -> Column:
-    return F.to_date(time).cast("timestamp_ntz")
+def _midnight(time: str) -> str:
+    return f"CAST({day_of(time)} AS TIMESTAMP_NTZ)"

@@ -4,70 +4,78 @@ Values are held as ``VARIANT``, which keeps apart what a typed ``from_json`` wou
 a JSON null, the number 3, the number 3.0 and the string "3".
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# Skips over strings and punctuation to the next number token.
+from pricetide.functions import quoted
+
+# Skips over strings, words and punctuation to the next number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def with_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+def object_with(*keys: str) -> str:
+    """The type of a JSON object of which these keys are wanted."""
+    return f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
+
+
+def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the struct column ``name``: ``text`` read with ``schema``, or null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     element of a list whose second is its own hash, which only comes out in that place if nothing stands between.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    parsed = F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_variant_get(sealed, "$[0]", schema))
-    # Behind a generator the text is parsed once; a projection would be copied into every later filter.
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    seal = f"xxhash64({text})"
+    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _sealed")
+    intact = f"try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}"
+    parsed = f"CASE WHEN {intact} THEN try_variant_get(_sealed, '$[0]', '{schema}') END"
+    return sealed.selectExpr("* EXCEPT (_sealed)", f"{once(parsed)} AS {name}")
 
 
-def is_absent(value: Column) -> Column:
-    return value.isNull()
+def once(value: str) -> str:
+    """A costly value, computed once per row. As a plain projection it would be copied into every later filter."""
+    return f"explode(array({value}))"
 
 
-def has_value(value: Column) -> Column:
+def has_value(value: str) -> str:
     """True if the key is there and not a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> str:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'; null for an absent key."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isNotNull(), "number")
-    )
-
-
-def int32(value: Column) -> Column:
+    return f"""
+        CASE left(schema_of_variant({value}), 4)
+            WHEN 'STRI' THEN 'string' WHEN 'BIGI' THEN 'number' WHEN 'DECI' THEN 'number' WHEN 'DOUB' THEN 'number'
+            WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
+        END"""
+
+
+def int32(value: str) -> str:
     """The value if it is a JSON integer within 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS INT) END"
 
 
-def plain_text(value: Column) -> Column:
-    """A string's decoded content, or any other value as JSON; null for JSON nulls and absent keys."""
-    return value.cast("string")
+def text_of(value: str, document: str, path: str) -> str:
+    """A string's decoded content, or a number as it is spelled at ``path`` of the ``document``; null for nulls."""
+    is_fraction = f"left(schema_of_variant({value}), 4) IN ('DECI', 'DOUB')"
+    return f"IF({is_fraction}, {_spelling(document, path)}, CAST({value} AS STRING))"
 
 
-def exact_text(value: Column, document: Column, path: Column | str) -> Column:
-    """Like ``plain_text``, but numbers keep their spelling, so that the ids 12.10 and 12.1 stay different.
+def respelled(text: str, document: str, path: str) -> str:
+    """Like ``text_of``, for a value that ``from_json`` has already read as a string."""
+    return rf"IF({text} RLIKE r'^-?[0-9]+\.', {_spelling(document, path)}, {text})"
 
-    Parsing normalises fractions and exponents. For those rare values, the ``document`` is read again with its
-    numbers put in quotes, and the value is taken from ``path``.
-    """
-    kind = F.schema_of_variant(value)
-    quoted = F.try_parse_json(F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"'))
-    normalised = kind.startswith("DECIMAL") | (kind == "DOUBLE")
-    return F.when(normalised, F.try_variant_get(quoted, path, "string")).otherwise(plain_text(value))
+
+def or_default(value: str, text: str, default: str) -> str:
+    """``default`` if the key is absent, else ``text``. A JSON null is not absent."""
+    return f"IF({value} IS NULL, {quoted(default)}, {text})"
 
 
-def to_json_line(**fields: Column) -> Column:
+def json_line(**fields: str) -> str:
     """One line of JSON with exactly these keys; missing values are written as null."""
-    return F.to_json(F.struct(*(value.alias(key) for key, value in fields.items())), {"ignoreNullFields": "false"})
+    members = ", ".join(f"'{key}', {value}" for key, value in fields.items())
+    return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
+
+
+def _spelling(document: str, path: str) -> str:
+    """Parsing turns 12.10 into 12.1. For such rare values the document is read again with its numbers in quotes."""
+    return f"""get_json_object(regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"$2"'), {path})"""

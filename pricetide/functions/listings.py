@@ -1,62 +1,71 @@
 """What can be read from a listing's title and link."""
 
-import sys
 import unicodedata
 from functools import cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Ways in which titles state a pack size, most trusted first: "x2"; "combo 3", "lốc 4"; "6 gói", "12 lon".
 PACK_PATTERNS = (
     r"x\s*(\d+)",
     r"(?:combo|set|mua|lốc|thùng)\s*(\d+)",
     r"(\d+)\s*(?:gói|hộp|bịch|chai|lon|cuộn)",
 )
+# What a listing gets when the marketplace names no brand, and the unit of every listing ("piece").
+NO_BRAND = "No Brand"
+DEFAULT_UNIT = "Cái"
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
-def pack_rule(title: Column) -> Column:
+def pack_rule(title: str) -> str:
     """The number of the first pack pattern that matches the title, from 1; 0 if none does."""
-    matches = _pack_digits(title, whole_words=False)
-    return F.coalesce(*(F.when(digits != "", rule) for rule, digits in enumerate(matches, start=1)), F.lit(0))
+    matches = enumerate(_pack_digits(title, whole_words=False), start=1)
+    return "CASE " + " ".join(f"WHEN {digits} IS NOT NULL THEN {rule}" for rule, digits in matches) + " ELSE 0 END"
 
 
-def pack_quantity(title: Column, whole_words: bool = False) -> Column:
+def pack_quantity(title: str, whole_words: bool = False) -> str:
     """How many items the title says a pack holds: 1 if it says nothing, null if the number exceeds 64 bits.
 
     By default a pattern may match inside a word, as scrapers have always read titles, so "Max 500ml" is a pack
     of 500. With ``whole_words`` a match must not touch a letter or digit on either side.
     """
-    found = [F.nullif(digits, F.lit("")) for digits in _pack_digits(title, whole_words)]
-    return F.translate(F.coalesce(*found, F.lit("1")), *_foreign_digits()).try_cast("bigint")
+    foreign, plain = _foreign_digits()
+    digits = f"coalesce({', '.join(_pack_digits(title, whole_words))}, '1')"
+    return f"try_cast(translate({digits}, '{foreign}', '{plain}') AS BIGINT)"
 
 
-def item_name(title: Column) -> Column:
+def item_name(title: str) -> str:
     """The title in lower case with single spaces, under which listings of one item meet; null if it is blank."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(title), r"\s+", " ")), F.lit(""))
+    return rf"nullif(trim(regexp_replace(lower({title}), r'\s+', ' ')), '')"
+
+
+def title_tokens(title: str) -> str:
+    """The title's lower-cased runs of letters and digits, in their order."""
+    return f"regexp_extract_all(lower({title}), r'[{_WORD_CHARACTERS}]+', 0)"
 
 
-def title_words(title: Column) -> Column:
-    """The sorted set of the title's lower-cased runs of letters and digits."""
-    words = F.regexp_extract_all(F.lower(title), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
-    return F.sort_array(F.array_distinct(words))
+def title_words(title: str) -> str:
+    """The sorted set of the title's tokens."""
+    return f"sort_array(array_distinct({title_tokens(title)}))"
 
 
-def link_host(link: Column) -> Column:
+def link_host(link: str) -> str:
     """The text between a leading ``https://`` and the next slash; null for links of another form."""
-    return F.get(F.regexp_extract_all(link, F.lit(r"\Ahttps://([^/]*)/"), 1), 0)
+    return _first_group(link, r"\Ahttps://([^/]*)/")
 
 
-def _pack_digits(title: Column, whole_words: bool) -> list[Column]:
+def _pack_digits(title: str, whole_words: bool) -> list[str]:
     edge = f"[^{_WORD_CHARACTERS}]"
     before, after = (rf"(?:\A|{edge})", rf"(?:\z|{edge})") if whole_words else ("", "")
-    return [F.regexp_extract(F.lower(title), f"(?U){before}{pattern}{after}", 1) for pattern in PACK_PATTERNS]
+    return [_first_group(f"lower({title})", f"(?U){before}{pattern}{after}") for pattern in PACK_PATTERNS]
+
+
+def _first_group(text: str, pattern: str) -> str:
+    """Null without a match, where ``regexp_extract`` would give empty text."""
+    return f"get(regexp_extract_all({text}, r'{pattern}', 1), 0)"
 
 
 @cache
 def _foreign_digits() -> tuple[str, str]:
     """All decimal digits beyond ASCII, such as full-width ones, and the ASCII digits of the same values."""
-    digits = "".join(filter(str.isdecimal, map(chr, range(128, sys.maxunicode + 1))))
+    digits = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x20000))))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)

@@ -1,30 +1,24 @@
-"""Price arithmetic. Quotients are rounded in whole numbers, so no result depends on floating point."""
+"""Price arithmetic. Quotients are worked out in whole numbers, so no result depends on floating point."""
 
-from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def rounded_quotient(numerator: Column, denominator: Column, precision: int = 12) -> Column:
+def rounded_quotient(numerator: str, denominator: str, precision: int = 12) -> str:
     """The quotient of two integers, rounded half away from zero to two decimals; null when dividing by zero."""
-    top = numerator.cast("bigint")
-    bottom = F.nullif(denominator.cast("bigint"), F.lit(0))
-    half = F.when(top < 0, -F.abs(bottom)).otherwise(F.abs(bottom))
-    hundredths = F.call_function("div", top * 200 + half, bottom * 2)
-    return (hundredths * F.lit(Decimal("0.01"))).cast(f"decimal({precision},2)")
+    top, bottom = f"CAST({numerator} AS BIGINT)", f"CAST({denominator} AS BIGINT)"
+    hundredths = f"({top} * 200 + IF({top} < 0, -1, 1) * abs({bottom})) DIV ({bottom} * 2)"
+    exact = f"CAST(CAST({hundredths} AS DECIMAL({precision}, 0)) * 0.01 AS DECIMAL({precision}, 2))"
+    return f"CASE WHEN {bottom} != 0 THEN {exact} END"
 
 
-def unit_price(sale_price: Column, pack_quantity: Column) -> Column:
+def unit_price(sale_price: str, pack_quantity: str) -> str:
     """The price of one item of a pack; null if the pack size is zero or unknown."""
     return rounded_quotient(sale_price, pack_quantity)
 
 
-def percent_change(start: Column, end: Column, of: Column, precision: int = 12) -> Column:
+def percent_change(start: str, end: str, of: str, precision: int = 12) -> str:
     """``end - start`` as a percentage of ``of``, to two decimals."""
-    return rounded_quotient((end.cast("bigint") - start) * 100, of, precision)
+    return rounded_quotient(f"(CAST({end} AS BIGINT) - {start}) * 100", of, precision)
 
 
-def at_most_percent(price: Column, percent: int, of: Column) -> Column:
+def at_most_percent(price: str, percent: int, of: str) -> str:
     """Whether ``price`` is at or below exactly ``percent`` percent of ``of``."""
-    return price.cast("bigint") * 100 <= of.cast("bigint") * percent
+    return f"({price} * 100L <= {of} * {percent:d}L)"

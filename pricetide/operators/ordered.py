@@ -1,88 +1,99 @@
-"""Running values over sequences that are too long for one task.
+"""Running values over sequences, some of which may be too long for one task.
 
-A window partitioned by product sorts all rows of a product in one task. Here rows are range-partitioned by key and
-order instead, which cuts a long sequence into consecutive chunks of even size. Windows run inside the chunks, and
-each chunk is told what came before it. Only a sequence that crosses a chunk boundary needs that, so there is at
-most one such carry row per shuffle partition, whatever the size of the data.
+A window partitioned by product sorts all rows of a product in one task. That is used for ordinary keys only. The
+rows of heavy keys are range-partitioned by key and order, which cuts them into consecutive chunks of even size
+however they are spread over time. Windows run inside the chunks, and each chunk is told what came before it. Only
+a sequence that crosses a chunk boundary needs that, so there is at most one such carry row per shuffle partition.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.lookup import same_keys
-from pricetide.sources.files import materialize
+from pricetide.functions import named
+from pricetide.operators.joins import heavy_keys, join_on, key_hash
+from pricetide.sources.scratch import materialize
 
-_CHUNK = "_chunk"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over earlier rows. ``combine`` joins the results of two stretches, which may be null."""
+    """An ``aggregate`` of ``value`` over earlier rows.
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    ``combine`` joins the result for the ``{near}`` rows of the same chunk with that for the ``{far}`` rows of earlier
+    chunks. Either is null where there are no such rows.
+    """
+
+    value: str
+    aggregate: str
+    combine: str
+    last_row_only: bool = False
+
+    def over(self, window: str) -> str:
+        if self.last_row_only:
+            return f"lag({self.value}) OVER ({window})"
+        return f"{self.aggregate}({self.value}) OVER ({window} {_BEFORE})"
 
 
-def total(value: Column) -> Running:
+def total(value: str) -> Running:
     """The sum over earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Running(value, "sum", "coalesce({near}, 0) + coalesce({far}, 0)")
+
+
+def greatest(value: str) -> Running:
+    return Running(value, "max", "greatest({near}, {far})")
 
 
-def greatest(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+def least(value: str) -> Running:
+    return Running(value, "min", "least({near}, {far})")
 
 
 def previous(*columns: str) -> Running:
     """The previous row's ``columns`` as a struct, null for the first row. They must start with the order columns."""
-    return greatest(F.struct(*columns))
+    return Running(f"struct({', '.join(columns)})", "max", "coalesce({near}, {far})", last_row_only=True)
 
 
 def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
     """Add each of ``running``, taken over the rows of the same keys that come strictly before in ``order``.
 
-    ``order`` must be unique within the keys. Without keys, all rows are one sequence.
+    A running value may use those named before it. ``order`` must be unique within the keys; without keys, all rows
+    are one sequence. ``rows`` is read more than once, so it should be cheap to read or materialized.
     """
-    chunks = _in_chunks(rows.repartitionByRange(*keys, *order))
-    within = _before(Window.partitionBy(_CHUNK, *keys).orderBy(*order))
-    across = _before(Window.partitionBy(*keys).orderBy(_CHUNK))
-
-    totals = chunks.groupBy(_CHUNK, *keys).agg(*(r.aggregate(r.value).alias(name) for name, r in running.items()))
-    carry = totals.select(
-        _CHUNK,
-        *keys,
-        F.count("*").over(across).alias("_earlier_chunks"),
-        *(r.aggregate(F.col(name)).over(across).alias(name) for name, r in running.items()),
-    ).where(F.col("_earlier_chunks") > 0)
-
-    local = chunks.withColumns({name: r.aggregate(r.value).over(within) for name, r in running.items()})
-    joined = local.alias("local").join(
-        F.broadcast(carry).alias("carry"), same_keys("local", "carry", [_CHUNK, *keys]), "left"
-    )
-    return joined.select(
-        *(F.col(f"local.{column}") for column in rows.columns),
-        *(r.combine(F.col(f"carry.{name}"), F.col(f"local.{name}")).alias(name) for name, r in running.items()),
-    )
-
-
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ``order``, with a single shuffle of the rows."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    chunks = _in_chunks(ranged.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = chunks.groupBy(_CHUNK).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    earlier = F.sum("_rows").over(Window.orderBy(_CHUNK)) - F.col("_rows")
-    shifts = sizes.select(_CHUNK, (earlier - F.col("_first")).alias("_shift"))
-    position = F.col("_serial") + F.col("_shift")
-    return chunks.join(F.broadcast(shifts), _CHUNK).select(*rows.columns, position.alias(name))
-
-
-def _in_chunks(ranged: DataFrame) -> DataFrame:
-    """Range boundaries come from a sample, so they are written down before anything depends on them twice."""
-    return materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-
-
-def _before(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    heavy = [str(row["_key_hash"]) for row in heavy_keys(rows, keys).collect()]
+    if not heavy:
+        return _whole(rows, keys, order, running)
+    is_heavy = f"{key_hash(keys)} IN ({', '.join(heavy)})"
+    short = _whole(rows.where(f"NOT {is_heavy}"), keys, order, running)
+    return short.unionByName(_chunked(rows.where(is_heavy), keys, order, running))
+
+
+def _whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
+    for name, rule in running.items():
+        rows = rows.selectExpr("*", f"{rule.combine.format(near=rule.over(_window(keys, order)), far='NULL')} AS {name}")
+    return rows
+
+
+def _chunked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
+    # Range boundaries come from a sample, so the chunks are written down before anything depends on them twice.
+    rows = materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _chunk"))
+    chunk_keys = [*keys, "_chunk"]
+    across = _window(keys, ["_chunk"])
+    for name, rule in running.items():
+        results = rows.groupBy(chunk_keys).agg(*named(_result=f"{rule.aggregate}({rule.value})"))
+        carry = results.select(
+            *chunk_keys,
+            *named(_far=f"{rule.aggregate}(_result) OVER ({across} {_BEFORE})", _place=f"row_number() OVER ({across})"),
+        )
+        near = rows.selectExpr("*", f"{rule.over(_window(chunk_keys, order))} AS _near")
+        both = join_on(near, F.broadcast(carry.where("_place > 1")), chunk_keys, "left", nulls_match=True)
+        combined = rule.combine.format(near="_near", far="_far")
+        rows = both.selectExpr("* EXCEPT (_near, _far, _place)", f"{combined} AS {name}")
+    return rows
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return f"{partition}ORDER BY {', '.join(order)}"

@@ -2,28 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-
-def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
-    """Prepare a frame with one row per keys and value for ``quantile``. Null values are not counted."""
-    group = Window.partitionBy(*keys).orderBy(value)
-    counted = F.when(F.col(value).isNotNull(), weight)
-    return histogram.withColumns(
-        {
-            "_at_or_below": F.sum(counted).over(group),
-            "_counted": F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+from pyspark.sql import DataFrame
+
+
+def with_quantiles(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, **percents: int) -> DataFrame:
+    """Add, under each name, the smallest ``value`` with at least that percentage of its group at or below it.
+
+    Each row of ``histogram`` stands for ``weight`` occurrences, and a value may have several rows. Null values do
+    not count. At 50 percent this is the median, the lower middle value if the count is even.
+    """
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY {value}"
+    whole_group = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    counted = f"sum(CASE WHEN {value} IS NOT NULL THEN {weight} END)"
+    shares = histogram.selectExpr("*", f"{counted} OVER ({group}) AS _up_to", f"{counted} OVER ({whole_group}) AS _all")
+    quantiles = (
+        f"min(CASE WHEN _up_to * 100 >= _all * {percent:d} THEN {value} END) OVER ({whole_group}) AS {name}"
+        for name, percent in percents.items()
     )
-
-
-def quantile(value: str, percent: int) -> Column:
-    """The aggregate for the smallest value with at least ``percent`` percent of its group at or below it."""
-    return F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_counted") * percent, F.col(value)))
-
-
-def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per keys with the median of ``value``, the lower middle one if the count is even."""
-    histogram = with_cumulative_counts(rows.groupBy(*keys, value).count(), keys, value, F.col("count"))
-    return histogram.groupBy(*keys).agg(quantile(value, 50).alias(name))
+    return shares.selectExpr("* EXCEPT (_up_to, _all)", *quantiles)

@@ -1,0 +1,21 @@
+"""The Spark session of the command line. The library itself works with any session."""
+
+from pyspark.sql import SparkSession
+
+# Applied unless the cluster or ``spark-submit`` sets them. Streams here never drop late messages, so their state
+# belongs on disk and not on the heap.
+DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_session(name: str = "pricetide") -> SparkSession:
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

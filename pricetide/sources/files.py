@@ -1,96 +1,36 @@
-"""Folders on whatever file system the session is configured for, and scratch space on shared storage."""
+"""Folders on whatever file system the session is configured for."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+from pyspark.sql import SparkSession
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips too; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        file_system.mkdirs(location)
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches the glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetide-"))
-    return context.getCheckpointDir()
 
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    own_folder = f"{shared_folder(spark)}/pricetide-{spark.sparkContext.applicationId}"
-    file_system, location = _locate(spark, own_folder)
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
-
-    This computes them once, cuts their lineage in a way that survives lost executors, and lets the optimizer see
-    their real size.
-    """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block. The copy is removed afterwards, also when the block fails."""
-    path = scratch_path(rows.sparkSession, "rows")
-    try:
-        yield _written(rows, path)
-    finally:
-        file_system, location = _locate(rows.sparkSession, path)
-        file_system.delete(location, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in executor storage for the length of a block; lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as a catalog needs it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path``; PySpark has no file API of its own."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,16 +5,20 @@ when every task has succeeded, so readers never see the output of a failed job,
 that it replaces. Each table has one writer at a time.
 """
 
+import random
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.readwriter import DataFrameWriter
 
-from pricetide.operators.lookup import same_keys
+from pricetide.functions import named
+from pricetide.operators.joins import join_on
 from pricetide.sources import files
+from pricetide.sources.scratch import materialize, step_scratch
 
-EPOCH = "epoch"
 BEFORE_STREAM = -1
+DEFAULT_BUCKETS = 8
 
 
 class Table:
@@ -27,47 +31,57 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return self._empty().columns
+        return self._empty.columns
 
     def exists(self) -> bool:
         """Whether the table holds any files."""
         return bool(files.entries(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self._empty()
+        return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self._empty
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(self.columns).write.mode("overwrite").parquet(self.path)
-
-    def append(self, rows: DataFrame) -> None:
-        rows.select(self.columns).write.mode("append").parquet(self.path)
+        rows.selectExpr(self.columns).write.mode("overwrite").parquet(self.path)
 
+    @cached_property
     def _empty(self) -> DataFrame:
-        return self.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{self.schema}>>"))).limit(0)
+        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) WHERE false")
 
 
 class EpochTable(Table):
     """An append-only output of a stream, with one partition per micro-batch.
 
-    Spark repeats a micro-batch under the same number after a failure, so the repeat replaces its own rows.
+    Spark repeats a micro-batch under the same number after a failure, so the repeat replaces its own rows. Columns
+    in ``grouped_by`` become partitions above the epoch; a repeat must give them the same values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, {EPOCH} BIGINT")
+    def __init__(self, spark: SparkSession, path: str, schema: str, grouped_by: Sequence[str] = ()):
+        super().__init__(spark, path, f"{schema}, epoch BIGINT")
+        self.grouped_by = list(grouped_by)
 
     def write_epoch(self, rows: DataFrame, epoch: int) -> None:
-        _overwrite(rows.withColumn(EPOCH, F.lit(epoch)).select(self.columns), self.path, EPOCH, "dynamic")
+        stamped = rows.selectExpr(*self.columns[:-1], f"{epoch:d}L AS epoch")
+        _overwriting(stamped, "dynamic").partitionBy(*self.grouped_by, "epoch").parquet(self.path)
+
+    def has_epoch(self, epoch: int) -> bool:
+        return files.any_match(self.spark, f"{self.path}/{'*=*/' * len(self.grouped_by)}epoch={epoch:d}")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("epoch")
+
+    def read_epoch(self, epoch: int) -> DataFrame:
+        return super().read().where(f"epoch = {epoch:d}").drop("epoch")
 
     def read_before(self, epoch: int) -> DataFrame:
         """The table as a micro-batch must see it, whether or not this is its first try."""
-        return self.read().where(F.col(EPOCH) < epoch)
+        return super().read().where(f"epoch < {epoch:d}").drop("epoch")
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which an upsert rewrites only the partitions that it touches.
+    """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches.
 
-    ``partition_of`` must give a non-null integer that never changes for a key. An ``evolving`` table takes on new
-    columns as they are written and keeps those that later writes leave out.
+    The expression ``partition_of`` must give a non-null integer of few values that never changes for a key. An
+    ``evolving`` table takes on new columns as they are written and keeps those that later writes leave out.
     """
 
     def __init__(
@@ -77,7 +91,7 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         partition: str,
-        partition_of: Column,
+        partition_of: str,
         evolving: bool = False,
     ):
         super().__init__(spark, path, schema)
@@ -86,62 +100,88 @@ class KeyedTable(Table):
         self.partition_of = partition_of
         self.evolving = evolving
 
-    def read(self) -> DataFrame:
-        return self.read_partitioned().drop(self.partition)
+    def exists(self) -> bool:
+        return files.any_match(self.spark, f"{self.path}/{self.partition}=*")
 
-    def read_partitioned(self) -> DataFrame:
-        """The rows with their partition column, for filters that should skip whole partitions."""
-        if not self.exists():
-            return self._empty().withColumn(self.partition, self.partition_of)
-        if self.evolving:
-            return self.spark.read.option("mergeSchema", True).parquet(self.path)
-        return self.spark.read.schema(f"{self.schema}, {self.partition} INT").parquet(self.path)
+    def partitions(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in files.entries(self.spark, self.path))
 
-    def read_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every partition into which one of ``rows`` falls."""
-        touched = [row[0] for row in rows.select(self.partition_of).distinct().collect()]
-        return self.read_partitioned().where(F.col(self.partition).isin(touched)).drop(self.partition)
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions."""
+        if not self.exists():
+            return self._empty
+        reader = self.spark.read.option("mergeSchema", True) if self.evolving else self.spark.read.schema(self.schema)
+        rows = reader.parquet(self.path)
+        if partitions is not None:
+            rows = rows.where(f"{self.partition} IN ({', '.join(map(str, partitions)) or 'NULL'})")
+        return rows.drop(self.partition)
 
     def replace(self, rows: DataFrame) -> None:
-        _overwrite(self.laid_out(rows), self.path, self.partition, "static")
-
-    def append(self, rows: DataFrame) -> None:
-        raise TypeError("a keyed table is changed with upsert")
+        self._save(_overwriting(self.laid_out(rows), "static"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into, and leave the others unwritten."""
-        _overwrite(self.laid_out(rows), self.path, self.partition, "dynamic")
+        self._save(_overwriting(self.laid_out(rows), "dynamic"))
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Merge in rows that are unique by key.
+    def upsert(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge in rows that are unique by key; they replace stored rows of the same key.
 
-        They replace stored rows of the same key, unless ``combine(stored, rows)`` is given to say what the touched
-        partitions become.
+        ``revise`` gets the merged content of the touched partitions and returns what is to be stored. Without it,
+        rows that replace nothing are appended, and no stored file is rewritten.
         """
         if not self.exists():
-            self.replace_partitions(combine(self.read(), rows) if combine else rows)
+            self.replace_partitions(revise(rows) if revise else rows)
             return
-        with files.materialized(rows) as incoming:
-            self.replace_partitions((combine or self.overlay)(self.read_touched_by(incoming), incoming))
-
-    def overlay(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """``incoming`` and the rows of ``stored`` that it does not replace."""
-        kept = stored.alias("stored").join(
-            incoming.alias("incoming"), same_keys("stored", "incoming", self.key), "left_anti"
-        )
-        return kept.unionByName(incoming, allowMissingColumns=self.evolving)
+        with step_scratch(self.spark):
+            stored, incoming = self._touched_by(rows)
+            clashes = join_on(stored.select(self.key), incoming.select(self.key), self.key, "left_semi", True)
+            replaced = materialize(clashes)
+            if not revise and replaced.isEmpty():
+                self._save(appending(self.laid_out(incoming)))
+                return
+            kept = join_on(stored, replaced, self.key, "left_anti", nulls_match=True)
+            merged = kept.unionByName(incoming, allowMissingColumns=True)
+            self.replace_partitions(revise(merged) if revise else merged)
+
+    def combine(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``rows`` beside the stored rows of the partitions they touch, and store what ``reduce`` makes of both."""
+        if not self.exists():
+            self.replace_partitions(reduce(rows))
+            return
+        with step_scratch(self.spark):
+            stored, incoming = self._touched_by(rows)
+            self.replace_partitions(reduce(stored.unionByName(incoming, allowMissingColumns=True)))
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows arranged for writing: small partitions get one file, and large ones are split over many tasks."""
-        shaped = rows if self.evolving else rows.select(self.columns)
-        partitioned = shaped.withColumn(self.partition, self.partition_of)
+        columns = ["*"] if self.evolving else self.columns
+        partitioned = rows.selectExpr(*columns, f"{self.partition_of} AS {self.partition}")
         return partitioned.hint("rebalance", self.partition).sortWithinPartitions(self.partition)
 
+    def _touched_by(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of every partition into which one of ``rows`` falls, and a written copy of ``rows``."""
+        seen = Observation()
+        watched = rows.observe(seen, *named(partitions=f"collect_set({self.partition_of})"))
+        incoming = materialize(watched, self.spark)
+        return self.read(seen.get.get("partitions", [])), incoming
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.partitionBy(self.partition).parquet(self.path)
 
-def hash_bucket(column: str, buckets: int) -> Column:
-    """A partition for keys that have no time order."""
-    return F.pmod(F.hash(column), F.lit(buckets))
+
+def hash_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
+    """A partition for keys that have no time order. A table must keep its number of buckets for life."""
+    return f"pmod(xxhash64({column}), {buckets:d})"
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    Under Hadoop's default attempt number, its commit would also publish what a killed application left unfinished.
+    """
+    attempt = random.SystemRandom().randrange(1, 2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def _overwrite(rows: DataFrame, path: str, partition: str, mode: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(partition).parquet(path)
+def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -4,16 +4,15 @@ Both deliver rows of ``schemas.MESSAGES``. A consumer group is a checkpoint fold
 new one begins at the earliest message, and one that is started with an old one resumes.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.operators.ordered import with_position
+from pricetide.functions import named
 from pricetide.sources import files
+from pricetide.sources.tables import appending
 
 MAX_KAFKA_PARTITIONS = 1 << 14
 
@@ -24,7 +23,7 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame."""
 
-    def send(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def send(self, messages: DataFrame) -> None:
         """Append rows with ``batch_id`` and ``payload``, after everything that was sent before."""
 
 
@@ -49,27 +48,21 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
 
-    def create(self) -> "FolderTopic":
-        files.ensure_folder(self.spark, self.path)
-        return self
-
-    def send(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Offsets are dense and follow the columns in ``order``."""
+    def send(self, messages: DataFrame) -> None:
+        """Every task numbers its own rows, so offsets have gaps and nothing is shuffled."""
         first = self._next_offset()
-        numbered = with_position(messages.select(*order, "payload"), order, "position")
-        segment = numbered.select(
-            (F.col("position") + first).alias("msg_offset"), F.localtimestamp().alias("received_at"), "payload"
-        )
-        segment.write.mode("append").parquet(f"{self.path}/{_SEGMENT}{first:019d}")
+        offset = f"{first}L + monotonically_increasing_id()"
+        segment = messages.select(*named(msg_offset=offset, received_at="localtimestamp()"), "payload")
+        appending(segment).parquet(f"{self.path}/{_SEGMENT}{first:019d}")
 
     def _next_offset(self) -> int:
         """Only the newest segment is read. It is empty if nothing was sent or its writer failed, and is used again."""
         names = files.entries(self.spark, self.path)
-        segments = [name for name in names if name.startswith(_SEGMENT)]
         if not names:
             return 0
+        segments = [name for name in names if name.startswith(_SEGMENT)]
         newest = FolderTopic(self.spark, f"{self.path}/{segments[-1]}") if segments else self
-        last = newest.read().agg(F.max("msg_offset")).first()[0]
+        last = newest.read().selectExpr("max(msg_offset)").first()[0]
         if last is not None:
             return last + 1
         return int(segments[-1].removeprefix(_SEGMENT)) if segments else 0
@@ -84,8 +77,8 @@ class KafkaTopic:
 
     spark: SparkSession
     servers: str
-    name: str = "price_raw"
-    options: dict[str, str] = field(default_factory=dict)
+    name: str
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
         return {
@@ -101,22 +94,33 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.source_options()).load())
 
-    def send(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def send(self, messages: DataFrame) -> None:
         """Delivery is at least once: a task that is run again sends its messages again."""
-        to_kafka_records(messages.sortWithinPartitions(*order)).write.format("kafka").options(
-            **self.sink_options()
-        ).save()
+        to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """``kafka://host:port[,host:port]/name`` is a Kafka topic; any other address is a folder, made if it is missing."""
+    if not address.startswith("kafka://"):
+        files.ensure_folder(spark, address)
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected kafka://host:port/name, not {address!r}")
+    return KafkaTopic(spark, servers, name)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Fold partition and offset into one unique position that keeps the order within each partition."""
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").cast("string").alias("payload"),
+        *named(
+            msg_offset=f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition`",
+            received_at="CAST(`timestamp` AS TIMESTAMP_NTZ)",
+            payload="try_validate_utf8(CAST(value AS STRING))",
+        )
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Key by batch, so that a marker goes to the partition that holds its data and cannot overtake it."""
-    return messages.select(F.col("batch_id").alias("key"), F.col("payload").alias("value"))
+    return messages.select(*named(key="batch_id", value="payload"))
