@@ -4,6 +4,8 @@ Each function takes and returns expression text. The same rule can therefore ser
 catalog, and a plan is handed to Spark in a few calls instead of one for every operator.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def is_one_of(value: str, numbers: Iterable[int]) -> str:
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def once(value: str) -> str:
+    """A costly value, computed once per row. As a plain projection it would be copied into every later filter."""
+    return f"explode(array({value}))"
+
+
 def quoted(text: str) -> str:
     """A string literal. The dollar sign is escaped too, because Spark would substitute ``${name}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -6,7 +6,7 @@ a JSON null, the number 3, the number 3.0 and the string "3".
 
 from pyspark.sql import DataFrame
 
-from pricetide.functions import quoted
+from pricetide.functions import once, quoted
 
 # Skips over strings, words and punctuation to the next number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
@@ -30,11 +30,6 @@ def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame
     return sealed.selectExpr("* EXCEPT (_sealed)", f"{once(parsed)} AS {name}")
 
 
-def once(value: str) -> str:
-    """A costly value, computed once per row. As a plain projection it would be copied into every later filter."""
-    return f"explode(array({value}))"
-
-
 def has_value(value: str) -> str:
     """True if the key is there and not a JSON null."""
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"

@@ -33,6 +33,11 @@ def pack_quantity(title: str, whole_words: bool = False) -> str:
     return f"try_cast(translate({digits}, '{foreign}', '{plain}') AS BIGINT)"
 
 
+def stated_pack_quantity(text: str) -> str:
+    """The pack size that a message states: 1 if it states none, null unless it is a 32-bit integer."""
+    return f"try_cast(coalesce({text}, '1') AS INT)"
+
+
 def item_name(title: str) -> str:
     """The title in lower case with single spaces, under which listings of one item meet; null if it is blank."""
     return rf"nullif(trim(regexp_replace(lower({title}), r'\s+', ' ')), '')"

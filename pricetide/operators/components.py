@@ -5,40 +5,39 @@ logarithm of the longest chain, edges never multiply, and no step gathers a node
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricetide.operators.lookup import lookup
-from pricetide.sources.files import materialize
+from pricetide.functions import named
+from pricetide.operators.joins import lookup
+from pricetide.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not itself a root."""
-    links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = edges.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
+    links = materialize(links.where("high != low").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        links = materialize(_large_star(materialize(_small_star(links))))
+    return links.selectExpr("high AS node", "low AS root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     onward = lookup(links, _smallest_neighbours(links, "low"), ["low"], spread_by="high")
-    return onward.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    return onward.selectExpr("high", "coalesce(smallest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     known = lookup(links, _smallest_neighbours(links, "high"), ["high"], spread_by="low")
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return known.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return known.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
 def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+    return links.groupBy("high").agg(*named(smallest="min(low)")).withColumnRenamed("high", node)
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """True when every node that points at another has no further link."""
-    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == 0).alias("points"))
-    return degrees.where(F.col("points") & (F.col("links") > 1)).isEmpty()
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    degrees = ends.groupBy("node").agg(*named(links="count(*)", points="bool_or(points)"))
+    return degrees.where("points AND links > 1").isEmpty()

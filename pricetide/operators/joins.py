@@ -1,6 +1,7 @@
 """Equi-joins in which one key, such as a promoted listing, may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nu
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of tables with different columns. Grouping them by a key does the work of outer joins in one shuffle."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``_key_hash`` and ``_salts`` of the keys with more rows than one task should get.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions import named
+from pricetide.functions import is_one_of, named
 from pricetide.operators.joins import heavy_keys, join_on, key_hash
 from pricetide.sources.scratch import materialize
 
@@ -62,17 +62,18 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
     A running value may use those named before it. ``order`` must be unique within the keys; without keys, all rows
     are one sequence. ``rows`` is read more than once, so it should be cheap to read or materialized.
     """
-    heavy = [str(row["_key_hash"]) for row in heavy_keys(rows, keys).collect()]
+    heavy = [row["_key_hash"] for row in heavy_keys(rows, keys).collect()]
     if not heavy:
         return _whole(rows, keys, order, running)
-    is_heavy = f"{key_hash(keys)} IN ({', '.join(heavy)})"
+    is_heavy = is_one_of(key_hash(keys), heavy)
     short = _whole(rows.where(f"NOT {is_heavy}"), keys, order, running)
     return short.unionByName(_chunked(rows.where(is_heavy), keys, order, running))
 
 
 def _whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
     for name, rule in running.items():
-        rows = rows.selectExpr("*", f"{rule.combine.format(near=rule.over(_window(keys, order)), far='NULL')} AS {name}")
+        value = rule.combine.format(near=rule.over(_window(keys, order)), far="NULL")
+        rows = rows.selectExpr("*", f"{value} AS {name}")
     return rows
 
 
@@ -91,7 +92,7 @@ def _chunked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running
         both = join_on(near, F.broadcast(carry.where("_place > 1")), chunk_keys, "left", nulls_match=True)
         combined = rule.combine.format(near="_near", far="_far")
         rows = both.selectExpr("* EXCEPT (_near, _far, _place)", f"{combined} AS {name}")
-    return rows
+    return rows.drop("_chunk")
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

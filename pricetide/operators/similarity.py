@@ -1,24 +1,29 @@
 """An exact Jaccard similarity join of word sets that does not compare every set with every other.
 
-Two sets that are similar enough can each lack only a few of the other's words. So when words are ranked from rare
-to common, such sets must share two of their few rarest words (Wang et al., "Can We Beat the Prefix Filtering?",
-2012). Sets meet on those word pairs, and each pair of sets that meets is then compared in full.
+Two sets that are similar enough can each lack only a few of the other's words. So when words are ranked from rare to
+common, the first words that they share lie near the front of both (Wang et al., "Can We Beat the Prefix Filtering?",
+2012). Sets meet on combinations of those words. A bit mask of their words rules out nearly all chance meetings (Sandes
+et al., "Bitmap Filter", 2017), and the rest are compared in full.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pricetide.operators.lookup import lookup
-from pricetide.sources.files import materialize
+from pricetide.functions import named
+from pricetide.operators.joins import lookup
+from pricetide.sources.scratch import materialize
+
+SIGNATURE_WORDS = 3
+# Larger sets would have too many combinations of three words, and meet on two.
+LARGE_SET = 40
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``left_set``, ``right_set`` with a ``similarity`` of at least ``threshold``, each pair once.
+    """All pairs ``left_set``, ``right_set`` of different origin with a ``similarity`` of ``threshold`` or more.
 
-    ``sets`` has one row per distinct set, with ``set_id`` and the array ``words``. Copies must be collapsed first;
-    they would all meet each other.
+    ``sets`` has ``set_id``, ``origin`` and the non-empty array ``words``. Copies of a set within one origin must be
+    collapsed first; they would all meet each other.
     """
     share = Fraction(str(threshold))
     if not Fraction(1, 2) < share <= 1:
@@ -27,46 +32,56 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = materialize(_rarest_first(sets))
     pairs = materialize(_candidates(ranked, share))
     for side, other in (("left", "right"), ("right", "left")):
-        words = ranked.select(F.col("set_id").alias(f"{side}_set"), F.col("words").alias(f"{side}_words"))
+        words = ranked.selectExpr(f"set_id AS {side}_set", f"words AS {side}_words")
         pairs = lookup(pairs, words, [f"{side}_set"], spread_by=f"{other}_set")
-
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    sized = pairs.select("left_set", "right_set", shared.alias("shared"), "left_words", "right_words")
-    either = F.size("left_words") + F.size("right_words") - F.col("shared")
-    similar = sized.where(_scaled(F.col("shared"), share.denominator) >= _scaled(either, share.numerator))
-    return similar.select("left_set", "right_set", (F.col("shared") / either).alias("similarity"))
+    compared = pairs.selectExpr(
+        "left_set",
+        "right_set",
+        "size(array_intersect(left_words, right_words)) AS shared",
+        "size(left_words) + size(right_words) - shared AS either",
+    )
+    similar = compared.where(f"either - shared <= {_part('either', 1 - share)}")
+    return similar.selectExpr("left_set", "right_set", "shared / either AS similarity")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    members = sets.select("set_id", F.explode("words").alias("word"))
-    counted = lookup(members, materialize(members.groupBy("word").count()), ["word"], spread_by="set_id")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
-    return counted.groupBy("set_id").agg(by_rarity.getField("word").alias("words"))
+    members = sets.selectExpr("set_id", "origin", "explode(words) AS word")
+    counted = lookup(members, members.groupBy("word").count(), ["word"], spread_by="set_id")
+    return counted.groupBy("set_id", "origin").agg(
+        *named(words="sort_array(collect_list(struct(count, word))).word", mask="bit_or(shiftleft(1L, hash(word)))")
+    )
 
 
 def _candidates(ranked: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs that meet, the smaller set on the left. The smaller one can lack fewer words, so it offers fewer pairs."""
-    smaller = _signatures(ranked, 2 * share / (1 + share), "left")
-    larger = _signatures(ranked, share, "right")
-    met = lookup(larger, smaller, ["signature"], spread_by="right_set", how="inner")
-    left_size, right_size = F.col("left_size"), F.col("right_size")
-    in_order = (left_size < right_size) | ((left_size == right_size) & (F.col("left_set") < F.col("right_set")))
-    close_in_size = _scaled(left_size, share.denominator) >= _scaled(right_size, share.numerator)
-    return met.where(in_order & close_in_size).select("left_set", "right_set").distinct()
+    """Pairs that may be similar, each once, the smaller set on the left. That one can lack fewer of the words."""
+    differing = (1 - share) / (1 + share)
 
+    def width(smaller_size: str) -> str:
+        shared = f"{smaller_size} - {_part(smaller_size, differing)}"
+        return f"least({shared}, IF({smaller_size} > {LARGE_SET}, 2, {SIGNATURE_WORDS}))"
 
-def _signatures(ranked: DataFrame, shared_part: Fraction, side: str) -> DataFrame:
-    """A hash for each pair among the rare words, given that ``shared_part`` of the set must be shared."""
-    size = F.size("words")
-    may_lack = F.call_function(
-        "div", _scaled(size, shared_part.denominator - shared_part.numerator), F.lit(shared_part.denominator)
-    )
-    rare = F.slice("words", 1, (may_lack + 2).cast("int"))
-    rare_words = ranked.select(F.col("set_id").alias(f"{side}_set"), size.alias(f"{side}_size"), rare.alias("rare"))
-    firsts = rare_words.select("*", F.posexplode("rare").alias("rank", "first"))
-    seconds = firsts.withColumn("second", F.explode(F.slice("rare", F.col("rank") + 2, F.size("rare"))))
-    return seconds.select(f"{side}_set", f"{side}_size", F.xxhash64("first", "second").alias("signature"))
-
-
-def _scaled(count: Column, factor: int) -> Column:
-    return count.cast("bigint") * factor
+    partner_sizes = f"sequence(size - {_part('size', 1 - share)}, size)"
+    smaller = _signatures(ranked, differing, f"array({width('size')})", "left")
+    larger = _signatures(ranked, 1 - share, f"array_distinct(transform({partner_sizes}, n -> {width('n')}))", "right")
+    met = lookup(larger, smaller, ["signature"], spread_by="right_set", how="inner")
+    plausible = f"""
+        left_origin != right_origin
+        AND (left_size < right_size OR left_size = right_size AND left_set < right_set)
+        AND bit_count(left_mask ^ right_mask) <= {_part("(left_size + right_size)", differing)}"""
+    return met.where(plausible).selectExpr("left_set", "right_set").distinct()
+
+
+def _signatures(ranked: DataFrame, may_lack: Fraction, widths: str, side: str) -> DataFrame:
+    """For each of ``widths``, a hash of every choice of that many words that passes over no more than may be lacked."""
+    picks = ranked.selectExpr("*", "size(words) AS size").selectExpr("*", f"explode({widths}) AS width", "-1 AS pick_0")
+    for step in range(SIGNATURE_WORDS):
+        onward = f"sequence(pick_{step} + 1, least({_part('size', may_lack)}, size - width) + {step})"
+        picks = picks.selectExpr("*", f"explode(IF({step} < width, {onward}, array(pick_{step}))) AS pick_{step + 1}")
+    chosen = ", ".join(f"words[pick_{step + 1}]" for step in range(SIGNATURE_WORDS))
+    described = (f"{column} AS {side}_{column}" for column in ("origin", "size", "mask"))
+    return picks.selectExpr(f"xxhash64({chosen}) AS signature", f"set_id AS {side}_set", *described)
+
+
+def _part(count: str, fraction: Fraction) -> str:
+    """That fraction of a count, rounded down without floating point."""
+    return f"INT({count} * {fraction.numerator}L DIV {fraction.denominator}L)"

@@ -15,3 +15,4 @@ SEARCH_RESPONSES = (
     "http_status INT, body STRING"
 )
 MARKETPLACES = "host STRING, platform_name STRING"
+QUARANTINE = "msg_offset BIGINT, reason STRING, payload STRING"

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
+from pricetide.functions.clock import Moment, instant
 from pricetide.sources.tables import Table
 from pricetide.sources.topics import FolderTopic
 
+# Where queries that load an archive in two steps divide it, unless they are told otherwise.
+SECOND_LOAD = "2026-05-15"
+# What checks of an archive take to be the present, unless they are told otherwise.
+EXPORTED_AT = "2026-06-20"
+
 
 class Archive:
-    """Read-only access to the input tables. A missing table is an error rather than an empty one."""
+    """The input tables as DataFrames. A missing table is an error rather than an empty one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -19,6 +25,14 @@ class Archive:
         """Price messages that have landed."""
         return self._read("raw_price_events", schemas.RAW_EVENTS)
 
+    def raw_before(self, moment: Moment) -> DataFrame:
+        """The raw table as it stood at a moment."""
+        return self.raw_events.where(f"consumed_at < {instant(moment)}")
+
+    def raw_since(self, moment: Moment) -> DataFrame:
+        """The rows that landed from a moment on."""
+        return self.raw_events.where(f"consumed_at >= {instant(moment)}")
+
     @property
     def raw_table(self) -> Table:
         return Table(self.spark, self._path("raw_price_events"), schemas.RAW_EVENTS)
@@ -28,6 +42,10 @@ class Archive:
         """Batches whose end marker has landed."""
         return self._read("batch_control", schemas.BATCH_CONTROL)
 
+    @property
+    def control_table(self) -> Table:
+        return Table(self.spark, self._path("batch_control"), schemas.BATCH_CONTROL)
+
     @property
     def scrape_runs(self) -> DataFrame:
         """The scheduler's log of scraper tries."""

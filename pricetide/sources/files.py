@@ -12,6 +12,16 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def partition_values(spark: SparkSession, folder: str) -> list[int]:
+    """The sorted numbers of a folder's ``name=number`` subfolders."""
+    return sorted(int(name.partition("=")[2]) for name in entries(spark, folder))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches the glob pattern."""
     file_system, location = locate(spark, pattern)

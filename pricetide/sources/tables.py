@@ -1,18 +1,16 @@
 """Parquet tables that jobs can write again after a failure without losing or doubling rows.
 
-Changes go through Spark's dynamic partition overwrite. It writes new partitions beside the table and swaps them in
-when every task has succeeded, so readers never see the output of a failed job, and a job may read the partitions
-that it replaces. Each table has one writer at a time.
+Changes go through Spark's dynamic partition overwrite. It writes new partitions beside the table, swaps them in when
+every task has succeeded and discards them otherwise. So readers never see the output of a failed job, and a job may
+read the partitions that it replaces. Each table has one writer at a time.
 """
 
-import random
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.functions import named
+from pricetide.functions import is_one_of
 from pricetide.operators.joins import join_on
 from pricetide.sources import files
 from pricetide.sources.scratch import materialize, step_scratch
@@ -24,10 +22,11 @@ DEFAULT_BUCKETS = 8
 class Table:
     """A Parquet file or folder with a declared schema. A table that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioned_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partitioned_by = list(partitioned_by)
 
     @property
     def columns(self) -> list[str]:
@@ -35,13 +34,28 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table holds any files."""
-        return bool(files.entries(self.spark, self.path))
+        return files.any_match(self.spark, f"{self.path}/[^._]*") or files.is_file(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self._empty
+        return self._read_where("true")
 
     def replace(self, rows: DataFrame) -> None:
-        rows.selectExpr(self.columns).write.mode("overwrite").parquet(self.path)
+        """Make ``rows`` the whole table. They must not be read from it."""
+        self._write(rows.selectExpr(self.columns), "static")
+
+    def _read_where(self, partition_filter: str) -> DataFrame:
+        if not self.exists():
+            return self._empty
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored.where(partition_filter).selectExpr(self.columns)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(self.partitioned_by).parquet(self.path)
+
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Small partitions get one file each, and large ones are split over many tasks."""
+        return rows.hint("rebalance", *self.partitioned_by)
 
     @cached_property
     def _empty(self) -> DataFrame:
@@ -51,137 +65,66 @@ class Table:
 class EpochTable(Table):
     """An append-only output of a stream, with one partition per micro-batch.
 
-    Spark repeats a micro-batch under the same number after a failure, so the repeat replaces its own rows. Columns
-    in ``grouped_by`` become partitions above the epoch; a repeat must give them the same values.
+    Spark repeats a micro-batch under the same number after a failure, so the repeat replaces its own rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, grouped_by: Sequence[str] = ()):
-        super().__init__(spark, path, f"{schema}, epoch BIGINT")
-        self.grouped_by = list(grouped_by)
-
-    def write_epoch(self, rows: DataFrame, epoch: int) -> None:
-        stamped = rows.selectExpr(*self.columns[:-1], f"{epoch:d}L AS epoch")
-        _overwriting(stamped, "dynamic").partitionBy(*self.grouped_by, "epoch").parquet(self.path)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, ["epoch"])
 
-    def has_epoch(self, epoch: int) -> bool:
-        return files.any_match(self.spark, f"{self.path}/{'*=*/' * len(self.grouped_by)}epoch={epoch:d}")
+    def epochs(self) -> list[int]:
+        """The numbers of the micro-batches that wrote rows, in order."""
+        return files.partition_values(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("epoch")
+    def write_epoch(self, rows: DataFrame, epoch: int) -> None:
+        self._write(rows.selectExpr(*self.columns, f"{epoch:d}L AS epoch"), "dynamic")
 
     def read_epoch(self, epoch: int) -> DataFrame:
-        return super().read().where(f"epoch = {epoch:d}").drop("epoch")
+        return Table(self.spark, f"{self.path}/epoch={epoch:d}", self.schema).read()
 
     def read_before(self, epoch: int) -> DataFrame:
         """The table as a micro-batch must see it, whether or not this is its first try."""
-        return super().read().where(f"epoch < {epoch:d}").drop("epoch")
+        return self._read_where(f"epoch < {epoch:d}")
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches.
 
-    The expression ``partition_of`` must give a non-null integer of few values that never changes for a key. An
-    ``evolving`` table takes on new columns as they are written and keeps those that later writes leave out.
+    The expression ``partition_of`` must give a non-null integer of few values that never changes for a key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition: str,
-        partition_of: str,
-        evolving: bool = False,
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_of: str):
+        super().__init__(spark, path, schema, ["part"])
         self.key = list(key)
-        self.partition = partition
         self.partition_of = partition_of
-        self.evolving = evolving
-
-    def exists(self) -> bool:
-        return files.any_match(self.spark, f"{self.path}/{self.partition}=*")
-
-    def partitions(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in files.entries(self.spark, self.path))
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        if not self.exists():
-            return self._empty
-        reader = self.spark.read.option("mergeSchema", True) if self.evolving else self.spark.read.schema(self.schema)
-        rows = reader.parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(f"{self.partition} IN ({', '.join(map(str, partitions)) or 'NULL'})")
-        return rows.drop(self.partition)
 
     def replace(self, rows: DataFrame) -> None:
-        self._save(_overwriting(self.laid_out(rows), "static"))
+        self._write(self._laid_out(rows), "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into, and leave the others unwritten."""
-        self._save(_overwriting(self.laid_out(rows), "dynamic"))
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge in rows that are unique by key; they replace stored rows of the same key."""
 
-    def upsert(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge in rows that are unique by key; they replace stored rows of the same key.
+        def incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            kept = join_on(stored, incoming.select(self.key), self.key, "left_anti", nulls_match=True)
+            return kept.unionByName(incoming)
 
-        ``revise`` gets the merged content of the touched partitions and returns what is to be stored. Without it,
-        rows that replace nothing are appended, and no stored file is rewritten.
-        """
-        if not self.exists():
-            self.replace_partitions(revise(rows) if revise else rows)
-            return
-        with step_scratch(self.spark):
-            stored, incoming = self._touched_by(rows)
-            clashes = join_on(stored.select(self.key), incoming.select(self.key), self.key, "left_semi", True)
-            replaced = materialize(clashes)
-            if not revise and replaced.isEmpty():
-                self._save(appending(self.laid_out(incoming)))
-                return
-            kept = join_on(stored, replaced, self.key, "left_anti", nulls_match=True)
-            merged = kept.unionByName(incoming, allowMissingColumns=True)
-            self.replace_partitions(revise(merged) if revise else merged)
-
-    def combine(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Put ``rows`` beside the stored rows of the partitions they touch, and store what ``reduce`` makes of both."""
+        self.merge(rows.selectExpr(self.columns), incoming_wins)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch, or just ``rows`` in a new table."""
         if not self.exists():
-            self.replace_partitions(reduce(rows))
+            self._write(self._laid_out(rows), "dynamic")
             return
         with step_scratch(self.spark):
-            stored, incoming = self._touched_by(rows)
-            self.replace_partitions(reduce(stored.unionByName(incoming, allowMissingColumns=True)))
-
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows arranged for writing: small partitions get one file, and large ones are split over many tasks."""
-        columns = ["*"] if self.evolving else self.columns
-        partitioned = rows.selectExpr(*columns, f"{self.partition_of} AS {self.partition}")
-        return partitioned.hint("rebalance", self.partition).sortWithinPartitions(self.partition)
+            incoming = materialize(rows, self.spark)
+            touched = incoming.selectExpr(f"collect_set({self.partition_of})").first()[0]
+            if touched:
+                stored = self._read_where(is_one_of("part", touched))
+                self._write(self._laid_out(combine(stored, incoming)), "dynamic")
 
-    def _touched_by(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of every partition into which one of ``rows`` falls, and a written copy of ``rows``."""
-        seen = Observation()
-        watched = rows.observe(seen, *named(partitions=f"collect_set({self.partition_of})"))
-        incoming = materialize(watched, self.spark)
-        return self.read(seen.get.get("partitions", [])), incoming
-
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(self.partition).parquet(self.path)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._in_even_files(rows.selectExpr(*self.columns, f"{self.partition_of} AS part"))
 
 
 def hash_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """A partition for keys that have no time order. A table must keep its number of buckets for life."""
     return f"pmod(xxhash64({column}), {buckets:d})"
-
-
-def appending(rows: DataFrame) -> DataFrameWriter:
-    """A writer that adds files to a folder.
-
-    Under Hadoop's default attempt number, its commit would also publish what a killed application left unfinished.
-    """
-    attempt = random.SystemRandom().randrange(1, 2**31)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-
-
-def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -4,6 +4,7 @@ Both deliver rows of ``schemas.MESSAGES``. A consumer group is a checkpoint fold
 new one begins at the earliest message, and one that is started with an old one resumes.
 """
 
+import random
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import schemas
 from pricetide.functions import named
 from pricetide.sources import files
-from pricetide.sources.tables import appending
 
 MAX_KAFKA_PARTITIONS = 1 << 14
 
@@ -53,7 +53,10 @@ class FolderTopic:
         first = self._next_offset()
         offset = f"{first}L + monotonically_increasing_id()"
         segment = messages.select(*named(msg_offset=offset, received_at="localtimestamp()"), "payload")
-        appending(segment).parquet(f"{self.path}/{_SEGMENT}{first:019d}")
+        # Under Hadoop's default attempt number, the commit would also publish what a killed sender left unfinished.
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        writer = segment.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(f"{self.path}/{_SEGMENT}{first:019d}")
 
     def _next_offset(self) -> int:
         """Only the newest segment is read. It is empty if nothing was sent or its writer failed, and is used again."""
