@@ -1,0 +1,8 @@
+SELECT batch_id, count(*) FILTER (route = 'data') AS landed_from_backlog, count(position) AS published,
+       count(TRY_CAST(sale_price AS INTEGER)) AS landed_after_resume, count(*) FILTER (route = 'eof') > 0 AS is_done
+FROM (
+    SELECT batch_id, route FROM judged_messages WHERE reason IS NULL
+    UNION ALL BY NAME SELECT batch_id, position, sale_price FROM published_items
+    UNION ALL BY NAME SELECT batch_id, 'eof' AS route FROM search_responses
+)
+GROUP BY batch_id
