@@ -50,8 +50,11 @@ def most_seen_products(raw: DataFrame, share: float = 0.002) -> DataFrame:
     size, reported = round(20 / share), round(2 / share)
     rows = raw.where("product_id IS NOT NULL").selectExpr("product_id", f"spark_partition_id() % {_MERGE_TASKS} AS merger")
     sketches = rows.groupBy("merger").agg(*named(sketch=f"approx_top_k_accumulate(product_id, {size})", rows="count(*)"))
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(rows) AS total_rows")
-    top = merged.where("total_rows > 0").selectExpr(
+    # Without a grouping key, tasks that have no rows would hand on an empty sketch, which Spark cannot merge.
+    merged = sketches.groupBy(*named(everything="true")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {size})", total_rows="sum(rows)")
+    )
+    top = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, rows_estimate)", "total_rows"
     )
     return top.where(f"rows_estimate >= total_rows * {0.75 * share!r}D")

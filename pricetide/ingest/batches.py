@@ -1,6 +1,6 @@
 """Which batches are finished, and the gate that keeps unfinished ones from the warehouse."""
 
-import time
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +53,11 @@ def wait_for_batch(
     control: Table, batch_id: str, timeout_seconds: float = GATE_TIMEOUT_SECONDS, poll_seconds: float = GATE_POLL_SECONDS
 ) -> None:
     """Return as soon as the batch is done; raise ``TimeoutError`` if its marker does not land in time."""
-    deadline = time.monotonic() + timeout_seconds
+    deadline = monotonic() + timeout_seconds
     while control.read().where(f"batch_id = {quoted(batch_id)} AND {IS_DONE}").isEmpty():
-        if time.monotonic() >= deadline:
+        if monotonic() >= deadline:
             raise TimeoutError(f"batch {batch_id} was not done within {timeout_seconds} seconds")
-        time.sleep(poll_seconds)
+        sleep(poll_seconds)
 
 
 def latest_finished_batch(raw: DataFrame, control: DataFrame) -> str | None:

@@ -24,6 +24,8 @@ def run_flow(
     with step_scratch(warehouse.spark):
         publish(responses, topic, batch_id)
     consumer.run(topic)
+    if not consumer.raw.exists():
+        return 0
 
     control = consumer.control.read()
     WarehouseRun(warehouse, consumer.raw, control).build()

@@ -1,6 +1,5 @@
 """Whole jobs, run on a folder of input tables. They build in scratch space, under namespaces of their own."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ def scheduled_warehouse_run(
     spark: SparkSession, folder: str, earlier_runs: Sequence[Moment] = ("2026-04-15", SECOND_LOAD)
 ) -> DataFrame:
     """The facts of a legacy warehouse after a gated run at each of the given times and one after all data."""
-    archive, warehouse = Archive(spark, folder), trial_warehouse(spark, legacy=True)
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark, legacy=True)
     for until in (*earlier_runs, None):
         WarehouseRun(warehouse, archive.raw_table, archive.batch_control, until=until).build()
     return warehouse.facts.drop("event_id")
@@ -33,7 +32,7 @@ def scheduled_warehouse_run(
 
 def warehouse_full_refresh(spark: SparkSession, folder: str, last_built_at: Moment = "2026-03-01") -> DataFrame:
     """The facts after a full refresh of a warehouse whose tables were built at an earlier time."""
-    archive, warehouse = Archive(spark, folder), trial_warehouse(spark)
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
     WarehouseRun(warehouse, archive.raw_table, until=last_built_at, full_refresh=True).build(warehouse.tables)
     WarehouseRun(warehouse, archive.raw_table, full_refresh=True).build()
     return warehouse.facts.drop("event_id")
@@ -41,14 +40,14 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, last_built_at: Mome
 
 def warehouse_test_suite(spark: SparkSession, folder: str, now: Moment = EXPORTED_AT) -> DataFrame:
     """Build a legacy warehouse and report on every check."""
-    archive, warehouse = Archive(spark, folder), trial_warehouse(spark, legacy=True)
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark, legacy=True)
     WarehouseRun(warehouse, archive.raw_table, full_refresh=True).build(warehouse.tables)
     return run_checks(warehouse_checks(archive.raw_events, warehouse, now))
 
 
 def search_to_deals_run(spark: SparkSession, folder: str) -> DataFrame:
     """Take the search responses all the way into a warehouse, and return each product's best deal of every month."""
-    consumer, warehouse = Consumer(spark, scratch_path(spark, "consumer")), trial_warehouse(spark)
+    consumer, warehouse = Consumer(spark, scratch_path(spark, "consumer")), Warehouse.in_scratch(spark)
     topic = open_topic(spark, scratch_path(spark, "topic"))
     run_flow(Archive(spark, folder).search_responses, topic, consumer, warehouse)
     return warehouse.facts.groupBy("product_key", *named(month=month_of("scraped_at"))).agg(
@@ -90,9 +89,3 @@ def topic_broker_exchange(spark: SparkSession, folder: str, address: str | None
             is_done=f"count_if({IS_DONE}) > 0",
         )
     )
-
-
-def trial_warehouse(spark: SparkSession, legacy: bool = False) -> Warehouse:
-    """An empty warehouse in scratch space, whose names in the catalog clash with no other."""
-    trial = uuid.uuid4().hex[:12]
-    return Warehouse(spark, scratch_path(spark, "warehouse"), legacy, f"dwh_{trial}", f"staging_{trial}")

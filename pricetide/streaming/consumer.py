@@ -33,8 +33,8 @@ class Consumer(StreamJob):
 
     def adopt(self, raw: DataFrame, control: DataFrame) -> None:
         """Before the first run, take over copies of the tables of an earlier installation."""
-        if any(epoch != BEFORE_STREAM for epoch in self.raw.epochs()):
-            raise RuntimeError(f"messages have already landed in {self.folder}")
+        if self.has_started():
+            raise RuntimeError(f"the job in {self.folder} has already run")
         side_by_side(
             self.spark,
             lambda: self.raw.write_epoch(raw.selectExpr("*", "BIGINT(NULL) AS msg_offset"), BEFORE_STREAM),

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetide.sources import files
 from pricetide.sources.scratch import step_scratch
 from pricetide.sources.topics import Topic
 
@@ -27,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.progress = f"{folder}/progress"
 
     @abstractmethod
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -36,12 +38,16 @@ class StreamJob(ABC):
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Store one micro-batch. After a failure this is called again with the same rows and number."""
 
+    def has_started(self) -> bool:
+        """Whether the job has ever run on its folder."""
+        return bool(files.entries(self.spark, self.progress))
+
     def start(self, topic: Topic, every: str | None = None) -> StreamingQuery:
         """Take in new messages at an interval such as '1 second', or without one, until the job has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(topic.stream()).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _unless_configured(self.spark, STATE_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._step).start()
+            return writer.option("checkpointLocation", self.progress).foreachBatch(self._step).start()
 
     def run(self, topic: Topic, every: str | None = None) -> None:
         """``start``, and wait until the job ends."""

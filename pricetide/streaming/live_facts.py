@@ -21,6 +21,8 @@ class LiveFacts(StreamJob):
 
     def adopt(self, raw: DataFrame) -> None:
         """Before the first run, start the table from the raw events that have a product, a price and a time."""
+        if self.has_started():
+            raise RuntimeError(f"the job in {self.folder} has already run")
         complete = raw.dropna(subset=["product_id", "sale_price", "scraped_at"])
         self.facts.replace(price_snapshots(stage(complete), carry=["false AS is_streamed"]))
 
