@@ -6,7 +6,7 @@ from pricetide.functions import named, once
 from pricetide.functions.listings import item_name, link_host, title_words
 from pricetide.functions.prices import at_most_percent
 from pricetide.operators.components import component_roots
-from pricetide.operators.joins import lookup, lookup_small
+from pricetide.operators.joins import lookup
 from pricetide.operators.similarity import similar_sets
 from pricetide.sources.scratch import materialize
 from pricetide.warehouse.staging import with_details
@@ -19,7 +19,7 @@ def undercuts(observed: DataFrame, marketplaces: DataFrame, percent: int = UNDER
     """The days on which a rival platform sold an item of the same title at ``percent`` of a platform's price or less."""
     hosted = with_details(observed).selectExpr("*", f"{once(link_host('product_link'))} AS host")
     offers = hosted.groupBy("product_name", "date_day", "host").agg(*named(price="min(sale_price)"))
-    placed = lookup_small(offers, marketplaces, ["host"], spread_by="product_name").where("platform_name IS NOT NULL")
+    placed = lookup(offers, marketplaces, ["host"], spread_by="product_name").where("platform_name IS NOT NULL")
     items = placed.selectExpr("*", f"{once(item_name('product_name'))} AS item_name").where("item_name IS NOT NULL")
     prices = items.groupBy("item_name", "date_day", "platform_name").agg(*named(price="min(price)"))
     cheapest = "min(struct(price, platform_name)) OVER (PARTITION BY item_name, date_day)"

@@ -88,7 +88,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, always on or until it has caught up."""
-    _stream_job(spark, options).run(open_topic(spark, options.topic), options.every)
+    _stream_job(spark, options).run(open_topic(spark, options.topic, options.per_trigger), options.every)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -212,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAM_JOBS)
     option("--folder", required=True, help="where the job keeps its tables and its progress")
     option("--every", help="stay on, and look for messages at this interval, such as '1 second'")
+    option("--per-trigger", type=int, help="the most Kafka messages, or files, in one micro-batch")
     option("--history", help="folder of input tables that the job starts from or compares with")
 
     option = command("build", _build, data, warehouse)

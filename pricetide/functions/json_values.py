@@ -57,7 +57,20 @@ def text_of(value: str, document: str, path: str) -> str:
 
 def respelled(text: str, document: str, path: str) -> str:
     """Like ``text_of``, for a value that ``from_json`` has already read as a string."""
-    return rf"IF({text} RLIKE r'^-?[0-9]+\.', {_spelling(document, path)}, {text})"
+    is_fraction = rf"{text} < 'A' AND {text} RLIKE r'^-?[0-9]+\.'"
+    return f"IF({is_fraction}, {_spelling(document, path)}, {text})"
+
+
+def usually_a_count(document: str, key: str) -> str:
+    """The text of a top-level value of a valid JSON object; null if it is absent or null.
+
+    Parsing costs several times as much as reading the document from disk, so a plain count is cut out of the text
+    instead. That is safe: the pattern cannot occur in a string, and a nested key has two closing braces after it.
+    """
+    rest = f"""substring_index({document}, ', "{key}": ', -1)"""
+    value = f"substring_index(substring_index({rest}, ',', 1), '}}', 1)"
+    is_plain = f"substring_index({rest}, '}}', 2) = {rest} AND btrim({value}, '0123456789') = ''"
+    return f"IF({is_plain}, {value}, get_json_object({document}, '$.{key}'))"
 
 
 def or_default(value: str, text: str, default: str) -> str:

@@ -71,10 +71,10 @@ def publish(
 def replay(raw: DataFrame, topic: Topic) -> DataFrame:
     """Send the stored events of every batch again, and return the messages, numbered by ``seq`` within their batch."""
     events = stage(raw).where("batch_id IS NOT NULL")
-    data = materialize(events.selectExpr("batch_id", "event_id", "scraped_at", f"{data_payload()} AS payload"))
-    numbered = with_earlier(data, ["batch_id"], ["event_id"], sent_before=total("1"))
+    data = events.selectExpr("batch_id", "event_id", "scraped_at", f"{data_payload()} AS payload")
+    numbered = materialize(with_earlier(data, ["batch_id"], ["event_id"], sent_before=total("1")))
     sent = numbered.selectExpr("batch_id", "sent_before + 1 AS seq", "'DATA' AS type", "event_id", "payload")
-    markers = data.groupBy("batch_id").agg(
+    markers = numbered.groupBy("batch_id").agg(
         *named(seq="count(*) + 1", type="'EOF'", payload=marker_payload("max(scraped_at)"))
     )
     topic.send(sent)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pricetide.functions import named
 from pricetide.functions.json_values import json_type, object_with, or_default, text_of, with_object
 from pricetide.functions.listings import NO_BRAND, pack_quantity, pack_rule
-from pricetide.operators.joins import lookup_small
+from pricetide.operators.joins import lookup
 
 OUTCOMES = ("failed", "unreadable", "no_results", "with_results")
 TOP_RESULTS = 5
@@ -84,7 +84,7 @@ def normalize_results(
 ) -> DataFrame:
     """The top results of every search with their platform. A bad item keeps its place but has only its ``problem``."""
     items = read_items(responses, first, layout).where("position IS NOT NULL")
-    placed = lookup_small(items, marketplaces, ["host"], spread_by="response_id")
+    placed = lookup(items, marketplaces, ["host"], spread_by="response_id")
     checked = placed.selectExpr(
         "* EXCEPT (problem, sale_price)",
         "try_cast(sale_price AS INT) AS sale_price",

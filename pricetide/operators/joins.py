@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import named
+from pricetide.sources.scratch import materialize
 
 HEAVY_KEY_ROWS = "spark.pricetide.heavyKeyRows"
 MAX_HEAVY_KEYS = 4096
 MAX_SALTS = 8192
-MAX_BROADCAST_ROWS = 10_000
 
 
 def lookup(
@@ -24,14 +24,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, without sending all rows of a key to one task.
 
-    The rows of each heavy key are dealt out by a hash of ``spread_by`` to as many salts as they need, and the
-    table's rows for that key are copied to every salt. Other keys are not copied at all.
-
-    ``rows`` cannot be shuffled until their heavy keys are known. By then adaptive execution has usually measured
-    ``table``, and if that is within the broadcast threshold, ``rows`` are not shuffled at all.
+    If the table's measured size is within the session's broadcast threshold, Spark broadcasts it and ``rows`` stay
+    where they are. Otherwise the rows of each heavy key are dealt out by a hash of ``spread_by`` to as many salts as
+    they need, and the table's rows for that key are copied to every salt. Other keys are not copied at all.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys must have the same types on both sides.
     """
+    table = measured(table)
+    if will_be_broadcast(table):
+        return join_on(rows, table, keys, how, nulls_match)
+
     heavy = F.broadcast(heavy_keys(rows, keys))
     is_heavy = F.expr(f"{key_hash(keys)} = _key_hash")
     own_columns = "* EXCEPT (_key_hash, _salts)"
@@ -40,11 +42,15 @@ def lookup(
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """A left join to a table that is expected to be tiny: broadcast if a count confirms it, else ``lookup``."""
-    if table.select(*keys).offset(MAX_BROADCAST_ROWS).take(1):
-        return lookup(rows, table, keys, spread_by)
-    return join_on(rows, F.broadcast(table), keys, "left")
+def measured(table: DataFrame) -> DataFrame:
+    """The table, written down unless it is known to be small. Spark overrates an aggregate until it is computed."""
+    return table if will_be_broadcast(table) else materialize(table)
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark puts the table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:

@@ -17,7 +17,8 @@ from pricetide.sources.archive import EXPORTED_AT, SECOND_LOAD, Archive
 from pricetide.sources.scratch import scratch_path
 from pricetide.sources.topics import open_topic
 from pricetide.streaming.consumer import Consumer
-from pricetide.warehouse.stored import Warehouse
+from pricetide.warehouse.reports import daily_deals
+from pricetide.warehouse.stored import FACT, Warehouse
 
 
 def scheduled_warehouse_run(
@@ -30,10 +31,18 @@ def scheduled_warehouse_run(
     return warehouse.facts.drop("event_id")
 
 
+def incremental_warehouse_run(spark: SparkSession, folder: str, first_run: Moment = SECOND_LOAD) -> DataFrame:
+    """The deals report after two gated runs, which lose no late row and keep every flag right."""
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
+    WarehouseRun(warehouse, archive.raw_table, archive.batch_control, until=first_run).build()
+    WarehouseRun(warehouse, archive.raw_table, archive.batch_control, since=first_run).build()
+    return daily_deals(warehouse)
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str, last_built_at: Moment = "2026-03-01") -> DataFrame:
-    """The facts after a full refresh of a warehouse whose tables were built at an earlier time."""
+    """The facts after a full refresh of a warehouse that holds the facts of an earlier time."""
     archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
-    WarehouseRun(warehouse, archive.raw_table, until=last_built_at, full_refresh=True).build(warehouse.tables)
+    WarehouseRun(warehouse, archive.raw_table, until=last_built_at, full_refresh=True).build([FACT])
     WarehouseRun(warehouse, archive.raw_table, full_refresh=True).build()
     return warehouse.facts.drop("event_id")
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
-from pricetide.functions.clock import Moment, instant, month_of
+from pricetide.functions.clock import Moment, month_of
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.quality import batch_audits, raw_audits, suite
+from pricetide.quality.json_profile import json_key_profile
 from pricetide.sources.archive import EXPORTED_AT, SECOND_LOAD, Archive
 from pricetide.sources.scratch import scratch_path
 from pricetide.sources.tables import Table
-from pricetide.warehouse.fact_table import FactTable
-from pricetide.warehouse.facts import price_snapshots
+from pricetide.warehouse.facts import above_high_water, flag_lowest, price_snapshots
 from pricetide.warehouse.staging import stage
 from pricetide.warehouse.star import LiveStar
 
@@ -28,18 +28,18 @@ def check_product_key_unique(spark: SparkSession, folder: str) -> DataFrame:
 def check_fact_references(spark: SparkSession, folder: str, products_built_at: Moment = SECOND_LOAD) -> DataFrame:
     """The keys of facts that the calendar, or a product dimension from an earlier moment, does not hold."""
     archive = Archive(spark, folder)
-    star, earlier = LiveStar(archive.raw_events), LiveStar(archive.raw_before(products_built_at))
-    return suite.missing_dimension_rows(star.snapshots, earlier.products, star.dates, star.minutes)
+    star = LiveStar(archive.raw_events)
+    products = archive.raw_before(products_built_at).selectExpr("product_id AS product_key")
+    return suite.missing_dimension_rows(star.snapshots, products, star.dates, star.minutes)
 
 
 def check_lowest_flag(spark: SparkSession, folder: str, second_load: Moment = SECOND_LOAD) -> DataFrame:
     """The deal flags that are wrong after two loads above a high-water mark."""
     archive = Archive(spark, folder)
-    table = FactTable(spark, scratch_path(spark, "facts"))
-    load_number = f"IF(consumed_at < {instant(second_load)}, 1, 2) AS load_number"
-    for raw in (archive.raw_before(second_load), archive.raw_since(second_load)):
-        table.load_above_high_water(price_snapshots(stage(raw), carry=[load_number]).drop("pack_quantity", "unit_price"))
-    return suite.stale_deals(table.read()).selectExpr(
+    first = price_snapshots(stage(archive.raw_before(second_load)), carry=["1 AS load_number"])
+    second = price_snapshots(stage(archive.raw_since(second_load)), carry=["2 AS load_number"])
+    facts = flag_lowest(first).unionByName(flag_lowest(above_high_water(second, first)))
+    return suite.stale_deals(facts).selectExpr(
         "event_id AS id",
         "product_key AS product_id",
         f"{month_of('scraped_at')} AS month",
@@ -69,7 +69,7 @@ def high_water_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_data_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which keys the raw JSON has month by month, and with which types."""
-    return raw_audits.json_key_profile(Archive(spark, folder).raw_events)
+    return json_key_profile(Archive(spark, folder).raw_events)
 
 
 def pack_quantity_misreads(spark: SparkSession, folder: str) -> DataFrame:

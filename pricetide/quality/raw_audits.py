@@ -1,16 +1,13 @@
-"""Audits of the raw table: copies, delays, rows that loads would miss, and what its JSON and titles hold."""
+"""Audits of the raw table: copies, delays, rows that loads would miss, and misread titles."""
 
 from pyspark.sql import DataFrame
 
 from pricetide.functions import clock, named, once
-from pricetide.functions.json_values import json_type
 from pricetide.functions.listings import pack_quantity
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.ingest.messages import EVENT_KEYS
 from pricetide.operators.joins import lookup
-from pricetide.operators.ordered import total, with_earlier
 from pricetide.operators.quantiles import with_quantiles
-from pricetide.sources.scratch import materialize
 
 
 def first_landings(raw: DataFrame) -> DataFrame:
@@ -57,46 +54,9 @@ def lost_to_high_water(raw: DataFrame) -> DataFrame:
     return marked.where("scraped_at IS NULL OR scraped_at <= mark").selectExpr("*", f"{reason} AS reason")
 
 
-def json_key_profile(raw: DataFrame) -> DataFrame:
-    """Per month of landing, how often each top-level key of ``raw_data`` has each JSON type or is 'absent'.
-
-    Rows are first reduced to their shapes, the lists of their keys and types. A month's shapes are numbered by first
-    landing, and a key is first absent in the first shape whose number is missing among those that have the key.
-    """
-    members = "map_entries(try_cast(try_parse_json(raw_data) AS MAP<STRING, VARIANT>))"
-    shape = f"transform({members}, member -> struct(member.key AS json_key, {json_type('member.value')} AS json_type))"
-    shaped = raw.groupBy(*named(month=clock.month_of("consumed_at"), shape=shape))
-    shapes = materialize(shaped.agg(*named(events="count(*)", first_consumed_at="min(consumed_at)", first_id="min(id)")))
-    numbered = with_earlier(shapes, ["month"], ["first_consumed_at", "first_id"], place=total("1"))
-    entries = numbered.selectExpr("* EXCEPT (shape)", "inline(shape)")
-
-    present = entries.groupBy("month", "json_key", "json_type").agg(
-        *named(events="sum(events)", first_consumed_at="min(first_consumed_at)")
-    )
-    return present.unionByName(_absences(numbered, entries))
-
-
 def misread_pack_sizes(raw: DataFrame) -> DataFrame:
     """The titles whose pack size changes when patterns may not match inside words, and how many rows have each."""
     titles = raw.where("product_name IS NOT NULL").groupBy("product_name").agg(*named(events="count(*)"))
     loose, strict = pack_quantity("product_name"), pack_quantity("product_name", whole_words=True)
     read = titles.selectExpr("*", f"{once(f'struct({loose} AS loose_quantity, {strict} AS strict_quantity)')} AS read")
     return read.selectExpr("product_name", "read.*", "events").where("loose_quantity IS DISTINCT FROM strict_quantity")
-
-
-def _absences(shapes: DataFrame, entries: DataFrame) -> DataFrame:
-    """A key's first gap is at place 0 or right after a shape that has the key, so only those places are tried."""
-    all_months = shapes.selectExpr("collect_set(month)").scalar()
-    keys = entries.select("json_key").distinct().withColumn("months", all_months)
-    at_start = keys.selectExpr("explode(months) AS month", "json_key", "0L AS place", "0L AS with_key")
-    around_entries = entries.selectExpr("month", "json_key", "stack(2, place, events, place + 1, 0L) AS (place, with_key)")
-    places = at_start.unionByName(around_entries).groupBy("month", "json_key", "place")
-    gaps = (
-        places.agg(*named(with_key="sum(with_key)"))
-        .groupBy("month", "json_key")
-        .agg(*named(place="min(place) FILTER (WHERE with_key = 0)", with_key="sum(with_key)"))
-    )
-    first_landings_by_place = shapes.selectExpr("month", "place", "first_consumed_at")
-    month_sizes = shapes.groupBy("month").agg(*named(in_month="sum(events)"))
-    dated = gaps.join(first_landings_by_place, ["month", "place"]).join(month_sizes, "month")
-    return dated.selectExpr("month", "json_key", "'absent' AS json_type", "in_month - with_key AS events", "first_consumed_at")

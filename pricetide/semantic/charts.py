@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import clock, named
 from pricetide.functions.listings import link_host
-from pricetide.operators.joins import lookup_small
+from pricetide.operators.joins import lookup
 from pricetide.operators.ordered import greatest, previous, total, with_earlier
 from pricetide.semantic.filters import Filter, filtered
 from pricetide.semantic.metrics import metric_query
@@ -49,7 +49,7 @@ def compare_platforms(staged: DataFrame, marketplaces: DataFrame) -> DataFrame:
     measures = ["snapshots", "products", "min_unit_price", "average_unit_price"]
     snapshots = price_snapshots(staged, carry=[f"{link_host('product_link')} AS host"])
     cells = snapshots.groupBy("host", "product_key").agg(*parts_of(measures))
-    placed = lookup_small(cells, marketplaces, ["host"], spread_by="product_key")
+    placed = lookup(cells, marketplaces, ["host"], spread_by="product_key")
     every_platform = placed.unionByName(marketplaces, allowMissingColumns=True)
     return every_platform.groupBy("platform_name").agg(*totals_of(measures))
 
@@ -64,7 +64,7 @@ def price_dashboard(star: Star, marketplaces: DataFrame, filters: Sequence[Filte
     measures = ["snapshots", "average_unit_price", "min_unit_price"]
     products = filtered(star.products, filters, PRODUCT_DIMENSIONS)
     hosts = products.selectExpr("product_key", f"{link_host('product_link')} AS host")
-    platforms = lookup_small(hosts, marketplaces, ["host"], spread_by="product_key")
+    platforms = lookup(hosts, marketplaces, ["host"], spread_by="product_key")
 
     scrapes = filtered(star.snapshots, filters, ["scraped_at"])
     hours = scrapes.groupBy("product_key", *named(day=clock.day_of("scraped_at"), hour="hour(scraped_at)"))

@@ -54,6 +54,11 @@ def metrics_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_for_every(_star(spark, folder), "minutes")
 
 
+def metrics_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard measures for every product of the dimension."""
+    return metrics_for_every(_star(spark, folder), "products").drop("source_id")
+
+
 def floor_board(spark: SparkSession, folder: str) -> DataFrame:
     """Titles ranked by the lowest price ever recorded."""
     return charts.floor_ranking(_star(spark, folder))
@@ -119,5 +124,12 @@ def daily_rollup_refresh(spark: SparkSession, folder: str, second_load: Moment =
     return rollup.read().drop("min_unit_price", "refresh")
 
 
+def weekly_metrics_from_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard measures and the number of products per week, answered from the stored daily summary alone."""
+    rollup = DailyRollup(spark, scratch_path(spark, "daily-rollup"))
+    rollup.refresh(_star(spark, folder).snapshots, number=1)
+    return rollup.metrics([*STANDARD_MEASURES, "products"], "week")
+
+
 def _star(spark: SparkSession, folder: str) -> LiveStar:
     return LiveStar(Archive(spark, folder).raw_events)

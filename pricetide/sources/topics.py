@@ -102,15 +102,18 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """``kafka://host:port[,host:port]/name`` is a Kafka topic; any other address is a folder, made if it is missing."""
+def open_topic(spark: SparkSession, address: str, per_trigger: int | None = None) -> Topic:
+    """``kafka://host:port[,host:port]/name`` is a Kafka topic; any other address is a folder, made if it is missing.
+
+    ``per_trigger`` bounds a micro-batch, in messages for Kafka and in files for a folder.
+    """
     if not address.startswith("kafka://"):
         files.ensure_folder(spark, address)
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, per_trigger)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, not {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, {"maxOffsetsPerTrigger": str(per_trigger)} if per_trigger else {})
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def flag_lowest(snapshots: DataFrame) -> DataFrame:
     unflagged = snapshots.drop("is_lowest_in_month")
     floored = with_product_month(unflagged, monthly_floors(unflagged))
     return floored.selectExpr("* EXCEPT (month_floor)", f"{IS_AT_FLOOR} AS is_lowest_in_month")
+
+
+def above_high_water(snapshots: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The snapshots that are newer than every loaded one; none if nothing with a time has been loaded."""
+    mark = loaded.selectExpr("STRING(max(scraped_at))").first()[0]
+    return snapshots.where(f"scraped_at > TIMESTAMP_NTZ '{mark}'" if mark else "false")

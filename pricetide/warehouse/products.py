@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named
+from pricetide.operators.joins import join_on, measured, will_be_broadcast
 from pricetide.operators.ordered import previous, total, with_earlier
 from pricetide.sources.tables import KeyedTable, hash_bucket
 from pricetide.warehouse.staging import with_details
@@ -19,9 +20,14 @@ def product_variants(staged: DataFrame) -> DataFrame:
 
 def current_products(staged: DataFrame) -> DataFrame:
     """One row per product, from its latest scrape. Only that one event's JSON is parsed."""
+    events = staged.where("product_id IS NOT NULL")
+    # Spark sorts a task's rows to aggregate texts. If it takes no shuffle, the older events are dropped before that.
+    last_scrapes = measured(events.groupBy("product_id").agg(*named(scraped_at="max(scraped_at)")))
+    if will_be_broadcast(last_scrapes):
+        events = join_on(events, last_scrapes, ["product_id", "scraped_at"], "left_semi", nulls_match=True)
+
     recency = "struct(scraped_at, event_id)"
-    latest = staged.where("product_id IS NOT NULL").groupBy("product_id")
-    latest = latest.agg(
+    latest = events.groupBy("product_id").agg(
         *named(
             product_name=f"max_by(product_name, {recency})",
             raw_data=f"max_by(raw_data, {recency})",

@@ -64,7 +64,8 @@ def fact_append_new_column(spark: SparkSession, folder: str, second_load: Moment
     first.replace(price_snapshots(stage(archive.raw_before(second_load)), carry=["brand"]).selectExpr(first.columns))
     second = FactTable(spark, path, f"{core}, batch_id STRING")
     second.upsert(price_snapshots(stage(archive.raw_since(second_load)), carry=["batch_id"]).selectExpr(second.columns))
-    return second.read().selectExpr("fact_id", "product_key", "sale_price", "scraped_at", "brand", "batch_id")
+    both = FactTable(spark, path, f"{core}, brand STRING, batch_id STRING")
+    return both.read().drop("event_id", "is_lowest_in_month")
 
 
 def daily_deals_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pricetide.functions.json_values import respelled
+from pricetide.functions.json_values import respelled, usually_a_count
 from pricetide.functions.listings import stated_pack_quantity
 
 STAGED_COLUMNS = (
@@ -18,10 +18,10 @@ STAGED_COLUMNS = (
     "consumed_at",
 )
 
-_PARSED = "from_json(raw_data, 'brand STRING, unit STRING, product_link STRING, pack_quantity STRING') AS _details"
+_PARSED = "from_json(raw_data, 'brand STRING, unit STRING, product_link STRING') AS _details"
 _DETAILS = (
     *(respelled(f"_details.{key}", "raw_data", f"'$.{key}'") + f" AS {key}" for key in ("brand", "unit", "product_link")),
-    f"{stated_pack_quantity('_details.pack_quantity')} AS pack_quantity",
+    f"{stated_pack_quantity(usually_a_count('raw_data', 'pack_quantity'))} AS pack_quantity",
 )
 
 

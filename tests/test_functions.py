@@ -4,7 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from pricetide.functions import clock, listings, prices, quoted
-from pricetide.functions.json_values import int32, json_type, object_with, text_of, with_object
+from pricetide.functions.json_values import int32, json_type, object_with, text_of, usually_a_count, with_object
 from tests.frames import evaluated, frame
 
 
@@ -97,3 +97,21 @@ def test_json_values_keep_their_kind_and_spelling(spark):
     read = with_object(texts, "value", "text", object_with("a"))
     found = read.selectExpr(json_type("value.a"), int32("value.a"), text_of("value.a", "text", "'$.a'")).collect()
     assert [tuple(row) for row in found] == list(cases.values())
+
+
+def test_the_shortcut_for_counts_is_never_misled(spark):
+    cases = {
+        '{"a": 1, "n": 24}': "24",
+        '{"a": 1, "n": 24, "b": "}"}': "24",
+        '{"n":7}': "7",
+        '{"a": 1, "n": 3 }': "3",
+        '{"a": 1, "n": -3}': "-3",
+        '{"a": 1, "n": 3.5}': "3.5",
+        '{"a": 1, "n": "3,4"}': "3,4",
+        '{"a": 1, "n": null}': None,
+        '{"a": {"b": 1, "n": 5}}': None,
+        '{"a": 1, "n": 2, "b": [{"c": 1, "n": 5}]}': "2",
+        r'{"a": "1, \"n\": 5"}': None,
+        "{}": None,
+    }
+    assert results_for(spark, usually_a_count("text", "n"), "text STRING", cases) == cases

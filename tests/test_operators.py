@@ -6,11 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pricetide.operators import joins
 from pricetide.operators.clustering import with_clusters
 from pricetide.operators.components import component_roots
 from pricetide.operators.fixed_effects import period_effects
-from pricetide.operators.joins import join_on, lookup, lookup_small
+from pricetide.operators.joins import join_on, lookup
 from pricetide.operators.ordered import least, previous, total, with_earlier
 from pricetide.operators.quantiles import with_quantiles
 from pricetide.operators.similarity import similar_sets
@@ -42,13 +41,11 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, as_at_scale, rows):
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_a_table_that_turns_out_large_is_not_broadcast(spark, as_at_scale, rows, monkeypatch, capsys):
-    table = frame(spark, "key STRING, label INT", [(f"k{number}", number) for number in range(5)])
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 4)
-    joined = lookup_small(rows, table, ["key"], "id")
-    joined.explain()
-    assert "SortMergeJoin" in capsys.readouterr().out
-    assert rows_of(joined) == rows_of(join_on(rows, table, ["key"], "left"))
+@pytest.mark.parametrize(("groups", "is_shuffled"), [(10, False), (3_000_000, True)])
+def test_lookup_goes_by_the_real_size_of_an_aggregate(spark, capsys, groups, is_shuffled):
+    many = spark.range(3_000_000).selectExpr("id", f"xxhash64(id % {groups}) AS key")
+    lookup(many, many.groupBy("key").count(), ["key"], "id").explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
