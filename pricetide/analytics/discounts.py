@@ -5,9 +5,10 @@ All functions take ``observations``.
 
 from pyspark.sql import DataFrame
 
+from pricetide.analytics.observations import SCRAPE_ORDER
 from pricetide.functions import clock, named
 from pricetide.functions.prices import at_most_percent
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.ordered import total, with_earlier
 from pricetide.operators.quantiles import with_quantiles
 from pricetide.sources.scratch import materialize
@@ -65,9 +66,9 @@ def episodes(observed: DataFrame) -> DataFrame:
     """
     keys = ["product_id", "month"]
     usual = counted_prices(observed).groupBy(keys).agg(*named(usual_price="max(usual_price)"))
-    priced = lookup(observed.selectExpr("*", f"{_MONTH} AS month"), usual, keys, spread_by="id")
+    priced = lookup(observed.selectExpr("*", f"{_MONTH} AS month"), measured(usual), keys, spread_by="id")
     marked = priced.selectExpr("product_id", "scraped_at", "id", "sale_price", f"{IS_DISCOUNTED} AS is_discounted")
-    runs = with_earlier(materialize(marked), ["product_id"], ["scraped_at", "id"], run=total("INT(NOT is_discounted)"))
+    runs = with_earlier(materialize(marked), ["product_id"], SCRAPE_ORDER, run=total("INT(NOT is_discounted)"))
     summed = runs.groupBy("product_id", "run").agg(
         *named(
             first_id="min_by(id, struct(scraped_at, id))",

@@ -6,7 +6,7 @@ from pricetide.functions import named, once
 from pricetide.functions.listings import item_name, link_host, title_words
 from pricetide.functions.prices import at_most_percent
 from pricetide.operators.components import component_roots
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.similarity import similar_sets
 from pricetide.sources.scratch import materialize
 from pricetide.warehouse.staging import with_details
@@ -16,7 +16,7 @@ UNDERCUT_PERCENT = 80
 
 
 def undercuts(observed: DataFrame, marketplaces: DataFrame, percent: int = UNDERCUT_PERCENT) -> DataFrame:
-    """The days on which a rival platform sold an item of the same title at ``percent`` of a platform's price or less."""
+    """The days on which a rival sold an item of the same title at ``percent`` of a platform's price or less."""
     hosted = with_details(observed).selectExpr("*", f"{once(link_host('product_link'))} AS host")
     offers = hosted.groupBy("product_name", "date_day", "host").agg(*named(price="min(sale_price)"))
     placed = lookup(offers, marketplaces, ["host"], spread_by="product_name").where("platform_name IS NOT NULL")
@@ -34,14 +34,18 @@ def similar_listings(products: DataFrame, threshold: float = SIMILAR_TITLES) ->
     Listings with the same words on the same host are matched as one, however many there are.
     """
     described = f"struct({link_host('product_link')} AS origin, {title_words('product_name')} AS words)"
-    listings = products.selectExpr("product_key", f"{once(described)} AS listing").selectExpr("product_key", "listing.*")
-    listings = listings.where("origin IS NOT NULL AND size(words) > 0")
+    listings = products.selectExpr("product_key", f"inline(array({described}))")
+    listings = listings.where("product_key != '' AND origin IS NOT NULL AND size(words) > 0")
     listings = materialize(listings.selectExpr("*", "unhex(md5(concat_ws('/', origin, words))) AS set_id"))
 
+    def members(side: str) -> DataFrame:
+        return listings.selectExpr(f"set_id AS {side}_set", f"product_key AS {side}_key")
+
+    # One pair of sets can stand for a great many pairs of listings, so these are spread out before they multiply.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = materialize(similar_sets(listings.drop("product_key").distinct(), threshold))
-    for side, spread_by in (("left", "right_set"), ("right", "left_key")):
-        members = listings.selectExpr(f"set_id AS {side}_set", f"product_key AS {side}_key")
-        pairs = lookup(pairs, members, [f"{side}_set"], spread_by, how="inner")
+    pairs = lookup(pairs, members("left"), ["left_set"], spread_by="right_set", how="inner")
+    pairs = lookup(pairs.repartition(tasks, "left_key"), members("right"), ["right_set"], "left_key", how="inner")
     return pairs.selectExpr(
         "least(left_key, right_key) AS left_id", "greatest(left_key, right_key) AS right_id", "similarity"
     )
@@ -49,7 +53,8 @@ def similar_listings(products: DataFrame, threshold: float = SIMILAR_TITLES) ->
 
 def identity_groups(raw: DataFrame) -> DataFrame:
     """For every product, the smallest id and the size of the group that shared titles and links chain it to."""
-    shown = with_details(raw.where("product_id != ''")).selectExpr("product_id", "product_name", "product_link").distinct()
+    listed = with_details(raw.where("product_id != ''"))
+    shown = listed.selectExpr("product_id", "product_name", "product_link").distinct()
     link = "IF(product_link = '' OR endswith(product_link, '/'), NULL, product_link)"
     traits = f"explode(array(concat('title ', {item_name('product_name')}), concat('link ', {link}))) AS trait"
     traits = materialize(shown.selectExpr("product_id", traits))
@@ -57,11 +62,12 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     # Linking each product to the first one with the same trait connects as much as linking all of them in pairs.
     telling = traits.where("trait IS NOT NULL")
     firsts = telling.groupBy("trait").agg(*named(first_id="min(product_id)", last_id="max(product_id)"))
-    edges = lookup(telling, firsts.where("first_id < last_id"), ["trait"], spread_by="product_id", how="inner")
+    shared = measured(firsts.where("first_id < last_id"))
+    edges = lookup(telling, shared, ["trait"], spread_by="product_id", how="inner")
     roots = component_roots(edges, "product_id", "first_id").selectExpr("node AS product_id", "root")
 
     products = traits.select("product_id").distinct().join(roots, "product_id", "left")
     members = products.selectExpr("product_id", "coalesce(root, product_id) AS group_id")
     sizes = roots.groupBy(*named(group_id="root")).agg(*named(others="count(*)"))
-    sized = lookup(members, sizes, ["group_id"], spread_by="product_id")
+    sized = lookup(members, measured(sizes), ["group_id"], spread_by="product_id")
     return sized.selectExpr("product_id", "group_id", "coalesce(others, 0) + 1 AS group_size")

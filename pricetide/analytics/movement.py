@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from pricetide.analytics.observations import BY_DAY, daily_prices, quantile_of
+from pricetide.analytics.observations import BY_DAY, SCRAPE_ORDER, daily_prices, quantile_of
 from pricetide.functions import named
 from pricetide.functions.clock import month_of
 from pricetide.functions.prices import percent_change
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.ordered import previous, with_earlier
 
 WAITING_DAYS = 7
@@ -17,7 +17,7 @@ MIN_BASELINE_DAYS = 3
 def changes(observed: DataFrame) -> DataFrame:
     """The observations whose price differs from that of the product's previous one."""
     prices = observed.selectExpr("product_id", "scraped_at", "id", "sale_price")
-    steps = with_earlier(prices, ["product_id"], ["scraped_at", "id"], before=previous("scraped_at", "id", "sale_price"))
+    steps = with_earlier(prices, ["product_id"], SCRAPE_ORDER, before=previous(*SCRAPE_ORDER, "sale_price"))
     return steps.where("sale_price != before.sale_price").selectExpr(
         "id",
         "product_id",
@@ -86,9 +86,8 @@ def latest_beside_floors(observed: DataFrame) -> DataFrame:
 
 def daily_grid(observed: DataFrame) -> DataFrame:
     """A row for every day between a product's first and last observation, carrying the closing price over gaps."""
-    days = daily_prices(
-        observed, observations="count(*)", high="max(sale_price)", close_price="max_by(sale_price, struct(scraped_at, id))"
-    )
+    close = "max_by(sale_price, struct(scraped_at, id))"
+    days = daily_prices(observed, observations="count(*)", high="max(sale_price)", close_price=close)
     spans = days.selectExpr("*", f"coalesce(datediff(lead(date_day) OVER ({BY_DAY}), date_day), 1) AS days_covered")
     return spans.selectExpr("*", "explode(sequence(0, days_covered - 1)) AS days_stale").selectExpr(
         "product_id",
@@ -112,7 +111,8 @@ def anomalies(observed: DataFrame) -> DataFrame:
     suspect = days.where(f"baseline_days >= {MIN_BASELINE_DAYS} AND (high > baseline * 2L OR price * 2L < baseline)")
 
     keys = ["product_id", "date_day"]
-    compared = lookup(observed, suspect.selectExpr(*keys, "baseline", "baseline_days"), keys, spread_by="id", how="inner")
+    baselines = measured(suspect.selectExpr(*keys, "baseline", "baseline_days"))
+    compared = lookup(observed, baselines, keys, spread_by="id", how="inner")
     kind = "CASE WHEN sale_price > baseline * 2L THEN 'spike' WHEN sale_price * 2L < baseline THEN 'drop' END"
     return compared.selectExpr(
         "id", "product_id", "scraped_at", "sale_price", "baseline", "baseline_days", f"{kind} AS kind"

@@ -6,13 +6,15 @@ from pricetide.functions import named
 from pricetide.functions.clock import day_of, instant
 from pricetide.warehouse.calendar import FIRST_DAY
 
+SCRAPE_ORDER = ("scraped_at", "id")
 # A product has one daily price per calendar day at most, so these windows stay small even for a promoted listing.
 BY_DAY = "PARTITION BY product_id ORDER BY date_day"
 
 
 def observations(raw: DataFrame) -> DataFrame:
     """The rows with a product, a positive price and a plausible time, with the ``date_day`` of that time."""
-    believed = raw.where(f"product_id != '' AND sale_price > 0 AND scraped_at BETWEEN {instant(FIRST_DAY)} AND consumed_at")
+    is_plausible = f"scraped_at BETWEEN {instant(FIRST_DAY)} AND consumed_at"
+    believed = raw.where(f"product_id != '' AND sale_price > 0 AND {is_plausible}")
     return believed.selectExpr("*", f"{day_of('scraped_at')} AS date_day")
 
 

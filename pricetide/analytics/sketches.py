@@ -24,17 +24,17 @@ def daily_product_sketches(staged: DataFrame) -> DataFrame:
 
 def products_seen(sketches: DataFrame) -> DataFrame:
     """The estimated number of different products per host, for every day and every month."""
-    periods = sketches.selectExpr("*", f"stack(2, 'day', day, 'month', {clock.month_of('day')}) AS (grain, period_start)")
-    return periods.groupBy("grain", "period_start", "host").agg(
+    periods = f"stack(2, 'day', day, 'month', {clock.month_of('day')}) AS (grain, period_start)"
+    groups = sketches.selectExpr("*", periods).groupBy("grain", "period_start", "host")
+    return groups.agg(
         *named(snapshots="sum(snapshots)", products_estimate="hll_sketch_estimate(hll_union_agg(sketch))")
     )
 
 
 def unit_price_bands(staged: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile of the positive unit prices per brand and month."""
-    priced = staged.where("scraped_at IS NOT NULL").selectExpr(
-        "brand", f"{clock.month_of('scraped_at')} AS month", f"{once(unit_price('sale_price', 'pack_quantity'))} AS price"
-    )
+    month, price = clock.month_of("scraped_at"), once(unit_price("sale_price", "pack_quantity"))
+    priced = staged.where("scraped_at IS NOT NULL").selectExpr("brand", f"{month} AS month", f"{price} AS price")
     bands = f"percentile_approx(DOUBLE(price), array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY})"
     groups = priced.where("price > 0").groupBy("brand", "month").agg(*named(snapshots="count(*)", bands=bands))
     columns = (f"CAST(bands[{index}] AS DECIMAL(12, 2)) AS {name}" for index, name in enumerate(("p10", "p50", "p90")))
@@ -48,8 +48,9 @@ def most_seen_products(raw: DataFrame, share: float = 0.002) -> DataFrame:
     Sketches are merged in two steps, so that no task has to take in one from every other.
     """
     size, reported = round(20 / share), round(2 / share)
-    rows = raw.where("product_id IS NOT NULL").selectExpr("product_id", f"spark_partition_id() % {_MERGE_TASKS} AS merger")
-    sketches = rows.groupBy("merger").agg(*named(sketch=f"approx_top_k_accumulate(product_id, {size})", rows="count(*)"))
+    rows = raw.where("product_id IS NOT NULL")
+    shares = rows.selectExpr("product_id", f"spark_partition_id() % {_MERGE_TASKS} AS merger").groupBy("merger")
+    sketches = shares.agg(*named(sketch=f"approx_top_k_accumulate(product_id, {size})", rows="count(*)"))
     # Without a grouping key, tasks that have no rows would hand on an empty sketch, which Spark cannot merge.
     merged = sketches.groupBy(*named(everything="true")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {size})", total_rows="sum(rows)")

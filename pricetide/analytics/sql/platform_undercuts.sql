@@ -7,6 +7,7 @@ WITH offers AS (
 SELECT own.*, rival.platform_name AS rival_platform, rival.price AS rival_price
 FROM offers own
 JOIN offers rival ON rival.item_name = own.item_name AND rival.date_day = own.date_day
-WHERE own.item_name <> '' AND rival.platform_name <> own.platform_name AND rival.price::BIGINT * 5 <= own.price::BIGINT * 4
+WHERE own.item_name <> '' AND rival.platform_name <> own.platform_name
+  AND rival.price::BIGINT * 5 <= own.price::BIGINT * 4
 QUALIFY row_number() OVER (PARTITION BY own.item_name, own.date_day, own.platform_name
                            ORDER BY rival.price, rival.platform_name) = 1

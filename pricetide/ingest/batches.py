@@ -50,7 +50,10 @@ def through_gate(
 
 
 def wait_for_batch(
-    control: Table, batch_id: str, timeout_seconds: float = GATE_TIMEOUT_SECONDS, poll_seconds: float = GATE_POLL_SECONDS
+    control: Table,
+    batch_id: str,
+    timeout_seconds: float = GATE_TIMEOUT_SECONDS,
+    poll_seconds: float = GATE_POLL_SECONDS,
 ) -> None:
     """Return as soon as the batch is done; raise ``TimeoutError`` if its marker does not land in time."""
     deadline = monotonic() + timeout_seconds

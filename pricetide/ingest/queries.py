@@ -26,9 +26,11 @@ def replay_raw_as_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_search_results(spark: SparkSession, folder: str, first: int = search.TOP_RESULTS) -> DataFrame:
-    """The first results of every search as product rows, with bad items marked."""
+    """Store the first results of every search as product rows, with bad items in quarantine, and return both."""
     archive = Archive(spark, folder)
-    return search.normalize_results(archive.search_responses, archive.marketplaces, first)
+    results = search.SearchResults(spark, scratch_path(spark, "search-results"))
+    results.replace(search.normalize_results(archive.search_responses, archive.marketplaces, first))
+    return results.read()
 
 
 def search_yield_by_keyword(spark: SparkSession, folder: str) -> DataFrame:

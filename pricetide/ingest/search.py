@@ -2,15 +2,20 @@
 
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named
 from pricetide.functions.json_values import json_type, object_with, or_default, text_of, with_object
 from pricetide.functions.listings import NO_BRAND, pack_quantity, pack_rule
 from pricetide.operators.joins import lookup
+from pricetide.sources.tables import Table
 
 OUTCOMES = ("failed", "unreadable", "no_results", "with_results")
 TOP_RESULTS = 5
+SEARCH_RESULTS = (
+    "response_id BIGINT, position INT, keyword STRING, platform_name STRING, problem STRING, product_id STRING, "
+    "product_name STRING, brand STRING, sale_price INT, product_link STRING"
+)
 
 
 @dataclass(frozen=True)
@@ -101,20 +106,32 @@ def normalize_results(
     )
 
 
+class SearchResults(Table):
+    """Stored ``normalize_results``. Bad items go to a quarantine partition, which readers of good ones never open."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, SEARCH_RESULTS, ["state"])
+
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows.selectExpr(*self.columns, "IF(problem IS NULL, 'usable', 'quarantined') AS state"), "static")
+
+    def usable(self) -> DataFrame:
+        return self._read_where("state = 'usable'")
+
+    def quarantined(self) -> DataFrame:
+        return self._read_where("state = 'quarantined'")
+
+
 def search_yield(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per host and keyword, how many searches had each outcome and how many results they gave."""
-    answers = read_answers(responses, layout)
-    searches = answers.selectExpr("response_id", "host", "keyword", "fetched_at", "outcome", "array_size(results) AS found")
-    return (
-        searches.distinct()
-        .groupBy("host", "keyword")
-        .agg(
-            *named(
-                responses="count(*)",
-                **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-                results="coalesce(sum(found), 0)",
-                last_success_at="max(fetched_at) FILTER (WHERE outcome = 'with_results')",
-            )
+    answers = read_answers(responses, layout).selectExpr("*", "array_size(results) AS found")
+    searches = answers.selectExpr("response_id", "host", "keyword", "fetched_at", "outcome", "found").distinct()
+    return searches.groupBy("host", "keyword").agg(
+        *named(
+            responses="count(*)",
+            **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
+            results="coalesce(sum(found), 0)",
+            last_success_at="max(fetched_at) FILTER (WHERE outcome = 'with_results')",
         )
     )
 

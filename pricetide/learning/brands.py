@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import named, quoted
 from pricetide.functions.listings import NO_BRAND, title_words
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 
 # Three sixteenths of the branded products are kept from training, to measure the model on.
 IS_HELD_OUT = "left(md5(product_id), 1) IN ('0', '1', '2')"
 
 
 def labelled_titles(products: DataFrame) -> DataFrame:
-    """``product_id``, ``known_brand`` and ``words``. All titles get the empty word, which points to the largest brand."""
+    """Each product's ``known_brand`` and ``words``. All titles get the empty word, which tells the largest brand."""
     brand = f"nullif(nullif(trim(lower(brand)), ''), {quoted(NO_BRAND.lower())})"
     words = title_words("coalesce(product_name, '')")
     return products.where("product_key != ''").selectExpr(
@@ -35,8 +35,9 @@ def train(titles: DataFrame) -> DataFrame:
 def predict(titles: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_brand``, which is null only if the model is empty."""
     words = titles.selectExpr("product_id", "known_brand", "explode(words) AS word")
-    clues = lookup(words, model, ["word"], spread_by="product_id")
-    return clues.groupBy("product_id", "known_brand").agg(*named(predicted_brand="max_by(brand, struct(certainty, brand))"))
+    clues = lookup(words, measured(model), ["word"], spread_by="product_id")
+    surest = "max_by(brand, struct(certainty, brand))"
+    return clues.groupBy("product_id", "known_brand").agg(*named(predicted_brand=surest))
 
 
 def accuracy(predictions: DataFrame) -> float | None:

@@ -13,7 +13,7 @@ from pricetide.functions import clock, named
 from pricetide.functions.clock import Moment, instant
 from pricetide.functions.prices import at_most_percent
 from pricetide.learning.forecast import with_regular_price
-from pricetide.sources.scratch import cached
+from pricetide.sources.scratch import materialize
 
 CHEAPER_PERCENT = 95
 
@@ -30,6 +30,8 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class WaitModel:
+    """The log odds of getting cheaper, as a weighted sum of the ``FEATURES``."""
+
     intercept: float
     weights: dict[str, float]
 
@@ -52,22 +54,27 @@ def train(cases: DataFrame, before: Moment) -> WaitModel:
     Equal cases are counted in one pass, so the optimizer's many passes see only the counts.
     """
     known = cases.where(f"got_cheaper IS NOT NULL AND date_day + {WAITING_DAYS + 1} <= {instant(before)}")
-    counts = known.groupBy("got_cheaper", *FEATURES).count().repartition(1).sortWithinPartitions("got_cheaper", *FEATURES)
-    examples = counts.select(*named(label="DOUBLE(got_cheaper)"), "count", array_to_vector(F.array(*FEATURES)).alias("features"))
-    with cached(examples):
-        if examples.selectExpr("min(label) < max(label)").first()[0] is not True:
-            return WaitModel(0.0, {})
-        fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(examples)
-    return WaitModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+    counts = materialize(known.groupBy(*named(label="DOUBLE(got_cheaper)"), *FEATURES).count())
+    has_both_outcomes = counts.selectExpr("min(label) < max(label)").first()[0]
+    if not has_both_outcomes:
+        return WaitModel(0.0, {})
+    examples = counts.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(examples)
+    # The last digits depend on the order in which partial sums were added.
+    weights = fitted.coefficients.toArray().round(5).tolist()
+    return WaitModel(round(fitted.intercept, 5), dict(zip(FEATURES, weights)))
 
 
 def advise(cases: DataFrame, model: WaitModel) -> DataFrame:
-    score = " + ".join([f"{model.intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in model.weights.items())])
-    return cases.selectExpr("product_id", "date_day", "price", "got_cheaper", f"1 / (1 + exp(-({score}))) AS wait_probability")
+    """Each case with its ``wait_probability``."""
+    terms = [f"{model.intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in model.weights.items())]
+    probability = f"1 / (1 + exp(-({' + '.join(terms)})))"
+    return cases.selectExpr("product_id", "date_day", "price", "got_cheaper", f"{probability} AS wait_probability")
 
 
 def area_under_roc(advice: DataFrame) -> float | None:
     """The chance that a case that got cheaper was rated above one that did not. Ratings take few values."""
-    ratings = advice.groupBy("wait_probability").agg(*named(yes="count_if(got_cheaper)", no="count_if(NOT got_cheaper)"))
+    outcomes = named(yes="count_if(got_cheaper)", no="count_if(NOT got_cheaper)")
+    ratings = advice.groupBy("wait_probability").agg(*outcomes)
     ranked = ratings.selectExpr("*", "sum(no) OVER (ORDER BY wait_probability) - no / 2 AS beaten")
     return ranked.selectExpr("try_divide(sum(yes * beaten), DOUBLE(sum(yes)) * sum(no))").first()[0]

@@ -37,7 +37,8 @@ CANDIDATES = [Setting(*values) for values in product((0.0, 0.05, 0.1, 0.2), (0.2
 
 def with_regular_price(daily: DataFrame) -> DataFrame:
     """Add ``regular``, an upper quantile of the last seven daily highs, which neither sales nor typing errors move."""
-    highs = daily.selectExpr("*", f"collect_list(high) OVER ({BY_DAY} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS highs")
+    last_seven = f"collect_list(high) OVER ({BY_DAY} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    highs = daily.selectExpr("*", f"{last_seven} AS highs")
     return highs.selectExpr("* EXCEPT (highs)", f"{quantile_of('highs', 70)} AS regular")
 
 
@@ -71,7 +72,8 @@ def forecast_cases(observed: DataFrame) -> DataFrame:
 def train(cases: DataFrame, before: Moment) -> dict[str, Setting]:
     """The best setting per kind of day, from one pass. Errors are summed as integers, so their order cannot matter."""
     grid = ", ".join(candidate.literal for candidate in CANDIDATES)
-    trials = cases.where(f"date_day < {instant(before)}").selectExpr("*", f"posexplode(array({grid})) AS (trial, setting)")
+    earlier = cases.where(f"date_day < {instant(before)}")
+    trials = earlier.selectExpr("*", f"posexplode(array({grid})) AS (trial, setting)")
     error = f"sum(BIGINT(abs(ln(actual_price / regular) - ({_LOG_CHANGE})) * 1e5))"
     errors = trials.groupBy("day_kind", "trial").agg(*named(error=error))
     best = errors.groupBy("day_kind").agg(*named(trial="min_by(trial, struct(error, trial))"))
@@ -79,6 +81,7 @@ def train(cases: DataFrame, before: Moment) -> dict[str, Setting]:
 
 
 def predict(cases: DataFrame, settings: dict[str, Setting]) -> DataFrame:
+    """Each case with its ``predicted_price``. A kind of day that training never saw gets the default setting."""
     chosen = Setting().literal
     for kind, setting in settings.items():
         chosen = f"IF(day_kind = '{kind}', {setting.literal}, {chosen})"

@@ -30,7 +30,8 @@ def learn_buy_or_wait(spark: SparkSession, folder: str, train_before: Moment = T
 def learn_next_price(spark: SparkSession, folder: str, train_before: Moment = TRAIN_BEFORE) -> DataFrame:
     """For the later period, each daily price beside its forecast."""
     cases = materialize(forecast.forecast_cases(observations(Archive(spark, folder).raw_events)))
-    forecasts = forecast.predict(cases.where(f"date_day >= {instant(train_before)}"), forecast.train(cases, train_before))
+    later = cases.where(f"date_day >= {instant(train_before)}")
+    forecasts = forecast.predict(later, forecast.train(cases, train_before))
     log.info("next price: error relative to assuming no change %s", forecast.relative_error(forecasts))
     return forecasts
 

@@ -30,7 +30,8 @@ def with_clusters(points: DataFrame, axes: Sequence[str], clusters: int, name: s
         " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
         for centre in sorted(centres.tolist(), key=np.linalg.norm)
     )
-    return points.selectExpr("*", f"INT(array_position(array({distances}), array_min(array({distances}))) - 1) AS {name}")
+    nearest = f"INT(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    return points.selectExpr("*", f"{nearest} AS {name}")
 
 
 def _best_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

@@ -7,7 +7,7 @@ logarithm of the longest chain, edges never multiply, and no step gathers a node
 from pyspark.sql import DataFrame
 
 from pricetide.functions import named
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(*named(smallest="min(low)")).withColumnRenamed("high", node)
+    return measured(links.groupBy("high").agg(*named(smallest="min(low)"))).withColumnRenamed("high", node)
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import named
 from pricetide.sources.scratch import materialize
 
+# The session setting for the number of rows beyond which a key is split over several tasks.
 HEAVY_KEY_ROWS = "spark.pricetide.heavyKeyRows"
+DEFAULT_HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 4096
 MAX_SALTS = 8192
 
@@ -24,21 +26,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, without sending all rows of a key to one task.
 
-    If the table's measured size is within the session's broadcast threshold, Spark broadcasts it and ``rows`` stay
-    where they are. Otherwise the rows of each heavy key are dealt out by a hash of ``spread_by`` to as many salts as
-    they need, and the table's rows for that key are copied to every salt. Other keys are not copied at all.
+    If the table is within the session's broadcast threshold, Spark broadcasts it and ``rows`` stay where they are;
+    pass an aggregate through ``measured`` first. Otherwise the rows of each heavy key are dealt out by a hash of
+    ``spread_by`` to as many salts as they need, and the table's rows for that key are copied to every salt. Other
+    keys are not copied at all.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys must have the same types on both sides.
     """
-    table = measured(table)
     if will_be_broadcast(table):
         return join_on(rows, table, keys, how, nulls_match)
 
     heavy = F.broadcast(heavy_keys(rows, keys))
-    is_heavy = F.expr(f"{key_hash(keys)} = _key_hash")
-    own_columns = "* EXCEPT (_key_hash, _salts)"
-    dealt = rows.join(heavy, is_heavy, "left").selectExpr(own_columns, f"{salt_of(spread_by, '_salts')} AS _salt")
-    copied = table.join(heavy, is_heavy, "left").selectExpr(own_columns, f"{every_salt('_salts')} AS _salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(heavy, F.expr(f"{key_hash(keys)} = _key_hash"), "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+
+    dealt = salted(rows, f"IF(_salts IS NULL, 0, pmod(hash({spread_by}), _salts))")
+    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -72,28 +77,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The result has at most ``MAX_HEAVY_KEYS`` rows of two numbers, so it can be broadcast or collected. No rows are
     lost by that: a key that is left out is processed unsplit, and holds less than 1/4096 of the rows.
     """
+    per_task = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
     sizes = rows.groupBy(*named(_key_hash=key_hash(keys))).count()
-    heavy = sizes.where(f"count > {heavy_key_rows(rows.sparkSession)}")
-    heaviest = heavy.orderBy(F.expr("-count"), "_key_hash").limit(MAX_HEAVY_KEYS)
-    return heaviest.selectExpr("_key_hash", f"{salts_for(rows.sparkSession, 'count')} AS _salts")
-
-
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a key is split over several tasks."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS, "20000"))
+    heaviest = sizes.where(f"count > {per_task}").orderBy(F.expr("-count"), "_key_hash").limit(MAX_HEAVY_KEYS)
+    return heaviest.selectExpr("_key_hash", f"INT(least(ceil(count / {per_task}), {MAX_SALTS})) AS _salts")
 
 
 def key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys) or 0})"
-
-
-def salts_for(spark: SparkSession, row_count: str) -> str:
-    return f"CAST(least(ceil({row_count} / {heavy_key_rows(spark)}), {MAX_SALTS}) AS INT)"
-
-
-def salt_of(spread_by: str, salts: str) -> str:
-    return f"IF({salts} IS NULL, 0, pmod(hash({spread_by}), {salts}))"
-
-
-def every_salt(salts: str) -> str:
-    return f"explode(sequence(0, coalesce({salts}, 1) - 1))"
+    return f"xxhash64({', '.join(keys)})"

@@ -2,8 +2,7 @@
 
 A window partitioned by product sorts all rows of a product in one task. That is used for ordinary keys only. The
 rows of heavy keys are range-partitioned by key and order, which cuts them into consecutive chunks of even size
-however they are spread over time. Windows run inside the chunks, and each chunk is told what came before it. Only
-a sequence that crosses a chunk boundary needs that, so there is at most one such carry row per shuffle partition.
+however they are spread over time. Windows run inside the chunks, and each chunk is told what came before it.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import is_one_of, named
+from pricetide.functions.clock import day_of
 from pricetide.operators.joins import heavy_keys, join_on, key_hash
 from pricetide.sources.scratch import materialize
 
@@ -62,36 +62,49 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
     A running value may use those named before it. ``order`` must be unique within the keys; without keys, all rows
     are one sequence. ``rows`` is read more than once, so it should be cheap to read or materialized.
     """
+    if not keys:
+        return _in_chunks(_cut_evenly(rows, order), keys, order, running)
     heavy = [row["_key_hash"] for row in heavy_keys(rows, keys).collect()]
     if not heavy:
-        return _whole(rows, keys, order, running)
+        return _in_one_piece(rows, keys, order, running)
     is_heavy = is_one_of(key_hash(keys), heavy)
-    short = _whole(rows.where(f"NOT {is_heavy}"), keys, order, running)
-    return short.unionByName(_chunked(rows.where(is_heavy), keys, order, running))
+    short = _in_one_piece(rows.where(f"NOT {is_heavy}"), keys, order, running)
+    long = _in_chunks(_cut_evenly(rows.where(is_heavy), [*keys, *order]), keys, order, running)
+    return short.unionByName(long)
 
 
-def _whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
+def with_earlier_ticks(ticks: DataFrame, time: str, **running: Running) -> DataFrame:
+    """``with_earlier`` for a table with one row per tick of a clock. Days are its chunks, so nothing is written."""
+    return _in_chunks(ticks.selectExpr("*", f"{day_of(time)} AS _chunk"), [], [time], running)
+
+
+def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
     for name, rule in running.items():
         value = rule.combine.format(near=rule.over(_window(keys, order)), far="NULL")
         rows = rows.selectExpr("*", f"{value} AS {name}")
     return rows
 
 
-def _chunked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
-    # Range boundaries come from a sample, so the chunks are written down before anything depends on them twice.
-    rows = materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _chunk"))
+def _cut_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range boundaries come from a sample, so the chunks are written down before anything depends on them twice."""
+    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _chunk"))
+
+
+def _in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:
+    """Only one sequence can cross into a chunk from the one before, so at most one row per chunk is broadcast."""
     chunk_keys = [*keys, "_chunk"]
     across = _window(keys, ["_chunk"])
     for name, rule in running.items():
         results = rows.groupBy(chunk_keys).agg(*named(_result=f"{rule.aggregate}({rule.value})"))
-        carry = results.select(
+        carried = results.selectExpr(
             *chunk_keys,
-            *named(_far=f"{rule.aggregate}(_result) OVER ({across} {_BEFORE})", _place=f"row_number() OVER ({across})"),
+            f"{rule.aggregate}(_result) OVER ({across} {_BEFORE}) AS _far",
+            f"row_number() OVER ({across}) > 1 AS _continues",
         )
         near = rows.selectExpr("*", f"{rule.over(_window(chunk_keys, order))} AS _near")
-        both = join_on(near, F.broadcast(carry.where("_place > 1")), chunk_keys, "left", nulls_match=True)
+        both = join_on(near, F.broadcast(carried.where("_continues")), chunk_keys, "left", nulls_match=True)
         combined = rule.combine.format(near="_near", far="_far")
-        rows = both.selectExpr("* EXCEPT (_near, _far, _place)", f"{combined} AS {name}")
+        rows = both.selectExpr("* EXCEPT (_near, _far, _continues)", f"{combined} AS {name}")
     return rows.drop("_chunk")
 
 

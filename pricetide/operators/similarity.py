@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from pricetide.functions import named
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.sources.scratch import materialize
 
 SIGNATURE_WORDS = 3
@@ -46,7 +46,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.selectExpr("set_id", "origin", "explode(words) AS word")
-    counted = lookup(members, members.groupBy("word").count(), ["word"], spread_by="set_id")
+    counted = lookup(members, measured(members.groupBy("word").count()), ["word"], spread_by="set_id")
     return counted.groupBy("set_id", "origin").agg(
         *named(words="sort_array(collect_list(struct(count, word))).word", mask="bit_or(shiftleft(1L, hash(word)))")
     )

@@ -6,6 +6,8 @@ from pricetide.functions import clock, named
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS, IS_DONE
 from pricetide.ingest.messages import EVENT_KEYS
 from pricetide.operators.joins import lookup, stacked
+from pricetide.operators.ordered import greatest, least, with_earlier_ticks
+from pricetide.sources.scratch import materialize
 
 _TICK = "INTERVAL 15 MINUTES"
 
@@ -50,19 +52,21 @@ def reconcile(runs: DataFrame, raw: DataFrame, control: DataFrame) -> DataFrame:
 
 def unserved_stretches(runs: DataFrame, control: DataFrame) -> DataFrame:
     """The stretches of quarter-hour ticks, between the first and the last logged one, without a finished batch."""
-    tries = runs.where("scheduled_at IS NOT NULL").selectExpr("batch_id", f"{clock.quarter_hour('scheduled_at')} AS tick")
-    tries = tries.distinct().join(_done(control), "batch_id", "left")
+    scheduled = runs.where("scheduled_at IS NOT NULL")
+    tries = scheduled.selectExpr("batch_id", f"{clock.quarter_hour('scheduled_at')} AS tick").distinct()
+    tries = materialize(tries.join(_done(control), "batch_id", "left"))
     ticks = tries.groupBy("tick").agg(*named(is_served="count(completed_at) > 0"))
 
-    # These windows see one row per quarter hour, 35,000 a year, whatever the number of scrapers.
-    served = "max(IF(is_served, tick, NULL)) OVER (ORDER BY tick)"
-    placed = ticks.selectExpr(
+    # Every logged tick belongs to the stretch that began after the last served tick before it, or at the very start.
+    placed = with_earlier_ticks(ticks, "tick", last_served=greatest("IF(is_served, tick, NULL)"), start=least("tick"))
+    reaches = placed.selectExpr(
         "tick",
-        f"coalesce({served} + {_TICK}, min(tick) OVER (ORDER BY tick)) AS first_tick",
-        f"coalesce(lead(tick) OVER (ORDER BY tick) - {_TICK}, tick) AS last_tick",
-    ).where("first_tick <= last_tick")
-    failed = lookup(tries.where("completed_at IS NULL"), placed, ["tick"], spread_by="batch_id", how="inner")
-    members = placed.unionByName(failed.where("tick >= first_tick"), allowMissingColumns=True)
+        f"coalesce(last_served + {_TICK}, start, tick) AS first_tick",
+        f"IF(is_served, tick - {_TICK}, tick) AS last_tick",
+    )
+    reaches = materialize(reaches.where("first_tick <= last_tick"))
+    failed = lookup(tries, reaches.where("tick = last_tick"), ["tick"], spread_by="batch_id", how="inner")
+    members = stacked(reaches, failed)
     return members.groupBy("first_tick").agg(
         *named(
             last_tick="max(last_tick)",

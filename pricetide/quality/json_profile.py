@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pricetide.functions import named
 from pricetide.functions.clock import month_of
 from pricetide.functions.json_values import json_type
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.ordered import total, with_earlier
 from pricetide.sources.scratch import materialize
 
@@ -28,18 +28,20 @@ def _shapes(raw: DataFrame) -> DataFrame:
     """One row per month and shape. Its keys and their types, the ``members``, are read from one of its rows."""
     alike = raw.groupBy(*named(month=month_of("consumed_at"), shape="schema_of_variant(try_parse_json(raw_data))"))
     shapes = alike.agg(*named(events="count(*)", first_consumed_at="min(consumed_at)", id="min(id)")).drop("shape")
-    examples = lookup(raw.selectExpr("id", "raw_data"), shapes, ["id"], spread_by="id", how="inner")
+    examples = lookup(raw.selectExpr("id", "raw_data"), measured(shapes), ["id"], spread_by="id", how="inner")
     entries = "map_entries(try_cast(try_parse_json(raw_data) AS MAP<STRING, VARIANT>))"
     members = f"transform({entries}, entry -> struct(entry.key AS json_key, {json_type('entry.value')} AS json_type))"
     return examples.selectExpr("* EXCEPT (raw_data)", f"{members} AS members")
 
 
 def _absences(shapes: DataFrame, members: DataFrame) -> DataFrame:
-    """A key is first absent in a month's first shape or right after a shape that has it. Only those places are tried."""
+    """A key is first absent in a month's first shape or right after one that has it, so only those are tried."""
     months = shapes.selectExpr("collect_set(month)").scalar()
     keys = members.select("json_key").distinct().withColumn("months", months)
     at_start = keys.selectExpr("explode(months) AS month", "json_key", "0L AS place", "0L AS with_key")
-    at_and_after = members.selectExpr("month", "json_key", "stack(2, place, events, place + 1, 0L) AS (place, with_key)")
+    at_and_after = members.selectExpr(
+        "month", "json_key", "stack(2, place, events, place + 1, 0L) AS (place, with_key)"
+    )
     places = at_start.unionByName(at_and_after).groupBy("month", "json_key", "place")
     gaps = (
         places.agg(*named(with_key="sum(with_key)"))

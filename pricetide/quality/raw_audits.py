@@ -6,7 +6,8 @@ from pricetide.functions import clock, named, once
 from pricetide.functions.listings import pack_quantity
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.ingest.messages import EVENT_KEYS
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
+from pricetide.operators.ordered import greatest, with_earlier_ticks
 from pricetide.operators.quantiles import with_quantiles
 
 
@@ -46,10 +47,8 @@ def lost_to_high_water(raw: DataFrame) -> DataFrame:
     """The rows that a load every quarter hour skips, because they are not newer than everything loaded before."""
     rows = raw.selectExpr("id", "scraped_at", f"{clock.quarter_hour('consumed_at')} AS load_start")
     loads = rows.groupBy("load_start").agg(*named(newest="max(scraped_at)"))
-    # This window sees one row per quarter hour, 35,000 a year, whatever the size of the table.
-    earlier_loads = "ORDER BY load_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marks = loads.selectExpr("load_start", f"max(newest) OVER ({earlier_loads}) AS mark").where("mark IS NOT NULL")
-    marked = lookup(rows, marks, ["load_start"], spread_by="id", how="inner")
+    marks = with_earlier_ticks(measured(loads), "load_start", mark=greatest("newest")).where("mark IS NOT NULL")
+    marked = lookup(rows, measured(marks.drop("newest")), ["load_start"], spread_by="id", how="inner")
     reason = "CASE WHEN scraped_at IS NULL THEN 'no_time' WHEN scraped_at = mark THEN 'tied' ELSE 'older' END"
     return marked.where("scraped_at IS NULL OR scraped_at <= mark").selectExpr("*", f"{reason} AS reason")
 

@@ -1,5 +1,7 @@
 WITH batches AS (
-    SELECT batch_id FROM scrape_runs UNION SELECT batch_id FROM raw_price_events UNION SELECT batch_id FROM batch_control
+    SELECT batch_id FROM scrape_runs
+    UNION SELECT batch_id FROM raw_price_events
+    UNION SELECT batch_id FROM batch_control
 ),
 reported AS (
     SELECT batch_id, CASE WHEN bool_and(messages_sent IS NOT NULL) THEN sum(messages_sent)::BIGINT END AS sent

@@ -4,7 +4,8 @@ SELECT date_trunc('month', consumed_at)::DATE AS month, json_key,
            WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
        count(*) AS events, min(consumed_at) AS first_consumed_at
 FROM (
-    SELECT *, unnest((SELECT list_distinct(flatten(list(DISTINCT json_keys(raw_data)))) FROM raw_price_events)) AS json_key
+    SELECT *, unnest((SELECT list_distinct(flatten(list(DISTINCT json_keys(raw_data)))) FROM raw_price_events))
+        AS json_key
     FROM raw_price_events
 )
 GROUP BY ALL

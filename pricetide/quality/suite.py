@@ -36,7 +36,8 @@ def warehouse_checks(raw: DataFrame, star: Star, now: Moment | None = None) -> d
 def stale_deals(facts: DataFrame) -> DataFrame:
     """Facts that are flagged as deals although their product has a lower price, ``month_floor``, in that month."""
     placed = facts.where("product_key IS NOT NULL AND scraped_at IS NOT NULL")
-    return with_product_month(placed.where("is_lowest_in_month"), monthly_floors(placed)).where("sale_price > month_floor")
+    deals = with_product_month(placed.where("is_lowest_in_month"), monthly_floors(placed))
+    return deals.where("sale_price > month_floor")
 
 
 def broken_row_rules(staged: DataFrame, now: Moment | None = None) -> DataFrame:

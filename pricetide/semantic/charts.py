@@ -11,7 +11,6 @@ from pricetide.operators.ordered import greatest, previous, total, with_earlier
 from pricetide.semantic.filters import Filter, filtered
 from pricetide.semantic.metrics import metric_query
 from pricetide.semantic.model import PRODUCT_DIMENSIONS, parts_of, require_known, totals_of
-from pricetide.sources.scratch import materialize
 from pricetide.warehouse.facts import price_snapshots
 from pricetide.warehouse.star import Star
 
@@ -21,7 +20,7 @@ def floor_ranking(star: Star, by: str = "product_name") -> DataFrame:
     board = metric_query(star, ["snapshots", "min_sale_price", "average_sale_price", "average_unit_price"], [by])
     opens_rank = "IF(before.min_sale_price IS DISTINCT FROM min_sale_price, priced_before + 1, NULL)"
     ranked = with_earlier(
-        materialize(board),
+        board,
         keys=[],
         order=["min_sale_price", by],
         before=previous("min_sale_price", by),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import clock, named
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.semantic import model
 from pricetide.semantic.filters import Filter, filtered
 from pricetide.semantic.model import MEASURES, STANDARD_MEASURES, parts_of, require_known, totals_of
@@ -115,5 +115,5 @@ def _with_products(cells: DataFrame, star: Star, dimensions: Sequence[str], grai
     products = star.products.selectExpr("product_key", *model.PRODUCT_DIMENSIONS)
     open_ended = {"sale_price", "unit_price", "pack_quantity"} | (set() if grain else {"scraped_at"})
     if spread_by := ", ".join(name for name in dimensions if name in open_ended):
-        return lookup(cells, products, ["product_key"], spread_by)
+        return lookup(cells, measured(products), ["product_key"], spread_by)
     return cells.join(products, "product_key", "left")

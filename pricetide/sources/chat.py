@@ -53,8 +53,9 @@ class ChatService:
 
         def post(text: str) -> str | None:
             body = json.dumps({"chat_id": chat_id, "text": text}).encode()
+            request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
             try:
-                open_url(urllib.request.Request(url, body, {"Content-Type": "application/json"}), timeout=timeout).close()
+                open_url(request, timeout=timeout).close()
             except (OSError, HTTPException) as failure:
                 # The failure's own text may quote the address, and with it the token.
                 return f"{type(failure).__name__} {getattr(failure, 'code', '')}".strip()

@@ -7,7 +7,7 @@ from pricetide.functions.json_values import or_default
 from pricetide.functions.listings import NO_BRAND
 from pricetide.functions.prices import percent_change
 from pricetide.ingest.messages import message_text, read_messages, read_prices
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, stacked
 from pricetide.operators.ordered import least, with_earlier
 from pricetide.sources.chat import DELIVERIES, ChatService
 from pricetide.sources.scratch import cached, materialize
@@ -27,7 +27,7 @@ _IS_REAL_PRICE = "product_id != '' AND sale_price > 0"
 
 
 def hot_deal_text(threshold: int = ALERT_THRESHOLD) -> str:
-    """For a message that has been read, its notification; null unless it is a named, timed price below the threshold."""
+    """The notification for a message that has been read; null unless it is a named, timed price below the limit."""
 
     def shown(key: str) -> str:
         return f"coalesce({message_text(key)}, '{NULL_TEXT}')"
@@ -104,7 +104,7 @@ class NewFloorAlerts(StreamJob):
         first = named(msg_offset="min(msg_offset)", scraped_at="min_by(scraped_at, msg_offset)")
         candidates = materialize(rows.groupBy(*keys, "sale_price").agg(*first))
         stored = self.floors.read_before(epoch).groupBy(keys).agg(*named(sale_price="min(sale_price)"))
-        sequences = candidates.unionByName(stored, allowMissingColumns=True)
+        sequences = stacked(candidates, stored.join(candidates.select(keys).distinct(), keys, "left_semi"))
         walked = with_earlier(sequences, keys, ["msg_offset"], previous_floor=least("sale_price"))
         with cached(walked.where("msg_offset IS NOT NULL AND coalesce(sale_price < previous_floor, true)")) as lows:
             self.floors.write_epoch(lows, epoch)
@@ -116,7 +116,8 @@ class HistoryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, raw: DataFrame):
         super().__init__(spark, folder)
-        self.alerts = EpochTable(spark, f"{folder}/alerts", f"{_PRICE}, stored_floor INT, below_floor_pct DECIMAL(12, 2)")
+        schema = f"{_PRICE}, stored_floor INT, below_floor_pct DECIMAL(12, 2)"
+        self.alerts = EpochTable(spark, f"{folder}/alerts", schema)
         floors = raw.where(_IS_REAL_PRICE).groupBy("product_id").agg(*named(stored_floor="min(sale_price)"))
         self.floors = materialize(floors)
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.functions import clock, is_one_of, named
@@ -61,13 +62,14 @@ class Consumer(StreamJob):
                 lambda: self.quarantine.write_epoch(rejected(read), epoch),
             )
             if tally["markers"]:
-                self.control.upsert(closed_batches(read))
+                self.control.upsert(closed_batches(read).withColumn("completed_at", F.localtimestamp()))
         log.info("micro-batch %d: %s", epoch, tally.asDict())
 
     def land(self, prices: DataFrame, epoch: int, first_offset: int) -> None:
         """Ids continue after the greatest stored one and follow the offsets, so a repeat gives the same ids."""
         new_id = f"msg_offset - {first_offset}L + {self._last_id(epoch) + 1}L AS id"
-        self.raw.write_epoch(prices.selectExpr("*", new_id, "payload AS raw_data", "localtimestamp() AS consumed_at"), epoch)
+        landed = prices.selectExpr("*", new_id, "payload AS raw_data", "localtimestamp() AS consumed_at")
+        self.raw.write_epoch(landed, epoch)
 
     def _last_id(self, epoch: int) -> int:
         earlier = [number for number in self.raw.epochs() if number < epoch]

@@ -28,7 +28,8 @@ class LiveFacts(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         pack = f"{stated_pack_quantity(message_text('pack_quantity'))} AS pack_quantity"
-        staged = read_prices(messages).selectExpr("msg_offset AS event_id", "product_id", "sale_price", "scraped_at", pack)
+        prices = read_prices(messages)
+        staged = prices.selectExpr("msg_offset AS event_id", "product_id", "sale_price", "scraped_at", pack)
         return price_snapshots(staged, id_prefix="offset ", carry=["true AS is_streamed"])
 
     def write(self, rows: DataFrame, epoch: int) -> None:
@@ -38,7 +39,8 @@ class LiveFacts(StreamJob):
     def monthly_deals(self) -> DataFrame:
         """Per product and month, its facts and deals, and how many deals of the adopted facts have been ``revoked``."""
         months = named(product_id="product_key", month=clock.month_of("scraped_at"))
-        prices = self.facts.read().groupBy(*months, "sale_price").agg(
+        facts = self.facts.read()
+        prices = facts.groupBy(*months, "sale_price").agg(
             *named(
                 facts="count(*)",
                 deals="count_if(is_lowest_in_month)",

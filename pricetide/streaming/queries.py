@@ -23,7 +23,8 @@ def consume_price_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the topic into empty tables. Each landed row tells whether it alerted and whether its batch is done."""
     consumer = Consumer(spark, scratch_path(spark, "consumer"))
     consumer.run(Archive(spark, folder).topic)
-    alerted = consumer.raw.read().join(consumer.alerts.read().selectExpr("msg_offset", "true AS hot"), "msg_offset", "left")
+    alerts = consumer.alerts.read().selectExpr("msg_offset", "true AS hot")
+    alerted = consumer.raw.read().join(alerts, "msg_offset", "left")
     return lookup(alerted, consumer.control.read(), ["batch_id"], spread_by="msg_offset").selectExpr(
         "msg_offset", *EVENT_KEYS, "hot IS NOT NULL AS alerted", f"coalesce({IS_DONE}, false) AS batch_done"
     )

@@ -61,7 +61,8 @@ class BatchRelease(StreamJob):
         markers = arrived.where("is_marker").groupBy("batch_id").agg(*named(marker_offset="min(msg_offset)"))
         self.markers.write_epoch(markers.join(self.markers.read_before(epoch), "batch_id", "left_anti"), epoch)
 
-        waited = lookup(self.held.read_before(epoch), self.markers.read_epoch(epoch), ["batch_id"], "msg_offset", "inner")
+        newly_closed = self.markers.read_epoch(epoch)
+        waited = lookup(self.held.read_before(epoch), newly_closed, ["batch_id"], spread_by="msg_offset", how="inner")
         prices = arrived.where("NOT is_marker").drop("is_marker")
         with cached(lookup(prices, self.markers.read(), ["batch_id"], spread_by="msg_offset")) as checked:
             released = checked.where("marker_offset IS NOT NULL").unionByName(waited)

@@ -1,5 +1,6 @@
 SELECT msg_offset, product_id, scraped_at, sale_price, stored_floor,
-       ((20000 * (stored_floor::BIGINT - sale_price) // stored_floor + 1) // 2 * 0.01)::DECIMAL(12, 2) AS below_floor_pct
+       ((20000 * (stored_floor::BIGINT - sale_price) // stored_floor + 1) // 2 * 0.01)::DECIMAL(12, 2)
+           AS below_floor_pct
 FROM streamed_prices
 JOIN (
     SELECT product_id, min(sale_price) AS stored_floor FROM raw_price_events

@@ -95,7 +95,8 @@ judged_messages AS (
            CASE WHEN route = 'malformed' THEN 'malformed'
                 WHEN route = 'other' THEN 'unknown_type'
                 WHEN route = 'eof' THEN CASE WHEN batch_id IS NULL THEN 'marker_without_batch' END
-                WHEN NOT list_has_all(json_keys(j), ['batch_id', 'product_id', 'product_name', 'sale_price', 'scraped_at'])
+                WHEN NOT list_has_all(json_keys(j),
+                                      ['batch_id', 'product_id', 'product_name', 'sale_price', 'scraped_at'])
                     THEN 'missing_key'
                 WHEN sale_price IS NULL AND json_type(j, 'sale_price') <> 'NULL' THEN 'bad_price'
                 WHEN scraped_at IS NULL AND json_type(j, 'scraped_at') <> 'NULL' THEN 'bad_time' END AS reason

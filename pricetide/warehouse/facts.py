@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import clock, named, quoted
 from pricetide.functions.prices import unit_price
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 
 FACTS = (
     "fact_id STRING, date_key INT, time_key INT, product_key STRING, sale_price INT, pack_quantity INT, "
@@ -44,7 +44,7 @@ def monthly_floors(snapshots: DataFrame) -> DataFrame:
 def with_product_month(snapshots: DataFrame, table: DataFrame) -> DataFrame:
     """Give each snapshot the columns of a table that is keyed by ``PRODUCT_MONTH``."""
     keyed = snapshots.selectExpr("*", f"{MONTH_KEY} AS month_key")
-    return lookup(keyed, table, PRODUCT_MONTH, spread_by="event_id", nulls_match=True).drop("month_key")
+    return lookup(keyed, measured(table), PRODUCT_MONTH, spread_by="event_id", nulls_match=True).drop("month_key")
 
 
 def flag_lowest(snapshots: DataFrame) -> DataFrame:

@@ -22,9 +22,12 @@ def current_products(staged: DataFrame) -> DataFrame:
     """One row per product, from its latest scrape. Only that one event's JSON is parsed."""
     events = staged.where("product_id IS NOT NULL")
     # Spark sorts a task's rows to aggregate texts. If it takes no shuffle, the older events are dropped before that.
-    last_scrapes = measured(events.groupBy("product_id").agg(*named(scraped_at="max(scraped_at)")))
+    seen = named(first_seen_at="min(scraped_at)", scraped_at="max(scraped_at)")
+    last_scrapes = measured(events.groupBy("product_id").agg(*seen))
     if will_be_broadcast(last_scrapes):
-        events = join_on(events, last_scrapes, ["product_id", "scraped_at"], "left_semi", nulls_match=True)
+        events = join_on(events, last_scrapes, ["product_id", "scraped_at"], "inner", nulls_match=True)
+    else:
+        events = events.selectExpr("*", "scraped_at AS first_seen_at")
 
     recency = "struct(scraped_at, event_id)"
     latest = events.groupBy("product_id").agg(
@@ -32,7 +35,7 @@ def current_products(staged: DataFrame) -> DataFrame:
             product_name=f"max_by(product_name, {recency})",
             raw_data=f"max_by(raw_data, {recency})",
             source_id=f"max_by(event_id, {recency})",
-            first_seen_at="min(scraped_at)",
+            first_seen_at="min(first_seen_at)",
             last_seen_at="max(scraped_at)",
         )
     )
@@ -67,7 +70,7 @@ def product_history(staged: DataFrame) -> DataFrame:
         starts_before=total(is_start),
     )
     # A scrape that starts a version is also handed to the version before, which it ends.
-    numbered = steps.selectExpr("product_key", "scraped_at", "shown", "starts_before", f"starts_before + {is_start} AS own")
+    numbered = steps.selectExpr("*", f"starts_before + {is_start} AS own")
     members = numbered.selectExpr(
         "product_key",
         "scraped_at",

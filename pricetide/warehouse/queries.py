@@ -48,7 +48,10 @@ def fact_merge_late_rows(
     table.replace(price_snapshots(stage(archive.raw_before(second_load))))
     before = materialize(table.read().selectExpr("event_id", "is_lowest_in_month AS was_lowest"))
     table.upsert(price_snapshots(stage(archive.raw_since(read_again_from))))
-    change = "CASE was_lowest = is_lowest_in_month WHEN true THEN 'kept' WHEN false THEN 'reflagged' ELSE 'inserted' END"
+    change = """
+        CASE WHEN was_lowest IS NULL THEN 'inserted'
+             WHEN was_lowest = is_lowest_in_month THEN 'kept'
+             ELSE 'reflagged' END"""
     compared = table.read().join(before, "event_id", "left")
     return compared.selectExpr(
         "fact_id", "product_key", "sale_price", "scraped_at", "is_lowest_in_month", f"{change} AS change"

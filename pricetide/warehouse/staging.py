@@ -20,8 +20,10 @@ STAGED_COLUMNS = (
 
 _PARSED = "from_json(raw_data, 'brand STRING, unit STRING, product_link STRING') AS _details"
 _DETAILS = (
-    *(respelled(f"_details.{key}", "raw_data", f"'$.{key}'") + f" AS {key}" for key in ("brand", "unit", "product_link")),
-    f"{stated_pack_quantity(usually_a_count('raw_data', 'pack_quantity'))} AS pack_quantity",
+    respelled("_details.brand", "raw_data", "'$.brand'") + " AS brand",
+    respelled("_details.unit", "raw_data", "'$.unit'") + " AS unit",
+    respelled("_details.product_link", "raw_data", "'$.product_link'") + " AS product_link",
+    stated_pack_quantity(usually_a_count("raw_data", "pack_quantity")) + " AS pack_quantity",
 )
 
 

@@ -19,17 +19,20 @@ TITLES = [
 BRANDS = [ABSENT, None, "", "Zuvabi", "zuvabi ", "No Brand", "Mầm Lụa", 7]
 LINKS = [
     ABSENT, None, "", "https://sanmot.example/", "https://sanhai.example/a", "https://sanba.example/b",
-    "https://m.sanmot.example/c", "http://sanmot.example/d", "https://sanba.example", "https:///e", "https://other.example/f",
+    "https://m.sanmot.example/c", "http://sanmot.example/d", "https://sanba.example", "https:///e",
+    "https://other.example/f",
 ]
 PACKS = [1, 1, 2, 3, 8, ABSENT, None, 0, -8, "3", "3.0", 3.0, "hai", "", True, 2**31, -(2**31)]
 PRICES = [1000, 1000, 900, 901, 800, 2001, 499, 299_999, 300_000, 1, 0, -5, None, 2**31 - 1, -(2**31) + 1]
-# A daylight-saving gap, flash-sale minutes, the ends of months and of the calendar, and the times at which loads are cut.
+# A daylight-saving gap, flash-sale minutes, the ends of months and of the calendar, and the cuts between loads.
 TIMES = [
     "2026-03-08 02:30:00", "2026-03-31 23:59:59", "2026-04-01 00:00:00", "2026-04-04 09:00:59", "2026-04-05 09:01:00",
     "2026-04-06 12:00:00", "2026-04-08 21:00:00", "2026-04-15 00:00:00", "2026-05-14 00:00:00", "2026-05-15 00:00:00",
     "2026-05-31 23:59:59", "2026-06-01 00:00:00", "2024-01-01 00:00:00", "2023-12-31 23:59:59", "1969-12-31 23:59:59",
 ]
-BROKEN_JSON = [None, "", "null", "[]", "7", '"DATA"', "{", "{}", "{'type': 'EOF'}", '{"type": "EOF"} x', "{},{}", "<html>"]
+BROKEN_JSON = [
+    None, "", "null", "[]", "7", '"DATA"', "{", "{}", "{'type': 'EOF'}", '{"type": "EOF"} x', "{},{}", "<html>"
+]
 
 
 def write_with_odd_rows(source: Path, target: Path) -> None:
@@ -37,7 +40,9 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
     additions = {
         "raw_price_events": [_raw_event(chance, number) for number in range(-20, 400)],
         "batch_control": [_control_row(chance, batch) for batch in sorted(set(BATCHES) - {None, "b1"})],
-        "scrape_runs": [_run(chance, batch, attempt) for batch in ("hot", "b1", "B1", "unseen") for attempt in (1, 2)] * 2,
+        "scrape_runs": [
+            _run(chance, batch, attempt) for batch in ("hot", "b1", "B1", "unseen") for attempt in (1, 2)
+        ] * 2,
         "price_messages": [_message(chance, number) for number in range(400)],
         "search_responses": [_response(chance, number) for number in range(120)] * 2,
         "marketplaces": [],
@@ -63,7 +68,9 @@ def _time(chance: random.Random) -> datetime:
 def _raw_event(chance: random.Random, number: int) -> tuple:
     pick = chance.choice
     further = pick([{}] * 8 + [{"a.b": [1]}, {"Brand": {"brand": "inner", "pack_quantity": 5}}, {"": False}])
-    raw_data = as_json(brand=pick(BRANDS), unit=pick(["Cái", ABSENT]), product_link=pick(LINKS), pack_quantity=pick(PACKS), **further)
+    raw_data = as_json(
+        brand=pick(BRANDS), unit=pick(["Cái", ABSENT]), product_link=pick(LINKS), pack_quantity=pick(PACKS), **further
+    )
     moment = _time(chance)
     delay = timedelta(seconds=pick([0, 0.5, -0.5, 300, 300.9, 301, 86_400 * 45]))
     scraped_at = pick([moment] * 12 + [None])
@@ -92,7 +99,9 @@ def _message(chance: random.Random, number: int) -> tuple:
         pack_quantity=pick(PACKS),
         sale_price=pick([*PRICES, *PRICES, "1000", 1000.0, 2**31, ABSENT]),
         product_link=pick(LINKS),
-        scraped_at=pick([*TIMES, *TIMES, None, ABSENT, "2026-02-30 10:00:00", "2026-04-01T10:00:00", "2026-4-1 1:2:3", 5]),
+        scraped_at=pick(
+            [*TIMES, *TIMES, None, ABSENT, "2026-02-30 10:00:00", "2026-04-01T10:00:00", "2026-4-1 1:2:3", 5]
+        ),
         timestamp=pick([TIMES[0], "soon", ABSENT]),
     )
     broken = BROKEN_JSON[number] if number < len(BROKEN_JSON) else payload

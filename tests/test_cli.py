@@ -25,7 +25,9 @@ def test_prices_get_from_searches_to_answers(spark, run, tmp_path, capsys):
 
 
 def test_the_flow_can_be_run_batch_by_batch(spark, run, tmp_path, small_data):
-    batches = [batch for (batch,) in rows_of(Archive(spark, small_data).search_responses.select("batch_id").distinct())[:2]]
+    batches = [
+        batch for (batch,) in rows_of(Archive(spark, small_data).search_responses.select("batch_id").distinct())[:2]
+    ]
     for batch in batches:
         assert run("flow --data {data} --topic {tmp}/topic --folder {tmp}/landed {warehouse} --batch-id " + batch) == 0
     landed = Archive(spark, f"{tmp_path}/landed").raw_events

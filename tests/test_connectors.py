@@ -85,12 +85,15 @@ def test_kafka_records_keep_their_text_and_get_unique_ordered_offsets(spark):
     messages = from_kafka_records(stamped)
     assert sent.key == "b"
     assert messages.dtypes == frame(spark, schemas.MESSAGES, []).dtypes
-    assert [row.payload for row in messages.dropDuplicates(["msg_offset"]).orderBy("msg_offset").collect()] == ["Tã 🚨", "{}", None]
+    in_order = messages.dropDuplicates(["msg_offset"]).orderBy("msg_offset")
+    assert [row.payload for row in in_order.collect()] == ["Tã 🚨", "{}", None]
 
 
 def test_a_table_is_read_in_ranges_that_miss_nothing(spark, database):
     schema = "id BIGINT, seen_at TIMESTAMP_NTZ"
-    rows = frame(spark, schema, [(None, None), *((2**40 + day, datetime(2026, 5, day, 1, 2, 3, 456)) for day in range(1, 30))])
+    rows = frame(
+        spark, schema, [(None, None), *((2**40 + day, datetime(2026, 5, day, 1, 2, 3, 456)) for day in range(1, 30))]
+    )
     database.replace("seen", rows)
     for column in rows.columns:
         read = database.read("seen", schema, split_on=column)

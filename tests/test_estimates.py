@@ -38,7 +38,9 @@ def test_many_products_are_estimated_within_five_percent(spark):
 
 
 def test_price_bands_are_prices_of_the_right_rank(spark, odd_data):
-    statement = "SELECT brand, scrape_month, list(unit_price) FROM snapshots WHERE unit_price > 0 AND scraped_at NOTNULL GROUP BY ALL"
+    statement = """
+        SELECT brand, scrape_month, list(unit_price) FROM snapshots
+        WHERE unit_price > 0 AND scraped_at IS NOT NULL GROUP BY ALL"""
     expected = {(brand, month): prices for brand, month, prices in exactly(odd_data, statement)}
     found = queries.approx_unit_price_quantiles(spark, odd_data).collect()
     assert len(found) == len(expected)
@@ -51,8 +53,8 @@ def test_price_bands_are_prices_of_the_right_rank(spark, odd_data):
 
 
 def test_frequent_products_are_found_among_more_than_the_sketch_can_hold(spark):
-    product = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 480 = 1 THEN 'common' WHEN id % 1020 = 2 THEN 'rare' ELSE STRING(id) END"
-    raw = spark.range(0, 600_000, numPartitions=7).selectExpr(f"{product} AS product_id").union(spark.sql("SELECT NULL"))
+    product = "IF(id % 3 = 0, '', IF(id % 480 = 1, 'common', IF(id % 1020 = 2, 'rare', STRING(id)))) AS product_id"
+    raw = spark.range(0, 600_000, numPartitions=7).selectExpr(product).union(spark.sql("SELECT NULL"))
     found = {row.product_id: (row.rows_estimate, row.total_rows) for row in sketches.most_seen_products(raw).collect()}
     assert found == {"": (pytest.approx(200_000, abs=600), 600_000), "common": (pytest.approx(1250, abs=600), 600_000)}
     assert sketches.most_seen_products(raw.where("product_id IS NULL")).collect() == []
@@ -70,7 +72,7 @@ def test_the_price_index_is_the_least_squares_solution(spark, odd_data):
 
 
 def test_days_without_a_shared_product_have_no_index(spark):
-    events = raw_event(1, "p", 100, "2026-03-01"), raw_event(2, "p", 80, "2026-03-02"), raw_event(3, "q", 5, "2026-03-03")
+    events = raw_event(1, "p", 100, "2026-03-01"), raw_event(2, "p", 80, "2026-03-02"), raw_event(3, "q")
     found = price_index(observations(raw_frame(spark, *events))).orderBy("date_day").collect()
     assert [row.price_index for row in found] == [100, pytest.approx(80), None]
     assert price_index(observations(raw_frame(spark))).collect() == []

@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 
@@ -42,15 +43,18 @@ def test_stated_pack_size_must_be_a_32_bit_integer(spark):
 
 
 def test_host_needs_a_secure_link_with_a_path(spark):
-    cases = {"https://a.example/x/y": "a.example", "https://a.example": None, "http://a.example/": None, "https:///": ""}
+    cases = {
+        "https://a.example/x/y": "a.example", "https://a.example": None, "http://a.example/": None, "https:///": ""
+    }
     assert results_for(spark, listings.link_host("link"), "link STRING", cases) == cases
 
 
 def test_unit_prices_are_rounded_half_away_from_zero(spark):
-    pairs = [(price, pack) for price in (1, -1, 5, 289_000, 2**31 - 1, -(2**31)) for pack in (1, -1, 3, 8, -8, 200, 2**31 - 1)]
+    pairs = list(product((1, -1, 5, 289_000, 2**31 - 1, -(2**31)), (1, -1, 3, 8, -8, 200, 2**31 - 1)))
     rows = frame(spark, "price INT, pack INT", [*pairs, (5, 0), (5, None), (None, 2)])
     exact = [(Decimal(price) / pack).quantize(Decimal("0.01"), ROUND_HALF_UP) for price, pack in pairs]
-    assert [row[0] for row in rows.selectExpr(prices.unit_price("price", "pack")).collect()] == [*exact, None, None, None]
+    found = rows.selectExpr(prices.unit_price("price", "pack")).collect()
+    assert [row[0] for row in found] == [*exact, None, None, None]
 
 
 def test_only_the_exact_form_of_a_time_is_read(spark):
@@ -75,7 +79,9 @@ def test_quoted_text_comes_back_unchanged(spark):
 
 def test_only_one_whole_json_object_is_accepted(spark):
     # The corrupted texts are made up for the test.
-    wrong = [None, "", "[{}]", "{'a': 1}", '{"a": 1', '{"a": 1} x', '{"a": 1},2', '{"a": 1,}', '{"a": NaN}', '{"a": 01}']
+    wrong = [
+        None, "", "[{}]", "{'a': 1}", '{"a": 1', '{"a": 1} x', '{"a": 1},2', '{"a": 1,}', '{"a": NaN}', '{"a": 01}'
+    ]
     texts = frame(spark, "text STRING", [(text,) for text in [' {"a": 1}\n', "{}", *wrong]])
     read = with_object(texts, "value", "text", object_with("a"))
     assert [row.text for row in read.where("value IS NOT NULL").select("text").collect()] == [' {"a": 1}\n', "{}"]

@@ -7,7 +7,7 @@ from pricetide import schemas
 from pricetide.ingest.batches import BatchControl, batch_rows, through_gate, wait_for_batch
 from pricetide.ingest.messages import read_messages
 from pricetide.ingest.producer import publish, replay
-from pricetide.ingest.search import Layout, read_items
+from pricetide.ingest.search import Layout, SearchResults, normalize_results, read_items
 from pricetide.sources.archive import Archive
 from pricetide.sources.topics import FolderTopic
 from pricetide.warehouse.staging import stage
@@ -23,7 +23,7 @@ def topic(spark, tmp_path):
 
 
 def responses(spark, *answers):
-    rows = [(number, batch, "shop.example", "tã", NOON, status, body) for number, (batch, status, body) in enumerate(answers)]
+    rows = [(number, batch, "shop.example", "tã", NOON, *reply) for number, (batch, *reply) in enumerate(answers)]
     return frame(spark, schemas.SEARCH_RESPONSES, rows)
 
 
@@ -51,9 +51,19 @@ def test_one_batch_is_published_with_its_marker_last_and_reported(spark, topic):
     assert rows_of(report, "responses", "failed_responses", "dropped_responses", "messages_sent") == [(3, 1, 1, 1)]
 
 
+def test_a_bad_item_is_quarantined_and_its_neighbours_are_kept(spark, tmp_path):
+    answers = responses(spark, ("b", 200, as_json(data=[{"id": 1}, {"price": "free"}, {"id": 3}, {"id": 4}])))
+    results = SearchResults(spark, str(tmp_path))
+    results.replace(normalize_results(answers, frame(spark, schemas.MARKETPLACES, []), first=3))
+    assert rows_of(results.usable(), "position", "product_id") == [(1, "1"), (3, "3")]
+    assert rows_of(results.quarantined(), "position", "problem") == [(2, "bad_price")]
+
+
 def test_another_marketplace_needs_only_its_layout(spark):
     body = '{"hits": [{"sku": 12.50, "title": "tã", "maker": "A", "amount": 7, "slug": "s"}]}'
-    items = read_items(responses(spark, ("b", 200, body)), layout=Layout("hits", "sku", "title", "maker", "amount", "slug"))
+    items = read_items(
+        responses(spark, ("b", 200, body)), layout=Layout("hits", "sku", "title", "maker", "amount", "slug")
+    )
     assert rows_of(items, "product_id", "product_name", "brand", "sale_price") == [("12.50", "tã", "A", 7)]
 
 
@@ -62,7 +72,9 @@ def test_a_replay_decodes_to_the_stored_events(spark, as_at_scale, odd_data, top
     replay(raw, topic)
     read = read_messages(topic.read())
     columns = "batch_id product_id product_name brand unit pack_quantity sale_price product_link scraped_at".split()
-    assert rows_of(read.where("route = 'data'"), *columns) == rows_of(stage(raw).where("batch_id IS NOT NULL"), *columns)
+    assert rows_of(read.where("route = 'data'"), *columns) == rows_of(
+        stage(raw).where("batch_id IS NOT NULL"), *columns
+    )
     last_routes = {row.batch_id: row.route for row in read.orderBy("msg_offset").select("batch_id", "route").collect()}
     assert set(last_routes.values()) == {"eof"}
 

@@ -29,7 +29,8 @@ def test_advice_tells_cases_apart(spark, medium_data):
     advice = queries.learn_buy_or_wait(spark, medium_data)
     statement = """
         SELECT d.*, bool_or(e.price::BIGINT * 100 <= d.price::BIGINT * 95) AS got_cheaper
-        FROM daily_prices d JOIN daily_prices e ON e.product_id = d.product_id AND e.date_day - d.date_day BETWEEN 1 AND 7
+        FROM daily_prices d
+        JOIN daily_prices e ON e.product_id = d.product_id AND e.date_day - d.date_day BETWEEN 1 AND 7
         WHERE d.date_day >= '2026-05-20' GROUP BY ALL"""
     assert_same_table(advice.drop("wait_probability"), run_sql(medium_data, with_terms(statement)))
 
@@ -46,7 +47,8 @@ def test_advice_ignores_later_days(observed):
         advice = buy_or_wait.advise(cases.where(f"date_day = '{TRAIN_BEFORE}'"), buy_or_wait.train(cases, TRAIN_BEFORE))
         return rows_of(advice, "product_id", "wait_probability")
 
-    assert advice_on_first_day(with_other_prices(observed, f"date_day > '{TRAIN_BEFORE}'")) == advice_on_first_day(observed)
+    changed = with_other_prices(observed, f"date_day > '{TRAIN_BEFORE}'")
+    assert advice_on_first_day(changed) == advice_on_first_day(observed)
 
 
 def test_forecasts_beat_assuming_no_change(spark, medium_data):
@@ -76,7 +78,8 @@ def test_forecasts_ignore_their_own_day(observed):
 def test_models_answer_without_anything_to_learn_from(spark):
     late = observations(raw_frame(spark, raw_event(1, scraped="2026-06-01"), raw_event(2, scraped="2026-06-02")))
     cases = buy_or_wait.waiting_cases(late)
-    assert set(rows_of(buy_or_wait.advise(cases, buy_or_wait.train(cases, TRAIN_BEFORE)), "wait_probability")) == {(0.5,)}
+    advice = buy_or_wait.advise(cases, buy_or_wait.train(cases, TRAIN_BEFORE))
+    assert set(rows_of(advice, "wait_probability")) == {(0.5,)}
     cases = forecast.forecast_cases(late)
     assert rows_of(forecast.predict(cases, forecast.train(cases, TRAIN_BEFORE)), "predicted_price") == [(100,)]
 
@@ -91,11 +94,16 @@ def test_most_held_out_brands_are_guessed(spark, medium_data):
 
 
 def test_unknown_titles_get_the_largest_brand(spark):
-    known = [("1", "tã Aa", "Aa"), ("2", "sữa Aa", " AA"), ("3", "khăn", "Aa"), ("4", "tã Bb", "Bb"), ("5", "sữa Bb", "Bb")]
+    known = [
+        ("1", "tã Aa", "Aa"), ("2", "sữa Aa", " AA"), ("3", "khăn", "Aa"), ("4", "tã Bb", "Bb"), ("5", "sữa Bb", "Bb")
+    ]
     unknown = [("6", "bình BB", "No Brand"), ("7", None, None)]
-    titles = brands.labelled_titles(frame(spark, "product_key STRING, product_name STRING, brand STRING", known + unknown))
+    titles = brands.labelled_titles(
+        frame(spark, "product_key STRING, product_name STRING, brand STRING", known + unknown)
+    )
     unbranded = titles.where("known_brand IS NULL")
-    assert rows_of(brands.predict(unbranded, brands.train(titles)), "product_id", "predicted_brand") == [("6", "bb"), ("7", "aa")]
+    predictions = brands.predict(unbranded, brands.train(titles))
+    assert rows_of(predictions, "product_id", "predicted_brand") == [("6", "bb"), ("7", "aa")]
     assert rows_of(brands.predict(unbranded, brands.train(unbranded)), "predicted_brand") == [(None,), (None,)]
 
 

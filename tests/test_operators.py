@@ -9,7 +9,7 @@ import pytest
 from pricetide.operators.clustering import with_clusters
 from pricetide.operators.components import component_roots
 from pricetide.operators.fixed_effects import period_effects
-from pricetide.operators.joins import join_on, lookup
+from pricetide.operators.joins import join_on, lookup, measured
 from pricetide.operators.ordered import least, previous, total, with_earlier
 from pricetide.operators.quantiles import with_quantiles
 from pricetide.operators.similarity import similar_sets
@@ -28,9 +28,13 @@ def rows(spark, events):
     return frame(spark, "id INT, key STRING, value INT", events)
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", True), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", True), ("left_anti", False)]
+)
 def test_lookup_equals_a_plain_join(spark, as_at_scale, rows, how, nulls_match):
-    table = frame(spark, "key STRING, label STRING", [("hot", "a"), ("hot", "b"), (None, "c"), ("k1", "d"), ("unused", "e")])
+    table = frame(
+        spark, "key STRING, label STRING", [("hot", "a"), ("hot", "b"), (None, "c"), ("k1", "d"), ("unused", "e")]
+    )
     expected = rows_of(join_on(rows, table, ["key"], how, nulls_match))
     assert rows_of(lookup(rows, table, ["key"], "id", how, nulls_match)) == expected
 
@@ -44,7 +48,7 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, as_at_scale, rows):
 @pytest.mark.parametrize(("groups", "is_shuffled"), [(10, False), (3_000_000, True)])
 def test_lookup_goes_by_the_real_size_of_an_aggregate(spark, capsys, groups, is_shuffled):
     many = spark.range(3_000_000).selectExpr("id", f"xxhash64(id % {groups}) AS key")
-    lookup(many, many.groupBy("key").count(), ["key"], "id").explain()
+    lookup(many, measured(many.groupBy("key").count()), ["key"], "id").explain()
     assert ("SortMergeJoin" in capsys.readouterr().out) == is_shuffled
 
 
@@ -63,7 +67,9 @@ def test_running_values_equal_brute_force(request, rows, events, keys, is_chunke
 
 
 def test_quantiles_are_values_of_the_group(spark):
-    counts = frame(spark, "key INT, value INT, n INT", [(1, 10, 1), (1, 20, 1), (1, None, 9), (2, 5, 19), (2, 7, 1), (3, None, 1)])
+    counts = frame(
+        spark, "key INT, value INT, n INT", [(1, 10, 1), (1, 20, 1), (1, None, 9), (2, 5, 19), (2, 7, 1), (3, None, 1)]
+    )
     found = with_quantiles(counts, ["key"], "value", "n", median=50, p95=95, p96=96)
     assert set(rows_of(found, "key", "median", "p95", "p96")) == {(1, 10, 20, 20), (2, 5, 5, 7), (3, None, None, None)}
 
@@ -82,14 +88,18 @@ def test_similarity_join_finds_every_pair(spark, threshold):
     for size in [1, 2, 3, 4, 5, 9, 14, 20, 36, 40, 41, 44, 50]:
         base = chance.sample(vocabulary, size)
         for _ in range(10):
-            words = {*base[chance.randint(0, size // 5) :], *chance.sample(vocabulary, chance.randint(0, 1 + size // 8))}
+            words = {
+                *base[chance.randint(0, size // 5) :], *chance.sample(vocabulary, chance.randint(0, 1 + size // 8))
+            }
             sets.append((len(sets), chance.choice("ab"), words))
     expected = {
         (left[0], right[0], similarity)
         for left, right in combinations(sets, 2)
         if left[1] != right[1] and (similarity := len(left[2] & right[2]) / len(left[2] | right[2])) >= threshold
     }
-    table = frame(spark, "set_id INT, origin STRING, words ARRAY<STRING>", [(*head, sorted(words)) for *head, words in sets])
+    table = frame(
+        spark, "set_id INT, origin STRING, words ARRAY<STRING>", [(*head, sorted(words)) for *head, words in sets]
+    )
     found = [(*sorted(pair), similarity) for *pair, similarity in similar_sets(table, threshold).collect()]
     assert len(expected) > 50
     assert sorted(found) == sorted(expected)

@@ -33,7 +33,10 @@ def star(spark):
         ({"measures": ["count"], "filters": [Filter("brand", "!=", "O'B")]}, [(4,)]),
         ({"measures": ["count"], "filters": [Filter("brand", "=", "nobody")]}, [(0,)]),
         ({"measures": ["count"], "filters": [Filter("date_day", ">=", date(2026, 4, 6))]}, [(3,)]),
-        ({"measures": ["count"], "filters": [Filter("scraped_at", "within_days", ["2026-03-01", "2026-03-31"])]}, [(1,)]),
+        (
+            {"measures": ["count"], "filters": [Filter("scraped_at", "within_days", ["2026-03-01", "2026-03-31"])]},
+            [(1,)],
+        ),
         ({"measures": ["products"], "filters": [Filter("is_lowest_in_month", "=", True)]}, [(2,)]),
         ({"dimensions": ["brand"], "filters": [Filter("deals_count", ">", 1)]}, [("A",)]),
         (
@@ -71,7 +74,9 @@ def test_faulty_filters_are_rejected(member, operator):
 
 def test_every_attribute_of_the_view_is_a_dimension(spark, as_at_scale, odd_data):
     star = LiveStar(Archive(spark, odd_data).raw_events)
-    assert rows_of(metric_query(star, ["count"], DIMENSIONS)) == rows_of(unified_view(star).groupBy(*DIMENSIONS).count())
+    assert rows_of(metric_query(star, ["count"], DIMENSIONS)) == rows_of(
+        unified_view(star).groupBy(*DIMENSIONS).count()
+    )
 
 
 def test_a_question_reads_and_joins_only_what_it_uses(spark, small_data, capsys):
@@ -91,4 +96,6 @@ def test_the_rollup_answers_like_the_facts_even_if_a_refresh_is_repeated(spark,
     for number in (0, 1, 1, 2):
         rollup.refresh(star.snapshots.where(f"pmod(hash(event_id), 3) = {number}"), number)
     expected = metric_query(star, list(MEASURES), ["scraped_at"], time_grain="week")
-    assert_same_table(rollup.metrics(list(MEASURES), "week"), expected.withColumnRenamed("scraped_at", "period_start").toArrow())
+    assert_same_table(
+        rollup.metrics(list(MEASURES), "week"), expected.withColumnRenamed("scraped_at", "period_start").toArrow()
+    )

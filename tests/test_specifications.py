@@ -26,3 +26,10 @@ def test_query_equals_its_statement(spark, as_at_scale, odd_data, name):
     expected = run_sql(odd_data, specification_of(QUERIES[name]))
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, odd_data), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_product_current", "daily_deals_report", "dim_product_history", "listing_identity_groups"]
+)
+def test_the_ways_for_small_tables_give_the_same(spark, odd_data, name):
+    assert_same_table(QUERIES[name](spark, odd_data), run_sql(odd_data, specification_of(QUERIES[name])))

@@ -49,7 +49,8 @@ def test_a_full_refresh_warns_and_leaves_nothing_of_the_old_content(spark, tmp_p
     raw.replace(raw_frame(spark, raw_event(2, product="new", scraped="2026-07-01")))
     WarehouseRun(warehouse, raw, full_refresh=True).build()
     assert f"{FACT} already exists" in caplog.text
-    assert rows_of(in_catalog(warehouse, FACT), "product_key") == rows_of(warehouse.products, "product_key") == [("new",)]
+    assert rows_of(in_catalog(warehouse, FACT), "product_key") == [("new",)]
+    assert rows_of(warehouse.products, "product_key") == [("new",)]
 
 
 def test_one_model_can_be_built_alone(spark, small_data):
@@ -81,7 +82,9 @@ def test_every_check_can_fail(spark):
     events = raw_event(1), raw_event(2, price=0), raw_event(3, product=None, price=None, scraped="2030-01-01 00:00")
     raw = raw_frame(spark, *events)
     star = LiveStar(raw)
-    star.facts = star.snapshots.selectExpr("*", "true AS is_lowest_in_month").withColumn("fact_id", star.snapshots.product_key)
+    star.facts = star.snapshots.selectExpr("*", "true AS is_lowest_in_month").withColumn(
+        "fact_id", star.snapshots.product_key
+    )
     star.products = spark.sql("SELECT explode(array('q', 'q', NULL)) AS product_key")
     star.dates = spark.sql("SELECT explode(array(20260310, 20260310, NULL)) AS date_key")
     star.minutes = spark.sql("SELECT explode(array(1000, 1000, NULL)) AS time_key")
