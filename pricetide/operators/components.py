@@ -16,7 +16,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
     links = materialize(links.where("high != low").distinct())
     while not _is_star_forest(links):
-        links = materialize(_large_star(materialize(_small_star(links))))
+        links = materialize(_large_star(measured(_small_star(links))))
     return links.selectExpr("high AS node", "low AS root")
 
 
