@@ -52,13 +52,12 @@ def int32(value: str) -> str:
 def text_of(value: str, document: str, path: str) -> str:
     """A string's decoded content, or a number as it is spelled at ``path`` of the ``document``; null for nulls."""
     is_fraction = f"left(schema_of_variant({value}), 4) IN ('DECI', 'DOUB')"
-    return f"IF({is_fraction}, {_spelling(document, path)}, CAST({value} AS STRING))"
+    return _as_written(f"STRING({value})", is_fraction, document, path)
 
 
 def respelled(text: str, document: str, path: str) -> str:
     """Like ``text_of``, for a value that ``from_json`` has already read as a string."""
-    is_fraction = rf"{text} < 'A' AND {text} RLIKE r'^-?[0-9]+\.'"
-    return f"IF({is_fraction}, {_spelling(document, path)}, {text})"
+    return _as_written(text, rf"{text} RLIKE r'^-?[0-9]+\.'", document, path)
 
 
 def usually_a_count(document: str, key: str) -> str:
@@ -84,6 +83,10 @@ def json_line(**fields: str) -> str:
     return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
 
 
-def _spelling(document: str, path: str) -> str:
-    """Parsing turns 12.10 into 12.1. For such rare values the document is read again with its numbers in quotes."""
-    return f"""get_json_object(regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"$2"'), {path})"""
+def _as_written(text: str, is_fraction: str, document: str, path: str) -> str:
+    """Parsing turns 12.10 into 12.1. For such rare values the document is read again with its numbers in quotes.
+
+    Numbers sort before letters, which spares most texts the costlier test.
+    """
+    spelling = f"""get_json_object(regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"$2"'), {path})"""
+    return f"IF({text} < 'A' AND {is_fraction}, {spelling}, {text})"

@@ -8,7 +8,7 @@ from pricetide import schemas
 from pricetide.functions import named, quoted
 from pricetide.functions.clock import Moment, instant
 from pricetide.ingest.messages import IS_MARKER
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.sources.tables import KeyedTable, Table
 
 IS_DONE = "status = 'DONE'"
@@ -32,6 +32,11 @@ def closed_batches(read: DataFrame) -> DataFrame:
     return markers.agg(*named(status="'DONE'", completed_at="max_by(received_at, msg_offset)"))
 
 
+def finished(control: DataFrame) -> DataFrame:
+    """``batch_id`` and ``completed_at`` of the batches that are done."""
+    return control.where(IS_DONE).selectExpr("batch_id", "completed_at")
+
+
 def through_gate(
     staged: DataFrame, control: DataFrame, since: Moment | None = None, until: Moment | None = None
 ) -> DataFrame:
@@ -40,9 +45,12 @@ def through_gate(
     An event passes once both it and its batch's marker have landed. ``since`` and ``until`` bound that moment, so
     runs over consecutive periods see every event once, however late it is.
     """
-    done = control.where(IS_DONE).selectExpr("batch_id", "completed_at")
+    done = finished(control)
     if until:
-        staged, done = staged.where(f"consumed_at < {instant(until)}"), done.where(f"completed_at < {instant(until)}")
+        staged = staged.where(f"consumed_at < {instant(until)}")
+        done = done.where(f"completed_at < {instant(until)}")
+    if since:
+        staged = staged.where(f"consumed_at >= {instant(_oldest_waiting(staged, done, since))}")
     passed = lookup(staged, done, ["batch_id"], spread_by="event_id", how="inner")
     if since:
         passed = passed.where(f"greatest(consumed_at, completed_at) >= {instant(since)}")
@@ -65,7 +73,7 @@ def wait_for_batch(
 
 def latest_finished_batch(raw: DataFrame, control: DataFrame) -> str | None:
     """The id of the batch with landed rows that was finished last."""
-    with_rows = control.where(IS_DONE).join(raw.select("batch_id").distinct(), "batch_id")
+    with_rows = finished(control).join(raw.select("batch_id").distinct(), "batch_id")
     latest = with_rows.orderBy(["completed_at", "batch_id"], ascending=False).first()
     return latest["batch_id"] if latest else None
 
@@ -79,3 +87,13 @@ def batch_rows(raw: DataFrame, control: DataFrame, batch_id: str | None = None)
     rows = raw.where(in_batch)
     rows = rows.selectExpr("id", "batch_id", "product_id", "product_name", "sale_price", "scraped_at", "raw_data")
     return rows.withColumn("completed_at", completed_at)
+
+
+def _oldest_waiting(staged: DataFrame, done: DataFrame, since: Moment) -> Moment:
+    """When the first event landed that passes the gate from ``since`` on.
+
+    Finding that takes only narrow columns, and lets the scan of the wide ones skip all older files.
+    """
+    newly_done = measured(done.where(f"completed_at >= {instant(since)}"))
+    waited = lookup(staged, newly_done, ["batch_id"], spread_by="event_id", how="left_semi")
+    return waited.selectExpr(f"least(min(consumed_at), {instant(since)})").first()[0]

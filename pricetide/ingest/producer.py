@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import named, quoted
 from pricetide.functions.listings import DEFAULT_UNIT, pack_quantity
-from pricetide.ingest.messages import data_payload, marker_payload, read_messages
+from pricetide.ingest.messages import data_payload, marker_payload
 from pricetide.ingest.search import DEFAULT_LAYOUT, Layout, read_items
 from pricetide.operators.ordered import total, with_earlier
-from pricetide.sources.scratch import cached, materialize
+from pricetide.sources.scratch import materialize
 from pricetide.sources.topics import Topic
 from pricetide.warehouse.staging import stage
 
@@ -80,10 +80,3 @@ def replay(raw: DataFrame, topic: Topic) -> DataFrame:
     topic.send(sent)
     topic.send(markers)
     return sent.unionByName(markers, allowMissingColumns=True)
-
-
-def forward(messages: DataFrame, topic: Topic) -> None:
-    """Send messages from one topic on to another, with their payloads unchanged."""
-    with cached(read_messages(messages).selectExpr("batch_id", "payload", "route = 'eof' AS is_marker")) as keyed:
-        topic.send(keyed.where("NOT is_marker"))
-        topic.send(keyed.where("is_marker"))

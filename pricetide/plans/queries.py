@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named
 from pricetide.functions.clock import Moment, month_of
-from pricetide.ingest.batches import IS_DONE
-from pricetide.ingest.producer import forward, publish
-from pricetide.operators.joins import stacked
 from pricetide.plans.build import WarehouseRun
 from pricetide.plans.flow import run_flow
 from pricetide.quality.checks import run_checks
@@ -68,33 +65,3 @@ def search_to_deals_run(spark: SparkSession, folder: str) -> DataFrame:
             first_deal_at="min(scraped_at) FILTER (WHERE is_lowest_in_month)",
         )
     )
-
-
-def topic_broker_exchange(spark: SparkSession, folder: str, address: str | None = None) -> DataFrame:
-    """Move the unread messages into a topic and consume them, then publish the searches and resume consuming.
-
-    ``address`` is ``kafka://host:port/name``; without it a folder stands in for the broker. The result tells per batch
-    what each of the two runs of the consumer landed.
-    """
-    archive, topic = Archive(spark, folder), open_topic(spark, address or scratch_path(spark, "topic"))
-    consumer = Consumer(spark, scratch_path(spark, "consumer"))
-    forward(archive.messages, topic)
-    consumer.run(topic)
-    resumed_at = max(consumer.raw.epochs(), default=-1) + 1
-    published = publish(archive.search_responses, topic)
-    consumer.run(topic)
-
-    evidence = stacked(
-        consumer.raw.read_before(resumed_at).selectExpr("batch_id", "true AS in_first_run"),
-        consumer.raw.read().selectExpr("batch_id", "true AS has_landed"),
-        published.report.selectExpr("batch_id", "messages_sent"),
-        consumer.control.read(),
-    )
-    return evidence.groupBy("batch_id").agg(
-        *named(
-            landed_from_backlog="count(in_first_run)",
-            published="coalesce(sum(messages_sent), 0)",
-            landed_after_resume="count(has_landed) - count(in_first_run)",
-            is_done=f"count_if({IS_DONE}) > 0",
-        )
-    )

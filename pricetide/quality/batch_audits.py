@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pricetide.functions import clock, named
-from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS, IS_DONE
+from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS, IS_DONE, finished
 from pricetide.ingest.messages import EVENT_KEYS
 from pricetide.operators.joins import lookup, stacked
 from pricetide.operators.ordered import greatest, least, with_earlier_ticks
@@ -17,7 +17,7 @@ def gate_outcomes(runs: DataFrame, control: DataFrame, timeout_seconds: int = GA
     batches = runs.groupBy("batch_id").agg(
         *named(tries="INT(count(DISTINCT try_number))", published_at="max_by(finished_at, try_number)")
     )
-    waits = batches.join(_done(control), "batch_id", "left")
+    waits = batches.join(finished(control), "batch_id", "left")
     waits = waits.selectExpr("*", f"{clock.micros_between('published_at', 'completed_at')} AS wait_micros")
     outcome = f"""
         CASE WHEN published_at IS NULL THEN 'not_published'
@@ -30,7 +30,7 @@ def gate_outcomes(runs: DataFrame, control: DataFrame, timeout_seconds: int = GA
 def reconcile(runs: DataFrame, raw: DataFrame, control: DataFrame) -> DataFrame:
     """For every batch in any of the tables, what its scraper reported as sent beside what landed."""
     tries = runs.selectExpr("batch_id", "try_number", "messages_sent").distinct()
-    rows = lookup(raw.where("batch_id IS NOT NULL"), _done(control), ["batch_id"], spread_by="id")
+    rows = lookup(raw.where("batch_id IS NOT NULL"), finished(control), ["batch_id"], spread_by="id")
     events = rows.groupBy(*EVENT_KEYS).agg(*named(copies="count(*)", late="count_if(consumed_at > completed_at)"))
     evidence = stacked(tries, events.selectExpr("batch_id", "copies", "late"), control)
     counted = evidence.groupBy("batch_id").agg(
@@ -54,7 +54,7 @@ def unserved_stretches(runs: DataFrame, control: DataFrame) -> DataFrame:
     """The stretches of quarter-hour ticks, between the first and the last logged one, without a finished batch."""
     scheduled = runs.where("scheduled_at IS NOT NULL")
     tries = scheduled.selectExpr("batch_id", f"{clock.quarter_hour('scheduled_at')} AS tick").distinct()
-    tries = materialize(tries.join(_done(control), "batch_id", "left"))
+    tries = materialize(tries.join(finished(control), "batch_id", "left"))
     ticks = tries.groupBy("tick").agg(*named(is_served="count(completed_at) > 0"))
 
     # Every logged tick belongs to the stretch that began after the last served tick before it, or at the very start.
@@ -74,7 +74,3 @@ def unserved_stretches(runs: DataFrame, control: DataFrame) -> DataFrame:
             failed_batches="count(DISTINCT batch_id)",
         )
     )
-
-
-def _done(control: DataFrame) -> DataFrame:
-    return control.where(IS_DONE).selectExpr("batch_id", "completed_at")

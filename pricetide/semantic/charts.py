@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import clock, named
 from pricetide.functions.listings import link_host
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured, stacked
 from pricetide.operators.ordered import greatest, previous, total, with_earlier
 from pricetide.semantic.filters import Filter, filtered
 from pricetide.semantic.metrics import metric_query
@@ -49,8 +49,7 @@ def compare_platforms(staged: DataFrame, marketplaces: DataFrame) -> DataFrame:
     snapshots = price_snapshots(staged, carry=[f"{link_host('product_link')} AS host"])
     cells = snapshots.groupBy("host", "product_key").agg(*parts_of(measures))
     placed = lookup(cells, marketplaces, ["host"], spread_by="product_key")
-    every_platform = placed.unionByName(marketplaces, allowMissingColumns=True)
-    return every_platform.groupBy("platform_name").agg(*totals_of(measures))
+    return stacked(placed, marketplaces).groupBy("platform_name").agg(*totals_of(measures))
 
 
 def price_dashboard(star: Star, marketplaces: DataFrame, filters: Sequence[Filter] = ()) -> DataFrame:
@@ -63,15 +62,16 @@ def price_dashboard(star: Star, marketplaces: DataFrame, filters: Sequence[Filte
     measures = ["snapshots", "average_unit_price", "min_unit_price"]
     products = filtered(star.products, filters, PRODUCT_DIMENSIONS)
     hosts = products.selectExpr("product_key", f"{link_host('product_link')} AS host")
-    platforms = lookup(hosts, marketplaces, ["host"], spread_by="product_key")
+    platforms = lookup(hosts, marketplaces, ["host"], spread_by="product_key").drop("host")
 
     scrapes = filtered(star.snapshots, filters, ["scraped_at"])
-    hours = scrapes.groupBy("product_key", *named(day=clock.day_of("scraped_at"), hour="hour(scraped_at)"))
+    chosen = lookup(scrapes, measured(platforms), ["product_key"], spread_by="event_id", how="inner")
+    hours = chosen.groupBy("platform_name", *named(day=clock.day_of("scraped_at"), hour="hour(scraped_at)"))
     buckets = f"""stack(3,
         'history', STRING(day),
         'golden_hour', concat({clock.iso_weekday("day")}, '-', lpad(hour, 2, '0')),
         'platform', coalesce(platform_name, 'unknown')) AS (chart, bucket)"""
-    points = hours.agg(*parts_of(measures)).join(platforms, "product_key").selectExpr("*", buckets)
+    points = hours.agg(*parts_of(measures)).selectExpr("*", buckets)
     amount = "IF(chart = 'history', average_unit_price, DOUBLE(min_unit_price))"
     charts = points.groupBy("chart", "bucket").agg(*totals_of(measures))
     return charts.selectExpr("chart", "bucket", "snapshots", f"{amount} AS amount")

@@ -116,7 +116,7 @@ def _response(chance: random.Random, number: int) -> tuple:
             "id": pick([1, 2, "1", "", None, ABSENT, 2**40]),
             "name": pick([*TITLES[1:] * 4, None, 5, ABSENT]),
             "brand_name": pick(BRANDS),
-            "price": pick([1000, 999.99, -0.9, -7.5, 2**31, 1e30, ABSENT] * 8 + [None, "1000", True]),
+            "price": pick([1000, 999.99, -0.9, -7.5, 2**31, 10**20, 1e30, ABSENT] * 8 + [None, "1000", True]),
             "url_path": pick(["a.html", "", None, ABSENT]),
         }
         return pick([_present(values)] * 60 + [None, {}, [], "item"])
