@@ -9,21 +9,19 @@ from pricetide.functions import named, quoted
 from pricetide.functions.clock import Moment, instant
 from pricetide.ingest.messages import IS_MARKER
 from pricetide.operators.joins import lookup, measured
+from pricetide.sources.partitions import by_batch
 from pricetide.sources.tables import KeyedTable, Table
 
 IS_DONE = "status = 'DONE'"
 GATE_TIMEOUT_SECONDS = 300
 GATE_POLL_SECONDS = 10
 
-# Scheduled batches are named after their tick, so new markers touch only the current month of the control table.
-BATCH_MONTH = r"INT(concat_ws('', '0', regexp_extract(batch_id, r'^price_(20[0-9]{2}[01][0-9])', 1)))"
-
 
 class BatchControl(KeyedTable):
     """One row per batch whose end marker has landed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.BATCH_CONTROL, ["batch_id"], BATCH_MONTH)
+        super().__init__(spark, path, schemas.BATCH_CONTROL, ["batch_id"], by_batch(spark))
 
 
 def closed_batches(read: DataFrame) -> DataFrame:

@@ -1,58 +1,46 @@
-"""Least squares with one effect per item and one per period, solved exactly in one pass.
+"""Least squares with one effect per item and one per period, solved exactly and without iterating.
 
 Item effects are eliminated where each item's rows lie, which leaves one equation per period. Only those equations
 are collected, so the cost on one machine depends on the calendar and not on the number of items or rows.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.functions import named
-
-# Cells of the item-by-period block that a task multiplies at a time.
-_BLOCK_CELLS = 1 << 22
+from pricetide.sources.scratch import materialize
 
 
 def period_effects(values: DataFrame, periods: int) -> list[float | None]:
     """The effect of each period relative to period 0; none where no chain of shared items connects the two.
 
-    ``values`` has ``item``, ``period`` from 0 to ``periods - 1``, and ``value``, once per item and period.
+    ``values`` has ``item``, ``period`` and ``value``, once per item and period. Every period from 0 to
+    ``periods - 1`` must occur.
     """
     if not periods:
         return []
-    items = values.groupBy("item").agg(*named(seen="collect_list(struct(period, value))", mean="avg(value)"))
-    centred = items.selectExpr("seen.period AS periods", "transform(seen, one -> one.value - mean) AS deviations")
-    terms = centred.where("size(periods) > 1").mapInArrow(_equations(periods), "cell BIGINT, term DOUBLE")
-    summed = terms.groupBy("cell").agg(*named(term="sum(term)")).toArrow()
-
-    equations = np.zeros((periods, periods + 1))
-    equations.flat[summed["cell"].to_numpy()] = summed["term"].to_numpy()
-    others = _connected_to_first(equations[:, :-1] != 0)[1:]
-    solved = np.linalg.solve(equations[np.ix_(others, others)], equations[others, -1])
+    items = materialize(values.groupBy("item").agg(*named(seen="array_agg(struct(period, value))", mean="avg(value)")))
+    by_period = items.selectExpr("inline(seen)", "mean").groupBy("period")
+    totals = by_period.agg(*named(items="count(*)", deviation="sum(value - mean)"))
+    _, counts, deviations = np.array(sorted(totals.collect())).T
+
+    overlap = _overlap(items.selectExpr("seen.period AS seen_in"), periods)
+    others = _connected_to_first(overlap > 0)[1:]
+    equations = np.diag(counts) - overlap
+    solved = np.linalg.solve(equations[np.ix_(others, others)], deviations[others])
     effects = {0: 0.0, **dict(zip(others.tolist(), solved.tolist()))}
     return [effects.get(period) for period in range(periods)]
 
 
-def _equations(periods: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's share of the normal equations, as the non-zero cells of the matrix with the right side appended."""
-    block = max(1, _BLOCK_CELLS // periods)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equations = np.zeros((periods, periods + 1))
-        for items in (batch.slice(start, block) for batch in batches for start in range(0, len(batch), block)):
-            counts = items["periods"].value_lengths().to_numpy()
-            seen = items["periods"].flatten().to_numpy()
-            present = np.zeros((len(items), periods))
-            present[np.repeat(np.arange(len(items)), counts), seen] = 1
-            equations[:, :-1] += np.diag(present.sum(axis=0)) - (present.T / counts) @ present
-            equations[:, -1] += np.bincount(seen, items["deviations"].flatten().to_numpy(), periods)
-        cells = np.flatnonzero(equations)
-        yield pa.record_batch({"cell": cells, "term": equations.flat[cells]})
-
-    return accumulate
+def _overlap(items: DataFrame, periods: int) -> np.ndarray:
+    """For every two periods, the items that they share, each weighing one over its number of periods."""
+    presence = f"transform(sequence(0, {periods - 1}), p -> INT(array_contains(seen_in, p)) / sqrt(size(seen_in)))"
+    vectors = MLUtils.convertVectorColumnsFromML(items.select(array_to_vector(F.expr(presence)).alias("presence")))
+    return RowMatrix(vectors, numCols=periods).computeGramianMatrix().toArray()
 
 
 def _connected_to_first(linked: np.ndarray) -> np.ndarray:

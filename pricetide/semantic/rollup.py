@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import clock, named
 from pricetide.semantic.model import MEASURES, PARTS, require_known, totals_of
+from pricetide.sources.partitions import Partitioning
 from pricetide.sources.tables import KeyedTable
 
 DAILY_ROLLUP = (
@@ -22,7 +23,7 @@ class DailyRollup(KeyedTable):
     """Holds the parts of all measures."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, DAILY_ROLLUP, ["product_key", "date_day"], _MONTH)
+        super().__init__(spark, path, DAILY_ROLLUP, ["product_key", "date_day"], Partitioning("in_month", _MONTH))
 
     def refresh(self, snapshots: DataFrame, number: int) -> None:
         """Add snapshots that were not added before, rewriting only their months.

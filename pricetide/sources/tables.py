@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.functions import is_one_of
 from pricetide.operators.joins import join_on
 from pricetide.sources import files
+from pricetide.sources.partitions import Partitioning
 from pricetide.sources.scratch import materialize, step_scratch
 
 BEFORE_STREAM = -1
-DEFAULT_BUCKETS = 8
 
 
 class Table:
@@ -71,31 +71,31 @@ class EpochTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema, ["epoch"])
 
-    def epochs(self) -> list[int]:
-        """The numbers of the micro-batches that wrote rows, in order."""
-        return files.partition_values(self.spark, self.path)
+    def has_epoch(self, epoch: int) -> bool:
+        """Whether that micro-batch wrote any rows."""
+        return self._epoch(epoch).exists()
 
     def write_epoch(self, rows: DataFrame, epoch: int) -> None:
         self._write(rows.selectExpr(*self.columns, f"{epoch:d}L AS epoch"), "dynamic")
 
     def read_epoch(self, epoch: int) -> DataFrame:
-        return Table(self.spark, f"{self.path}/epoch={epoch:d}", self.schema).read()
+        return self._epoch(epoch).read()
 
     def read_before(self, epoch: int) -> DataFrame:
         """The table as a micro-batch must see it, whether or not this is its first try."""
         return self._read_where(f"epoch < {epoch:d}")
 
+    def _epoch(self, epoch: int) -> Table:
+        return Table(self.spark, f"{self.path}/epoch={epoch:d}", self.schema)
 
-class KeyedTable(Table):
-    """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches.
 
-    The expression ``partition_of`` must give a non-null integer of few values that never changes for a key.
-    """
+class KeyedTable(Table):
+    """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_of: str):
-        super().__init__(spark, path, schema, ["part"])
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: Partitioning):
+        super().__init__(spark, path, schema, [partitioning.name])
         self.key = list(key)
-        self.partition_of = partition_of
+        self.partitioning = partitioning
 
     def replace(self, rows: DataFrame) -> None:
         self._write(self._laid_out(rows), "static")
@@ -114,17 +114,15 @@ class KeyedTable(Table):
         if not self.exists():
             self._write(self._laid_out(rows), "dynamic")
             return
+        if not files.any_match(self.spark, f"{self.path}/{self.partitioning.name}=*"):
+            raise ValueError(f"the table at {self.path} was not written with partitions {self.partitioning.name}")
         with step_scratch(self.spark):
             incoming = materialize(rows, self.spark)
-            touched = incoming.selectExpr(f"collect_set({self.partition_of})").first()[0]
+            touched = incoming.selectExpr(f"collect_set({self.partitioning.value})").first()[0]
             if touched:
-                stored = self._read_where(is_one_of("part", touched))
+                stored = self._read_where(is_one_of(self.partitioning.name, touched))
                 self._write(self._laid_out(combine(stored, incoming)), "dynamic")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return self._in_even_files(rows.selectExpr(*self.columns, f"{self.partition_of} AS part"))
-
-
-def hash_bucket(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partition for keys that have no time order. A table must keep its number of buckets for life."""
-    return f"pmod(xxhash64({column}), {buckets:d})"
+        partition = f"{self.partitioning.value} AS {self.partitioning.name}"
+        return self._in_even_files(rows.selectExpr(*self.columns, partition))

@@ -81,7 +81,7 @@ class AlertDelivery(StreamJob):
         return hot_deals(messages, self.threshold)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        if epoch not in self.deliveries.epochs():
+        if not self.deliveries.has_epoch(epoch):
             self.deliveries.write_epoch(self.chat.deliver(rows), epoch)
 
 

@@ -72,8 +72,10 @@ class Consumer(StreamJob):
         self.raw.write_epoch(landed, epoch)
 
     def _last_id(self, epoch: int) -> int:
-        earlier = [number for number in self.raw.epochs() if number < epoch]
-        return self.raw.read_epoch(earlier[-1]).selectExpr("max(id)").first()[0] if earlier else 0
+        for earlier in reversed(range(BEFORE_STREAM, epoch)):
+            if self.raw.has_epoch(earlier):
+                return self.raw.read_epoch(earlier).selectExpr("max(id)").first()[0]
+        return 0
 
 
 class CatchUpConsumer(Consumer):

@@ -7,9 +7,10 @@ Changed rows carry their totals, and writing them twice does no harm.
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import clock, named
-from pricetide.ingest.batches import BATCH_MONTH, GATE_TIMEOUT_SECONDS
+from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.ingest.messages import read_messages, read_prices
-from pricetide.sources.tables import DEFAULT_BUCKETS, KeyedTable, hash_bucket
+from pricetide.sources.partitions import Partitioning, by_batch, by_hash, by_time
+from pricetide.sources.tables import KeyedTable
 from pricetide.streaming.alerts import ALERT_THRESHOLD
 from pricetide.streaming.job import StreamJob
 
@@ -19,9 +20,9 @@ class LiveTable(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], partition_of: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], partitioning: Partitioning):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", schema, key, partition_of)
+        self.table = KeyedTable(spark, f"{folder}/table", schema, key, partitioning)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         self.table.upsert(rows)
@@ -38,7 +39,7 @@ class BatchStatus(LiveTable):
             "batch_id STRING, data_messages BIGINT, markers BIGINT, "
             "first_received_at TIMESTAMP_NTZ, last_received_at TIMESTAMP_NTZ"
         )
-        super().__init__(spark, folder, schema, ["batch_id"], BATCH_MONTH)
+        super().__init__(spark, folder, schema, ["batch_id"], by_batch(spark))
         self.timeout_seconds = timeout_seconds
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -66,12 +67,12 @@ class BatchStatus(LiveTable):
 class LatestPrices(LiveTable):
     """Each product's most recently scraped price. Scrape times after the broker's own time are not believed."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         schema = (
             "product_id STRING, msg_offset BIGINT, product_name STRING, sale_price INT, scraped_at TIMESTAMP_NTZ, "
             "messages BIGINT"
         )
-        super().__init__(spark, folder, schema, ["product_id"], hash_bucket("product_id", buckets))
+        super().__init__(spark, folder, schema, ["product_id"], by_hash(spark, "product_id"))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         products = read_prices(messages).where("scraped_at <= received_at").groupBy("product_id")
@@ -87,7 +88,7 @@ class QuarterHourPrices(LiveTable):
             "window_start TIMESTAMP_NTZ, brand STRING, snapshots BIGINT, hot_prices BIGINT, min_sale_price INT, "
             "max_sale_price INT, average_sale_price DOUBLE"
         )
-        super().__init__(spark, folder, schema, ["window_start", "brand"], clock.month_key("window_start"))
+        super().__init__(spark, folder, schema, ["window_start", "brand"], by_time(spark, "window_start"))
         self.hot_below = hot_below
 
     def transform(self, messages: DataFrame) -> DataFrame:

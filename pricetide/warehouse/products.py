@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.functions import named
 from pricetide.operators.joins import join_on, measured, will_be_broadcast
 from pricetide.operators.ordered import previous, total, with_earlier
-from pricetide.sources.tables import KeyedTable, hash_bucket
+from pricetide.sources.partitions import by_hash
+from pricetide.sources.tables import KeyedTable
 from pricetide.warehouse.staging import with_details
 
 ATTRIBUTES = ("product_name", "brand", "unit", "product_link")
@@ -48,7 +49,7 @@ class CurrentProducts(KeyedTable):
     """The stored form of ``current_products``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CURRENT_PRODUCTS, ["product_key"], hash_bucket("product_key"))
+        super().__init__(spark, path, CURRENT_PRODUCTS, ["product_key"], by_hash(spark, "product_key"))
 
     def absorb(self, staged: DataFrame) -> None:
         """Upsert the products of these events. The later scrape wins, so late or repeated events roll nothing back."""

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from pricetide.jobs import side_by_side, with_retries
+from pricetide.sources.partitions import PARTITION_PERIOD, Partitioning, by_batch, by_time
 from pricetide.sources.scratch import materialize, scratch_path, step_scratch
 from pricetide.sources.tables import EpochTable, KeyedTable, Table
-from tests.frames import frame, rows_of
+from tests.frames import evaluated, frame, rows_of
 
 PAIRS = "key INT, value STRING"
 
@@ -26,7 +28,7 @@ def test_a_repeated_epoch_replaces_its_own_rows(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], "coalesce(key DIV 10, 0)")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("part", "coalesce(key DIV 10, 0)"))
     table.upsert(frame(spark, PAIRS, [(1, "old"), (2, "old"), (None, "old"), (11, "old")]))
     untouched = set((tmp_path / "part=1").iterdir())
     table.upsert(frame(spark, PAIRS, [(2, "new"), (None, "new"), (21, "new")]))
@@ -34,6 +36,22 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert set((tmp_path / "part=1").iterdir()) == untouched
 
 
+def test_an_upsert_under_another_partitioning_is_refused(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(1, "a")])
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("tens", "key DIV 10")).upsert(rows)
+    with pytest.raises(ValueError, match="not written with partitions ones"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("ones", "key")).upsert(rows)
+
+
+@pytest.mark.parametrize(("period", "key"), [("month", 202603), ("day", 20260308), ("hour", 2026030802)])
+def test_partitions_are_as_fine_as_the_session_asks(spark, period, key):
+    session = spark.newSession()
+    session.conf.set(PARTITION_PERIOD, period)
+    batches, times = ["price_20260308T023000_1", "real_1772937000_1", None], [datetime(2026, 3, 8, 2, 30), None]
+    assert evaluated(spark, by_batch(session).value, "batch_id STRING", batches) == [key, 0, 0]
+    assert evaluated(spark, by_time(session, "t").value, "t TIMESTAMP_NTZ", times) == [key, 0]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_step_clears_only_its_own(spark):
     lasting = materialize(spark.range(3))
     with pytest.raises(ZeroDivisionError), step_scratch(spark):
