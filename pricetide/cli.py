@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.ingest import producer
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS, wait_for_batch
+from pricetide.jobs import with_retries
 from pricetide.plans.build import MODELS, WarehouseRun
 from pricetide.plans.exchange import refresh_database
 from pricetide.plans.flow import run_flow
@@ -23,7 +24,7 @@ from pricetide.semantic.model import require_known
 from pricetide.sources.archive import Archive
 from pricetide.sources.chat import ChatService
 from pricetide.sources.database import Database
-from pricetide.sources.scratch import cached
+from pricetide.sources.scratch import cached, materialize
 from pricetide.sources.topics import open_topic
 from pricetide.streaming import alerts, live_tables, relays
 from pricetide.streaming.consumer import CatchUpConsumer, Consumer
@@ -96,10 +97,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = Archive(spark, options.data)
     if options.wait_for:
         wait_for_batch(archive.control_table, options.wait_for, options.timeout)
+    # The consumer keeps rewriting the control table, so the run works from a copy.
+    control = None if options.full_refresh else with_retries(lambda: materialize(archive.batch_control))
     run = WarehouseRun(
         _warehouse(spark, options),
         archive.raw_table,
-        control=None if options.full_refresh else archive.batch_control,
+        control,
         since=options.since,
         until=options.until,
         full_refresh=options.full_refresh,

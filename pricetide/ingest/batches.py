@@ -8,6 +8,7 @@ from pricetide import schemas
 from pricetide.functions import named, quoted
 from pricetide.functions.clock import Moment, instant
 from pricetide.ingest.messages import IS_MARKER
+from pricetide.jobs import with_retries
 from pricetide.operators.joins import lookup, measured
 from pricetide.sources.partitions import by_batch
 from pricetide.sources.tables import KeyedTable, Table
@@ -63,7 +64,7 @@ def wait_for_batch(
 ) -> None:
     """Return as soon as the batch is done; raise ``TimeoutError`` if its marker does not land in time."""
     deadline = monotonic() + timeout_seconds
-    while control.read().where(f"batch_id = {quoted(batch_id)} AND {IS_DONE}").isEmpty():
+    while with_retries(lambda: finished(control.read()).where(f"batch_id = {quoted(batch_id)}").isEmpty()):
         if monotonic() >= deadline:
             raise TimeoutError(f"batch {batch_id} was not done within {timeout_seconds} seconds")
         sleep(poll_seconds)

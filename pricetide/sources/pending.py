@@ -1,0 +1,55 @@
+"""The new content of a table's partitions, kept safe until it has been swapped in.
+
+Spark swaps partitions in one by one. A job that dies in between has destroyed rows that it would need to run again,
+so their replacement is first written in full to a hidden folder of the table, from which the swap can be repeated.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricetide.sources import files
+from pricetide.sources.scratch import fresh_path, remove_if_own
+
+
+@dataclass(frozen=True)
+class PendingChange:
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def write(cls, spark: SparkSession, table: str, rows: DataFrame, emptied: Iterable[str]) -> "PendingChange":
+        """Write down ``rows`` and the partition folders that are to be ``emptied``. A failure leaves nothing behind."""
+        change = cls(spark, fresh_path(f"{table}/_pending", "change"))
+        try:
+            rows.write.parquet(f"{change.folder}/rows")
+            for partition in emptied:
+                files.ensure_folder(spark, f"{change.folder}/emptied/{quote(partition, safe='=')}")
+            files.ensure_folder(spark, f"{change.folder}/complete")
+        except BaseException:
+            remove_if_own(spark, change.folder)
+            raise
+        return change
+
+    @classmethod
+    def unfinished(cls, spark: SparkSession, table: str) -> list["PendingChange"]:
+        """The changes that were written in full but perhaps not swapped in."""
+        folders = (f"{table}/_pending/{name}" for name in files.entries(spark, f"{table}/_pending"))
+        states = {folder: files.entries(spark, folder) for folder in folders}
+        return [cls(spark, folder) for folder, state in states.items() if "complete" in state and "done" not in state]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/rows")
+
+    @property
+    def emptied(self) -> list[str]:
+        return [unquote(name) for name in files.entries(self.spark, f"{self.folder}/emptied")]
+
+    def finish(self) -> None:
+        """A change that an earlier application wrote is only marked as done; it is safe to delete."""
+        files.ensure_folder(self.spark, f"{self.folder}/done")
+        # The mark of completeness goes first, so that a folder that is half removed is never swapped in.
+        remove_if_own(self.spark, self.folder, first="complete")

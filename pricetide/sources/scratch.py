@@ -16,6 +16,7 @@ from pricetide.sources.files import locate
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
+_removable: set[str] = set()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -24,6 +25,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_step_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def fresh_path(parent: str, label: str) -> str:
+    """An unused path that belongs to this application, so that ``remove_if_own`` may remove it."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _removable.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str, first: str | None = None) -> None:
+    """Remove a folder if ``fresh_path`` named it in this application, beginning with its entry ``first``."""
+    if path in _removable:
+        for target in (f"{path}/{first}", path) if first else (path,):
+            file_system, location = locate(spark, target)
+            file_system.delete(location, True)
+        _removable.discard(path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to scratch space and read them back, in the session ``reader`` if one is given.
 
@@ -38,14 +55,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 @contextmanager
 def step_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what the block puts into scratch space when it ends or fails, so that long-lived jobs leave nothing."""
-    folder = scratch_path(spark, "step")
+    folder = fresh_path(_step_folder.get() or _own_folder(spark), "step")
     token = _step_folder.set(folder)
     try:
         yield
     finally:
         _step_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        remove_if_own(spark, folder)
 
 
 @contextmanager

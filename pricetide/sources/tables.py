@@ -1,11 +1,11 @@
 """Parquet tables that jobs can write again after a failure without losing or doubling rows.
 
-Changes go through Spark's dynamic partition overwrite. It writes new partitions beside the table, swaps them in when
-every task has succeeded and discards them otherwise. So readers never see the output of a failed job, and a job may
-read the partitions that it replaces. Each table has one writer at a time.
+Changes go through Spark's dynamic partition overwrite, which swaps in new partitions only when every task has
+succeeded. Readers therefore never see the output of a failed job. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,12 @@ from pricetide.functions import is_one_of
 from pricetide.operators.joins import join_on
 from pricetide.sources import files
 from pricetide.sources.partitions import Partitioning
+from pricetide.sources.pending import PendingChange
 from pricetide.sources.scratch import materialize, step_scratch
 
+log = logging.getLogger(__name__)
+
+# The epoch of rows that a table held before its stream started.
 BEFORE_STREAM = -1
 
 
@@ -53,10 +57,6 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.partitioned_by).parquet(self.path)
 
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Small partitions get one file each, and large ones are split over many tasks."""
-        return rows.hint("rebalance", *self.partitioned_by)
-
     @cached_property
     def _empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) WHERE false")
@@ -89,7 +89,31 @@ class EpochTable(Table):
         return Table(self.spark, f"{self.path}/epoch={epoch:d}", self.schema)
 
 
-class KeyedTable(Table):
+class MergedTable(Table):
+    """A partitioned table whose new content is worked out from its old content."""
+
+    def recover(self) -> None:
+        """Complete a change whose job died while swapping it in. Every merge begins with this."""
+        for change in PendingChange.unfinished(self.spark, self.path):
+            log.warning("completing the interrupted change %s", change.folder)
+            self._swap_in(change)
+
+    def _replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into, and leave the others unwritten."""
+        self._swap_in(PendingChange.write(self.spark, self.path, rows, emptied))
+
+    def _swap_in(self, change: PendingChange) -> None:
+        self._write(change.rows, "dynamic")
+        for partition in change.emptied:
+            Table(self.spark, f"{self.path}/{partition}", self.schema).replace(self._empty)
+        change.finish()
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        """Small partitions get one file each, and large ones are split over many tasks."""
+        super()._write(rows.hint("rebalance", *self.partitioned_by), overwrite_mode)
+
+
+class KeyedTable(MergedTable):
     """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: Partitioning):
@@ -111,6 +135,7 @@ class KeyedTable(Table):
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch, or just ``rows`` in a new table."""
+        self.recover()
         if not self.exists():
             self._write(self._laid_out(rows), "dynamic")
             return
@@ -121,8 +146,7 @@ class KeyedTable(Table):
             touched = incoming.selectExpr(f"collect_set({self.partitioning.value})").first()[0]
             if touched:
                 stored = self._read_where(is_one_of(self.partitioning.name, touched))
-                self._write(self._laid_out(combine(stored, incoming)), "dynamic")
+                self._replace_partitions(self._laid_out(combine(stored, incoming)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        partition = f"{self.partitioning.value} AS {self.partitioning.name}"
-        return self._in_even_files(rows.selectExpr(*self.columns, partition))
+        return rows.selectExpr(*self.columns, f"{self.partitioning.value} AS {self.partitioning.name}")

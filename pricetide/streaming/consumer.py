@@ -10,6 +10,7 @@ from pricetide.functions import clock, is_one_of, named
 from pricetide.ingest.batches import BatchControl, closed_batches
 from pricetide.ingest.messages import CAN_LAND, EVENT_KEYS, IS_MARKER, read_messages, rejected
 from pricetide.jobs import side_by_side
+from pricetide.operators.joins import stacked
 from pricetide.sources.scratch import cached
 from pricetide.sources.tables import BEFORE_STREAM, EpochTable
 from pricetide.streaming.alerts import ALERT_THRESHOLD, HOT_DEALS, hot_deal_text
@@ -17,7 +18,6 @@ from pricetide.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_EVENT = f"struct({', '.join(EVENT_KEYS)})"
 _MONTH = clock.month_key("scraped_at")
 
 
@@ -55,17 +55,22 @@ class Consumer(StreamJob):
                 "count(reason) AS quarantined",
                 "coalesce(min(msg_offset), 0) AS first_offset",
             ).first()
+            admitted = self.admit(read, epoch)
             side_by_side(
                 self.spark,
-                lambda: self.land(read.where(CAN_LAND), epoch, tally["first_offset"]),
-                lambda: self.alerts.write_epoch(read.where("message IS NOT NULL"), epoch),
+                lambda: self._land(admitted.where(CAN_LAND), epoch, tally["first_offset"]),
+                lambda: self.alerts.write_epoch(admitted.where("message IS NOT NULL"), epoch),
                 lambda: self.quarantine.write_epoch(rejected(read), epoch),
             )
             if tally["markers"]:
                 self.control.upsert(closed_batches(read).withColumn("completed_at", F.localtimestamp()))
         log.info("micro-batch %d: %s", epoch, tally.asDict())
 
-    def land(self, prices: DataFrame, epoch: int, first_offset: int) -> None:
+    def admit(self, read: DataFrame, epoch: int) -> DataFrame:
+        """The messages of a micro-batch that may land and alert."""
+        return read
+
+    def _land(self, prices: DataFrame, epoch: int, first_offset: int) -> None:
         """Ids continue after the greatest stored one and follow the offsets, so a repeat gives the same ids."""
         new_id = f"msg_offset - {first_offset}L + {self._last_id(epoch) + 1}L AS id"
         landed = prices.selectExpr("*", new_id, "payload AS raw_data", "localtimestamp() AS consumed_at")
@@ -85,10 +90,12 @@ class CatchUpConsumer(Consumer):
         super().__init__(spark, folder, alert_threshold)
         self.skipped = EpochTable(spark, f"{folder}/skipped", "msg_offset BIGINT, batch_id STRING")
 
-    def land(self, prices: DataFrame, epoch: int, first_offset: int) -> None:
+    def admit(self, read: DataFrame, epoch: int) -> DataFrame:
+        prices = read.where(CAN_LAND)
         months = prices.selectExpr(f"collect_set({_MONTH})").first()[0]
-        stored = self.raw.read_before(epoch).where(is_one_of(_MONTH, months)).selectExpr(f"{_EVENT} AS event")
-        deliveries = prices.groupBy(*named(event=_EVENT)).agg(*named(first="min(struct(msg_offset, payload))"))
-        new = deliveries.join(stored.distinct(), "event", "left_anti")
-        super().land(new.selectExpr("event.*", "first.*"), epoch, first_offset)
-        self.skipped.write_epoch(prices.join(self.raw.read_epoch(epoch), "msg_offset", "left_anti"), epoch)
+        stored = self.raw.read_before(epoch).where(is_one_of(_MONTH, months))
+        copies = stacked(prices.selectExpr(*EVENT_KEYS, "msg_offset"), stored.selectExpr(*EVENT_KEYS))
+        events = copies.groupBy(*EVENT_KEYS).agg(*named(stored="count_if(msg_offset IS NULL)", first="min(msg_offset)"))
+        new = events.where("stored = 0").selectExpr("first AS msg_offset")
+        self.skipped.write_epoch(prices.join(new, "msg_offset", "left_anti"), epoch)
+        return read.join(self.skipped.read_epoch(epoch), "msg_offset", "left_anti")
