@@ -56,8 +56,8 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     listed = with_details(raw.where("product_id != ''"))
     shown = listed.selectExpr("product_id", "product_name", "product_link").distinct()
     link = "IF(product_link = '' OR endswith(product_link, '/'), NULL, product_link)"
-    traits = f"explode(array(concat('title ', {item_name('product_name')}), concat('link ', {link}))) AS trait"
-    traits = materialize(shown.selectExpr("product_id", traits))
+    trait = f"explode(array(concat('title ', {item_name('product_name')}), concat('link ', {link}))) AS trait"
+    traits = materialize(shown.selectExpr("product_id", trait))
 
     # Linking each product to the first one with the same trait connects as much as linking all of them in pairs.
     telling = traits.where("trait IS NOT NULL")

@@ -52,7 +52,7 @@ STREAM_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a check failed or a batch was not done in time."""
+    """Run a command. The status is 1 if a check failed or a batch was not done in time, and 2 for faulty input."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
@@ -62,6 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ChecksFailed, TimeoutError) as failure:
         log.error("%s", failure)
         return 1
+    except (ValueError, FileNotFoundError) as fault:
+        log.error("%s", fault)
+        return 2
     return 0
 
 
@@ -89,7 +92,8 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, always on or until it has caught up."""
-    _stream_job(spark, options).run(open_topic(spark, options.topic, options.per_trigger), options.every)
+    job, topic = _stream_job(spark, options), open_topic(spark, options.topic, options.per_trigger)
+    with_retries(lambda: job.run(topic, options.every), options.restarts, delay_seconds=5)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,7 +117,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all checks on a built warehouse, or give the failing rows of one."""
-    checks = warehouse_checks(Archive(spark, options.data).raw_events, _warehouse(spark, options), options.now)
+    checks = warehouse_checks(Archive(spark, options.data).raw_events, _built_warehouse(spark, options), options.now)
     if options.rows_of:
         require_known("check", [options.rows_of], checks)
         _put_out(checks[options.rows_of].failing_rows, options)
@@ -126,7 +130,7 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask a built warehouse for measures by dimensions."""
     filters = [Filter(member, operator, _value(text)) for member, operator, text in options.filter]
-    star = _warehouse(spark, options)
+    star = _built_warehouse(spark, options)
     answer = metric_query(star, options.measures, options.by, filters, options.grain, options.order_by, options.limit)
     _put_out(answer, options)
 
@@ -172,6 +176,12 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.legacy, options.namespace, options.staging_namespace)
 
 
+def _built_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, options)
+    warehouse.require_built()
+    return warehouse
+
+
 def _put_out(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         rows.write.parquet(options.out)
@@ -216,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--folder", required=True, help="where the job keeps its tables and its progress")
     option("--every", help="stay on, and look for messages at this interval, such as '1 second'")
     option("--per-trigger", type=int, help="the most Kafka messages, or files, in one micro-batch")
+    option("--restarts", type=int, default=0, help="how often to start again after a failure, such as a lost broker")
     option("--history", help="folder of input tables that the job starts from or compares with")
 
     option = command("build", _build, data, warehouse)

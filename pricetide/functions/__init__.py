@@ -16,6 +16,7 @@ def named(**expressions: str) -> list[Column]:
 
 
 def is_one_of(value: str, numbers: Iterable[int]) -> str:
+    """``IN``, which also takes an empty list."""
     listed = ", ".join(f"{number:d}" for number in numbers)
     return f"({value} IN ({listed}))" if listed else "false"
 

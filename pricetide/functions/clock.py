@@ -40,10 +40,12 @@ def month_key(time: str) -> str:
 
 
 def date_key(time: str) -> str:
+    """``yyyymmdd``, the key of the date dimension."""
     return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
 
 
 def time_key(time: str) -> str:
+    """``hhmm``, the key of the minute dimension."""
     return f"(hour({time}) * 100 + minute({time}))"
 
 

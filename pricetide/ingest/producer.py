@@ -9,6 +9,7 @@ from pricetide.functions import named, quoted
 from pricetide.functions.listings import DEFAULT_UNIT, pack_quantity
 from pricetide.ingest.messages import data_payload, marker_payload
 from pricetide.ingest.search import DEFAULT_LAYOUT, Layout, read_items
+from pricetide.operators.joins import stacked
 from pricetide.operators.ordered import total, with_earlier
 from pricetide.sources.scratch import materialize
 from pricetide.sources.topics import Topic
@@ -65,7 +66,7 @@ def publish(
 
     sent = data.selectExpr("'DATA' AS type", "batch_id", "response_id", "position", *_PRODUCT, "fetched_at AS sent_at")
     markers = report.selectExpr("'EOF' AS type", "batch_id", "closed_at AS sent_at")
-    return Publication(sent.unionByName(markers, allowMissingColumns=True), report)
+    return Publication(stacked(sent, markers), report)
 
 
 def replay(raw: DataFrame, topic: Topic) -> DataFrame:
@@ -79,4 +80,4 @@ def replay(raw: DataFrame, topic: Topic) -> DataFrame:
     )
     topic.send(sent)
     topic.send(markers)
-    return sent.unionByName(markers, allowMissingColumns=True)
+    return stacked(sent, markers)

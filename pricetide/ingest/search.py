@@ -76,7 +76,7 @@ def read_items(responses: DataFrame, first: int | None = None, layout: Layout =
         "index + 1 AS position",
         f"{problem} AS problem",
         f"{text(layout.id, '')} AS product_id",
-        f"{or_default(value(layout.name), f'STRING({value(layout.name)})', '')} AS product_name",
+        f"{text(layout.name, '')} AS product_name",
         f"{text(layout.brand, NO_BRAND)} AS brand",
         f"IF({value(layout.price)} IS NULL, 0, try_cast({value(layout.price)} AS BIGINT)) AS sale_price",
         f"try_cast({value(layout.price)} AS DOUBLE) AS listed_price",

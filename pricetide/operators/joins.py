@@ -84,4 +84,5 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def key_hash(keys: Sequence[str]) -> str:
+    """Stands in for a key when work is divided. Keys that share a hash are only split alike, never mixed up."""
     return f"xxhash64({', '.join(keys)})"

@@ -1,11 +1,10 @@
 """What must hold for the raw table and the star schema."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from pricetide.functions import named
 from pricetide.functions.clock import Moment, instant
+from pricetide.operators.joins import stacked
 from pricetide.quality.checks import Check, known_in, not_null, unique
 from pricetide.warehouse.facts import monthly_floors, with_product_month
 from pricetide.warehouse.products import ATTRIBUTES
@@ -80,7 +79,7 @@ def missing_dimension_rows(facts: DataFrame, products: DataFrame, dates: DataFra
         )
         for name, (table, key) in dimensions.items()
     )
-    return reduce(DataFrame.unionByName, missing)
+    return stacked(*missing)
 
 
 def _in_future(now: Moment | None) -> str:

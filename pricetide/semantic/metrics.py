@@ -81,6 +81,7 @@ def unified_view(star: Star) -> DataFrame:
 
 
 def sort_order(names: Sequence[str]) -> list[Column]:
+    """Upwards, or downwards for a name that starts with '-'. Nulls come last."""
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
 
 

@@ -68,10 +68,12 @@ def parts_of(measures: Sequence[str]) -> list[Column]:
 
 
 def totals_of(measures: Sequence[str]) -> list[Column]:
+    """The aggregates over parts that give these measures."""
     return named(**{measure: MEASURES[measure].total for measure in measures})
 
 
 def require_known(kind: str, names: Iterable[str], known: Iterable[str]) -> None:
+    """Raise ``ValueError`` for a name that is not known, and list those that are."""
     known = list(known)
     for name in names:
         if name not in known:

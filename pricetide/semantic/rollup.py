@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import clock, named
+from pricetide.operators.joins import stacked
 from pricetide.semantic.model import MEASURES, PARTS, require_known, totals_of
 from pricetide.sources.partitions import Partitioning
 from pricetide.sources.tables import KeyedTable
@@ -20,7 +21,7 @@ _PRODUCT_MONTH = "OVER (PARTITION BY product_key, month_key)"
 
 
 class DailyRollup(KeyedTable):
-    """Holds the parts of all measures."""
+    """Holds the parts of all measures, and the number of the last refresh that added to each row."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DAILY_ROLLUP, ["product_key", "date_day"], Partitioning("in_month", _MONTH))
@@ -30,6 +31,7 @@ class DailyRollup(KeyedTable):
 
         ``number`` must rise from one refresh to the next. A refresh that is repeated under its number adds nothing.
         """
+        # Every price counts as a deal at first. Those above the low of their day, then of their month, are struck out.
         parts = {**PARTS, "deals_count": PARTS["priced"], "refresh": f"{number:d}L"}
         prices = snapshots.groupBy("product_key", "sale_price", *named(date_day=clock.day_of("scraped_at")))
         days = prices.agg(*named(**parts)).groupBy("product_key", "date_day")
@@ -45,7 +47,8 @@ class DailyRollup(KeyedTable):
 
 
 def _added_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = stored.selectExpr("*", "refresh AS stored_refresh").unionByName(incoming, allowMissingColumns=True)
+    """Add the incoming days, except to a product's month that already holds their refresh."""
+    both = stacked(stored.selectExpr("*", "refresh AS stored_refresh"), incoming)
     months = both.selectExpr("*", f"{_MONTH} AS month_key")
     marked = months.selectExpr("*", f"max(stored_refresh) {_PRODUCT_MONTH} AS last_refresh")
     return _settled(marked.where("stored_refresh IS NOT NULL OR last_refresh IS NULL OR refresh > last_refresh"))

@@ -28,6 +28,7 @@ def by_hash(spark: SparkSession, column: str) -> Partitioning:
 
 
 def by_time(spark: SparkSession, time: str) -> Partitioning:
+    """For keys that hold a time, so that new ones fall into the current period."""
     return _by_period(spark, f"{date_key(time)} * 100L + hour({time})")
 
 

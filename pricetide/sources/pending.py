@@ -16,6 +16,8 @@ from pricetide.sources.scratch import fresh_path, remove_if_own
 
 @dataclass(frozen=True)
 class PendingChange:
+    """A folder with the rows to swap in. Its empty subfolders ``complete`` and ``done`` tell how far it has got."""
+
     spark: SparkSession
     folder: str
 

@@ -20,6 +20,8 @@ _SEGMENT = "from-offset-"
 
 
 class Topic(Protocol):
+    """What producers and streaming jobs need of a topic."""
+
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame."""
 

@@ -9,6 +9,7 @@ from importlib.resources import files
 
 
 def specification_of(query: Callable) -> str:
+    """The complete statement for a function of a package's ``queries`` module."""
     package = query.__module__.rpartition(".")[0]
     return with_terms(files(package).joinpath("sql", f"{query.__name__}.sql").read_text(encoding="utf-8"))
 

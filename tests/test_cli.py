@@ -42,3 +42,8 @@ def test_a_build_fails_if_its_batch_is_not_done_in_time(run):
 def test_a_named_query_takes_parameters(spark, run, tmp_path):
     assert run('query brand_comparison --data {data} --set brands ["Kelumo"] --out {tmp}/answer') == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer"), "brand") == [("Kelumo",)]
+
+
+def test_a_warehouse_that_was_never_built_gives_no_answers(run, caplog):
+    assert run("ask {warehouse} --measures count") == 2
+    assert "has not been built" in caplog.text

@@ -63,6 +63,14 @@ def test_one_model_can_be_built_alone(spark, small_data):
         run.build(["dim_weather"])
 
 
+def test_the_report_can_be_defined_alone_in_a_catalog_that_lacks_its_tables(spark, small_data, tmp_path):
+    raw = Archive(spark, small_data).raw_table
+    first, second = (Warehouse(spark, str(tmp_path), namespace=name) for name in ("first_catalog", "second_catalog"))
+    WarehouseRun(first, raw).build(first.tables)
+    WarehouseRun(second, raw).build([REPORT])
+    assert in_catalog(second, REPORT).count() == raw.read().count()
+
+
 def test_a_mistyped_raw_path_cannot_empty_the_warehouse(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         WarehouseRun(Warehouse.in_scratch(spark), Archive(spark, str(tmp_path)).raw_table, full_refresh=True).build()
