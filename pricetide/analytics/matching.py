@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pricetide.functions import named, once
+from pricetide.functions import each_once, named, once
 from pricetide.functions.listings import item_name, link_host, title_words
 from pricetide.functions.prices import at_most_percent
 from pricetide.operators.components import component_roots
@@ -33,8 +33,8 @@ def similar_listings(products: DataFrame, threshold: float = SIMILAR_TITLES) ->
 
     Listings with the same words on the same host are matched as one, however many there are.
     """
-    described = f"struct({link_host('product_link')} AS origin, {title_words('product_name')} AS words)"
-    listings = products.selectExpr("product_key", f"inline(array({described}))")
+    described = each_once(f"{link_host('product_link')} AS origin", f"{title_words('product_name')} AS words")
+    listings = products.selectExpr("product_key", described)
     listings = listings.where("product_key != '' AND origin IS NOT NULL AND size(words) > 0")
     listings = materialize(listings.selectExpr("*", "unhex(md5(concat_ws('/', origin, words))) AS set_id"))
 

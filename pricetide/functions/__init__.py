@@ -26,6 +26,11 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def each_once(*columns: str) -> str:
+    """``once`` for several values, each of which is a column or has an alias."""
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
 def quoted(text: str) -> str:
     """A string literal. The dollar sign is escaped too, because Spark would substitute ``${name}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import once, quoted
 
+# JSON's types, by how the names of Spark's types begin.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "OBJE": "object",
+    "ARRA": "array",
+}
 # Skips over strings, words and punctuation to the next number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -37,11 +48,8 @@ def has_value(value: str) -> str:
 
 def json_type(value: str) -> str:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'; null for an absent key."""
-    return f"""
-        CASE left(schema_of_variant({value}), 4)
-            WHEN 'STRI' THEN 'string' WHEN 'BIGI' THEN 'number' WHEN 'DECI' THEN 'number' WHEN 'DOUB' THEN 'number'
-            WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
-        END"""
+    names = ", ".join(f"'{start}', '{name}'" for start, name in _JSON_TYPES.items())
+    return f"map({names})[left(schema_of_variant({value}), 4)]"
 
 
 def int32(value: str) -> str:

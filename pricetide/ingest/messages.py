@@ -5,6 +5,7 @@ Reading works on batch and streaming DataFrames alike, and no payload can make i
 
 from pyspark.sql import DataFrame
 
+from pricetide.functions import each_once
 from pricetide.functions.clock import clock_text, parse_clock_text
 from pricetide.functions.json_values import has_value, int32, json_line, object_with, text_of, with_object
 
@@ -68,7 +69,8 @@ def read_messages(messages: DataFrame) -> DataFrame:
 
 def read_prices(messages: DataFrame) -> DataFrame:
     """The DATA messages that name a product, a price and a time."""
-    return read_messages(messages).where(IS_PRICE)
+    tested = ("route", "product_id", "sale_price", "scraped_at")
+    return read_messages(messages).selectExpr(f"* EXCEPT ({', '.join(tested)})", each_once(*tested)).where(IS_PRICE)
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def read_items(responses: DataFrame, first: int | None = None, layout: Layout =
         "index + 1 AS position",
         f"{problem} AS problem",
         f"{text(layout.id, '')} AS product_id",
-        f"{text(layout.name, '')} AS product_name",
+        f"IF({value(layout.name)} IS NULL, '', STRING({value(layout.name)})) AS product_name",
         f"{text(layout.brand, NO_BRAND)} AS brand",
         f"IF({value(layout.price)} IS NULL, 0, try_cast({value(layout.price)} AS BIGINT)) AS sale_price",
         f"try_cast({value(layout.price)} AS DOUBLE) AS listed_price",
@@ -88,9 +88,9 @@ def normalize_results(
     responses: DataFrame, marketplaces: DataFrame, first: int = TOP_RESULTS, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The top results of every search with their platform. A bad item keeps its place but has only its ``problem``."""
-    items = read_items(responses, first, layout).where("position IS NOT NULL")
-    placed = lookup(items, marketplaces, ["host"], spread_by="response_id")
-    checked = placed.selectExpr(
+    placed = lookup(responses, marketplaces, ["host"], spread_by="response_id")
+    items = read_items(placed, first, layout).where("position IS NOT NULL")
+    checked = items.selectExpr(
         "* EXCEPT (problem, sale_price)",
         "try_cast(sale_price AS INT) AS sale_price",
         "coalesce(problem, IF(try_cast(sale_price AS INT) IS NULL, 'bad_price', NULL)) AS problem",

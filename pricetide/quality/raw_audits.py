@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pricetide.functions import clock, named, once
+from pricetide.functions import clock, each_once, named
 from pricetide.functions.listings import pack_quantity
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.ingest.messages import EVENT_KEYS
@@ -57,5 +57,7 @@ def misread_pack_sizes(raw: DataFrame) -> DataFrame:
     """The titles whose pack size changes when patterns may not match inside words, and how many rows have each."""
     titles = raw.where("product_name IS NOT NULL").groupBy("product_name").agg(*named(events="count(*)"))
     loose, strict = pack_quantity("product_name"), pack_quantity("product_name", whole_words=True)
-    read = titles.selectExpr("*", f"{once(f'struct({loose} AS loose_quantity, {strict} AS strict_quantity)')} AS read")
-    return read.selectExpr("product_name", "read.*", "events").where("loose_quantity IS DISTINCT FROM strict_quantity")
+    read = titles.selectExpr(
+        "product_name", each_once(f"{loose} AS loose_quantity", f"{strict} AS strict_quantity"), "events"
+    )
+    return read.where("loose_quantity IS DISTINCT FROM strict_quantity")

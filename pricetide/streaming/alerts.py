@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.functions import clock, named, once, quoted
+from pricetide.functions import clock, named, quoted
 from pricetide.functions.json_values import or_default
 from pricetide.functions.listings import NO_BRAND
 from pricetide.functions.prices import percent_change
@@ -20,14 +20,19 @@ ALERT_TEMPLATE = "🚨 DEAL HOT: %s\n🔖 Brand: %s\n💰 Giá: %sđ\n🔗 Link:
 NO_LINK = "No Link"
 NULL_TEXT = "None"
 
+# The keys of a message that its notification shows.
+SHOWN_KEYS = ("product_name", "brand", "product_link", "scraped_at")
 HOT_DEALS = "msg_offset BIGINT, sale_price INT, message STRING"
 
 _PRICE = "msg_offset BIGINT, product_id STRING, scraped_at TIMESTAMP_NTZ, sale_price INT"
 _IS_REAL_PRICE = "product_id != '' AND sale_price > 0"
 
 
-def hot_deal_text(threshold: int = ALERT_THRESHOLD) -> str:
-    """The notification for a message that has been read; null unless it is a named, timed price below the limit."""
+def hot_deals(read: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Of messages that have been read, the named and timed prices below the threshold, as rows of ``HOT_DEALS``.
+
+    A redelivered message alerts again.
+    """
 
     def shown(key: str) -> str:
         return f"coalesce({message_text(key)}, '{NULL_TEXT}')"
@@ -40,14 +45,9 @@ def hot_deal_text(threshold: int = ALERT_THRESHOLD) -> str:
         shown("scraped_at"),
     )
     is_complete = "message.product_name IS NOT NULL AND message.scraped_at IS NOT NULL"
+    hot = read.where(f"route = 'data' AND sale_price < {threshold:d} AND {is_complete}")
     text = f"format_string({quoted(ALERT_TEMPLATE)}, {', '.join(values)})"
-    return f"IF(route = 'data' AND sale_price < {threshold:d} AND {is_complete}, {text}, NULL)"
-
-
-def hot_deals(messages: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """Rows of ``HOT_DEALS``. A redelivered message alerts again."""
-    texts = read_messages(messages).selectExpr("msg_offset", "sale_price", f"{once(hot_deal_text(threshold))} AS text")
-    return texts.where("text IS NOT NULL").withColumnRenamed("text", "message")
+    return hot.selectExpr("msg_offset", "sale_price", f"{text} AS message")
 
 
 class HotDealOutbox(StreamJob):
@@ -59,7 +59,7 @@ class HotDealOutbox(StreamJob):
         self.outbox = EpochTable(spark, f"{folder}/outbox", HOT_DEALS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return hot_deals(messages, self.threshold)
+        return hot_deals(read_messages(messages), self.threshold)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         self.outbox.write_epoch(rows, epoch)
@@ -78,7 +78,7 @@ class AlertDelivery(StreamJob):
         self.deliveries = EpochTable(spark, f"{folder}/deliveries", DELIVERIES)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return hot_deals(messages, self.threshold)
+        return hot_deals(read_messages(messages), self.threshold)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         if not self.deliveries.has_epoch(epoch):

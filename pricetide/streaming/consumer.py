@@ -13,7 +13,7 @@ from pricetide.jobs import side_by_side
 from pricetide.operators.joins import stacked
 from pricetide.sources.scratch import cached
 from pricetide.sources.tables import BEFORE_STREAM, EpochTable
-from pricetide.streaming.alerts import ALERT_THRESHOLD, HOT_DEALS, hot_deal_text
+from pricetide.streaming.alerts import ALERT_THRESHOLD, HOT_DEALS, SHOWN_KEYS, hot_deals
 from pricetide.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,8 @@ class Consumer(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        alert = f"{hot_deal_text(self.alert_threshold)} AS message"
-        return read_messages(messages).selectExpr(*messages.columns, "route", "reason", *EVENT_KEYS, alert)
+        shown = f"struct({', '.join(f'message.{key}' for key in SHOWN_KEYS)}) AS message"
+        return read_messages(messages).selectExpr(*messages.columns, "route", "reason", *EVENT_KEYS, shown)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         with cached(rows) as read:
@@ -59,7 +59,7 @@ class Consumer(StreamJob):
             side_by_side(
                 self.spark,
                 lambda: self._land(admitted.where(CAN_LAND), epoch, tally["first_offset"]),
-                lambda: self.alerts.write_epoch(admitted.where("message IS NOT NULL"), epoch),
+                lambda: self.alerts.write_epoch(hot_deals(admitted, self.alert_threshold), epoch),
                 lambda: self.quarantine.write_epoch(rejected(read), epoch),
             )
             if tally["markers"]:
