@@ -47,3 +47,17 @@ def test_a_named_query_takes_parameters(spark, run, tmp_path):
 def test_a_warehouse_that_was_never_built_gives_no_answers(run, caplog):
     assert run("ask {warehouse} --measures count") == 2
     assert "has not been built" in caplog.text
+
+
+def test_catching_up_on_a_replay_of_the_history_adds_nothing(spark, run, tmp_path, small_data):
+    assert run("replay --data {data} --topic {tmp}/topic") == 0
+    for _ in range(2):
+        assert run("stream catch-up --topic {tmp}/topic --folder {tmp}/landed --history {data}") == 0
+    landed, history = Archive(spark, f"{tmp_path}/landed"), Archive(spark, small_data)
+    assert rows_of(landed.raw_events, "id") == rows_of(history.raw_events, "id")
+    assert not list((tmp_path / "landed" / "alerts").glob("epoch=*"))
+
+
+def test_alerts_against_history_need_a_history(run):
+    assert run("stream history-alerts --topic {tmp}/topic --folder {tmp}/alerts") == 2
+    assert run("stream history-alerts --topic {tmp}/topic --folder {tmp}/alerts --history {data}") == 0
