@@ -1,6 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
-from pricetide.cli import main
+from pricetide.cli import main, named_queries
 from pricetide.sources.archive import Archive
 from tests.frames import rows_of
 
@@ -61,3 +64,8 @@ def test_catching_up_on_a_replay_of_the_history_adds_nothing(spark, run, tmp_pat
 def test_alerts_against_history_need_a_history(run):
     assert run("stream history-alerts --topic {tmp}/topic --folder {tmp}/alerts") == 2
     assert run("stream history-alerts --topic {tmp}/topic --folder {tmp}/alerts --history {data}") == 0
+
+
+def test_every_named_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(named_queries())
