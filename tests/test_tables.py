@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -36,6 +37,22 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert set((tmp_path / "part=1").iterdir()) == untouched
 
 
+def test_an_upsert_that_dies_while_swapping_loses_no_stored_row(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("part", "key DIV 10"))
+    table.upsert(frame(spark, PAIRS, [(1, "old"), (2, "old")]))
+    change = frame(spark, PAIRS, [(2, "new")])
+
+    def die_with_the_old_partition_gone(pending):
+        shutil.rmtree(tmp_path / "part=0")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_swap_in", die_with_the_old_partition_gone)
+        table.upsert(change)
+    table.upsert(change)
+    assert rows_of(table.read()) == [(1, "old"), (2, "new")]
+
+
 def test_an_upsert_under_another_partitioning_is_refused(spark, tmp_path):
     rows = frame(spark, PAIRS, [(1, "a")])
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("tens", "key DIV 10")).upsert(rows)
