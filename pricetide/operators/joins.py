@@ -12,8 +12,8 @@ from pricetide.sources.scratch import materialize
 # The session setting for the number of rows beyond which a key is split over several tasks.
 HEAVY_KEY_ROWS = "spark.pricetide.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 20_000
-MAX_HEAVY_KEYS = 4096
-MAX_SALTS = 8192
+# Very large tables raise that number to this fraction of their rows, so fewer than 2**20 keys can ever be heavy.
+SMALLEST_SHARE = 2**-20
 
 
 def lookup(
@@ -23,6 +23,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     nulls_match: bool = False,
+    counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, without sending all rows of a key to one task.
 
@@ -31,12 +32,15 @@ def lookup(
     ``spread_by`` to as many salts as they need, and the table's rows for that key are copied to every salt. Other
     keys are not copied at all.
 
+    Finding the heavy keys takes a pass over ``rows``. A table that was aggregated from them saves that pass by naming
+    its column that ``counts`` them.
+
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys must have the same types on both sides.
     """
     if will_be_broadcast(table):
         return join_on(rows, table, keys, how, nulls_match)
 
-    heavy = F.broadcast(heavy_keys(rows, keys))
+    heavy = F.broadcast(heavy_keys(table, keys, counts) if counts else heavy_keys(rows, keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(heavy, F.expr(f"{key_hash(keys)} = _key_hash"), "left")
@@ -47,6 +51,15 @@ def lookup(
     return join_on(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **values: str) -> DataFrame:
+    """The rows of the groups that meet ``having``, each with its ``group_size`` and the aggregates in ``values``.
+
+    This is a window over whole groups, but no group is gathered in one task. ``rows`` are read twice.
+    """
+    groups = rows.groupBy(*keys).agg(*named(group_size="count(*)", **values)).where(having)
+    return lookup(rows, measured(groups), keys, spread_by, "inner", nulls_match=True, counts="group_size")
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The table, written down unless it is known to be small. Spark overrates an aggregate until it is computed."""
     return table if will_be_broadcast(table) else materialize(table)
@@ -71,16 +84,16 @@ def stacked(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``_key_hash`` and ``_salts`` of the keys with more rows than one task should get.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """``_key_hash`` and ``_salts`` of the keys whose rows have more ``weight`` than one task should get.
 
-    The result has at most ``MAX_HEAVY_KEYS`` rows of two numbers, so it can be broadcast or collected. No rows are
-    lost by that: a key that is left out is processed unsplit, and holds less than 1/4096 of the rows.
+    Each of them holds more than ``SMALLEST_SHARE`` of the total, which bounds the result at any size of ``rows``.
     """
-    per_task = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
-    sizes = rows.groupBy(*named(_key_hash=key_hash(keys))).count()
-    heaviest = sizes.where(f"count > {per_task}").orderBy(F.expr("-count"), "_key_hash").limit(MAX_HEAVY_KEYS)
-    return heaviest.selectExpr("_key_hash", f"INT(least(ceil(count / {per_task}), {MAX_SALTS})) AS _salts")
+    configured = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+    sizes = rows.groupBy(*named(_key_hash=key_hash(keys))).agg(*named(size=f"sum({weight})"))
+    per_task = sizes.selectExpr(f"greatest(sum(size) * {SMALLEST_SHARE}D, {configured}D)").scalar()
+    salts = F.ceil(F.col("size") / per_task).cast("int").alias("_salts")
+    return sizes.where(f"size > {configured}").select("_key_hash", salts).where("_salts > 1")
 
 
 def key_hash(keys: Sequence[str]) -> str:
