@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # 2**64 divided by the golden ratio: an odd number whose multiples spread evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
