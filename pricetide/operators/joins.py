@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import named
@@ -14,6 +14,11 @@ HEAVY_KEY_ROWS = "spark.pricetide.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 20_000
 # Very large tables raise that number to this fraction of their rows, so fewer than 2**20 keys can ever be heavy.
 SMALLEST_SHARE = 2**-20
+# 16 million bits: at most 262,144 rows of two numbers are broadcast, however large the tables are.
+SIEVE_BITS = 2**24
+
+# Making so many pairs costs about as much as shuffling and sorting one row.
+_PAIRS_PER_ROW = 16
 
 
 def lookup(
@@ -60,6 +65,48 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, having: str
     return lookup(rows, measured(groups), keys, spread_by, "inner", nulls_match=True, counts="group_size")
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_by: str, right_by: str, how: str = "inner"
+) -> DataFrame:
+    """An 'inner' or 'left' join in which a key may have many rows on both sides, divided by the size of its output.
+
+    The rows of such a key are dealt to bands on each side, by a hash of ``left_by`` and of ``right_by``, and every two
+    bands meet in a tile of their own. The rows of other keys are not copied.
+    """
+    if will_be_broadcast(right):
+        return join_on(left, right, keys, how)
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*named(_key_hash=key_hash(keys))).agg(*named(**{name: "DOUBLE(count(*))"}))
+
+    sizes = counted(left, "lefts").join(counted(right, "rights"), "_key_hash", "left").fillna(1, "rights")
+    tiles = _with_salts(sizes.selectExpr("*", f"lefts + lefts * rights / {_PAIRS_PER_ROW} AS size"))
+    columns = "INT(least(ceil(sqrt(_salts * rights / lefts)), _salts, rights))"
+    grids = tiles.selectExpr("_key_hash", f"{columns} AS _columns", "INT(ceil(_salts / _columns)) AS _rows")
+    grids = F.broadcast(materialize(grids))
+
+    def tiled(side: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        marked = side.join(grids, F.expr(f"{key_hash(keys)} = _key_hash"), "left").fillna(1, ["_rows", "_columns"])
+        own_band, all_others = f"pmod(hash({by}), {own}s)", f"explode(sequence(0, {other}s - 1))"
+        return marked.selectExpr("*", f"{own_band} AS {own}", f"{all_others} AS {other}")
+
+    theirs = tiled(right, right_by, "_column", "_row").selectExpr(*right.columns, "_row", "_column", "true AS _met")
+    joined = join_on(tiled(left, left_by, "_row", "_column"), theirs, [*keys, "_row", "_column"], how)
+    # A key with several bands on the right has partners, even if one of the bands happens to be empty.
+    return joined.where("_met OR _columns = 1").drop("_key_hash", "_rows", "_columns", "_row", "_column", "_met")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted`` and a few others, without a shuffle.
+
+    The keys are hashed into a bitmap of fixed size. The fuller it gets, the more other rows come through.
+    """
+    bit = f"pmod(xxhash64({key}), {SIEVE_BITS})"
+    bitmap = wanted.groupBy(*named(_word=f"{bit} DIV 64")).agg(*named(_bits=f"bit_or(shiftleft(1L, INT({bit} % 64)))"))
+    is_set = f"_word = {bit} DIV 64 AND bit_get(_bits, INT({bit} % 64)) = 1"
+    return rows.join(F.broadcast(bitmap), F.expr(is_set), "left_semi")
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The table, written down unless it is known to be small. Spark overrates an aggregate until it is computed."""
     return table if will_be_broadcast(table) else materialize(table)
@@ -89,13 +136,22 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataF
 
     Each of them holds more than ``SMALLEST_SHARE`` of the total, which bounds the result at any size of ``rows``.
     """
-    configured = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
     sizes = rows.groupBy(*named(_key_hash=key_hash(keys))).agg(*named(size=f"sum({weight})"))
-    per_task = sizes.selectExpr(f"greatest(sum(size) * {SMALLEST_SHARE}D, {configured}D)").scalar()
-    salts = F.ceil(F.col("size") / per_task).cast("int").alias("_salts")
-    return sizes.where(f"size > {configured}").select("_key_hash", salts).where("_salts > 1")
+    return _with_salts(sizes).select("_key_hash", "_salts")
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
 
 
 def key_hash(keys: Sequence[str]) -> str:
     """Stands in for a key when work is divided. Keys that share a hash are only split alike, never mixed up."""
     return f"xxhash64({', '.join(keys)})"
+
+
+def _with_salts(sizes: DataFrame) -> DataFrame:
+    """The rows whose ``size`` is too much for one task, with the number of tasks that they need."""
+    configured = rows_per_task(sizes.sparkSession)
+    per_task = sizes.selectExpr(f"greatest(sum(size) * {SMALLEST_SHARE}D, {configured}D)").scalar()
+    salts = F.ceil(F.col("size") / per_task).cast("int")
+    return sizes.where(f"size > {configured}").withColumn("_salts", salts).where("_salts > 1")

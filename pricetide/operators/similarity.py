@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from pricetide.functions import named
-from pricetide.operators.joins import lookup, measured
+from pricetide.operators.joins import join_in_tiles, lookup, measured
 from pricetide.sources.scratch import materialize
 
 SIGNATURE_WORDS = 3
@@ -63,7 +63,7 @@ def _candidates(ranked: DataFrame, share: Fraction) -> DataFrame:
     partner_sizes = f"sequence(size - {_part('size', 1 - share)}, size)"
     smaller = _signatures(ranked, differing, f"array({width('size')})", "left")
     larger = _signatures(ranked, 1 - share, f"array_distinct(transform({partner_sizes}, n -> {width('n')}))", "right")
-    met = lookup(larger, smaller, ["signature"], spread_by="right_set", how="inner")
+    met = join_in_tiles(larger, materialize(smaller), ["signature"], "right_set", "left_set")
     plausible = f"""
         left_origin != right_origin
         AND (left_size < right_size OR left_size = right_size AND left_set < right_set)
