@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import named
-
-# 16 million bits: at most 262,144 rows of two numbers are broadcast, however large the corpus is.
-SIEVE_BITS = 2**24
+from pricetide.operators.joins import sieve
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,17 +37,6 @@ def labelled_sample(corpus: DataFrame, labels: DataFrame, limit: int) -> DataFra
     return corpus.join(F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)), "doc_id")
 
 
-def sieve(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All documents whose id is in ``wanted`` and a few others, without moving any text.
-
-    The ids are hashed into a bitmap of fixed size. The fuller it gets, the more other documents come through.
-    """
-    bit = f"pmod(xxhash64(doc_id), {SIEVE_BITS})"
-    bitmap = wanted.groupBy(*named(_word=f"{bit} DIV 64")).agg(*named(_bits=f"bit_or(shiftleft(1L, INT({bit} % 64)))"))
-    is_set = f"_word = {bit} DIV 64 AND bit_get(_bits, INT({bit} % 64)) = 1"
-    return corpus.join(F.broadcast(bitmap), F.expr(is_set), "left_semi")
-
-
 def with_text(wanted: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add the ``text`` to rows that name a small part of the corpus; the rest of it is not shuffled."""
-    return wanted.join(sieve(corpus, wanted), "doc_id")
+    return wanted.join(sieve(corpus, wanted, "doc_id"), "doc_id")

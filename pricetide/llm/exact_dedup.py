@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pricetide.llm.batches import map_chunks
-from pricetide.llm.corpus import ascii_lower, sieve, texts
-from pricetide.operators.joins import with_group
+from pricetide.llm.corpus import ascii_lower, texts
+from pricetide.operators.joins import sieve, with_group
 from pricetide.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def exact_duplicates(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
     survivors = outlines = materialize(outlines)
     for keys in (["size"], ["size", "prefix"]):
         survivors = materialize(with_group(survivors, keys, "doc_id", "group_size > 1").drop("group_size"))
-    digests = materialize(text_digests(sieve(corpus, survivors)))
+    digests = materialize(text_digests(sieve(corpus, survivors, "doc_id")))
     copies = with_group(digests, ["text_sha256"], "doc_id", "group_size > 1", keep_id="max(doc_id)")
 
     return outlines.join(copies, "doc_id", "left").selectExpr(
