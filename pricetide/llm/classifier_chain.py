@@ -43,7 +43,11 @@ def fit_chain(presence: Presence, labels: np.ndarray, folds: np.ndarray, penalty
 
     A later link learns from earlier probabilities that were predicted out of fold. It thus trusts them only as far as
     they hold on unseen texts, and not as far as they fit the training labels.
+
+    Every text is also learnt with only half of its features. Otherwise a word that never stands alone in the training
+    texts would get too little weight to decide a text in which it does.
     """
+    presence, labels, folds = _with_halves(presence), np.tile(labels, (3, 1)), np.tile(folds, 3)
     order = np.argsort(presence.columns, kind="stable")
     bounds = np.searchsorted(presence.columns[order], np.arange(presence.width + 1))
     features: list[Feature] = [(presence.rows[order[start:end]], 1.0) for start, end in zip(bounds, bounds[1:])]
@@ -63,6 +67,13 @@ def fit_chain(presence: Presence, labels: np.ndarray, folds: np.ndarray, penalty
     return links
 
 
+def _with_halves(presence: Presence) -> Presence:
+    """All texts, then a random half of the features of each, then the other half."""
+    half = np.random.default_rng(0).integers(1, 3, len(presence.rows))
+    rows = np.concatenate([presence.rows, presence.rows + half * presence.size])
+    return Presence(rows, np.tile(presence.columns, 2), 3 * presence.size, presence.width)
+
+
 def _predict(link: Link, presence: Presence, earlier: np.ndarray) -> np.ndarray:
     from_text = np.bincount(presence.rows, link.weights[presence.columns], presence.size)
     return _logistic(link.bias + from_text + earlier @ link.weights[presence.width :])

@@ -1,11 +1,12 @@
 """Scoring documents for toxicity with a classifier chain that is learnt from labelled documents.
 
-Features say only whether a text has a word or a run of punctuation, so one insult counts as much in a long text as in a
-short one.
+Features say only whether a text has a word, a stem or a run of punctuation, so one insult counts as much in a long text
+as in a short one.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import log
 from string import punctuation
 
 import numpy as np
@@ -23,6 +24,7 @@ from pricetide.llm.words import NOT_ALPHANUMERIC, Words, distinct_within, member
 from pricetide.sources.scratch import materialize
 
 _NOT_PUNCTUATION = bytes(code for code in range(256) if chr(code) not in punctuation)
+_STEM_BYTES = 8
 _FAMILY_SHINGLE_WORDS = 5
 
 
@@ -67,9 +69,9 @@ def train_toxicity(
     labels: DataFrame,
     categories: Sequence[str],
     max_labelled: int = 20_000,
-    features_per_category: int = 256,
+    features_per_category: int = 1024,
     folds: int = 4,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn the ``categories``, in this order, from the columns of those names in ``labels``.
 
@@ -102,10 +104,11 @@ def train_toxicity(
 
 
 def _features(words: Words, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and every run of punctuation."""
-    kinds = (words, Words(documents, _NOT_PUNCTUATION))
-    rows = [np.repeat(np.arange(len(documents)), kind.counts) for kind in kinds]
-    return np.concatenate(rows), np.concatenate([kind.hashes for kind in kinds]).view(np.int64)
+    """The text and the hash of every word, of its stem, and of every run of punctuation."""
+    marks = Words(documents, _NOT_PUNCTUATION)
+    rows = [np.repeat(np.arange(len(documents)), kind.counts) for kind in (words, words, marks)]
+    hashes = [words.hashes, words.stem_hashes(_STEM_BYTES), marks.hashes]
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
 def _one_per_family(sample: DataFrame, targets: list[str]) -> DataFrame:
@@ -128,16 +131,22 @@ def _one_per_family(sample: DataFrame, targets: list[str]) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, targets: list[str], per_category: int) -> pd.Index:
-    """For each category, the features whose presence correlates most with it, among those that it has twice."""
+    """For each category, the features that go with it most, and more than the luckiest of them would by chance."""
     tallies = named(**{f"{target}_is_{bit}": f"count_if({target} = {bit})" for target in targets for bit in (0, 1)})
     totals = examples.agg(*tallies).first()
     counts = examples.selectExpr("explode(features) AS feature", *targets).groupBy("feature").agg(*tallies)
     counts = materialize(counts.where(" OR ".join(f"{target}_is_1 > 1" for target in targets)))
+    by_chance = log(1 + counts.count())
+
     chosen = []
     for target in targets:
         yes, no = f"{target}_is_1", f"{target}_is_0"
-        excess = f"{yes} * {totals[no]}D - {no} * {totals[yes]}D"
-        correlation = F.expr(f"({excess}) / sqrt(({yes} + {no}) * ({totals[yes] + totals[no] + 1} - {yes} - {no}))")
-        best = counts.where(f"{yes} > 1 AND {excess} > 0").orderBy(correlation.desc(), "feature")
-        chosen += [row["feature"] for row in best.take(per_category)]
+        rate = (totals[yes] + 0.5) / (totals[yes] + totals[no] + 1)
+        # The log-likelihood ratio of the feature's own rate of the category against the overall one.
+        evidence = " + ".join(
+            f"{count} * ln(greatest({count}, 1) / ({yes} + {no}) / {share}D)"
+            for count, share in ((yes, rate), (no, 1 - rate))
+        )
+        telling = counts.where(f"{yes} > ({yes} + {no}) * {rate}D AND {evidence} > {by_chance}D")
+        chosen += [row["feature"] for row in telling.orderBy(F.expr(evidence).desc(), "feature").take(per_category)]
     return pd.Index(chosen, dtype=np.int64).unique()
