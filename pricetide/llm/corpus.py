@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import named
 from pricetide.operators.joins import sieve
+from pricetide.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,8 +34,14 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def labelled_sample(corpus: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` documents with their row of ``labels``, chosen by a hash of the id and so repeatably."""
-    present = labels.join(corpus.select("doc_id"), "doc_id", "left_semi")
-    return corpus.join(F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)), "doc_id")
+    present = materialize(labels.join(corpus.select("doc_id"), "doc_id", "left_semi"))
+    return corpus.join(F.broadcast(drawn(present, "doc_id", limit)), "doc_id")
+
+
+def drawn(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows whose ``key`` has the smallest hash. Tasks first drop all but about twice as many."""
+    luck = F.expr(f"pmod(xxhash64({key}, 'sample'), {2**52}) / {2**52}")
+    return rows.where(luck < (2 * limit + 100) / max(rows.count(), 1)).orderBy(luck, key).limit(limit)
 
 
 def with_text(wanted: DataFrame, corpus: DataFrame) -> DataFrame:

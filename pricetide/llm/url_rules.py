@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import named
 from pricetide.llm.batches import Batches, Columns, map_partitions
-from pricetide.llm.corpus import ascii_lower
+from pricetide.llm.corpus import ascii_lower, drawn
 from pricetide.operators.joins import lookup, measured
 from pricetide.sources.scratch import materialize
 
@@ -78,8 +78,8 @@ def _in_ranges(url_keys: DataFrame, rule_keys: DataFrame) -> DataFrame:
     Equal keys are told apart by their tiebreak, so that a key which many hosts share fills several ranges.
     """
     ranges = int(url_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = url_keys.selectExpr(f"left(key, {_CUT_LENGTH})", "tiebreak", "hash(tiebreak) AS luck")
-    sample = sorted(row[:2] for row in places.orderBy("luck", "tiebreak").take(ranges * _SAMPLES_PER_RANGE))
+    places = url_keys.selectExpr(f"left(key, {_CUT_LENGTH})", "tiebreak")
+    sample = sorted(map(tuple, drawn(places, "tiebreak", ranges * _SAMPLES_PER_RANGE).collect()))
     cuts = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
     def ranges_of(key: str, tiebreak: int, verdict: str | None) -> list[int]:
