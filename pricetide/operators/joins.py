@@ -75,6 +75,7 @@ def join_in_tiles(
     """
     if will_be_broadcast(right):
         return join_on(left, right, keys, how)
+    right = right.dropna(subset=list(keys))
 
     def counted(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*named(_key_hash=key_hash(keys))).agg(*named(**{name: "DOUBLE(count(*))"}))
