@@ -1,66 +1,79 @@
-"""K-means for points in the unit cube, in two passes over the rows.
+"""K-means on all points, with the same result however they are partitioned.
 
-Spark first reduces the points to the occupied cells of a fixed grid, each with its mean and its count. Centres are
-found from these, which is cheap enough to try many starts, and then every point is given its nearest centre.
+Several starts are refined side by side, so each step is one aggregation and only the centres are collected. Chance is a
+hash of the point, and sums are taken as decimals, which do not depend on the order of the rows.
 """
 
+import json
 from collections.abc import Sequence
+from math import hypot
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from pricetide.functions import named
+from pricetide.functions import named, quoted
 
-MAX_CELLS = 64_000
-STARTS = 12
-MAX_STEPS = 100
+STARTS = 8
+MAX_STEPS = 50
+# The steps end when none of the starts lowers its squared distances by this share any more.
+LEAST_GAIN = 0.01
+
+Centres = list[list[float]]
 
 
 def with_clusters(points: DataFrame, axes: Sequence[str], clusters: int, name: str) -> DataFrame:
-    """Add the column ``name``. Clusters are numbered from 0, by the distance of their centre from the origin."""
-    steps = int(MAX_CELLS ** (1 / len(axes)))
-    # Cells are narrower near zero, where most shares and discounts lie.
-    grid = {f"_{axis}_step": f"least(INT(sqrt({axis}) * {steps}), {steps - 1})" for axis in axes}
-    means = {axis: f"DOUBLE(avg(CAST({axis} AS DECIMAL(8, 7))))" for axis in axes}
-    cells = points.groupBy(*named(**grid)).agg(*named(**means, points="count(*)")).drop(*grid)
-    summary = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(axes) + 1)
-
-    centres = _best_centres(summary[:, :-1], summary[:, -1], clusters) if len(summary) else np.zeros((1, len(axes)))
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
-        for centre in sorted(centres.tolist(), key=np.linalg.norm)
-    )
-    nearest = f"INT(array_position(array({distances}), array_min(array({distances}))) - 1)"
-    return points.selectExpr("*", f"{nearest} AS {name}")
+    """Add the column ``name``. Clusters are numbered from 0, by the distance of their centre from the origin.
+
+    ``points`` are read once for each step, so they should be cheap to read. Coordinates must be below a million.
+    """
+    starts = _spread_starts(points, axes, clusters)
+    costs = [float("inf")] * STARTS
+    for _ in range(MAX_STEPS if starts[0] else 0):
+        earlier = costs
+        starts, costs = _step(points, axes, starts)
+        if all(cost >= before * (1 - LEAST_GAIN) for cost, before in zip(costs, earlier)):
+            break
+    best = sorted(starts[costs.index(min(costs))], key=lambda centre: hypot(*centre))
+    return _with_nearest(points, axes, [best]).selectExpr(*points.columns, f"_nearest AS {name}")
 
 
-def _best_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    if len(cells) <= clusters:
-        return cells
-    chance = np.random.default_rng(0)
-    tries = (_refined(cells, weights, _spread_start(cells, weights, clusters, chance)) for _ in range(STARTS))
-    return min(tries, key=lambda centres: weights @ _distances(cells, centres).min(axis=1))
+def _spread_starts(points: DataFrame, axes: Sequence[str], clusters: int) -> list[Centres]:
+    """The k-means++ start: a point is drawn the more readily, the farther it lies from those drawn before."""
+    point = f"array({', '.join(axes)})"
+    starts: list[Centres] = [[] for _ in range(STARTS)]
+    for draw in range(clusters):
+        # Every point waits an exponential time at the rate of its squared distance, and the first to finish is drawn.
+        waits = f"-ln((pmod(xxhash64({point}, _start, {draw}), {2**52}) + 1) / {2**52}) / coalesce(_distance, 1)"
+        others = _with_nearest(points, axes, starts).where("_distance IS NULL OR _distance > 0")
+        for start, first in others.groupBy("_start").agg(*named(first=f"min(struct({waits}, {point}))")).collect():
+            starts[start].append(first[1])
+    return starts
 
 
-def _spread_start(cells: np.ndarray, weights: np.ndarray, clusters: int, chance: np.random.Generator) -> np.ndarray:
-    """The k-means++ start: a cell is drawn the more readily, the farther it lies from those drawn before."""
-    drawn, odds = [], weights
-    while len(drawn) < clusters and odds.any():
-        drawn.append(chance.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _distances(cells, cells[drawn]).min(axis=1)
-    return cells[drawn]
+def _step(points: DataFrame, axes: Sequence[str], starts: list[Centres]) -> tuple[list[Centres], list[float]]:
+    """Move every centre to the mean of its points. Also tells the squared distances of each start before the move."""
 
+    def total(value: str) -> str:
+        return f"DOUBLE(sum(CAST({value} AS DECIMAL(28, 14))))"
 
-def _refined(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_STEPS):
-        nearest = _distances(cells, centres).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        moved = members @ cells / members.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+    mean = f"array({', '.join(f'{total(axis)} / count(*)' for axis in axes)})"
+    members = _with_nearest(points, axes, starts).groupBy("_start", "_nearest")
+    moved, costs = [[] for _ in starts], [0.0 for _ in starts]
+    for start, _, centre, cost in sorted(members.agg(*named(centre=mean, cost=total("_distance"))).collect()):
+        moved[start].append(centre)
+        costs[start] += cost
+    return moved, costs
 
 
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(axis=2)
+def _with_nearest(points: DataFrame, axes: Sequence[str], starts: list[Centres]) -> DataFrame:
+    """Every point once per ``_start``, with its ``_nearest`` centre and the squared ``_distance`` from it."""
+    listed = f"from_json({quoted(json.dumps(starts))}, 'ARRAY<ARRAY<ARRAY<DOUBLE>>>')"
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - get(_centres, {centre})[{place}], 2)" for place, axis in enumerate(axes))
+        for centre in range(max(1, *map(len, starts)))
+    )
+    measured = points.selectExpr("*", f"posexplode({listed}) AS (_start, _centres)")
+    return measured.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
+        "* EXCEPT (_centres, _distances)",
+        "array_min(_distances) AS _distance",
+        "INT(array_position(_distances, array_min(_distances)) - 1) AS _nearest",
+    )

@@ -5,11 +5,10 @@ are collected, so the cost on one machine depends on the calendar and not on the
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricetide.functions import named
 from pricetide.sources.scratch import materialize
@@ -28,7 +27,7 @@ def period_effects(values: DataFrame, periods: int) -> list[float | None]:
     totals = by_period.agg(*named(items="count(*)", deviation="sum(value - mean)"))
     _, counts, deviations = np.array(sorted(totals.collect())).T
 
-    overlap = _overlap(items.selectExpr("seen.period AS seen_in"), periods)
+    overlap = _overlap(items.selectExpr("CAST(seen.period AS ARRAY<STRING>) AS seen_in"), periods)
     others = _connected_to_first(overlap > 0)[1:]
     equations = np.diag(counts) - overlap
     solved = np.linalg.solve(equations[np.ix_(others, others)], deviations[others])
@@ -37,9 +36,14 @@ def period_effects(values: DataFrame, periods: int) -> list[float | None]:
 
 
 def _overlap(items: DataFrame, periods: int) -> np.ndarray:
-    """For every two periods, the items that they share, each weighing one over its number of periods."""
-    presence = f"transform(sequence(0, {periods - 1}), p -> INT(array_contains(seen_in, p)) / sqrt(size(seen_in)))"
-    vectors = MLUtils.convertVectorColumnsFromML(items.select(array_to_vector(F.expr(presence)).alias("presence")))
+    """For every two periods, the items that they share, each weighing one over its number of periods.
+
+    The vectors are sparse, so an item costs the square of its own periods and not that of the calendar.
+    """
+    names = [str(period) for period in range(periods)]
+    present = CountVectorizerModel.from_vocabulary(names, inputCol="seen_in", outputCol="present").transform(items)
+    scaled = Normalizer(inputCol="present", outputCol="presence").transform(present)
+    vectors = MLUtils.convertVectorColumnsFromML(scaled.select("presence"))
     return RowMatrix(vectors, numCols=periods).computeGramianMatrix().toArray()
 
 

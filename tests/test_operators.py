@@ -9,7 +9,7 @@ import pytest
 from pricetide.operators.clustering import with_clusters
 from pricetide.operators.components import component_roots
 from pricetide.operators.fixed_effects import period_effects
-from pricetide.operators.joins import join_on, lookup, measured
+from pricetide.operators.joins import heavy_keys, join_on, lookup, measured
 from pricetide.operators.ordered import least, previous, total, with_earlier
 from pricetide.operators.quantiles import with_quantiles
 from pricetide.operators.similarity import similar_sets
@@ -117,3 +117,17 @@ def test_clusters_recover_separate_groups(spark):
     points = [(number % 3, *(centres[number % 3] + offset)) for number, offset in enumerate(noise)]
     found = with_clusters(frame(spark, "group INT, x DOUBLE, y DOUBLE", points), ["x", "y"], 3, "cluster")
     assert set(rows_of(found, "`group`", "cluster")) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_close_groups_are_told_apart_however_the_points_are_partitioned(spark):
+    points = spark.range(120).selectExpr("id", "0.195D + id % 2 * 0.01 + id * 1e-7 AS x", "0D AS y")
+    once, again = (rows_of(with_clusters(part, ["x", "y"], 2, "cluster")) for part in (points, points.repartition(7)))
+    assert once == again
+    assert all(cluster == id % 2 for id, _, _, cluster in once)
+    assert with_clusters(points.limit(0), ["x", "y"], 2, "cluster").isEmpty()
+    assert rows_of(with_clusters(points, ["y"], 2, "cluster"), "cluster") == [(0,)] * 120
+
+
+def test_no_heavy_key_is_left_unsplit(spark, as_at_scale):
+    rows = spark.range(5000 * 24).selectExpr("id % 5000 AS key")
+    assert rows_of(heavy_keys(rows, ["key"]), "_salts") == [(2,)] * 5000
