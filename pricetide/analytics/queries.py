@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.analytics import discounts, matching, movement, sketches
+from pricetide.analytics.content_units import with_content_price
 from pricetide.analytics.market_index import price_index
 from pricetide.analytics.observations import observations
 from pricetide.sources.archive import Archive
@@ -27,6 +28,14 @@ def current_price_vs_floor(spark: SparkSession, folder: str) -> DataFrame:
     return movement.latest_beside_floors(_observed(spark, folder))
 
 
+def price_per_content_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price per piece, millilitre or gram, as far as its title states the contents."""
+    priced = with_content_price(stage(Archive(spark, folder).raw_events))
+    return priced.selectExpr(
+        "event_id AS id", "product_id", "sale_price", "pack_quantity", "measure", "amount", "price_per_measure"
+    )
+
+
 def daily_price_grid(spark: SparkSession, folder: str) -> DataFrame:
     """A price for every product and day, carried over days without a scrape."""
     return movement.daily_grid(_observed(spark, folder))
