@@ -7,6 +7,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +22,21 @@ from pricetide.quality.suite import warehouse_checks
 from pricetide.semantic.filters import Filter
 from pricetide.semantic.metrics import metric_query
 from pricetide.semantic.model import require_known
+from pricetide.sources import files
 from pricetide.sources.archive import Archive
 from pricetide.sources.chat import ChatService
 from pricetide.sources.database import Database
-from pricetide.sources.scratch import cached, materialize
+from pricetide.sources.scratch import cached
+from pricetide.sources.tables import TARGET_FILE_BYTES
 from pricetide.sources.topics import open_topic
+from pricetide.sources.versions import unused_folders
 from pricetide.streaming import alerts, live_tables, relays
 from pricetide.streaming.consumer import CatchUpConsumer, Consumer
 from pricetide.streaming.job import StreamJob
 from pricetide.streaming.live_facts import LiveFacts
-from pricetide.warehouse.stored import Warehouse
+from pricetide.warehouse.facts import latest_corrections, price_snapshots
+from pricetide.warehouse.staging import stage
+from pricetide.warehouse.stored import FACT, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -101,20 +107,42 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = Archive(spark, options.data)
     if options.wait_for:
         wait_for_batch(archive.control_table, options.wait_for, options.timeout)
-    # The consumer keeps rewriting the control table, so the run works from a copy.
-    control = None if options.full_refresh else with_retries(lambda: materialize(archive.batch_control))
     run = WarehouseRun(
         _warehouse(spark, options),
         archive.raw_table,
-        control,
+        None if options.full_refresh else archive.batch_control,
         since=options.since,
         until=options.until,
         full_refresh=options.full_refresh,
+        fact_columns=options.fact_columns,
         retry_delay_seconds=options.retry_delay,
     )
     run.build(options.select)
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert the corrected raw rows into the facts of a built warehouse."""
+    warehouse = _built_warehouse(spark, options)
+    corrected = stage(latest_corrections(Archive(spark, options.data).corrections))
+    warehouse.fact_table.upsert(price_snapshots(corrected, carry=options.fact_columns))
+    warehouse.register(FACT)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a consumer's raw table, day by day. The consumer may keep running."""
+    raw = Archive(spark, options.data).raw_table
+    if not raw.exists():
+        raise FileNotFoundError(f"there is no raw table at {raw.path}")
+    raw.compact(options.target_bytes)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no table in a warehouse's or job's folder uses. Delete them only while no job runs."""
+    for name in files.entries(spark, options.folder):
+        for folder in unused_folders(spark, f"{options.folder}/{name}"):
+            print(folder)
+
+
 def _test(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all checks on a built warehouse, or give the failing rows of one."""
     checks = warehouse_checks(Archive(spark, options.data).raw_events, _built_warehouse(spark, options), options.now)
@@ -173,7 +201,8 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.legacy, options.namespace, options.staging_namespace)
+    days = options.first_day, options.last_day
+    return Warehouse(spark, options.warehouse, options.legacy, options.namespace, options.staging_namespace, days)
 
 
 def _built_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -198,13 +227,16 @@ def _value(text: str):
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, topic, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, topic, warehouse, columns, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of input tables, or the folder of a consumer")
     topic.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--legacy", action="store_true", help="product variants and high-water loads")
     warehouse.add_argument("--namespace", default="dwh")
     warehouse.add_argument("--staging-namespace", default="staging")
+    warehouse.add_argument("--first-day", type=date.fromisoformat, help="of the date dimension; later builds keep it")
+    warehouse.add_argument("--last-day", type=date.fromisoformat, help="of the date dimension; later builds keep it")
+    columns.add_argument("--fact-columns", nargs="+", default=[], help="further staged columns for the facts to carry")
     output.add_argument("--out", help="write the result to this new folder as Parquet instead of printing it")
     output.add_argument("--show", type=int, default=20, help="rows to print")
 
@@ -229,15 +261,23 @@ def _parser() -> argparse.ArgumentParser:
     option("--restarts", type=int, default=0, help="how often to start again after a failure, such as a lost broker")
     option("--history", help="folder of input tables that the job starts from or compares with")
 
-    option = command("build", _build, data, warehouse)
+    option = command("build", _build, data, warehouse, columns)
     option("--full-refresh", action="store_true", help="replace everything, from all raw rows")
     option("--select", nargs="+", choices=MODELS, default=MODELS, help="build only these models")
-    option("--since", help="load only what became available from this time on")
+    option("--since", help="besides what is new, load again what landed from this time on")
     option("--until", help="load only what became available before this time")
     option("--wait-for", metavar="BATCH_ID", help="first wait until this batch is done")
     option("--timeout", type=float, default=GATE_TIMEOUT_SECONDS, help="seconds to wait for the batch")
     option("--retry-delay", type=float, default=300, help="seconds before a failed model is tried again")
 
+    command("correct", _correct, data, warehouse, columns)
+
+    option = command("compact", _compact, data)
+    option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a merged file")
+
+    option = command("leftovers", _leftovers)
+    option("folder", help="folder of a warehouse or of a streaming job")
+
     option = command("test", _test, data, warehouse, output)
     option("--now", help="the time after which scrapes lie in the future")
     option("--rows-of", metavar="CHECK", help="give the failing rows of this check")

@@ -2,29 +2,19 @@
 
 from time import monotonic, sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pricetide import schemas
 from pricetide.functions import named, quoted
 from pricetide.functions.clock import Moment, instant
 from pricetide.ingest.messages import IS_MARKER
-from pricetide.jobs import with_retries
 from pricetide.operators.joins import lookup, measured
-from pricetide.sources.partitions import by_batch
-from pricetide.sources.tables import KeyedTable, Table
+from pricetide.sources.tables import Table
 
 IS_DONE = "status = 'DONE'"
 GATE_TIMEOUT_SECONDS = 300
 GATE_POLL_SECONDS = 10
 
 
-class BatchControl(KeyedTable):
-    """One row per batch whose end marker has landed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.BATCH_CONTROL, ["batch_id"], by_batch(spark))
-
-
 def closed_batches(read: DataFrame) -> DataFrame:
     """Control rows for the markers among messages that have been read. The last marker of a batch gives its time."""
     markers = read.where(IS_MARKER).groupBy("batch_id")
@@ -48,9 +38,7 @@ def through_gate(
     if until:
         staged = staged.where(f"consumed_at < {instant(until)}")
         done = done.where(f"completed_at < {instant(until)}")
-    if since:
-        staged = staged.where(f"consumed_at >= {instant(_oldest_waiting(staged, done, since))}")
-    passed = lookup(staged, done, ["batch_id"], spread_by="event_id", how="inner")
+    passed = lookup(staged, measured(done), ["batch_id"], spread_by="event_id", how="inner")
     if since:
         passed = passed.where(f"greatest(consumed_at, completed_at) >= {instant(since)}")
     return passed.drop("completed_at")
@@ -64,7 +52,7 @@ def wait_for_batch(
 ) -> None:
     """Return as soon as the batch is done; raise ``TimeoutError`` if its marker does not land in time."""
     deadline = monotonic() + timeout_seconds
-    while with_retries(lambda: finished(control.read()).where(f"batch_id = {quoted(batch_id)}").isEmpty()):
+    while finished(control.read()).where(f"batch_id = {quoted(batch_id)}").isEmpty():
         if monotonic() >= deadline:
             raise TimeoutError(f"batch {batch_id} was not done within {timeout_seconds} seconds")
         sleep(poll_seconds)
@@ -86,13 +74,3 @@ def batch_rows(raw: DataFrame, control: DataFrame, batch_id: str | None = None)
     rows = raw.where(in_batch)
     rows = rows.selectExpr("id", "batch_id", "product_id", "product_name", "sale_price", "scraped_at", "raw_data")
     return rows.withColumn("completed_at", completed_at)
-
-
-def _oldest_waiting(staged: DataFrame, done: DataFrame, since: Moment) -> Moment:
-    """When the first event landed that passes the gate from ``since`` on.
-
-    Finding that takes only narrow columns, and lets the scan of the wide ones skip all older files.
-    """
-    newly_done = measured(done.where(f"completed_at >= {instant(since)}"))
-    waited = lookup(staged, newly_done, ["batch_id"], spread_by="event_id", how="left_semi")
-    return waited.selectExpr(f"least(min(consumed_at), {instant(since)})").first()[0]

@@ -43,15 +43,14 @@ def publish(
         "position IS NOT NULL AND NOT spoiled AS is_sent",
     )
     outbox = materialize(items)
-    report = outbox.groupBy("batch_id").agg(
-        *named(
-            responses="count_if(coalesce(position, 1) = 1)",
-            failed_responses="count_if(outcome IN ('failed', 'unreadable'))",
-            dropped_responses="count_if(spoiled AND position = 1)",
-            messages_sent="count_if(is_sent)",
-            closed_at="max(fetched_at)",
-        )
+    summary = named(
+        responses="count_if(coalesce(position, 1) = 1)",
+        failed_responses="count_if(outcome IN ('failed', 'unreadable'))",
+        dropped_responses="count_if(spoiled AND position = 1)",
+        messages_sent="count_if(is_sent)",
+        closed_at="max(fetched_at)",
     )
+    report = materialize(outbox.groupBy("batch_id").agg(*summary))
 
     # A price beyond 64 bits goes out as it was listed, so that the consumer rejects it instead of landing a null.
     price = "coalesce(CAST(sale_price AS VARIANT), CAST(listed_price AS VARIANT))"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import schemas
 from pricetide.ingest import batches, messages, producer, search
 from pricetide.sources.archive import Archive
+from pricetide.sources.landing import BatchControl
 from pricetide.sources.scratch import materialize, scratch_path
 from pricetide.sources.tables import Table
 from pricetide.sources.topics import FolderTopic
@@ -60,7 +61,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def batch_control_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic's markers into a copy of the control table, and tell what that did to each batch."""
     archive = Archive(spark, folder)
-    control = batches.BatchControl(spark, scratch_path(spark, "batch-control"))
+    control = BatchControl(spark, scratch_path(spark, "batch-control"))
     control.replace(archive.batch_control)
     closed = materialize(batches.closed_batches(messages.read_messages(archive.messages)))
     control.upsert(closed)

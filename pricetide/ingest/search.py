@@ -8,6 +8,7 @@ from pricetide.functions import named
 from pricetide.functions.json_values import json_type, object_with, or_default, text_of, with_object
 from pricetide.functions.listings import NO_BRAND, pack_quantity, pack_rule
 from pricetide.operators.joins import lookup
+from pricetide.sources.partitions import Partitioning
 from pricetide.sources.tables import Table
 
 OUTCOMES = ("failed", "unreadable", "no_results", "with_results")
@@ -69,9 +70,9 @@ def read_items(responses: DataFrame, first: int | None = None, layout: Layout =
              WHEN {json_type(value(layout.name))} != 'string' THEN 'bad_name'
              WHEN {json_type(value(layout.price))} != 'number' THEN 'bad_price' END"""
     wanted = "results" if first is None else f"slice(results, 1, {first:d})"
-    answers = read_answers(responses.distinct(), layout)
+    answers = read_answers(responses, layout)
     judged = answers.selectExpr("*", f"coalesce(exists(results, item -> {problem} IS NOT NULL), false) AS spoiled")
-    return judged.selectExpr("*", f"posexplode_outer({wanted}) AS (index, item)").selectExpr(
+    items = judged.selectExpr("*", f"posexplode_outer({wanted}) AS (index, item)").selectExpr(
         "* EXCEPT (body, results, index, item)",
         "index + 1 AS position",
         f"{problem} AS problem",
@@ -82,6 +83,8 @@ def read_items(responses: DataFrame, first: int | None = None, layout: Layout =
         f"try_cast({value(layout.price)} AS DOUBLE) AS listed_price",
         f"concat('https://', host, '/', {text(layout.path, '')}) AS product_link",
     )
+    # A response may be archived twice. Its copies are dropped as parsed rows, which are far smaller than the body.
+    return items.distinct()
 
 
 def normalize_results(
@@ -110,16 +113,13 @@ class SearchResults(Table):
     """Stored ``normalize_results``. Bad items go to a quarantine partition, which readers of good ones never open."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SEARCH_RESULTS, ["state"])
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows.selectExpr(*self.columns, "IF(problem IS NULL, 'usable', 'quarantined') AS state"), "static")
+        super().__init__(spark, path, SEARCH_RESULTS, [Partitioning("quarantined", "INT(problem IS NOT NULL)")])
 
     def usable(self) -> DataFrame:
-        return self._read_where("state = 'usable'")
+        return self.read(lambda quarantined: quarantined == 0)
 
     def quarantined(self) -> DataFrame:
-        return self._read_where("state = 'quarantined'")
+        return self.read(lambda quarantined: quarantined == 1)
 
 
 def search_yield(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

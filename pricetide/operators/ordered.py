@@ -75,7 +75,12 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
 
 def with_earlier_ticks(ticks: DataFrame, time: str, **running: Running) -> DataFrame:
     """``with_earlier`` for a table with one row per tick of a clock. Days are its chunks, so nothing is written."""
-    return _in_chunks(ticks.selectExpr("*", f"{day_of(time)} AS _chunk"), [], [time], running)
+    return with_earlier_in_chunks(ticks, time, day_of(time), **running)
+
+
+def with_earlier_in_chunks(rows: DataFrame, order: str, chunk: str, **running: Running) -> DataFrame:
+    """``with_earlier`` without keys, where ``chunk`` rises with ``order`` and bounds both the chunks and their rows."""
+    return _in_chunks(rows.selectExpr("*", f"{chunk} AS _chunk"), [], [order], running)
 
 
 def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: dict[str, Running]) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named
 from pricetide.functions.clock import Moment, month_of
+from pricetide.operators.joins import stacked
 from pricetide.plans.build import WarehouseRun
 from pricetide.plans.flow import run_flow
 from pricetide.quality.checks import run_checks
 from pricetide.quality.suite import warehouse_checks
 from pricetide.sources.archive import EXPORTED_AT, SECOND_LOAD, Archive
-from pricetide.sources.scratch import scratch_path
+from pricetide.sources.scratch import materialize, scratch_path
 from pricetide.sources.topics import open_topic
 from pricetide.streaming.consumer import Consumer
 from pricetide.warehouse.reports import daily_deals
-from pricetide.warehouse.stored import FACT, Warehouse
+from pricetide.warehouse.stored import FACT, UNIFIED, Warehouse
 
 
 def scheduled_warehouse_run(
@@ -32,10 +33,40 @@ def incremental_warehouse_run(spark: SparkSession, folder: str, first_run: Momen
     """The deals report after two gated runs, which lose no late row and keep every flag right."""
     archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
     WarehouseRun(warehouse, archive.raw_table, archive.batch_control, until=first_run).build()
-    WarehouseRun(warehouse, archive.raw_table, archive.batch_control, since=first_run).build()
+    WarehouseRun(warehouse, archive.raw_table, archive.batch_control).build()
     return daily_deals(warehouse)
 
 
+def warehouse_run_from_bookmark(
+    spark: SparkSession, folder: str, earlier_runs: Sequence[Moment] = ("2026-04-17 16:15", "2026-05-26 06:15")
+) -> DataFrame:
+    """The facts after gated runs that each start at the bookmark, with the run that added each and its flag then."""
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
+    states = []
+    for run, until in enumerate((*earlier_runs, None), start=1):
+        WarehouseRun(warehouse, archive.raw_table, archive.batch_control, until=until).build()
+        states.append(materialize(warehouse.facts.selectExpr("event_id", "is_lowest_in_month", f"{run} AS run")))
+    first_seen = named(loaded_by_run="min(run)", lowest_when_loaded="min_by(is_lowest_in_month, run)")
+    traced = warehouse.facts.join(stacked(*states).groupBy("event_id").agg(*first_seen), "event_id")
+    prices = ("fact_id", "product_key", "sale_price", "scraped_at")
+    return traced.select(*prices, "loaded_by_run", "lowest_when_loaded", "is_lowest_in_month")
+
+
+def warehouse_catalog_for_sql(spark: SparkSession, folder: str, second_load: Moment = SECOND_LOAD) -> DataFrame:
+    """Load twice, the second time with a new column, and ask for hours and brands by catalog names alone."""
+    archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)
+    WarehouseRun(warehouse, archive.raw_table, until=second_load).build()
+    WarehouseRun(warehouse, archive.raw_table, fact_columns=["batch_id"]).build()
+    return spark.sql(f"""
+        SELECT year, month, hour_24, brand, count(*) AS snapshots, count_if(is_lowest_in_month) AS deals_count,
+               min(sale_price) AS min_sale_price, avg(sale_price) AS average_sale_price,
+               count(DISTINCT batch_id) AS batches
+        FROM {warehouse.catalog_name(UNIFIED)}
+        JOIN (SELECT fact_id, batch_id FROM {warehouse.catalog_name(FACT)}) USING (fact_id)
+        GROUP BY year, month, hour_24, brand
+    """)
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str, last_built_at: Moment = "2026-03-01") -> DataFrame:
     """The facts after a full refresh of a warehouse that holds the facts of an earlier time."""
     archive, warehouse = Archive(spark, folder), Warehouse.in_scratch(spark)

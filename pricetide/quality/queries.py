@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
-from pricetide.functions.clock import Moment, month_of
+from pricetide.functions.clock import Moment, instant, month_of
 from pricetide.ingest.batches import GATE_TIMEOUT_SECONDS
 from pricetide.quality import batch_audits, raw_audits, suite
 from pricetide.quality.json_profile import json_key_profile
 from pricetide.sources.archive import EXPORTED_AT, SECOND_LOAD, Archive
 from pricetide.sources.scratch import scratch_path
 from pricetide.sources.tables import Table
-from pricetide.warehouse.facts import above_high_water, flag_lowest, price_snapshots
+from pricetide.warehouse.facts import is_above_high_water, price_snapshots
 from pricetide.warehouse.staging import stage
 from pricetide.warehouse.star import LiveStar
 
@@ -35,11 +35,10 @@ def check_fact_references(spark: SparkSession, folder: str, products_built_at: M
 
 def check_lowest_flag(spark: SparkSession, folder: str, second_load: Moment = SECOND_LOAD) -> DataFrame:
     """The deal flags that are wrong after two loads above a high-water mark."""
-    archive = Archive(spark, folder)
-    first = price_snapshots(stage(archive.raw_before(second_load)), carry=["1 AS load_number"])
-    second = price_snapshots(stage(archive.raw_since(second_load)), carry=["2 AS load_number"])
-    facts = flag_lowest(first).unionByName(flag_lowest(above_high_water(second, first)))
-    return suite.stale_deals(facts).selectExpr(
+    archive, load = Archive(spark, folder), f"IF(consumed_at < {instant(second_load)}, 1, 2) AS load_number"
+    snapshots = price_snapshots(stage(archive.raw_events), carry=[load])
+    loaded = snapshots.where(f"load_number = 1 OR {is_above_high_water(archive.raw_before(second_load))}")
+    return suite.stale_deals_of_loads(loaded).selectExpr(
         "event_id AS id",
         "product_key AS product_id",
         f"{month_of('scraped_at')} AS month",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import named
 from pricetide.functions.clock import Moment, instant
-from pricetide.operators.joins import stacked
+from pricetide.operators.joins import lookup, measured, stacked
 from pricetide.quality.checks import Check, known_in, not_null, unique
-from pricetide.warehouse.facts import monthly_floors, with_product_month
+from pricetide.warehouse.facts import MONTH_KEY, PRODUCT_MONTH, monthly_floors, with_product_month
 from pricetide.warehouse.products import ATTRIBUTES
 from pricetide.warehouse.star import Star
 
@@ -39,6 +39,16 @@ def stale_deals(facts: DataFrame) -> DataFrame:
     return deals.where("sale_price > month_floor")
 
 
+def stale_deals_of_loads(snapshots: DataFrame) -> DataFrame:
+    """The ``stale_deals`` that result if the snapshots of each ``load_number`` are flagged only among themselves."""
+    placed = snapshots.where("product_key IS NOT NULL AND scraped_at IS NOT NULL")
+    placed = placed.selectExpr("*", f"{MONTH_KEY} AS month_key")
+    loads = placed.groupBy(*PRODUCT_MONTH, "load_number").agg(*named(sale_price="min(sale_price)", facts="count(*)"))
+    floors = loads.selectExpr("*", f"min(sale_price) OVER (PARTITION BY {', '.join(PRODUCT_MONTH)}) AS month_floor")
+    undercut, keys = measured(floors.where("sale_price > month_floor")), [*PRODUCT_MONTH, "load_number", "sale_price"]
+    return lookup(placed, undercut, keys, spread_by="event_id", how="inner", counts="facts").drop("month_key", "facts")
+
+
 def broken_row_rules(staged: DataFrame, now: Moment | None = None) -> DataFrame:
     """One row per event and rule that it breaks."""
     rules = {

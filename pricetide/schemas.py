@@ -4,6 +4,7 @@ RAW_EVENTS = (
     "id BIGINT, batch_id STRING, raw_data STRING, product_id STRING, product_name STRING, "
     "sale_price INT, scraped_at TIMESTAMP_NTZ, consumed_at TIMESTAMP_NTZ"
 )
+CORRECTIONS = f"correction_id BIGINT, corrected_at TIMESTAMP_NTZ, {RAW_EVENTS}"
 BATCH_CONTROL = "batch_id STRING, status STRING, completed_at TIMESTAMP_NTZ"
 SCRAPE_RUNS = (
     "batch_id STRING, try_number INT, scheduled_at TIMESTAMP_NTZ, started_at TIMESTAMP_NTZ, "

@@ -7,28 +7,24 @@ from pyspark.sql import DataFrame
 from pricetide.functions import clock, named
 from pricetide.functions.listings import link_host
 from pricetide.operators.joins import lookup, measured, stacked
-from pricetide.operators.ordered import greatest, previous, total, with_earlier
-from pricetide.semantic.filters import Filter, filtered
+from pricetide.operators.ordered import total, with_earlier_in_chunks
+from pricetide.semantic.filters import Filter, filtered, narrowed
 from pricetide.semantic.metrics import metric_query
 from pricetide.semantic.model import PRODUCT_DIMENSIONS, parts_of, require_known, totals_of
+from pricetide.sources.scratch import materialize
 from pricetide.warehouse.facts import price_snapshots
 from pricetide.warehouse.star import Star
 
 
 def floor_ranking(star: Star, by: str = "product_name") -> DataFrame:
     """Titles, or the values of another dimension, ranked by the lowest price ever recorded. Ties share a rank."""
-    board = metric_query(star, ["snapshots", "min_sale_price", "average_sale_price", "average_unit_price"], [by])
-    opens_rank = "IF(before.min_sale_price IS DISTINCT FROM min_sale_price, priced_before + 1, NULL)"
-    ranked = with_earlier(
-        board,
-        keys=[],
-        order=["min_sale_price", by],
-        before=previous("min_sale_price", by),
-        priced_before=total("INT(min_sale_price IS NOT NULL)"),
-        rank_before=greatest(opens_rank),
-    )
-    rank = f"IF(min_sale_price IS NULL, NULL, coalesce({opens_rank}, rank_before))"
-    return ranked.selectExpr(*board.columns, f"{rank} AS floor_rank")
+    measures = ["snapshots", "min_sale_price", "average_sale_price", "average_unit_price"]
+    board = materialize(metric_query(star, measures, [by]))
+    prices = board.where("min_sale_price IS NOT NULL").groupBy("min_sale_price").agg(*named(tied="count(*)"))
+    # Prices have 32 bits, so this makes at most 65,536 chunks of as many prices each.
+    summed = with_earlier_in_chunks(prices, "min_sale_price", "shiftright(min_sale_price, 16)", cheaper=total("tied"))
+    ranks = measured(summed.selectExpr("min_sale_price", "tied", "cheaper + 1 AS floor_rank"))
+    return lookup(board, ranks, ["min_sale_price"], spread_by=by, counts="tied").drop("tied")
 
 
 def golden_hours(star: Star) -> DataFrame:
@@ -64,7 +60,7 @@ def price_dashboard(star: Star, marketplaces: DataFrame, filters: Sequence[Filte
     hosts = products.selectExpr("product_key", f"{link_host('product_link')} AS host")
     platforms = lookup(hosts, marketplaces, ["host"], spread_by="product_key").drop("host")
 
-    scrapes = filtered(star.snapshots, filters, ["scraped_at"])
+    scrapes = filtered(narrowed(star, filters).snapshots, filters, ["scraped_at"])
     chosen = lookup(scrapes, measured(platforms), ["product_key"], spread_by="event_id", how="inner")
     hours = chosen.groupBy("platform_name", *named(day=clock.day_of("scraped_at"), hour="hour(scraped_at)"))
     buckets = f"""stack(3,

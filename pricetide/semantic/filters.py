@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.clock import instant
-from pricetide.semantic.model import DIMENSIONS, MEASURES, require_known
+from pricetide.semantic.model import DIMENSIONS, GRAINED_DIMENSIONS, MEASURES, require_known
+from pricetide.warehouse.star import Star
 
 
 def _within_days(member: Column, days: tuple[date | str, date | str]) -> Column:
@@ -33,6 +34,14 @@ OPERATORS = {
     "within_days": _within_days,
 }
 
+_ON_WHOLE_MONTHS = {
+    **dict.fromkeys(("=", "in"), lambda month, *months: month.isin(list(months))),
+    **dict.fromkeys(("<", "<="), lambda month, last: month <= last),
+    **dict.fromkeys((">", ">="), lambda month, first: month >= first),
+    "within_days": lambda month, first, last: month.between(first, last),
+}
+_PART_OF_MONTH_KEY = {"year": "month_key DIV 100", "month": "month_key % 100"}
+
 
 @dataclass(frozen=True)
 class Filter:
@@ -56,3 +65,25 @@ def filtered(rows: DataFrame, filters: Iterable[Filter], members: Iterable[str])
         if condition.member in members:
             rows = rows.where(OPERATORS[condition.operator](F.col(condition.member), condition.value))
     return rows
+
+
+def narrowed(star: Star, filters: Iterable[Filter]) -> Star:
+    """The star without the months in which no fact can pass the filters, so that they are never read."""
+    for condition in filters:
+        if (months := _possible_months(condition)) is not None:
+            star = star.in_months(months)
+    return star
+
+
+def _possible_months(condition: Filter) -> Column | None:
+    """The same condition on ``month_key``, loosened to whole months; none if it says nothing about them."""
+    member, operator = condition.member, _ON_WHOLE_MONTHS.get(condition.operator)
+    values = list(condition.value) if condition.operator in ("in", "within_days") else [condition.value]
+    if operator is None or None in values:
+        return None
+    if member in GRAINED_DIMENSIONS:
+        times = [_literal(value).cast("timestamp_ntz") for value in values]
+        return operator(F.col("month_key"), *(F.year(time) * 100 + F.month(time) for time in times))
+    if member in _PART_OF_MONTH_KEY and condition.operator != "within_days":
+        return operator(F.expr(_PART_OF_MONTH_KEY[member]), *map(_literal, values))
+    return None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions import clock, named
 from pricetide.operators.joins import lookup, measured
 from pricetide.semantic import model
-from pricetide.semantic.filters import Filter, filtered
+from pricetide.semantic.filters import Filter, filtered, narrowed
 from pricetide.semantic.model import MEASURES, STANDARD_MEASURES, parts_of, require_known, totals_of
 from pricetide.warehouse.reports import wide_facts
 from pricetide.warehouse.star import Star, with_dates, with_minutes
@@ -36,7 +36,7 @@ def metric_query(
     used = {*dimensions, *(each.member for each in filters)}
     joins_products = not used.isdisjoint(model.PRODUCT_DIMENSIONS)
 
-    facts = _facts_for(star, computed, used)
+    facts = _facts_for(narrowed(star, filters), computed, used)
     if not used.isdisjoint(model.DATE_DIMENSIONS):
         facts = with_dates(facts, star)
     if not used.isdisjoint(model.TIME_DIMENSIONS):

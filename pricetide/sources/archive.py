@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.functions.clock import Moment, instant
+from pricetide.sources.landing import BatchControl, RawTable
 from pricetide.sources.tables import Table
 from pricetide.sources.topics import FolderTopic
 
@@ -23,7 +24,7 @@ class Archive:
     @property
     def raw_events(self) -> DataFrame:
         """Price messages that have landed."""
-        return self._read("raw_price_events", schemas.RAW_EVENTS)
+        return _existing(self.raw_table)
 
     def raw_before(self, moment: Moment) -> DataFrame:
         """The raw table as it stood at a moment."""
@@ -34,17 +35,22 @@ class Archive:
         return self.raw_events.where(f"consumed_at >= {instant(moment)}")
 
     @property
-    def raw_table(self) -> Table:
-        return Table(self.spark, self._path("raw_price_events"), schemas.RAW_EVENTS)
+    def raw_table(self) -> RawTable:
+        return RawTable(self.spark, self._path("raw_price_events"))
+
+    @property
+    def corrections(self) -> DataFrame:
+        """Later versions of raw rows, most of them edited by hand."""
+        return self._read("raw_price_corrections", schemas.CORRECTIONS)
 
     @property
     def batch_control(self) -> DataFrame:
         """Batches whose end marker has landed."""
-        return self._read("batch_control", schemas.BATCH_CONTROL)
+        return _existing(self.control_table)
 
     @property
-    def control_table(self) -> Table:
-        return Table(self.spark, self._path("batch_control"), schemas.BATCH_CONTROL)
+    def control_table(self) -> BatchControl:
+        return BatchControl(self.spark, self._path("batch_control"))
 
     @property
     def scrape_runs(self) -> DataFrame:
@@ -76,3 +82,9 @@ class Archive:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
+
+
+def _existing(table: Table) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path}")
+    return table.read()

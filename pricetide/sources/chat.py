@@ -2,27 +2,38 @@
 
 import json
 import os
-import urllib.request
+import time
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 DELIVERIES = "msg_offset BIGINT, message STRING, status STRING, error STRING"
 
+# Too Many Requests and Service Unavailable.
+_TRY_AGAIN = (429, 503)
+_LONGEST_PAUSE_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class ChatService:
-    """``{token}`` in the ``url`` stands for the token. At most ``senders`` requests are under way at a time."""
+    """``{token}`` in the ``url`` stands for the token.
+
+    Each of the ``senders`` is a task with one connection; set as many as the service's rate limit allows. A message
+    that the service is too busy for is tried again after each of the pauses, or after the time that it asks for.
+    """
 
     url: str = ""
     chat_id: str = ""
     token: str = field(default="", repr=False)
     senders: int = 4
     timeout_seconds: float = 5
-    open_url: Callable = field(default=urllib.request.urlopen, repr=False)
+    pauses_seconds: tuple[float, ...] = (1, 4, 16)
+    connect: Callable[..., HTTPConnection] | None = field(default=None, repr=False)
 
     def __post_init__(self):
         if self.token and not (self.url.startswith(("https://", "http://")) and self.chat_id):
@@ -30,8 +41,9 @@ class ChatService:
 
     @classmethod
     def from_environment(cls) -> "ChatService":
-        """From ``PRICETIDE_CHAT_URL``, ``PRICETIDE_CHAT_ID`` and ``PRICETIDE_CHAT_TOKEN``."""
-        return cls(*(os.environ.get(f"PRICETIDE_CHAT_{name}", "") for name in ("URL", "ID", "TOKEN")))
+        """From ``PRICETIDE_CHAT_URL``, and the variables that end in ``ID``, ``TOKEN`` and ``SENDERS`` instead."""
+        account = (os.environ.get(f"PRICETIDE_CHAT_{name}", "") for name in ("URL", "ID", "TOKEN"))
+        return cls(*account, senders=int(os.environ.get("PRICETIDE_CHAT_SENDERS", cls.senders)))
 
     def deliver(self, alerts: DataFrame) -> DataFrame:
         """Rows of ``DELIVERIES``, whose status is 'sent', 'failed', or 'skipped' if there is no token.
@@ -48,21 +60,32 @@ class ChatService:
 
     def _poster(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """A function that refers to nothing of this package, so that executors need not have it installed."""
-        url = self.url.replace("{token}", self.token)
-        chat_id, timeout, open_url = self.chat_id, self.timeout_seconds, self.open_url
+        url = urlsplit(self.url.replace("{token}", self.token))
+        target = url._replace(scheme="", netloc="").geturl()
+        connect = self.connect or (HTTPSConnection if url.scheme == "https" else HTTPConnection)
+        chat_id, timeout, pauses = self.chat_id, self.timeout_seconds, self.pauses_seconds
 
-        def post(text: str) -> str | None:
+        def post(connection: HTTPConnection, text: str) -> str | None:
             body = json.dumps({"chat_id": chat_id, "text": text}).encode()
-            request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
-            try:
-                open_url(request, timeout=timeout).close()
-            except (OSError, HTTPException) as failure:
-                # The failure's own text may quote the address, and with it the token.
-                return f"{type(failure).__name__} {getattr(failure, 'code', '')}".strip()
-            return None
+            for pause in (*pauses, None):
+                try:
+                    connection.request("POST", target, body, {"Content-Type": "application/json"})
+                    response = connection.getresponse()
+                    response.read()
+                except (OSError, HTTPException) as failure:
+                    # The message may have arrived, so it is not sent again. The failure's text may quote the token.
+                    connection.close()
+                    return type(failure).__name__
+                if response.status not in _TRY_AGAIN or pause is None:
+                    return None if response.status // 100 == 2 else f"HTTPError {response.status}"
+                connection.close()
+                asked = response.getheader("Retry-After", "")
+                time.sleep(min(int(asked), _LONGEST_PAUSE_SECONDS) if asked.isdecimal() else pause)
 
         def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch.assign(error=pd.Series(map(post, batch["message"]), index=batch.index, dtype=object))
+            with closing(connect(url.netloc, timeout=timeout)) as connection:
+                for batch in batches:
+                    errors = [post(connection, text) for text in batch["message"]]
+                    yield batch.assign(error=pd.Series(errors, index=batch.index, dtype=object))
 
         return post_all

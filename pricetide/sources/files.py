@@ -1,8 +1,19 @@
 """Folders on whatever file system the session is configured for."""
 
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, with its size in bytes and the time of its last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips too; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -12,11 +23,6 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def partition_values(spark: SparkSession, folder: str) -> list[int]:
-    """The sorted numbers of a folder's ``name=number`` subfolders."""
-    return sorted(int(name.partition("=")[2]) for name in entries(spark, folder))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
@@ -28,6 +34,38 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match the glob pattern, sorted by path."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return [Entry(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path of the last of the ``matches``, without fetching the others."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file; one that exists is not overwritten."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    file_system, location = locate(spark, path)
+    file_system.setTimes(location, milliseconds, -1)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):

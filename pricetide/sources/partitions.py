@@ -1,8 +1,9 @@
-"""How keyed tables are divided. An upsert rewrites whole partitions, so a larger installation wants finer ones."""
+"""How tables are divided. Lookups and compactions go by partition, so a larger installation wants finer ones."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.clock import date_key
 
@@ -20,6 +21,11 @@ class Partitioning:
     name: str
     value: str
 
+    def touched_by(self, rows: DataFrame) -> Callable[[int], bool]:
+        """The test for whether any of these rows falls into a partition."""
+        touched = set(rows.selectExpr(f"collect_set({self.value})").first()[0])
+        return lambda partition: partition in touched
+
 
 def by_hash(spark: SparkSession, column: str) -> Partitioning:
     """For keys that have no order in time."""

@@ -1,22 +1,30 @@
 """Scratch space under ``spark.checkpoint.dir``, the folder that all executors share.
 
-Everything is kept in a folder with a fresh name that this application makes for itself. Nothing else is removed.
+This is the only module that removes anything, and only folders whose fresh names it has made up in this application.
 """
 
 import tempfile
 import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.sources.files import locate
 
+# The session setting for how long files are kept for their readers after a table has stopped listing them.
+RETENTION_SECONDS = "spark.pricetide.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 3600
+
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
 _removable: set[str] = set()
+_retained: list[tuple[float, str]] = []
+_retained_lock = threading.Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -32,15 +40,43 @@ def fresh_path(parent: str, label: str) -> str:
     return path
 
 
-def remove_if_own(spark: SparkSession, path: str, first: str | None = None) -> None:
-    """Remove a folder if ``fresh_path`` named it in this application, beginning with its entry ``first``."""
-    if path in _removable:
-        for target in (f"{path}/{first}", path) if first else (path,):
-            file_system, location = locate(spark, target)
-            file_system.delete(location, True)
+def move_own(spark: SparkSession, folder: str, target: str) -> bool:
+    """Rename a folder from ``fresh_path``, unless ``target`` exists or another job creates it first."""
+    file_system, source = locate(spark, folder)
+    destination = locate(spark, target)[1]
+    if folder not in _removable or file_system.exists(destination) or not file_system.rename(source, destination):
+        return False
+    _removable.discard(folder)
+    # A folder that is renamed to one that has just come to exist ends up inside it.
+    inside = f"{target}/{source.getName()}"
+    is_second = file_system.exists(locate(spark, inside)[1])
+    _removable.add(inside if is_second else target)
+    if is_second:
+        remove_if_own(spark, inside)
+    return not is_second
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if ``fresh_path`` named it, or one around it, in this application."""
+    if _is_own(path):
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
         _removable.discard(path)
 
 
+def remove_later(spark: SparkSession, paths: Iterable[str]) -> None:
+    """``remove_if_own`` once their readers have had time to finish. Each call removes what is due by then."""
+    now, due = time.monotonic(), []
+    until = now + float(spark.conf.get(RETENTION_SECONDS, str(DEFAULT_RETENTION_SECONDS)))
+    with _retained_lock:
+        for path in filter(_is_own, paths):
+            heappush(_retained, (until, path))
+        while _retained and _retained[0][0] <= now:
+            due.append(heappop(_retained)[1])
+    for path in due:
+        remove_if_own(spark, path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to scratch space and read them back, in the session ``reader`` if one is given.
 
@@ -74,6 +110,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _is_own(path: str) -> bool:
+    return path in _removable or ("/" in path and _is_own(path.rpartition("/")[0]))
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)

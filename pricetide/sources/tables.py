@@ -1,152 +1,315 @@
-"""Parquet tables that jobs can write again after a failure without losing or doubling rows.
+"""Parquet tables whose changes take effect at once or not at all.
 
-Changes go through Spark's dynamic partition overwrite, which swaps in new partitions only when every task has
-succeeded. Readers therefore never see the output of a failed job. Each table has one writer at a time.
+Rows lie in ``_data/write=<name>/<partition>=<number>``, and the table's current version lists the folders that count.
+Appends and compactions may run side by side. Two changes that replace the same rows may not: the later one fails.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetide.functions import is_one_of
-from pricetide.operators.joins import join_on
+from pricetide.functions import named
 from pricetide.sources import files
 from pricetide.sources.partitions import Partitioning
-from pricetide.sources.pending import PendingChange
-from pricetide.sources.scratch import materialize, step_scratch
+from pricetide.sources.scratch import fresh_path, materialize, remove_if_own, remove_later, step_scratch
+from pricetide.sources.versions import DATA, PartitionFilter, Piece, Version, current_version, declaration, publish
 
 log = logging.getLogger(__name__)
 
 # The epoch of rows that a table held before its stream started.
 BEFORE_STREAM = -1
+TARGET_FILE_BYTES = 128 * 2**20
+# So many small pieces of one level are merged as soon as a partition has them.
+PIECES_PER_LEVEL = 8
+
+
+class ConflictingChange(RuntimeError):
+    """Another job has replaced rows that this change was to replace."""
 
 
 class Table:
-    """A Parquet file or folder with a declared schema. A table that was never written reads as empty."""
+    """A table with a declared schema. One that was never written reads as empty.
+
+    A plain Parquet file or folder from elsewhere can be read as a table and replaced, but not added to.
+    """
+
+    # The columns by which compaction sorts, so that filters on them can skip most of a large file.
+    sorted_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioned_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioned_by: Sequence[Partitioning] = ()):
         self.spark = spark
         self.path = path
+        self.data = f"{path}/{DATA}"
         self.schema = schema
-        self.partitioned_by = list(partitioned_by)
+        self.partitions = {partitioning.name: partitioning.value for partitioning in partitioned_by}
 
     @property
     def columns(self) -> list[str]:
         return self._empty.columns
 
+    def version(self) -> Version:
+        return current_version(self.spark, self.path)
+
     def exists(self) -> bool:
-        """Whether the table holds any files."""
+        """Whether any write has ever been completed."""
+        return self.version().number > 0 or self._is_plain_parquet()
+
+    def has_epoch(self, epoch: int) -> bool:
+        """Whether that micro-batch, or a later one, has made a change and marked it with its ``epoch``."""
+        return self.version().marks.get("epoch", BEFORE_STREAM - 1) >= epoch
+
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The rows as they are now, of all partitions or of the chosen ones. Later changes do not show in them."""
+        version = self.version()
+        if not version.number and self._is_plain_parquet():
+            return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
+        return self._rows(version, version.pieces_in(partitions))
+
+    def replace(self, rows: DataFrame, **marks) -> None:
+        """Make ``rows`` the whole table. Until all of them are written, readers get the old ones."""
+        stored = self._stored_form(rows)
+        written = Version(0, dict(stored.dtypes), list(self.partitions), tuple(self._write(stored)), marks)
+        self._publish(lambda _: written)
+
+    def append(self, rows: DataFrame, **marks) -> None:
+        self._exchange((), rows, **marks)
+
+    def replace_partitions(self, partitions: PartitionFilter, rows: DataFrame, **marks) -> None:
+        """Empty the chosen partitions and add ``rows``, in one step."""
+        self._exchange(self.version().pieces_in(partitions), rows, **marks)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> "Compaction":
+        """Merge each partition's small files into ones of about ``target_bytes``. Compact partitions stay unwritten."""
+        compaction = self.prepare_compaction(target_bytes)
+        compaction.commit()
+        return compaction
+
+    def prepare_compaction(self, target_bytes: int = TARGET_FILE_BYTES) -> "Compaction":
+        """The work of ``compact``, which takes effect only when it is committed."""
+        self._require_same_layout()
+        version = self.version()
+        groups = _grouped(self._small_pieces(version, target_bytes), lambda piece: piece.partition)
+        scattered = [group for group in groups if len(group) > 1 or (group[0].files > 1 and not group[0].level)]
+        return self._merge(version, [piece for group in scattered for piece in group], target_bytes)
+
+    def tidy(self) -> None:
+        """Compact a little after a load. Each row is rewritten a few times at most, however many loads there are."""
+        version = self.version()
+        groups = _grouped(self._small_pieces(version, TARGET_FILE_BYTES), lambda piece: (piece.partition, piece.level))
+        if due := [piece for group in groups if len(group) >= PIECES_PER_LEVEL for piece in group]:
+            with suppress(ConflictingChange):
+                self._merge(version, due, TARGET_FILE_BYTES).commit()
+
+    def _rows(self, version: Version, pieces: Collection[Piece]) -> DataFrame:
+        """The pieces as readers get them. Declared columns that no write has brought yet are null."""
+        return self._scan(version, pieces).select(self.columns)
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        """The columns that are written for these rows."""
+        return rows.select(self.columns)
+
+    def _settled(self, stored: DataFrame) -> DataFrame:
+        """What is left of the rows of several pieces when they are put together."""
+        return stored
+
+    def _scan(self, version: Version, pieces: Collection[Piece]) -> DataFrame:
+        """The stored columns and the partition columns. No other folder is looked into."""
+        schema = declaration(dict(self._empty.dtypes) | version.columns | dict.fromkeys(self.partitions, "bigint"))
+        if not pieces:
+            return _no_rows(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self.data)
+        return reader.parquet(*(f"{self.data}/{piece.folder}" for piece in pieces)).drop("write")
+
+    def _exchange(self, old: Collection[Piece], rows: DataFrame, **marks) -> None:
+        """Put ``rows`` in the place of some pieces. Their columns are added to those of the table."""
+        self._require_same_layout()
+        stored = self._stored_form(rows)
+        self._swap(old, self._write(stored), dict(stored.dtypes), marks)
+
+    def _require_same_layout(self) -> None:
+        version = self.version()
+        if version.partitions != list(self.partitions) if version.number else self._is_plain_parquet():
+            raise ValueError(f"the table at {self.path} was not written with partitions {', '.join(self.partitions)}")
+
+    def _swap(self, old: Collection[Piece], new: Sequence[Piece], columns: dict[str, str], marks: dict) -> None:
+        def change(version: Version) -> Version:
+            if not (gone := set(old)) <= set(version.pieces):
+                for write in {piece.write for piece in new}:
+                    remove_if_own(self.spark, f"{self.data}/{write}")
+                raise ConflictingChange(f"another job has changed the table at {self.path}")
+            kept = (piece for piece in version.pieces if piece not in gone)
+            return Version(0, version.columns | columns, list(self.partitions), (*kept, *new), version.marks | marks)
+
+        self._publish(change)
+
+    def _publish(self, change: Callable[[Version], Version]) -> None:
+        before = self.version()
+        after = publish(self.spark, self.path, change)
+        retired, writes = set(before.pieces) - set(after.pieces), {piece.write for piece in after.pieces}
+        folders = {piece.folder if piece.write in writes else piece.write for piece in retired}
+        remove_later(self.spark, (f"{self.data}/{folder}" for folder in folders))
+
+    def _write(self, stored: DataFrame) -> list[Piece]:
+        """Small partitions get one file each, and large ones are split over many tasks."""
+        placed = stored.select("*", *named(**self.partitions))
+        return self._write_files(placed.hint("rebalance", *self.partitions) if self.partitions else placed)
+
+    def _write_files(self, placed: DataFrame) -> list[Piece]:
+        """Write a new folder, which is no part of the table yet. A write that fails takes its files away again."""
+        folder = fresh_path(self.data, self.version().next_write)
+        try:
+            placed.write.partitionBy(*self.partitions).parquet(folder)
+        except Exception:
+            remove_if_own(self.spark, folder)
+            raise
+        depth, sizes = len(self.partitions), defaultdict(list)
+        for entry in files.matches(self.spark, f"{folder}{'/*=*' * depth}/*.parquet"):
+            sizes["/".join(entry.path.split("/")[-depth - 2 : -1])].append(entry.size)
+        return [Piece(leaf, len(each), sum(each)) for leaf, each in sizes.items()]
+
+    def _small_pieces(self, version: Version, target_bytes: int) -> list[Piece]:
+        """The newest micro-batch is left alone, since it may be repeated."""
+        newest = version.marks.get("epoch_write")
+        return [piece for piece in version.pieces if piece.size < piece.files * target_bytes and piece.write != newest]
+
+    def _merge(self, version: Version, pieces: Sequence[Piece], target_bytes: int) -> "Compaction":
+        """A small partition goes to one task whole. Large ones are cut into ranges of the target size."""
+        groups = _grouped(pieces, lambda piece: piece.partition)
+        small = [piece for group in groups if _size(group) < 2 * target_bytes for piece in group]
+        large = [piece for group in groups if _size(group) >= 2 * target_bytes for piece in group]
+        order = [*self.partitions, *self.sorted_by]
+
+        def rows(some: list[Piece]) -> DataFrame:
+            return self._settled(self._scan(version, some)).select(*version.columns, *self.partitions)
+
+        dealt = []
+        if small:
+            tasks = min(len(groups), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            dealt.append(rows(small).repartition(tasks, *self.partitions))
+        if large:
+            tiebreak = F.xxhash64(*version.columns)
+            dealt.append(rows(large).repartitionByRange(_size(large) // target_bytes, *order, tiebreak))
+        levels = {group[0].partition: 1 + max(piece.level for piece in group) for group in groups}
+        written = (self._write_files(part.sortWithinPartitions(order) if order else part) for part in dealt)
+        return Compaction(self, pieces, [replace(piece, level=levels[piece.partition]) for piece in chain(*written)])
+
+    def _is_plain_parquet(self) -> bool:
         return files.any_match(self.spark, f"{self.path}/[^._]*") or files.is_file(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._read_where("true")
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return _no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it."""
-        self._write(rows.selectExpr(self.columns), "static")
 
-    def _read_where(self, partition_filter: str) -> DataFrame:
-        if not self.exists():
-            return self._empty
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.where(partition_filter).selectExpr(self.columns)
+@dataclass(frozen=True)
+class Compaction:
+    """The rows of the pieces ``before``, written again as the pieces ``after``."""
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partitioned_by).parquet(self.path)
+    table: Table
+    before: Sequence[Piece]
+    after: Sequence[Piece]
 
-    @cached_property
-    def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) WHERE false")
+    def commit(self) -> None:
+        """Take effect. Whatever was appended in the meantime stays."""
+        if self.before:
+            self.table._swap(self.before, self.after, {}, {})
+        counts = (sum(piece.files for piece in pieces) for pieces in (self.before, self.after))
+        log.info("compacted %d files into %d in %s", *counts, self.table.path)
 
 
 class EpochTable(Table):
-    """An append-only output of a stream, with one partition per micro-batch.
+    """An append-only output of a stream.
 
     Spark repeats a micro-batch under the same number after a failure, so the repeat replaces its own rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, ["epoch"])
-
-    def has_epoch(self, epoch: int) -> bool:
-        """Whether that micro-batch wrote any rows."""
-        return self._epoch(epoch).exists()
-
-    def write_epoch(self, rows: DataFrame, epoch: int) -> None:
-        self._write(rows.selectExpr(*self.columns, f"{epoch:d}L AS epoch"), "dynamic")
+    def write_epoch(self, rows: DataFrame, epoch: int, **marks) -> None:
+        self._require_same_layout()
+        stored = self._stored_form(rows)
+        written = self._write(stored)
+        marks |= {"epoch": epoch, "epoch_write": written[0].write if written else None}
+        self._swap(_of_epoch(self.version(), epoch), written, dict(stored.dtypes), marks)
+        self.tidy()
 
     def read_epoch(self, epoch: int) -> DataFrame:
-        return self._epoch(epoch).read()
+        """The rows of the newest micro-batch, whose number must be given."""
+        version = self.version()
+        return self._rows(version, _of_epoch(version, epoch))
 
-    def read_before(self, epoch: int) -> DataFrame:
+    def read_before(self, epoch: int, partitions: PartitionFilter | None = None) -> DataFrame:
         """The table as a micro-batch must see it, whether or not this is its first try."""
-        return self._read_where(f"epoch < {epoch:d}")
-
-    def _epoch(self, epoch: int) -> Table:
-        return Table(self.spark, f"{self.path}/epoch={epoch:d}", self.schema)
-
+        version = self.version()
+        return self._rows(version, self._before(version, epoch, partitions))
 
-class MergedTable(Table):
-    """A partitioned table whose new content is worked out from its old content."""
+    def _before(self, version: Version, epoch: int, partitions: PartitionFilter | None = None) -> list[Piece]:
+        own = _of_epoch(version, epoch)
+        return [piece for piece in version.pieces_in(partitions) if piece not in own]
 
-    def recover(self) -> None:
-        """Complete a change whose job died while swapping it in. Every merge begins with this."""
-        for change in PendingChange.unfinished(self.spark, self.path):
-            log.warning("completing the interrupted change %s", change.folder)
-            self._swap_in(change)
 
-    def _replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into, and leave the others unwritten."""
-        self._swap_in(PendingChange.write(self.spark, self.path, rows, emptied))
-
-    def _swap_in(self, change: PendingChange) -> None:
-        self._write(change.rows, "dynamic")
-        for partition in change.emptied:
-            Table(self.spark, f"{self.path}/{partition}", self.schema).replace(self._empty)
-        change.finish()
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Small partitions get one file each, and large ones are split over many tasks."""
-        super()._write(rows.hint("rebalance", *self.partitioned_by), overwrite_mode)
-
-
-class KeyedTable(MergedTable):
-    """A table with one row per key, in which an upsert rewrites no more than the partitions that it touches."""
+class KeyedTable(Table):
+    """A table with one row per key. An upsert writes only its own rows; reading and compacting drop the older ones."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partitioning: Partitioning):
-        super().__init__(spark, path, schema, [partitioning.name])
-        self.key = list(key)
+        super().__init__(spark, path, schema, [partitioning])
+        self.key = self.sorted_by = list(key)
         self.partitioning = partitioning
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), "static")
-
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **marks) -> None:
         """Merge in rows that are unique by key; they replace stored rows of the same key."""
-
-        def incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            kept = join_on(stored, incoming.select(self.key), self.key, "left_anti", nulls_match=True)
-            return kept.unionByName(incoming)
-
-        self.merge(rows.selectExpr(self.columns), incoming_wins)
+        self.append(rows, **marks)
+        self.tidy()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch, or just ``rows`` in a new table."""
-        self.recover()
         if not self.exists():
-            self._write(self._laid_out(rows), "dynamic")
+            self.append(rows)
             return
-        if not files.any_match(self.spark, f"{self.path}/{self.partitioning.name}=*"):
-            raise ValueError(f"the table at {self.path} was not written with partitions {self.partitioning.name}")
         with step_scratch(self.spark):
             incoming = materialize(rows, self.spark)
-            touched = incoming.selectExpr(f"collect_set({self.partitioning.value})").first()[0]
-            if touched:
-                stored = self._read_where(is_one_of(self.partitioning.name, touched))
-                self._replace_partitions(self._laid_out(combine(stored, incoming)))
+            is_touched = self.partitioning.touched_by(incoming)
+            self.replace_partitions(is_touched, combine(self.read(is_touched), incoming))
+
+    def _rows(self, version: Version, pieces: Collection[Piece]) -> DataFrame:
+        """Partitions of a single piece have each key once, and are read without a shuffle."""
+        groups = _grouped(pieces, lambda piece: piece.partition)
+        single = super()._rows(version, [group[0] for group in groups if len(group) == 1])
+        layered = [piece for group in groups if len(group) > 1 for piece in group]
+        return single.union(self._settled(self._scan(version, layered)).select(self.columns)) if layered else single
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{self.version().number}L AS written_after")
+
+    def _settled(self, stored: DataFrame) -> DataFrame:
+        newest = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY written_after DESC) AS _age"
+        return stored.selectExpr("*", newest).where("_age = 1").drop("_age")
+
+    def _small_pieces(self, version: Version, target_bytes: int) -> list[Piece]:
+        """Large pieces are merged too, or the rows that were replaced in them would stay for good."""
+        return list(version.pieces)
+
+
+def _of_epoch(version: Version, epoch: int) -> list[Piece]:
+    is_newest = version.marks.get("epoch") == epoch
+    return [piece for piece in version.pieces if is_newest and piece.write == version.marks["epoch_write"]]
+
+
+def _grouped(pieces: Iterable[Piece], key: Callable[[Piece], object]) -> list[list[Piece]]:
+    groups = defaultdict(list)
+    for piece in pieces:
+        groups[key(piece)].append(piece)
+    return list(groups.values())
+
+
+def _size(pieces: Iterable[Piece]) -> int:
+    return sum(piece.size for piece in pieces)
+
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{self.partitioning.value} AS {self.partitioning.name}")
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) WHERE false")

@@ -4,8 +4,8 @@ Both deliver rows of ``schemas.MESSAGES``. A consumer group is a checkpoint fold
 new one begins at the earliest message, and one that is started with an old one resumes.
 """
 
-import random
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import schemas
 from pricetide.functions import named
 from pricetide.sources import files
+from pricetide.sources.scratch import fresh_path, move_own, remove_if_own
 
 MAX_KAFKA_PARTITIONS = 1 << 14
 
@@ -31,10 +32,10 @@ class Topic(Protocol):
 
 @dataclass
 class FolderTopic:
-    """A folder with one subfolder of Parquet files per ``send``.
+    """A folder with one subfolder of Parquet files per ``send``. ``files_per_trigger`` bounds micro-batches.
 
-    ``files_per_trigger`` bounds micro-batches. Files of one ``send`` are then taken in no fixed order, so leave it
-    unset for jobs that depend on the order of offsets, unless each ``send`` fits into one file.
+    Spark takes files in the order of their modification times, so ``send`` gives them times that rise with their
+    offsets. Files that came in some other way are checked for the same before they are read a few at a time.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
         if self.files_per_trigger:
+            self._require_offset_order()
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         return reader.parquet(self.path)
 
@@ -51,26 +53,40 @@ class FolderTopic:
         return self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
-        """Every task numbers its own rows, so offsets have gaps and nothing is shuffled."""
-        first = self._next_offset()
+        """Every task numbers its own rows, so offsets have gaps and nothing is shuffled. All files appear at once."""
+        first, last_time = self._end()
         offset = f"{first}L + monotonically_increasing_id()"
-        segment = messages.select(*named(msg_offset=offset, received_at="localtimestamp()"), "payload")
-        # Under Hadoop's default attempt number, the commit would also publish what a killed sender left unfinished.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = segment.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(f"{self.path}/{_SEGMENT}{first:019d}")
-
-    def _next_offset(self) -> int:
-        """Only the newest segment is read. It is empty if nothing was sent or its writer failed, and is used again."""
+        draft = fresh_path(self.path, "_sending")
+        try:
+            messages.select(*named(msg_offset=offset, received_at="localtimestamp()"), "payload").write.parquet(draft)
+            parts = files.matches(self.spark, f"{draft}/part-*")
+            for part in sorted(parts, key=lambda part: (int(part.path.rpartition("/")[2].split("-")[1]), part.path)):
+                last_time = max(last_time + 1, part.modified)
+                files.set_modified(self.spark, part.path, last_time)
+            if not move_own(self.spark, draft, f"{self.path}/{_SEGMENT}{first:019d}"):
+                raise RuntimeError(f"another job has sent to {self.path} at the same time")
+        finally:
+            remove_if_own(self.spark, draft)
+
+    def _end(self) -> tuple[int, int]:
+        """The next free offset and the time of the newest file. Only the newest segment is read."""
         names = files.entries(self.spark, self.path)
         if not names:
-            return 0
+            return 0, 0
         segments = [name for name in names if name.startswith(_SEGMENT)]
         newest = FolderTopic(self.spark, f"{self.path}/{segments[-1]}") if segments else self
-        last = newest.read().selectExpr("max(msg_offset)").first()[0]
-        if last is not None:
-            return last + 1
-        return int(segments[-1].removeprefix(_SEGMENT)) if segments else 0
+        # A segment without messages still uses up its first offset, so that the next one gets a name of its own.
+        unused = int(segments[-1].removeprefix(_SEGMENT)) if segments else -1
+        last = newest.read().selectExpr(f"coalesce(max(msg_offset), {unused}L)").first()[0]
+        return last + 1, max((entry.modified for entry in files.matches(self.spark, f"{newest.path}/*")), default=0)
+
+    def _require_offset_order(self) -> None:
+        """One row per file is collected, as Spark's own listing holds one."""
+        file_time = "unix_millis(_metadata.file_modification_time)"
+        by_file = self.read().groupBy("_metadata.file_path", *named(time=file_time))
+        spans = sorted(by_file.agg(*named(first="min(msg_offset)", last="max(msg_offset)")).drop("file_path").collect())
+        if any(earlier.time == later.time or earlier.last > later.first for earlier, later in pairwise(spans)):
+            raise ValueError(f"the file times in {self.path} do not follow the offsets, so it cannot be read in parts")
 
 
 @dataclass
@@ -120,9 +136,11 @@ def open_topic(spark: SparkSession, address: str, per_trigger: int | None = None
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Fold partition and offset into one unique position that keeps the order within each partition."""
+    too_many = f"raise_error('a topic may have at most {MAX_KAFKA_PARTITIONS} partitions')"
+    partition = f"IF(`partition` < {MAX_KAFKA_PARTITIONS}, `partition`, {too_many})"
     return records.select(
         *named(
-            msg_offset=f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition`",
+            msg_offset=f"`offset` * {MAX_KAFKA_PARTITIONS} + {partition}",
             received_at="CAST(`timestamp` AS TIMESTAMP_NTZ)",
             payload="try_validate_utf8(CAST(value AS STRING))",
         )

@@ -10,11 +10,14 @@ from pricetide.ingest.messages import message_text, read_messages, read_prices
 from pricetide.operators.joins import lookup, stacked
 from pricetide.operators.ordered import least, with_earlier
 from pricetide.sources.chat import DELIVERIES, ChatService
+from pricetide.sources.partitions import Partitioning
 from pricetide.sources.scratch import cached, materialize
-from pricetide.sources.tables import EpochTable
+from pricetide.sources.tables import EpochTable, KeyedTable
 from pricetide.streaming.job import StreamJob
 
 ALERT_THRESHOLD = 300_000
+# How many alerts a task posts before their outcome is recorded.
+ALERTS_PER_SENDER = 50
 # The notification that subscribers get, and what stands in it for a missing link and for a JSON null.
 ALERT_TEMPLATE = "🚨 DEAL HOT: %s\n🔖 Brand: %s\n💰 Giá: %sđ\n🔗 Link: %s\n⏰ Lúc: %s"
 NO_LINK = "No Link"
@@ -28,11 +31,14 @@ _PRICE = "msg_offset BIGINT, product_id STRING, scraped_at TIMESTAMP_NTZ, sale_p
 _IS_REAL_PRICE = "product_id != '' AND sale_price > 0"
 
 
-def hot_deals(read: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """Of messages that have been read, the named and timed prices below the threshold, as rows of ``HOT_DEALS``.
+def is_hot(threshold: int = ALERT_THRESHOLD) -> str:
+    """Whether a message that has been read is a named and timed price below the threshold."""
+    is_complete = "message.product_name IS NOT NULL AND message.scraped_at IS NOT NULL"
+    return f"route = 'data' AND sale_price < {threshold:d} AND {is_complete}"
 
-    A redelivered message alerts again.
-    """
+
+def hot_deals(read: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """The hot ones of messages that have been read, as rows of ``HOT_DEALS``. A redelivered message alerts again."""
 
     def shown(key: str) -> str:
         return f"coalesce({message_text(key)}, '{NULL_TEXT}')"
@@ -44,10 +50,8 @@ def hot_deals(read: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
         or_default("message.product_link", shown("product_link"), NO_LINK),
         shown("scraped_at"),
     )
-    is_complete = "message.product_name IS NOT NULL AND message.scraped_at IS NOT NULL"
-    hot = read.where(f"route = 'data' AND sale_price < {threshold:d} AND {is_complete}")
     text = f"format_string({quoted(ALERT_TEMPLATE)}, {', '.join(values)})"
-    return hot.selectExpr("msg_offset", "sale_price", f"{text} AS message")
+    return read.where(is_hot(threshold)).selectExpr("msg_offset", "sale_price", f"{text} AS message")
 
 
 class HotDealOutbox(StreamJob):
@@ -81,8 +85,23 @@ class AlertDelivery(StreamJob):
         return hot_deals(read_messages(messages), self.threshold)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        if not self.deliveries.has_epoch(epoch):
-            self.deliveries.write_epoch(self.chat.deliver(rows), epoch)
+        """Alerts go out in rounds, oldest first. Each round is recorded, so a failure repeats one round at most."""
+        if not self.chat.token:
+            if not self.deliveries.has_epoch(epoch):
+                self.deliveries.write_epoch(self.chat.deliver(self._unsent(rows, epoch)), epoch)
+            return
+        alerts = materialize(rows)
+        while not self.deliveries.has_epoch(epoch):
+            due = self._unsent(alerts, epoch).orderBy("msg_offset").limit(self.chat.senders * ALERTS_PER_SENDER)
+            last = due.selectExpr("max(msg_offset)").first()[0]
+            if last is None:
+                break
+            self.deliveries.append(self.chat.deliver(due), last_sent=[epoch, last])
+            self.deliveries.tidy()
+
+    def _unsent(self, alerts: DataFrame, epoch: int) -> DataFrame:
+        last_epoch, last = self.deliveries.version().marks.get("last_sent", [None, None])
+        return alerts.where(f"msg_offset > {last}L") if last_epoch == epoch else alerts
 
 
 class NewFloorAlerts(StreamJob):
@@ -91,7 +110,8 @@ class NewFloorAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.alerts = EpochTable(spark, f"{folder}/alerts", f"{_PRICE}, previous_floor INT")
-        self.floors = EpochTable(spark, f"{folder}/floors", "product_id STRING, month_key INT, sale_price INT")
+        floor, by_month = "product_id STRING, month_key INT, sale_price INT", Partitioning("in_month", "month_key")
+        self.floors = KeyedTable(spark, f"{folder}/floors", floor, ["product_id", "month_key"], by_month)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         month = f"{clock.month_key('scraped_at')} AS month_key"
@@ -100,15 +120,17 @@ class NewFloorAlerts(StreamJob):
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Only the first message at each price can set a floor. A stored floor has no offset, so it sorts first."""
-        keys = ["product_id", "month_key"]
+        if self.floors.has_epoch(epoch):
+            return
+        keys = self.floors.key
         first = named(msg_offset="min(msg_offset)", scraped_at="min_by(scraped_at, msg_offset)")
         candidates = materialize(rows.groupBy(*keys, "sale_price").agg(*first))
-        stored = self.floors.read_before(epoch).groupBy(keys).agg(*named(sale_price="min(sale_price)"))
+        stored = self.floors.read(self.floors.partitioning.touched_by(candidates))
         sequences = stacked(candidates, stored.join(candidates.select(keys).distinct(), keys, "left_semi"))
         walked = with_earlier(sequences, keys, ["msg_offset"], previous_floor=least("sale_price"))
         with cached(walked.where("msg_offset IS NOT NULL AND coalesce(sale_price < previous_floor, true)")) as lows:
             self.alerts.write_epoch(lows.where("previous_floor IS NOT NULL"), epoch)
-            self.floors.write_epoch(lows, epoch)
+            self.floors.upsert(lows.groupBy(keys).agg(*named(sale_price="min(sale_price)")), epoch=epoch)
 
 
 class HistoryAlerts(StreamJob):

@@ -1,24 +1,27 @@
 """The consumer: it lands prices in the raw table, raises alerts, marks batches done and quarantines the rest."""
 
 import logging
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.functions import clock, is_one_of, named
-from pricetide.ingest.batches import BatchControl, closed_batches
+from pricetide.functions import named
+from pricetide.ingest.batches import closed_batches
 from pricetide.ingest.messages import CAN_LAND, EVENT_KEYS, IS_MARKER, read_messages, rejected
 from pricetide.jobs import side_by_side
 from pricetide.operators.joins import stacked
+from pricetide.sources.landing import BatchControl, RawTable
 from pricetide.sources.scratch import cached
 from pricetide.sources.tables import BEFORE_STREAM, EpochTable
-from pricetide.streaming.alerts import ALERT_THRESHOLD, HOT_DEALS, SHOWN_KEYS, hot_deals
+from pricetide.streaming.alerts import ALERT_THRESHOLD, HOT_DEALS, SHOWN_KEYS, hot_deals, is_hot
 from pricetide.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_MONTH = clock.month_key("scraped_at")
+# Below this, monotonically_increasing_id counts the rows of a partition.
+_ROWS_PER_SOURCE = 2**33
 
 
 class Consumer(StreamJob):
@@ -27,7 +30,7 @@ class Consumer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, alert_threshold: int = ALERT_THRESHOLD):
         super().__init__(spark, folder)
         self.alert_threshold = alert_threshold
-        self.raw = EpochTable(spark, f"{folder}/raw_price_events.parquet", f"{schemas.RAW_EVENTS}, msg_offset BIGINT")
+        self.raw = RawTable(spark, f"{folder}/raw_price_events.parquet", f"{schemas.RAW_EVENTS}, msg_offset BIGINT")
         self.control = BatchControl(spark, f"{folder}/batch_control.parquet")
         self.alerts = EpochTable(spark, f"{folder}/alerts", HOT_DEALS)
         self.quarantine = EpochTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
@@ -36,9 +39,11 @@ class Consumer(StreamJob):
         """Before the first run, take over copies of the tables of an earlier installation."""
         if self.has_started():
             raise RuntimeError(f"the job in {self.folder} has already run")
+        next_id = raw.selectExpr("coalesce(max(id), 0) + 1").first()[0]
+        history = raw.selectExpr("*", "BIGINT(NULL) AS msg_offset")
         side_by_side(
             self.spark,
-            lambda: self.raw.write_epoch(raw.selectExpr("*", "BIGINT(NULL) AS msg_offset"), BEFORE_STREAM),
+            lambda: self.raw.write_epoch(history, BEFORE_STREAM, next_id=next_id),
             lambda: self.control.replace(control),
         )
 
@@ -47,40 +52,43 @@ class Consumer(StreamJob):
         return read_messages(messages).selectExpr(*messages.columns, "route", "reason", *EVENT_KEYS, shown)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        with cached(rows) as read:
-            tally = read.selectExpr(
-                f"count_if({CAN_LAND}) AS prices",
-                "count(message) AS alerts",
-                f"count_if({IS_MARKER}) AS markers",
-                "count(reason) AS quarantined",
-                "coalesce(min(msg_offset), 0) AS first_offset",
-            ).first()
+        # A micro-batch is a fixed list of files or offset ranges, so a partition that is read again numbers alike.
+        places = named(source="spark_partition_id()", place=f"monotonically_increasing_id() % {_ROWS_PER_SOURCE}")
+        with cached(rows.select("*", *places)) as read:
+            counts = {
+                "messages": "count(*)",
+                "prices": f"count_if({CAN_LAND})",
+                "alerts": f"count_if({is_hot(self.alert_threshold)})",
+                "markers": f"count_if({IS_MARKER})",
+                "quarantined": "count(reason)",
+            }
+            sources = sorted(read.groupBy("source").agg(*named(**counts)).collect())
+            tally = {name: sum(source[name] for source in sources) for name in counts}
+            sizes = {source["source"]: source["messages"] for source in sources}
             admitted = self.admit(read, epoch)
             side_by_side(
                 self.spark,
-                lambda: self._land(admitted.where(CAN_LAND), epoch, tally["first_offset"]),
+                lambda: self._land(admitted.where(CAN_LAND), epoch, sizes),
                 lambda: self.alerts.write_epoch(hot_deals(admitted, self.alert_threshold), epoch),
                 lambda: self.quarantine.write_epoch(rejected(read), epoch),
             )
-            if tally["markers"]:
+            if tally["markers"] or not self.control.exists():
                 self.control.upsert(closed_batches(read).withColumn("completed_at", F.localtimestamp()))
-        log.info("micro-batch %d: %s", epoch, tally.asDict())
+        log.info("micro-batch %d: %s", epoch, tally)
 
     def admit(self, read: DataFrame, epoch: int) -> DataFrame:
         """The messages of a micro-batch that may land and alert."""
         return read
 
-    def _land(self, prices: DataFrame, epoch: int, first_offset: int) -> None:
-        """Ids continue after the greatest stored one and follow the offsets, so a repeat gives the same ids."""
-        new_id = f"msg_offset - {first_offset}L + {self._last_id(epoch) + 1}L AS id"
+    def _land(self, prices: DataFrame, epoch: int, messages: dict[int, int]) -> None:
+        """Every message uses up one id. Rows that landed on an earlier try stay as they are; they may be in use."""
+        if self.raw.has_epoch(epoch):
+            return
+        *firsts, next_id = accumulate(messages.values(), initial=self.raw.version().marks.get("next_id", 1))
+        first_ids = ", ".join(f"{source}, {first}L" for source, first in zip(messages, firsts)) or "0, 0L"
+        new_id = f"map({first_ids})[source] + place AS id"
         landed = prices.selectExpr("*", new_id, "payload AS raw_data", "localtimestamp() AS consumed_at")
-        self.raw.write_epoch(landed, epoch)
-
-    def _last_id(self, epoch: int) -> int:
-        for earlier in reversed(range(BEFORE_STREAM, epoch)):
-            if self.raw.has_epoch(earlier):
-                return self.raw.read_epoch(earlier).selectExpr("max(id)").first()[0]
-        return 0
+        self.raw.write_epoch(landed, epoch, next_id=next_id)
 
 
 class CatchUpConsumer(Consumer):
@@ -92,8 +100,7 @@ class CatchUpConsumer(Consumer):
 
     def admit(self, read: DataFrame, epoch: int) -> DataFrame:
         prices = read.where(CAN_LAND)
-        months = prices.selectExpr(f"collect_set({_MONTH})").first()[0]
-        stored = self.raw.read_before(epoch).where(is_one_of(_MONTH, months))
+        stored = self.raw.scraped_alongside(prices, before_epoch=epoch)
         copies = stacked(prices.selectExpr(*EVENT_KEYS, "msg_offset"), stored.selectExpr(*EVENT_KEYS))
         events = copies.groupBy(*EVENT_KEYS).agg(*named(stored="count_if(msg_offset IS NULL)", first="min(msg_offset)"))
         new = events.where("stored = 0").selectExpr("first AS msg_offset")

@@ -1,12 +1,14 @@
 """Jobs that pass prices on to later steps: each event only once, or only when its batch is finished."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.functions import named
 from pricetide.ingest.messages import EVENT_KEYS, IS_MARKER, IS_PRICE, read_messages, read_prices
 from pricetide.operators.joins import lookup
+from pricetide.sources.partitions import by_batch
 from pricetide.sources.scratch import cached, materialize
-from pricetide.sources.tables import EpochTable
+from pricetide.sources.tables import EpochTable, Table
 from pricetide.streaming.job import StreamJob
 
 
@@ -41,15 +43,16 @@ class FirstDeliveries(StreamJob):
 class BatchRelease(StreamJob):
     """Appends a price to ``output`` once a marker of its batch has arrived too, before it or after.
 
-    Waiting prices lie in a table and not in the state of their batch, which one task would have to hold. Only those
-    whose batch is still open at the end of their micro-batch are put there.
+    Waiting prices lie in a table and not in the state of their batch, which one task would have to hold. They leave
+    it when they are released.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         price = "msg_offset BIGINT, batch_id STRING, product_id STRING, sale_price INT, scraped_at TIMESTAMP_NTZ"
-        self.held = EpochTable(spark, f"{folder}/held", price)
-        self.markers = EpochTable(spark, f"{folder}/markers", "batch_id STRING, marker_offset BIGINT")
+        self.periods = by_batch(spark)
+        self.held = Table(spark, f"{folder}/held", price, [self.periods])
+        self.markers = EpochTable(spark, f"{folder}/markers", "batch_id STRING, marker_offset BIGINT", [self.periods])
         self.output = EpochTable(spark, f"{folder}/output", f"{price}, marker_offset BIGINT, after_marker BOOLEAN")
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -57,14 +60,19 @@ class BatchRelease(StreamJob):
         return relevant.selectExpr(*self.held.columns, "route = 'eof' AS is_marker")
 
     def write(self, rows: DataFrame, epoch: int) -> None:
+        """``held`` is written last, so a micro-batch that has changed it is complete."""
+        if self.held.has_epoch(epoch):
+            return
         arrived = materialize(rows)
+        is_touched = self.periods.touched_by(arrived)
+        first, last = (F.lit(bound) for bound in arrived.selectExpr("min(batch_id)", "max(batch_id)").first())
+        earlier = self.markers.read_before(epoch, is_touched).where(F.col("batch_id").between(first, last))
         markers = arrived.where("is_marker").groupBy("batch_id").agg(*named(marker_offset="min(msg_offset)"))
-        self.markers.write_epoch(markers.join(self.markers.read_before(epoch), "batch_id", "left_anti"), epoch)
+        self.markers.write_epoch(markers.join(earlier, "batch_id", "left_anti"), epoch)
 
-        newly_closed = self.markers.read_epoch(epoch)
-        waited = lookup(self.held.read_before(epoch), newly_closed, ["batch_id"], spread_by="msg_offset", how="inner")
-        prices = arrived.where("NOT is_marker").drop("is_marker")
-        with cached(lookup(prices, self.markers.read(), ["batch_id"], spread_by="msg_offset")) as checked:
-            released = checked.where("marker_offset IS NOT NULL").unionByName(waited)
+        prices = arrived.where("NOT is_marker").drop("is_marker").union(self.held.read(is_touched))
+        closed = earlier.union(self.markers.read_epoch(epoch))
+        with cached(lookup(prices, closed, ["batch_id"], spread_by="msg_offset")) as checked:
+            released = checked.where("marker_offset IS NOT NULL")
             self.output.write_epoch(released.selectExpr("*", "msg_offset > marker_offset AS after_marker"), epoch)
-            self.held.write_epoch(checked.where("marker_offset IS NULL"), epoch)
+            self.held.replace_partitions(is_touched, checked.where("marker_offset IS NULL"), epoch=epoch)

@@ -36,15 +36,24 @@ def price_snapshots(staged: DataFrame, id_prefix: str = "", carry: Sequence[str]
     )
 
 
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """Of all corrections that make the same fact, the one saved last, as a raw row."""
+    newest = "row_number() OVER (PARTITION BY id, scraped_at ORDER BY corrected_at DESC, correction_id DESC)"
+    ranked = corrections.selectExpr("* EXCEPT (correction_id, corrected_at)", f"{newest} AS _age")
+    return ranked.where("_age = 1").drop("_age")
+
+
 def monthly_floors(snapshots: DataFrame) -> DataFrame:
-    """``month_floor``, the lowest price, per ``PRODUCT_MONTH``. Missing products and times form groups too."""
-    return snapshots.groupBy("product_key", *named(month_key=MONTH_KEY)).agg(*named(month_floor="min(sale_price)"))
+    """``month_floor``, the lowest price, and ``month_facts`` per ``PRODUCT_MONTH``. Nulls form groups too."""
+    months = snapshots.groupBy("product_key", *named(month_key=MONTH_KEY))
+    return months.agg(*named(month_floor="min(sale_price)", month_facts="count(*)"))
 
 
-def with_product_month(snapshots: DataFrame, table: DataFrame) -> DataFrame:
-    """Give each snapshot the columns of a table that is keyed by ``PRODUCT_MONTH``."""
+def with_product_month(snapshots: DataFrame, floors: DataFrame) -> DataFrame:
+    """Give each snapshot the columns of ``monthly_floors``, or of a table that was made from them."""
     keyed = snapshots.selectExpr("*", f"{MONTH_KEY} AS month_key")
-    return lookup(keyed, measured(table), PRODUCT_MONTH, spread_by="event_id", nulls_match=True).drop("month_key")
+    joined = lookup(keyed, measured(floors), PRODUCT_MONTH, "event_id", nulls_match=True, counts="month_facts")
+    return joined.drop("month_key", "month_facts")
 
 
 def flag_lowest(snapshots: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ def flag_lowest(snapshots: DataFrame) -> DataFrame:
     return floored.selectExpr("* EXCEPT (month_floor)", f"{IS_AT_FLOOR} AS is_lowest_in_month")
 
 
-def above_high_water(snapshots: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The snapshots that are newer than every loaded one; none if nothing with a time has been loaded."""
+def is_above_high_water(loaded: DataFrame) -> str:
+    """Whether a snapshot is newer than every loaded one; never if nothing with a time has been loaded."""
     mark = loaded.selectExpr("STRING(max(scraped_at))").first()[0]
-    return snapshots.where(f"scraped_at > TIMESTAMP_NTZ '{mark}'" if mark else "false")
+    return f"scraped_at > TIMESTAMP_NTZ '{mark}'" if mark else "false"

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named
-from pricetide.operators.joins import join_on, measured, will_be_broadcast
+from pricetide.operators.joins import sieve
 from pricetide.operators.ordered import previous, total, with_earlier
 from pricetide.sources.partitions import by_hash
+from pricetide.sources.scratch import materialize
 from pricetide.sources.tables import KeyedTable
 from pricetide.warehouse.staging import with_details
 
@@ -13,6 +14,17 @@ ATTRIBUTES = ("product_name", "brand", "unit", "product_link")
 VARIANTS = "product_key STRING, product_name STRING, brand STRING, unit STRING, product_link STRING"
 CURRENT_PRODUCTS = f"{VARIANTS}, source_id BIGINT, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ"
 
+_BY_RECENCY = (
+    "* EXCEPT (first_seen_at)",
+    "min(first_seen_at) OVER (PARTITION BY product_key) AS first_seen_at",
+    "row_number() OVER (PARTITION BY product_key ORDER BY last_seen_at DESC, source_id DESC) AS _age",
+)
+# The catalog's view of ``CurrentProducts``.
+CURRENT_PRODUCTS_VIEW = f"""
+    SELECT product_key, {", ".join(ATTRIBUTES)}, source_id, first_seen_at, last_seen_at
+    FROM (SELECT {", ".join(_BY_RECENCY)} FROM {{stored}}) WHERE _age = 1
+"""
+
 
 def product_variants(staged: DataFrame) -> DataFrame:
     """Every combination of id and attributes ever seen. A product that changed has several rows."""
@@ -20,28 +32,12 @@ def product_variants(staged: DataFrame) -> DataFrame:
 
 
 def current_products(staged: DataFrame) -> DataFrame:
-    """One row per product, from its latest scrape. Only that one event's JSON is parsed."""
-    events = staged.where("product_id IS NOT NULL")
-    # Spark sorts a task's rows to aggregate texts. If it takes no shuffle, the older events are dropped before that.
-    seen = named(first_seen_at="min(scraped_at)", scraped_at="max(scraped_at)")
-    last_scrapes = measured(events.groupBy("product_id").agg(*seen))
-    if will_be_broadcast(last_scrapes):
-        events = join_on(events, last_scrapes, ["product_id", "scraped_at"], "inner", nulls_match=True)
-    else:
-        events = events.selectExpr("*", "scraped_at AS first_seen_at")
-
-    recency = "struct(scraped_at, event_id)"
-    latest = events.groupBy("product_id").agg(
-        *named(
-            product_name=f"max_by(product_name, {recency})",
-            raw_data=f"max_by(raw_data, {recency})",
-            source_id=f"max_by(event_id, {recency})",
-            first_seen_at="min(first_seen_at)",
-            last_seen_at="max(scraped_at)",
-        )
-    )
-    return with_details(latest).selectExpr(
-        "product_id AS product_key", *ATTRIBUTES, "source_id", "first_seen_at", "last_seen_at"
+    """One row per product, from its latest scrape. That event is found by narrow columns, and only it is parsed."""
+    seen = named(event_id="max_by(event_id, struct(scraped_at, event_id))", first_seen_at="min(scraped_at)")
+    winners = materialize(staged.where("product_id IS NOT NULL").groupBy("product_id").agg(*seen).drop("product_id"))
+    events = staged.select("event_id", "product_id", "product_name", "raw_data", "scraped_at")
+    return with_details(sieve(events, winners, "event_id").join(winners, "event_id")).selectExpr(
+        "product_id AS product_key", *ATTRIBUTES, "event_id AS source_id", "first_seen_at", "scraped_at AS last_seen_at"
     )
 
 
@@ -53,7 +49,10 @@ class CurrentProducts(KeyedTable):
 
     def absorb(self, staged: DataFrame) -> None:
         """Upsert the products of these events. The later scrape wins, so late or repeated events roll nothing back."""
-        self.merge(current_products(staged), _later_scrape_wins)
+        self.upsert(current_products(staged))
+
+    def _settled(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(*_BY_RECENCY).where("_age = 1").select(stored.columns)
 
 
 def product_history(staged: DataFrame) -> DataFrame:
@@ -88,10 +87,3 @@ def product_history(staged: DataFrame) -> DataFrame:
         )
     )
     return versions.selectExpr("product_key", "version", "shown.*", "valid_from", "valid_to", "events")
-
-
-def _later_scrape_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = stored.unionByName(incoming).groupBy("product_key")
-    latest = f"max(struct(last_seen_at, source_id, {', '.join(ATTRIBUTES)}))"
-    merged = both.agg(*named(latest=latest, first_seen_at="min(first_seen_at)"))
-    return merged.selectExpr("product_key", "first_seen_at", "latest.*")

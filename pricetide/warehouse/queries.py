@@ -8,7 +8,7 @@ from pricetide.sources.scratch import materialize, scratch_path
 from pricetide.sources.tables import Table
 from pricetide.warehouse import products, reports
 from pricetide.warehouse.fact_table import FactTable
-from pricetide.warehouse.facts import price_snapshots
+from pricetide.warehouse.facts import latest_corrections, price_snapshots
 from pricetide.warehouse.staging import STAGED_COLUMNS, stage
 from pricetide.warehouse.star import LiveStar
 
@@ -58,6 +58,18 @@ def fact_merge_late_rows(
     )
 
 
+def fact_merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the corrected raw rows into stored facts, and show each fact beside its earlier price and flag."""
+    archive = Archive(spark, folder)
+    table = FactTable(spark, scratch_path(spark, "facts"))
+    table.replace(price_snapshots(stage(archive.raw_events)))
+    before = table.read().selectExpr("fact_id", "sale_price AS old_price", "is_lowest_in_month AS was_lowest")
+    before = materialize(before)
+    table.upsert(price_snapshots(stage(latest_corrections(archive.corrections))))
+    shown = ("fact_id", "product_key", "sale_price", "unit_price", "scraped_at", "is_lowest_in_month")
+    return table.read().select(*shown).join(before, "fact_id", "left")
+
+
 def fact_append_new_column(spark: SparkSession, folder: str, second_load: Moment = SECOND_LOAD) -> DataFrame:
     """Load facts with a brand, then facts with a batch id instead, and read both as one table."""
     archive = Archive(spark, folder)

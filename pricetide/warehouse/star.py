@@ -4,11 +4,11 @@ from datetime import date
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.warehouse.calendar import FIRST_DAY, LAST_DAY, date_dimension, minute_dimension
-from pricetide.warehouse.facts import flag_lowest, price_snapshots
+from pricetide.warehouse.facts import MONTH_KEY, flag_lowest, price_snapshots
 from pricetide.warehouse.products import current_products, product_variants
 from pricetide.warehouse.staging import stage
 
@@ -26,15 +26,22 @@ class Star(Protocol):
     dates: DataFrame
     minutes: DataFrame
 
+    def in_months(self, condition: Column) -> "Star":
+        """The same star with only the facts whose ``month_key`` meets the condition. Their flags are unchanged."""
+
 
 class LiveStar:
     """A star that stores nothing: each query computes the parts that it uses."""
 
     def __init__(self, raw: DataFrame, legacy: bool = False, first_day: date = FIRST_DAY, last_day: date = LAST_DAY):
         self.legacy = legacy
-        self._staged = stage(raw)
+        self._raw = raw
         self._days = first_day, last_day
 
+    @cached_property
+    def _staged(self) -> DataFrame:
+        return stage(self._raw)
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return price_snapshots(self._staged)
@@ -55,6 +62,12 @@ class LiveStar:
     def minutes(self) -> DataFrame:
         return minute_dimension(self._staged.sparkSession)
 
+    def in_months(self, condition: Column) -> "LiveStar":
+        narrowed = LiveStar(self._raw, self.legacy, *self._days)
+        with_month = self.snapshots.selectExpr("*", f"{MONTH_KEY} AS month_key")
+        narrowed.snapshots = with_month.where(condition).drop("month_key")
+        return narrowed
+
 
 def with_dates(facts: DataFrame, star: Star) -> DataFrame:
     """Add the date attributes; they are null for days outside the dimension."""

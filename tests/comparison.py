@@ -7,14 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_price_events", "batch_control", "scrape_runs", "price_messages", "search_responses", "marketplaces")
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -47,6 +47,8 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         "search_responses": [_response(chance, number) for number in range(120)] * 2,
         "marketplaces": [],
     }
+    corrected = chance.choices(additions["raw_price_events"], k=150)
+    additions["raw_price_corrections"] = [_correction(chance, *numbered) for numbered in enumerate(corrected)]
     for name, rows in additions.items():
         table = pq.read_table(source / f"{name}.parquet")
         added = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
@@ -65,6 +67,12 @@ def _time(chance: random.Random) -> datetime:
     return datetime.fromisoformat(chance.choice(TIMES))
 
 
+def _correction(chance: random.Random, number: int, original: tuple) -> tuple:
+    """Another version of a raw row, mostly with the same scrape time, saved in the same second as many others."""
+    *edited, scraped_at, consumed_at = _raw_event(chance, original[0])
+    return number, _time(chance), *edited, chance.choice([original[-2]] * 3 + [scraped_at]), consumed_at
+
+
 def _raw_event(chance: random.Random, number: int) -> tuple:
     pick = chance.choice
     further = pick([{}] * 8 + [{"a.b": [1]}, {"Brand": {"brand": "inner", "pack_quantity": 5}}, {"": False}])

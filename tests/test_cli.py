@@ -5,6 +5,7 @@ import pytest
 
 from pricetide.cli import main, named_queries
 from pricetide.sources.archive import Archive
+from pricetide.streaming.consumer import Consumer
 from tests.frames import rows_of
 
 
@@ -58,7 +59,36 @@ def test_catching_up_on_a_replay_of_the_history_adds_nothing(spark, run, tmp_pat
         assert run("stream catch-up --topic {tmp}/topic --folder {tmp}/landed --history {data}") == 0
     landed, history = Archive(spark, f"{tmp_path}/landed"), Archive(spark, small_data)
     assert rows_of(landed.raw_events, "id") == rows_of(history.raw_events, "id")
-    assert not list((tmp_path / "landed" / "alerts").glob("epoch=*"))
+    assert Consumer(spark, f"{tmp_path}/landed").alerts.read().isEmpty()
+
+
+def test_the_calendar_can_be_extended_and_stays_so(spark, run, tmp_path):
+    assert run("build --data {data} {warehouse} --select dim_date --last-day 2030-12-31") == 0
+    assert run("build --data {data} {warehouse} --select dim_date --full-refresh") == 0
+    assert rows_of(spark.table(f"{tmp_path.name}.dim_date"), "min(year)", "max(year)") == [(2024, 2030)]
+
+
+def test_corrections_reach_the_catalog_and_what_they_replace_is_listed(spark, run, tmp_path, capsys):
+    assert run("build --data {data} {warehouse} --full-refresh") == 0
+    before = rows_of(spark.table(f"{tmp_path.name}.fact_price_snapshots"))
+    assert run("correct --data {data} {warehouse}") == 0
+    after = rows_of(spark.table(f"{tmp_path.name}.fact_price_snapshots"))
+    assert after != before
+
+    assert run("leftovers {tmp}/warehouse") == 0
+    listed = capsys.readouterr().out.split()
+    in_use = spark.table(f"{tmp_path.name}.fact_price_snapshots").inputFiles()
+    assert listed and not any(f"{folder}/" in file for folder in listed for file in in_use)
+
+
+def test_the_raw_table_of_a_consumer_can_be_compacted(spark, run, tmp_path, small_data):
+    raw, history = Archive(spark, f"{tmp_path}/landed").raw_table, Archive(spark, small_data).raw_before("2026-02-04")
+    for half in (0, 1):
+        raw.append(history.where(f"id % 2 = {half}"))
+    assert run("compact --data {tmp}/landed") == 0
+    assert len(raw.read().inputFiles()) == len(set(rows_of(history, "DATE(consumed_at)")))
+    assert rows_of(raw.read()) == rows_of(history)
+    assert run("compact --data {data}") == 2
 
 
 def test_alerts_against_history_need_a_history(run):

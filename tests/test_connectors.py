@@ -1,20 +1,24 @@
 """The chat, the broker and the database, as far as they can be tried without a network."""
 
-import io
 import json
-import urllib.error
 import uuid
+from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from pricetide import schemas
 from pricetide.plans.exchange import CONTROL_TABLE, RAW_TABLE, refresh_database
 from pricetide.sources.archive import Archive
 from pricetide.sources.chat import ChatService
 from pricetide.sources.database import Database
-from pricetide.sources.topics import from_kafka_records, open_topic, to_kafka_records
+from pricetide.sources.scratch import scratch_path
+from pricetide.sources.topics import MAX_KAFKA_PARTITIONS, from_kafka_records, open_topic, to_kafka_records
 from pricetide.specification import specification_of
+from pricetide.streaming.alerts import AlertDelivery
 from pricetide.streaming.queries import alert_delivery, hot_deal_alert_texts
 from pricetide.warehouse.facts import FACTS
 from pricetide.warehouse.stored import FACT, Warehouse
@@ -42,14 +46,52 @@ def test_without_a_token_every_alert_is_skipped(spark, small_data, alerts):
     assert found == sorted(((offset, text, "skipped", None) for offset, text in alerts.items()), key=repr)
 
 
-def test_every_alert_is_posted_once_and_failures_stop_nothing(spark, small_data, alerts, tmp_path):
-    def open_url(request, timeout):
-        (tmp_path / uuid.uuid4().hex).write_text(json.dumps([request.full_url, json.loads(request.data)]))
-        if b"Zuvabi" in request.data:
-            raise urllib.error.HTTPError(request.full_url, 503, request.full_url, None, None)
-        return io.BytesIO()
+def made_up_service(log: Path, status_of: Callable[[str, int], int]) -> Callable:
+    """Connections that note each request in a file, and answer by its text and by how often they have had it."""
+
+    class Connection:
+        def __init__(self, host: str, timeout: float):
+            self.host, self.name, self.texts = host, uuid.uuid4().hex, []
+
+        def request(self, method: str, target: str, body: bytes, headers: dict) -> None:
+            self.texts.append(json.loads(body)["text"])
+            entry = json.dumps([f"https://{self.host}{target}", json.loads(body)])
+            (log / f"{self.name}-{len(self.texts)}").write_text(entry)
+
+        def getresponse(self) -> SimpleNamespace:
+            status = status_of(self.texts[-1], self.texts.count(self.texts[-1]))
+            return SimpleNamespace(status=status, read=bytes, getheader=lambda name, default: default)
+
+        def close(self) -> None:
+            pass
+
+    return Connection
+
 
-    deliveries = alert_delivery(spark, small_data, ChatService(**CHAT, open_url=open_url))
+def test_a_busy_service_is_asked_again_over_the_same_connections(spark, tmp_path):
+    service = made_up_service(tmp_path, lambda text, attempt: 429 if attempt < 3 or text == "never" else 200)
+    chat = ChatService(**CHAT, senders=1, pauses_seconds=(0, 0, 0), connect=service)
+    outcomes = chat.deliver(frame(spark, "msg_offset BIGINT, message STRING", [(1, "at last"), (2, "never")]))
+    assert rows_of(outcomes, "status", "error") == [("failed", "HTTPError 429"), ("sent", None)]
+    connections = [file.name.partition("-")[0] for file in tmp_path.iterdir()]
+    assert (len(connections), len(set(connections))) == (3 + 4, 1)
+
+
+def test_a_restart_posts_no_round_again_that_was_recorded(spark, small_data, alerts, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricetide.streaming.alerts.ALERTS_PER_SENDER", len(alerts) // 3 + 1)
+    chat = ChatService(**CHAT, senders=1, connect=made_up_service(tmp_path, lambda text, attempt: 200))
+    job, topic = AlertDelivery(spark, scratch_path(spark, "deliveries"), chat), Archive(spark, small_data).topic
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.deliveries, "tidy", lambda: 1 / 0)
+        job.run(topic)
+    assert 0 < job.deliveries.read().count() < len(alerts)
+    job.run(topic)
+    assert len(list(tmp_path.iterdir())) == job.deliveries.read().count() == len(alerts)
+
+
+def test_every_alert_is_posted_once_and_failures_stop_nothing(spark, small_data, alerts, tmp_path):
+    service = made_up_service(tmp_path, lambda text, attempt: 503 if "Zuvabi" in text else 200)
+    deliveries = alert_delivery(spark, small_data, ChatService(**CHAT, pauses_seconds=(), connect=service))
     outcomes = {row.msg_offset: (row.status, row.error) for row in deliveries.collect()}
     failed, sent = ("failed", "HTTPError 503"), ("sent", None)
     assert outcomes == {offset: failed if "Zuvabi" in text else sent for offset, text in alerts.items()}
@@ -89,6 +131,12 @@ def test_kafka_records_keep_their_text_and_get_unique_ordered_offsets(spark):
     assert [row.payload for row in in_order.collect()] == ["Tã 🚨", "{}", None]
 
 
+def test_a_kafka_partition_whose_offsets_would_collide_is_refused(spark):
+    record = frame(spark, "value BINARY, partition INT, offset BIGINT", [(b"{}", MAX_KAFKA_PARTITIONS, 0)])
+    with pytest.raises(PySparkException, match="at most"):
+        from_kafka_records(record.selectExpr("*", "now() AS timestamp")).collect()
+
+
 def test_a_table_is_read_in_ranges_that_miss_nothing(spark, database):
     schema = "id BIGINT, seen_at TIMESTAMP_NTZ"
     rows = frame(

@@ -4,11 +4,12 @@ from datetime import datetime
 import pytest
 
 from pricetide import schemas
-from pricetide.ingest.batches import BatchControl, batch_rows, through_gate, wait_for_batch
+from pricetide.ingest.batches import batch_rows, through_gate, wait_for_batch
 from pricetide.ingest.messages import read_messages
 from pricetide.ingest.producer import publish, replay
 from pricetide.ingest.search import Layout, SearchResults, normalize_results, read_items
 from pricetide.sources.archive import Archive
+from pricetide.sources.landing import BatchControl
 from pricetide.sources.topics import FolderTopic
 from pricetide.warehouse.staging import stage
 from tests.frames import frame, raw_event, raw_frame, rows_of

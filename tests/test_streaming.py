@@ -1,12 +1,12 @@
 """No streaming job's result depends on how the stream is cut, or on a stop between writing and recording progress."""
 
-import os
+import logging
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricetide import schemas
 from pricetide.sources.archive import Archive
 from pricetide.sources.topics import FolderTopic, open_topic
 from pricetide.specification import specification_of
@@ -18,14 +18,24 @@ from tests.frames import frame, rows_of
 from tests.odd_rows import as_json
 
 
+@pytest.fixture(scope="module")
+def resent_data(spark, odd_data, tmp_path_factory) -> str:
+    """The odd tables, with all messages sent to a new topic at once, as three files."""
+    folder = tmp_path_factory.mktemp("resent")
+    for table in Path(odd_data).glob("*.parquet"):
+        if table.stem != "price_messages":
+            (folder / table.name).symlink_to(table)
+    topic = FolderTopic(spark, str(folder / "topic"))
+    topic.send(Archive(spark, odd_data).messages.repartitionByRange(3, "msg_offset").sortWithinPartitions("msg_offset"))
+    assert len(topic.read().inputFiles()) == 3
+    topic.read().write.parquet(str(folder / "price_messages.parquet"))
+    return str(folder)
+
+
 @pytest.fixture
-def rough_runs(spark, odd_data, tmp_path, monkeypatch):
+def rough_runs(spark, resent_data, monkeypatch):
     """Every job gets its messages in three parts, dies after writing the second, and is then started twice more."""
-    messages = pq.read_table(Path(odd_data, "price_messages.parquet")).sort_by("msg_offset")
-    topic, run = FolderTopic(spark, str(tmp_path), files_per_trigger=1), StreamJob.run
-    for number, (start, length) in enumerate([(0, 60), (60, 200), (260, None)], start=1):
-        pq.write_table(messages.slice(start, length), tmp_path / f"{number}.parquet")
-        os.utime(tmp_path / f"{number}.parquet", (number, number))
+    topic, run = FolderTopic(spark, f"{resent_data}/topic", files_per_trigger=1), StreamJob.run
 
     def run_roughly(job: StreamJob, _whole_topic) -> None:
         write = job.write
@@ -60,8 +70,24 @@ def rough_runs(spark, odd_data, tmp_path, monkeypatch):
         queries.stream_monthly_deals,
     ],
 )
-def test_cuts_and_restarts_change_nothing(spark, odd_data, rough_runs, query):
-    assert_same_table(query(spark, odd_data), run_sql(odd_data, specification_of(query)))
+def test_cuts_and_restarts_change_nothing(spark, resent_data, rough_runs, query):
+    assert_same_table(query(spark, resent_data), run_sql(resent_data, specification_of(query)))
+
+
+def test_files_that_were_not_written_in_offset_order_are_not_read_in_parts(spark, tmp_path):
+    for name, offset in (("first", 2), ("second", 1)):
+        frame(spark, schemas.MESSAGES, [(offset, None, "{}")]).write.parquet(str(tmp_path / name))
+    with pytest.raises(ValueError, match="do not follow the offsets"):
+        FolderTopic(spark, str(tmp_path), files_per_trigger=1).stream()
+
+
+def test_the_consumer_numbers_rows_densely_and_logs_the_alerts_that_it_wrote(spark, resent_data, tmp_path, caplog):
+    topic, consumer = FolderTopic(spark, f"{resent_data}/topic"), Consumer(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "pricetide"):
+        consumer.run(topic)
+    ids = [id for (id,) in rows_of(consumer.raw.read(), "id")]
+    assert len(set(ids)) == len(ids) <= max(ids) <= topic.read().count()
+    assert f"'alerts': {consumer.alerts.read().count()}," in caplog.text
 
 
 def test_catching_up_gives_new_ids_and_keeps_whole_messages(spark, odd_data, tmp_path):

@@ -1,5 +1,5 @@
-import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,11 +8,14 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from pricetide.jobs import side_by_side, with_retries
 from pricetide.sources.partitions import PARTITION_PERIOD, Partitioning, by_batch, by_time
-from pricetide.sources.scratch import materialize, scratch_path, step_scratch
-from pricetide.sources.tables import EpochTable, KeyedTable, Table
+from pricetide.sources.scratch import RETENTION_SECONDS, materialize, scratch_path, step_scratch
+from pricetide.sources.tables import ConflictingChange, EpochTable, KeyedTable, Table
+from pricetide.sources.versions import unused_folders
+from tests.faults import killed_before_publishing
 from tests.frames import evaluated, frame, rows_of
 
 PAIRS = "key INT, value STRING"
+BY_TENS = Partitioning("part", "key DIV 10")
 
 
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
@@ -28,29 +31,97 @@ def test_a_repeated_epoch_replaces_its_own_rows(spark, tmp_path):
     assert rows_of(table.read_before(1)) == [(1, "a")]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_rewrites_no_stored_row(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("part", "coalesce(key DIV 10, 0)"))
     table.upsert(frame(spark, PAIRS, [(1, "old"), (2, "old"), (None, "old"), (11, "old")]))
-    untouched = set((tmp_path / "part=1").iterdir())
+    untouched = set(table.read().inputFiles())
     table.upsert(frame(spark, PAIRS, [(2, "new"), (None, "new"), (21, "new")]))
-    assert set(rows_of(table.read())) == {(1, "old"), (2, "new"), (None, "new"), (11, "old"), (21, "new")}
-    assert set((tmp_path / "part=1").iterdir()) == untouched
+    expected = sorted([(1, "old"), (2, "new"), (None, "new"), (11, "old"), (21, "new")], key=repr)
+    assert rows_of(table.read()) == expected
+    assert untouched < set(table.read().inputFiles())
+    table.compact()
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (expected, 3)
 
 
-def test_an_upsert_that_dies_while_swapping_loses_no_stored_row(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Partitioning("part", "key DIV 10"))
+def test_an_upsert_that_dies_before_it_takes_effect_loses_no_stored_row(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], BY_TENS)
     table.upsert(frame(spark, PAIRS, [(1, "old"), (2, "old")]))
     change = frame(spark, PAIRS, [(2, "new")])
-
-    def die_with_the_old_partition_gone(pending):
-        shutil.rmtree(tmp_path / "part=0")
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_swap_in", die_with_the_old_partition_gone)
+    with killed_before_publishing(monkeypatch):
         table.upsert(change)
+    assert rows_of(table.read()) == [(1, "old"), (2, "old")]
     table.upsert(change)
     assert rows_of(table.read()) == [(1, "old"), (2, "new")]
+    assert len(unused_folders(spark, table.path)) == 1
+
+
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.replace(frame(spark, PAIRS, [(1, "old")]))
+    with pytest.raises(PySparkException):
+        table.replace(table.read().selectExpr("key", "STRING(raise_error(value)) AS value"))
+    assert (rows_of(table.read()), unused_folders(spark, table.path)) == ([(1, "old")], [])
+
+
+def test_compaction_keeps_rows_that_are_appended_meanwhile_and_then_finds_nothing_to_do(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS, [BY_TENS])
+    for key in (1, 2, 11):
+        table.append(frame(spark, PAIRS, [(key, "a")]))
+    compaction = table.prepare_compaction()
+    table.append(frame(spark, PAIRS, [(21, "a")]))
+    everything = rows_of(table.read())
+    compaction.commit()
+    assert ({piece.partition for piece in compaction.before}, len(compaction.after)) == ({(0,)}, 1)
+    assert rows_of(table.read()) == everything and len(everything) == 4
+    assert not table.compact().before
+
+
+def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS, [Partitioning("part", "INT(key > 0)")])
+    for _ in range(8):
+        table.append(spark.range(1000).selectExpr("INT(id) AS key", "uuid() AS value"))
+    everything, target = rows_of(table.read()), 2 * max(piece.size for piece in table.version().pieces)
+    assert sorted(piece.files for piece in table.compact(target).after) in ([1, 3], [1, 4])
+    assert rows_of(table.read()) == everything
+    assert not table.compact(target).before
+
+
+def test_of_two_compactions_of_the_same_rows_the_second_is_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    for key in (1, 2):
+        table.append(frame(spark, PAIRS, [(key, "a")]))
+    first, second = table.prepare_compaction(), table.prepare_compaction()
+    first.commit()
+    with pytest.raises(ConflictingChange):
+        second.commit()
+    assert rows_of(table.read(), "key") == [(1,), (2,)]
+
+
+def test_appends_side_by_side_all_take_effect(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    side_by_side(spark, *(partial(table.append, frame(spark, PAIRS, [(key, "a")])) for key in range(8)))
+    assert rows_of(table.read(), "key") == [(key,) for key in range(8)]
+
+
+def test_replaced_files_go_after_their_retention_but_only_those_of_this_application(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(RETENTION_SECONDS, "0")
+    table = Table(session, str(tmp_path), PAIRS)
+    with monkeypatch.context() as another_application:
+        another_application.setattr("pricetide.sources.scratch._removable", set())
+        table.replace(frame(session, PAIRS, [(1, "theirs")]))
+    theirs = f"{table.data}/{table.version().pieces[0].folder}"
+    for value in ("first", "second"):
+        table.replace(frame(session, PAIRS, [(1, value)]))
+    assert unused_folders(session, table.path) == [theirs]
+
+
+def test_a_plain_parquet_folder_is_read_but_not_added_to(spark, tmp_path):
+    rows, table = frame(spark, PAIRS, [(1, "a")]), Table(spark, str(tmp_path / "plain"), PAIRS)
+    rows.write.parquet(table.path)
+    with pytest.raises(ValueError):
+        table.append(rows)
+    assert rows_of(table.read()) == [(1, "a")]
 
 
 def test_an_upsert_under_another_partitioning_is_refused(spark, tmp_path):

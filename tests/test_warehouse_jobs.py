@@ -2,13 +2,12 @@ from datetime import date
 
 import pytest
 
-from pricetide import schemas
 from pricetide.ingest.batches import through_gate
 from pricetide.plans.build import WarehouseRun
 from pricetide.quality.checks import ChecksFailed, require_passed, run_checks
 from pricetide.quality.suite import warehouse_checks
 from pricetide.sources.archive import Archive
-from pricetide.sources.tables import Table
+from pricetide.sources.landing import RawTable
 from pricetide.warehouse.calendar import date_dimension
 from pricetide.warehouse.reports import daily_deals
 from pricetide.warehouse.staging import STAGED_COLUMNS, stage
@@ -41,7 +40,7 @@ def test_the_legacy_view_equals_the_legacy_report(spark, odd_data):
 
 
 def test_a_full_refresh_warns_and_leaves_nothing_of_the_old_content(spark, tmp_path, caplog):
-    raw, warehouse = Table(spark, str(tmp_path), schemas.RAW_EVENTS), Warehouse.in_scratch(spark)
+    raw, warehouse = RawTable(spark, str(tmp_path)), Warehouse.in_scratch(spark)
     raw.replace(raw_frame(spark, raw_event(1, product="old")))
     WarehouseRun(warehouse, raw).build()
     assert "already exists" not in caplog.text
