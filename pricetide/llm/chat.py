@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from pricetide.functions import named, quoted
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class Template:
@@ -51,7 +53,10 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), trained_role: str = "assistant", turns_per_part: int = 1024
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_role: str = "assistant",
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 

@@ -8,7 +8,7 @@ reported as counts and digests, by which two runs can be compared.
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions import named, quoted
-from pricetide.llm.chat import format_conversations, read_back
+from pricetide.llm.chat import TURNS_PER_PART, format_conversations, read_back
 from pricetide.llm.corpus import read_table, texts
 from pricetide.llm.decontamination import contamination
 from pricetide.llm.domains import train_domains
@@ -21,6 +21,7 @@ from pricetide.llm.pii_patterns import KINDS
 from pricetide.llm.substring_dedup import remove_repeats
 from pricetide.llm.toxicity import score_toxicity, train_toxicity
 from pricetide.llm.url_rules import judge_urls
+from pricetide.operators.joins import lookup, measured
 
 # Host, path and verdict.
 URL_RULES = (
@@ -112,20 +113,23 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and report for each what can be read back from the text and its loss mask."""
-    parts = read_back(format_conversations(turns)).selectExpr(
-        "conv_id",
-        "size(turns) AS n_turns",
-        "length(formatted) AS formatted_chars",
-        r"struct(part, array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS listed,"
-        " loss_text) AS content",
-    )
-    sums = named(n_turns="sum(n_turns)", formatted_chars="sum(formatted_chars)")
-    whole = parts.groupBy("conv_id").agg(*sums, *named(parts="sort_array(collect_list(content))"))
-    return whole.selectExpr(
+    listed = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
+    counts = {"n_turns": "BIGINT(size(turns))", "formatted_chars": "BIGINT(length(formatted))"}
+    long = measured(turns.where(f"turn >= {TURNS_PER_PART}").select("conv_id").distinct())
+
+    def parts(how: str) -> DataFrame:
+        formatted = format_conversations(lookup(turns, long, ["conv_id"], "turn", how, nulls_match=True))
+        return read_back(formatted).select("conv_id", "part", "loss_text", *named(listed=listed, **counts))
+
+    # A digest needs its whole text in one place, but only conversations of several parts must be put together for it.
+    in_order = "sort_array(collect_list(struct(part, listed, loss_text)))"
+    joined = {text: f"array_join({in_order}.{text}, '')" for text in ("listed", "loss_text")}
+    rejoined = parts("left_semi").groupBy("conv_id").agg(*named(**joined, **{name: f"sum({name})" for name in counts}))
+    return rejoined.unionByName(parts("left_anti").drop("part")).selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.listed, ''), 256) AS turns_sha256",
-        "BIGINT(length(array_join(parts.loss_text, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
+        "sha2(listed, 256) AS turns_sha256",
+        "BIGINT(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
         "formatted_chars",
     )

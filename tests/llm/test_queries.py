@@ -32,6 +32,14 @@ def test_conversation_digests_equal_those_of_the_plain_rows(spark, small_data):
     assert_same_table(digests.select(expected.column_names), expected)
 
 
+def test_the_parts_of_a_long_conversation_are_digested_in_order(spark):
+    """The turns are made up for the test."""
+    columns = "BIGINT(NULL) AS conv_id", "id AS turn", "'assistant' AS role", "hex(id) AS text"
+    turns = spark.range(2500).selectExpr(*columns)
+    digest = sha256("".join(f"{turn:X}" for turn in range(2500)).encode()).hexdigest()
+    assert rows_of(queries.conversation_digests(turns), "n_turns", "loss_sha256") == [(2500, digest)]
+
+
 def test_personal_data_is_counted_and_listed_by_kind(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist()}
     found = queries.personal_data(spark, small_data).collect()
