@@ -41,10 +41,11 @@ class BiLstmCrf:
         """The most probable tags, by the Viterbi algorithm."""
         transitions = self.weights["transitions"]
         best = self._emissions(symbols, self._steps(symbols))
-        all_outside = best[0, OUTSIDE].copy()
+        moves = np.repeat(transitions[:, :, None], symbols.shape[1], axis=2)
+        paths, all_outside = _zeros(moves.shape, moves.dtype), best[0, OUTSIDE].copy()
         for time in range(1, len(best)):
             all_outside = best[time, OUTSIDE] + (all_outside + transitions[OUTSIDE, OUTSIDE])
-            best[time] += (best[time - 1][:, None] + transitions[:, :, None]).max(axis=0)
+            best[time] += np.add(best[time - 1][:, None], moves, out=paths).max(axis=0)
 
         # Where nothing beats the path that stays outside, there is no need to trace it back.
         tagged = np.flatnonzero(best[-1].max(axis=0) > all_outside)
@@ -69,7 +70,7 @@ class BiLstmCrf:
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The negative log-likelihood of the tags, and its derivative by each weight."""
-        steps = list(self._steps(symbols))
+        steps = [_Step(*map(np.copy, step)) for step in self._steps(symbols)]
         loss, by_emission, by_transition = self._chain_loss(self._emissions(symbols, iter(steps)), tags)
         by_output = _both_ways(by_emission)
         hidden = np.stack([step.hidden for step in steps])
@@ -81,21 +82,24 @@ class BiLstmCrf:
         }
 
     def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
-        embedding, width = self.weights["embedding"], symbols.shape[1]
-        hidden = cell = np.zeros((2, self.hidden, width), embedding.dtype)
-        constant = np.ones((2, 1, width), embedding.dtype)
+        """Every step is computed in the same arrays, so it must be used or copied before the next is asked for."""
+        embedding, weights, width = self.weights["embedding"], self.weights["gates"], symbols.shape[1]
+        heights = (weights.shape[2], 4 * self.hidden, self.hidden, self.hidden, self.hidden)
+        inputs, sums, cell, cell_before, squashed = (_zeros((2, rows, width), weights.dtype) for rows in heights)
+        gates, hidden = sums.reshape(2, 4, self.hidden, width), inputs[:, : self.hidden]
+        logistic, (admit, keep, show, candidate) = gates[:, :3], gates.swapaxes(0, 1)
+        inputs[:, -1] = 1
         for now in _both_ways(symbols):
-            inputs = np.concatenate([hidden, embedding.take(now, axis=1).swapaxes(0, 1), constant], axis=1)
-            gates = (self.weights["gates"] @ inputs).reshape(2, 4, self.hidden, width)
-            np.tanh(gates, out=gates)
+            for direction in range(2):
+                embedding.take(now[direction], axis=1, out=inputs[direction, self.hidden : -1], mode="clip")
+            np.tanh(np.matmul(weights, inputs, out=sums), out=sums)
             # A logistic function is a shifted tanh, so one pass serves all four gates.
-            gates[:, :3] += 1
-            gates[:, :3] *= 0.5
-            admit, keep, show, candidate = gates.swapaxes(0, 1)
-            cell_before, cell = cell, keep * cell
-            cell += admit * candidate
-            squashed = np.tanh(cell)
-            hidden = show * squashed
+            logistic += 1
+            logistic *= 0.5
+            cell, cell_before = cell_before, cell
+            np.multiply(keep, cell_before, out=cell)
+            cell += np.multiply(admit, candidate, out=squashed)
+            np.multiply(show, np.tanh(cell, out=squashed), out=hidden)
             yield _Step(inputs, gates, cell_before, squashed, hidden)
 
     def _emissions(self, symbols: np.ndarray, steps: Iterator[_Step]) -> np.ndarray:
@@ -152,3 +156,10 @@ class BiLstmCrf:
 
 def _both_ways(sequences: np.ndarray) -> np.ndarray:
     return np.stack([sequences, sequences[::-1]], axis=1)
+
+
+def _zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that begins at a cache line, which wide vector instructions reward."""
+    size = np.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + 64, np.uint8)
+    return memory[-memory.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
