@@ -7,7 +7,7 @@ fixed table of weights go to the tasks.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import accumulate, batched
 from math import ceil
 
 import numpy as np
@@ -63,8 +63,7 @@ def train_language_model(
     corpus = texts(docs)
     counts = map_partitions(corpus, _count_tokens, "token BIGINT, count BIGINT")
     counts = materialize(counts.groupBy("token").agg(*named(count="sum(count)")))
-    top = counts.orderBy(F.desc("count"), "token").limit(max(common_tokens, OWN_SLOTS)).toArrow()
-    common = pd.Series(top["count"].to_numpy(), top["token"].to_numpy())
+    common = _most_frequent(counts, max(common_tokens, OWN_SLOTS))
 
     by_slot = counts.groupBy(*named(slot=f"pmod(token, {SHARED_SLOTS})"))
     by_slot = by_slot.agg(*named(tokens="sum(count)", distinct="count(*)")).collect()
@@ -127,6 +126,16 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
         yield np.unique(np.concatenate(several), return_counts=True)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pd.Series:
+    """A histogram of a few hundred bins tells which counts can make the list, so that only those are sorted."""
+    magnitude = F.expr("INT(8 * log2(count))")
+    sizes = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    reached = accumulate(size for _, size in sizes)
+    lowest = next((level for (level, _), total in zip(sizes, reached) if total >= limit), 0)
+    top = counts.where(magnitude >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    return pd.Series(top["count"].to_numpy(), top["token"].to_numpy())
+
+
 def _slot_prior(frequent: pd.Series, by_slot: list) -> np.ndarray:
     """The unigram probability of each slot. That of unknown tokens is spread over the shared ones."""
     mass = np.zeros(WIDTH**2)
