@@ -44,7 +44,8 @@ def test_any_text_can_be_read_back_and_forges_no_marker(spark, template):
 def test_an_endless_conversation_is_formatted_in_parts_and_without_python(spark, capsys):
     turns = spark.range(2500).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "STRING(id) AS text")
     parts = read_back(format_conversations(turns))
-    assert rows_of(parts, "part", "size(turns)", "turns[0].text") == [(0, 1024, "0"), (1, 1024, "1024"), (2, 452, "2048")]
+    outline = rows_of(parts, "part", "size(turns)", "turns[0].text")
+    assert outline == [(0, 1024, "0"), (1, 1024, "1024"), (2, 452, "2048")]
     parts.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 

@@ -29,9 +29,9 @@ def test_unseen_texts_are_likelier_in_their_own_order_than_shuffled(documents):
     chance = random.Random(8)
 
     def sentences() -> list[str]:
-        """The next word follows from the first, and the fourth only from the one two places before it."""
+        """The second word follows from the first, and the fourth only from the one two places before it."""
         topics = chance.choices(range(20), k=30)
-        return [word for topic in topics for word in (f"a{topic}", f"b{topic}", f"x{chance.randrange(99)}", f"c{topic}")]
+        return " ".join(f"a{topic} b{topic} x{chance.randrange(99)} c{topic}" for topic in topics).split()
 
     unseen = sentences()
     docs = documents(unseen, chance.sample(unseen, len(unseen)), *(sentences() for _ in range(1500)))

@@ -31,7 +31,8 @@ def test_stopping_early_changes_no_signature():
 def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes():
     trials, slots = 2000, 64
     unions = mix(np.arange(trials * 60, dtype=np.uint64)).reshape(trials, 60)
-    one, other = (signatures(part.ravel(), bounds_of([45] * trials), slots) for part in (unions[:, :45], unions[:, 15:]))
+    half_shared = unions[:, :45], unions[:, 15:]
+    one, other = (signatures(sets.ravel(), bounds_of([45] * trials), slots) for sets in half_shared)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * 0.25 / slots

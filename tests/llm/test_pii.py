@@ -103,7 +103,7 @@ def test_the_tagger_adds_to_the_patterns_and_both_are_masked(documents, tagger):
 
 def test_any_kind_can_be_learnt_from_labelled_spans(spark):
     chance = random.Random(3)
-    rows = [(f"{'x' * place} ID-{chance.randint(100, 999)} end", [("badge", place + 1, place + 7)]) for place in range(30)]
+    rows = [(f"{'x' * at} ID-{chance.randint(100, 999)} end", [("badge", at + 1, at + 7)]) for at in range(30)]
     odd = [(None, None), ("text", None), ("text", [("badge", 2, 99), ("other", 0, 1), (None, None, None), None])]
     labelled = frame(spark, "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>", rows + odd)
     assert train_tagger(labelled, ["badge"], steps=60).spans(["xxx ID-456 end"]) == [[("badge", 4, 10)]]

@@ -42,7 +42,8 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder, with_cl
             assert sorted(doc_id for (doc_id,) in rows_of(docs, "doc_id")) == sorted(kept)
 
     assert {doc_id for (doc_id,) in rows_of(docs, "doc_id")} < kept
-    assert dict(rows_of(docs.groupBy("lang").count())) == pytest.approx({"en": 96, "de": 48, "es": 48, "fr": 48}, abs=15)
+    languages = dict(rows_of(docs.groupBy("lang").count()))
+    assert languages == pytest.approx({"en": 96, "de": 48, "es": 48, "fr": 48}, abs=15)
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
 
 
@@ -54,5 +55,6 @@ def test_awkward_rows(spark, folder, awkward, stage):
         corpus_pipeline.drop_near_copies: {5},
         corpus_pipeline.mix_to_weights: {1, 2, 3},
     }
-    assert rows_of(stage(spark, docs, folder), "doc_id") == [(doc,) for doc in range(1, 7) if doc not in gone.get(stage, ())]
+    kept = [(doc_id,) for doc_id in range(1, 7) if doc_id not in gone.get(stage, ())]
+    assert rows_of(stage(spark, docs, folder), "doc_id") == kept
     assert stage(spark, docs.limit(0), folder).isEmpty()

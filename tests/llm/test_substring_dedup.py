@@ -13,7 +13,8 @@ from tests.frames import rows_of
 
 
 def owned_sequences(symbols: int):
-    return st.lists(st.tuples(st.lists(st.integers(0, symbols), max_size=40), st.integers(0, 5)), min_size=1, max_size=6)
+    sequence = st.lists(st.integers(0, symbols), max_size=40)
+    return st.lists(st.tuples(sequence, st.integers(0, 5)), min_size=1, max_size=6)
 
 
 def as_arrays(owned: list[tuple[list[int], int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

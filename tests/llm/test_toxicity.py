@@ -17,10 +17,12 @@ def test_unseen_documents_get_the_right_categories(spark, as_at_scale, documents
         present = [chance.random() < 0.15 for _ in MARKERS]
         planted = [word for words, has in zip(MARKERS.values(), present) if has for word in chance.sample(words, 2)]
         # In unseen texts the words stand alone, are shouted, and are lost in far more prose.
-        texts.append(prose(60) + planted if number < 450 else prose(600) + [f"{word.upper()}!" for word in planted[::2]])
+        shouted = [f"{word.upper()}!" for word in planted[::2]]
+        texts.append(prose(60) + planted if number < 450 else prose(600) + shouted)
         labels.append((number, *map(int, present)))
     docs, known = documents(*texts), frame(spark, "doc_id BIGINT, insult INT, threat INT", labels[:450])
-    scores = score_toxicity(docs.where("doc_id >= 450"), train_toxicity(docs, known, list(MARKERS)), reject_on=["threat"])
+    model = train_toxicity(docs, known, list(MARKERS))
+    scores = score_toxicity(docs.where("doc_id >= 450"), model, reject_on=["threat"])
     assert rows_of(scores, "doc_id", "INT(p_insult > 0.5)", "INT(rejected)") == labels[450:]
 
 

@@ -23,7 +23,7 @@ def test_many_nested_rules_equal_brute_force(spark, as_at_scale):
 
     def address() -> tuple[str, str]:
         host = ".".join(chance.choices(["a", "b", "ab", "a-b", "é"], k=chance.randint(1, 4)))
-        return host, "".join("/" + chance.choice(["", "x", "xy", "😀", "￮", "z" * 250]) for _ in range(chance.randrange(4)))
+        return host, "".join(chance.choices(["/", "/x", "/xy", "/😀", "/￮", "/" + "z" * 250], k=chance.randrange(4)))
 
     rules = [(*address(), chance.choice(["allow", "block"])) for _ in range(150)]
     urls = ["https://" + "".join(address()) for _ in range(800)] + [f"http://{number}.a/" for number in range(400)]
