@@ -44,6 +44,11 @@ def date_key(time: str) -> str:
     return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
 
 
+def hour_key(time: str) -> str:
+    """``yyyymmddhh``."""
+    return f"({date_key(time)} * 100L + hour({time}))"
+
+
 def time_key(time: str) -> str:
     """``hhmm``, the key of the minute dimension."""
     return f"(hour({time}) * 100 + minute({time}))"

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.functions import is_one_of
-from pricetide.functions.clock import date_key
+from pricetide.functions.clock import date_key, hour_key
 from pricetide.sources.partitions import Partitioning, by_batch
 from pricetide.sources.tables import EpochTable, KeyedTable
 
 LANDING_DAY = Partitioning("landing_day", date_key("consumed_at"))
 
 # Parquet's statistics rule out files by an integer, but not by a time without a zone.
-_SCRAPE_HOUR = f"coalesce({date_key('scraped_at')} * 100L + hour(scraped_at), 0)"
+_SCRAPE_HOUR = f"coalesce({hour_key('scraped_at')}, 0)"
 
 
 class RawTable(EpochTable):

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.functions.clock import date_key
+from pricetide.functions.clock import hour_key, instant
 
 # Session settings. A table keeps the values with which it was first written.
 HASH_BUCKETS = "spark.pricetide.hashBuckets"
 PARTITION_PERIOD = "spark.pricetide.partitionPeriod"
 
 _DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
+_PARTITIONS_WITHOUT_PERIOD = 8
 
 
 @dataclass(frozen=True)
@@ -35,18 +36,24 @@ def by_hash(spark: SparkSession, column: str) -> Partitioning:
 
 def by_time(spark: SparkSession, time: str) -> Partitioning:
     """For keys that hold a time, so that new ones fall into the current period."""
-    return _by_period(spark, f"{date_key(time)} * 100L + hour({time})")
+    return _by_period(spark, hour_key(time), otherwise="0")
 
 
 def by_batch(spark: SparkSession) -> Partitioning:
-    """Scheduled batches are named after their tick, so new ones fall into the current period. Others share one."""
+    """Batches are named after their tick or their start in epoch seconds, so new ones fall into the current period.
+
+    Those with any other name are spread over partitions with negative numbers.
+    """
     tick = "regexp_extract(batch_id, '^price_(20[0-9]{2}[01][0-9][0-3][0-9]T[0-2][0-9])', 1)"
-    return _by_period(spark, f"BIGINT(nullif(replace({tick}, 'T'), ''))")
+    seconds = "BIGINT(nullif(regexp_extract(batch_id, '^real_([0-9]{1,10})(_|$)', 1), ''))"
+    start = f"({instant('1970-01-01')} + make_dt_interval(0, 0, 0, {seconds}))"
+    hour = f"coalesce(BIGINT(nullif(replace({tick}, 'T'), '')), {hour_key(start)})"
+    return _by_period(spark, hour, otherwise=f"-1 - pmod(xxhash64(batch_id), {_PARTITIONS_WITHOUT_PERIOD})")
 
 
-def _by_period(spark: SparkSession, hour_key: str) -> Partitioning:
-    """``hour_key`` is a number of the form ``yyyymmddhh``."""
+def _by_period(spark: SparkSession, hour: str, otherwise: str) -> Partitioning:
+    """``hour`` is a number of the form ``yyyymmddhh``, or null."""
     period = spark.conf.get(PARTITION_PERIOD, "month")
     if period not in _DIVISORS:
         raise ValueError(f"{PARTITION_PERIOD} must be one of {', '.join(_DIVISORS)}, not {period!r}")
-    return Partitioning(f"in_{period}", f"coalesce(({hour_key}) DIV {_DIVISORS[period]}, 0)")
+    return Partitioning(f"in_{period}", f"coalesce(({hour}) DIV {_DIVISORS[period]}, {otherwise})")

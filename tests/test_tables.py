@@ -136,7 +136,8 @@ def test_partitions_are_as_fine_as_the_session_asks(spark, period, key):
     session = spark.newSession()
     session.conf.set(PARTITION_PERIOD, period)
     batches, times = ["price_20260308T023000_1", "real_1772937000_1", None], [datetime(2026, 3, 8, 2, 30), None]
-    assert evaluated(spark, by_batch(session).value, "batch_id STRING", batches) == [key, 0, 0]
+    scheduled, by_hand, *others = evaluated(spark, by_batch(session).value, "batch_id STRING", [*batches, *"abcdef"])
+    assert scheduled == by_hand == key and max(others) < 0 and len(set(others)) > 2
     assert evaluated(spark, by_time(session, "t").value, "t TIMESTAMP_NTZ", times) == [key, 0]
 
 
