@@ -29,7 +29,7 @@ from pricetide.sources.database import Database
 from pricetide.sources.scratch import cached
 from pricetide.sources.tables import TARGET_FILE_BYTES
 from pricetide.sources.topics import open_topic
-from pricetide.sources.versions import unused_folders
+from pricetide.sources.versions import old_versions, unused_folders
 from pricetide.streaming import alerts, live_tables, relays
 from pricetide.streaming.consumer import CatchUpConsumer, Consumer
 from pricetide.streaming.job import StreamJob
@@ -138,8 +138,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table in a warehouse's or job's folder uses. Delete them only while no job runs."""
-    for name in files.entries(spark, options.folder):
-        for folder in unused_folders(spark, f"{options.folder}/{name}"):
+    for table in (f"{options.folder}/{name}" for name in files.entries(spark, options.folder)):
+        for folder in (*unused_folders(spark, table), *old_versions(spark, table)):
             print(folder)
 
 

@@ -11,13 +11,15 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import SparkSession
 
 from pricetide.sources import files
-from pricetide.sources.scratch import fresh_path, move_own, remove_if_own, remove_later
+from pricetide.sources.scratch import fresh_path, move_own, remove_if_own
 
 # Takes the numbers of a partition, and says whether it is needed.
 PartitionFilter = Callable[..., bool]
 
 DATA = "_data"
 _LISTING = "version.json"
+# A writer notices that another was faster only by finding its version, so the recent ones must stay.
+_KEPT_VERSIONS = 100
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,10 @@ def publish(spark: SparkSession, table: str, change: Callable[[Version], Version
     while True:
         before = current_version(spark, table)
         after = replace(change(before), number=before.number + 1)
-        draft, place = fresh_path(f"{table}/_versions", "_draft"), f"{table}/_versions/{after.number:012d}"
+        draft, place = fresh_path(f"{table}/_versions", "_draft"), _version_folder(table, after.number)
         files.write_text(spark, f"{draft}/{_LISTING}", json.dumps(asdict(after)))
         if move_own(spark, draft, place):
-            remove_later(spark, [f"{table}/_versions/{before.number:012d}"])
+            remove_if_own(spark, _version_folder(table, after.number - _KEPT_VERSIONS))
             return after
         remove_if_own(spark, draft)
         if not files.any_match(spark, place):
@@ -104,3 +106,12 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     found = (entry.path.split("/")[-depth:] for entry in files.matches(spark, data + "/*=*" * depth))
     unused += ["/".join(steps) for steps in found if steps[0] in writes and "/".join(steps) not in listed]
     return [f"{data}/{folder}" for folder in sorted(unused)]
+
+
+def old_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders of all versions but the current one."""
+    return [f"{table}/_versions/{name}" for name in files.entries(spark, f"{table}/_versions")[:-1]]
+
+
+def _version_folder(table: str, number: int) -> str:
+    return f"{table}/_versions/{number:012d}"
