@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricetide.llm import queries
+from pricetide.llm.__main__ import main
 from pricetide.llm.corpus import read_table
 from pricetide.llm.pii_patterns import KINDS, pattern_spans
 from pricetide.llm.specification import statement_of
@@ -40,6 +41,11 @@ def test_the_parts_of_a_long_conversation_are_digested_in_order(spark):
     assert rows_of(queries.conversation_digests(turns), "n_turns", "loss_sha256") == [(2500, digest)]
 
 
+def test_the_command_line_writes_a_result(spark, small_data, tmp_path):
+    main(["url_verdicts", small_data, f"{tmp_path}/verdicts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/verdicts")) == rows_of(queries.url_verdicts(spark, small_data))
+
+
 def test_personal_data_is_counted_and_listed_by_kind(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist()}
     found = queries.personal_data(spark, small_data).collect()
