@@ -135,7 +135,8 @@ class Table:
 
     def _require_same_layout(self) -> None:
         version = self.version()
-        if version.partitions != list(self.partitions) if version.number else self._is_plain_parquet():
+        differs = version.partitions != list(self.partitions) if version.number else self._is_plain_parquet()
+        if differs:
             raise ValueError(f"the table at {self.path} was not written with partitions {', '.join(self.partitions)}")
 
     def _swap(self, old: Collection[Piece], new: Sequence[Piece], columns: dict[str, str], marks: dict) -> None:
@@ -163,6 +164,8 @@ class Table:
 
     def _write_files(self, placed: DataFrame) -> list[Piece]:
         """Write a new folder, which is no part of the table yet. A write that fails takes its files away again."""
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would take {self.path} for a pattern, and not find the table again")
         folder = fresh_path(self.data, self.version().next_write)
         try:
             placed.write.partitionBy(*self.partitions).parquet(folder)

@@ -116,6 +116,14 @@ def test_replaced_files_go_after_their_retention_but_only_those_of_this_applicat
     assert unused_folders(session, table.path) == [theirs]
 
 
+def test_a_path_may_have_blanks_but_may_not_look_like_a_pattern(spark, tmp_path):
+    rows, table = frame(spark, PAIRS, [(1, "a")]), Table(spark, f"{tmp_path}/giá cũ", PAIRS, [BY_TENS])
+    table.append(rows)
+    assert rows_of(table.read()) == [(1, "a")]
+    with pytest.raises(ValueError, match="pattern"):
+        Table(spark, f"{tmp_path}/prices[1]", PAIRS).append(rows)
+
+
 def test_a_plain_parquet_folder_is_read_but_not_added_to(spark, tmp_path):
     rows, table = frame(spark, PAIRS, [(1, "a")]), Table(spark, str(tmp_path / "plain"), PAIRS)
     rows.write.parquet(table.path)
