@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
+# A batch is held several times over outside the JVM's heap, so it is kept small unless the session says otherwise.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence
@@ -20,6 +22,8 @@ Columns = Sequence
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists or arrays, one for each column of ``schema``."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 8 * CHUNK_BYTES)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
