@@ -110,7 +110,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     run = WarehouseRun(
         _warehouse(spark, options),
         archive.raw_table,
-        None if options.full_refresh else archive.batch_control,
+        None if options.full_refresh else archive.control_table,
         since=options.since,
         until=options.until,
         full_refresh=options.full_refresh,

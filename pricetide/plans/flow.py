@@ -27,10 +27,9 @@ def run_flow(
     if not consumer.raw.exists():
         return 0
 
-    control = consumer.control.read()
-    WarehouseRun(warehouse, consumer.raw, control).build()
+    WarehouseRun(warehouse, consumer.raw, consumer.control).build()
 
-    due = through_gate(stage(consumer.raw.read()), control).count() - facts_before
+    due = through_gate(stage(consumer.raw.read()), consumer.control.read()).count() - facts_before
     grown = warehouse.facts.count() - facts_before
     if grown != due:
         raise ChecksFailed({"facts_grew_by_landed_messages": abs(due - grown)})

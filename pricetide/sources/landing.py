@@ -1,5 +1,7 @@
 """The two tables that the consumer fills and the warehouse is built from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
@@ -38,3 +40,15 @@ class BatchControl(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.BATCH_CONTROL, ["batch_id"], by_batch(spark))
+
+    def read_news(self, batches: DataFrame, seen: Collection[str]) -> tuple[DataFrame, list[str]]:
+        """The partitions that hold any of ``batches`` or a folder not yet ``seen``, and the folders seen after that."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        version = self.version()
+        if version.partitions != list(self.partitions):
+            return self.read(), []
+        changed = {piece.partition[0] for piece in version.pieces if piece.folder not in seen}
+        is_touched = self.partitioning.touched_by(batches.select("batch_id").distinct())
+        news = self.read(lambda period: period in changed or is_touched(period))
+        return news, [piece.folder for piece in version.pieces]
