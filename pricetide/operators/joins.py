@@ -38,7 +38,7 @@ def lookup(
     keys are not copied at all.
 
     Finding the heavy keys takes a pass over ``rows``. A table that was aggregated from them saves that pass by naming
-    its column that ``counts`` them.
+    its column that ``counts`` them. It must then list every heavy key, wanted or not, or that key is not split.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys must have the same types on both sides.
     """
@@ -61,8 +61,9 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, having: str
 
     This is a window over whole groups, but no group is gathered in one task. ``rows`` are read twice.
     """
-    groups = rows.groupBy(*keys).agg(*named(group_size="count(*)", **values)).where(having)
-    return lookup(rows, measured(groups), keys, spread_by, "inner", nulls_match=True, counts="group_size")
+    groups = rows.groupBy(*keys).agg(*named(group_size="count(*)", **values))
+    wanted_or_heavy = measured(groups.where(f"({having}) OR group_size > {rows_per_task(rows.sparkSession)}"))
+    return lookup(rows, wanted_or_heavy, keys, spread_by, "inner", nulls_match=True, counts="group_size").where(having)
 
 
 def join_in_tiles(

@@ -43,10 +43,12 @@ def stale_deals_of_loads(snapshots: DataFrame) -> DataFrame:
     """The ``stale_deals`` that result if the snapshots of each ``load_number`` are flagged only among themselves."""
     placed = snapshots.where("product_key IS NOT NULL AND scraped_at IS NOT NULL")
     placed = placed.selectExpr("*", f"{MONTH_KEY} AS month_key")
-    loads = placed.groupBy(*PRODUCT_MONTH, "load_number").agg(*named(sale_price="min(sale_price)", facts="count(*)"))
-    floors = loads.selectExpr("*", f"min(sale_price) OVER (PARTITION BY {', '.join(PRODUCT_MONTH)}) AS month_floor")
-    undercut, keys = measured(floors.where("sale_price > month_floor")), [*PRODUCT_MONTH, "load_number", "sale_price"]
-    return lookup(placed, undercut, keys, spread_by="event_id", how="inner", counts="facts").drop("month_key", "facts")
+    keys = [*PRODUCT_MONTH, "load_number"]
+    loads = placed.groupBy(*keys).agg(*named(load_floor="min(sale_price)", facts="count(*)"))
+    floors = loads.selectExpr("*", f"min(load_floor) OVER (PARTITION BY {', '.join(PRODUCT_MONTH)}) AS month_floor")
+    floored = lookup(placed, measured(floors), keys, spread_by="event_id", how="inner", counts="facts")
+    undercut = floored.where("sale_price = load_floor AND load_floor > month_floor")
+    return undercut.drop("month_key", "load_floor", "facts")
 
 
 def broken_row_rules(staged: DataFrame, now: Moment | None = None) -> DataFrame:

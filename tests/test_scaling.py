@@ -6,7 +6,7 @@ from statistics import median
 import pytest
 
 from pricetide import schemas
-from pricetide.operators.joins import join_in_tiles, join_on
+from pricetide.operators.joins import join_in_tiles, join_on, with_group
 from pricetide.plans.build import WarehouseRun
 from pricetide.quality.queries import check_lowest_flag
 from pricetide.semantic.filters import Filter, filtered
@@ -24,7 +24,7 @@ from pricetide.warehouse.star import LiveStar
 from pricetide.warehouse.stored import FACT, REPORT, UNIFIED, Warehouse
 from tests.frames import frame, raw_event, raw_frame, rows_of
 from tests.odd_rows import as_json
-from tests.work import rows_per_task, rows_read_for, work_done
+from tests.work import most_shuffled_to_a_task, rows_per_task, rows_read_for, work_done
 
 FACTS_PER_MONTH = 20_000
 START = datetime(2026, 7, 1)
@@ -58,7 +58,12 @@ def test_a_question_about_one_month_reads_one_month(half_year, condition):
 
 @pytest.mark.parametrize(
     ("model", "condition"),
-    [(UNIFIED, "year = 2026 AND month = 3"), (UNIFIED, "date_day = DATE '2026-03-10'"), (FACT, "month_key = 202603")],
+    [
+        (UNIFIED, "year = 2026 AND month = 3"),
+        (UNIFIED, "date_day = DATE '2026-03-10'"),
+        (FACT, "month_key = 202603"),
+        (REPORT, "date_day BETWEEN DATE '2026-03-08' AND DATE '2026-03-14'"),
+    ],
 )
 def test_sql_about_one_month_reads_one_month(spark, as_at_scale, half_year, model, condition):
     answer = spark.sql(f"SELECT count(sale_price) FROM {half_year.catalog_name(model)} WHERE {condition}")
@@ -129,3 +134,20 @@ def test_the_report_rows_of_a_product_with_many_variants_are_spread_over_tasks(s
     for report in (daily_deals(LiveStar(raw.read(), legacy=True)), spark.table(warehouse.catalog_name(REPORT))):
         tasks = rows_per_task(report)
         assert sum(tasks) == 300 * 30 and max(tasks) < 0.4 * sum(tasks)
+
+
+def test_the_unified_view_spreads_a_product_that_becomes_hot_in_a_later_load(spark, as_at_scale, tmp_path):
+    raw, warehouse = RawTable(spark, str(tmp_path)), Warehouse.in_scratch(spark)
+    ordinary = [raw_event(id, product=str(id)) for id in range(20)]
+    for events in (ordinary, [raw_event(id, scraped="2026-03-12") for id in range(20, 1000)]):
+        raw.append(raw_frame(spark, *events))
+        WarehouseRun(warehouse, raw).build()
+    tasks = rows_per_task(spark.table(warehouse.catalog_name(UNIFIED)))
+    assert sum(tasks) == 1000 and max(tasks) < 400
+
+
+def test_a_hot_group_that_is_not_wanted_does_not_fill_one_task(spark, as_at_scale):
+    rows = spark.range(2000).selectExpr("id", "IF(id < 20, id DIV 2, -1) AS key")
+    pairs = with_group(rows, ["key"], "id", "group_size = 2")
+    assert most_shuffled_to_a_task(pairs) < 800
+    assert rows_of(pairs, "id") == rows_of(spark.range(20))

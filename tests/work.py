@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 class Work:
     rows_read: int = 0
     rows_written: int = 0
+    stages: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -22,8 +23,8 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     # Spark is quick to forget the stages that it could skip.
-    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    for stage in map(context.statusStore().lastStageAttempt, stages):
+    work.stages += filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, work.stages):
         work.rows_read += stage.inputRecords()
         work.rows_written += stage.outputRecords()
 
@@ -34,6 +35,16 @@ def rows_read_for(rows: DataFrame) -> int:
     return work.rows_read
 
 
+def most_shuffled_to_a_task(rows: DataFrame) -> int:
+    """The most rows that any task gets from a shuffle, including those that it then drops."""
+    with work_done(rows.sparkSession) as work:
+        rows.collect()
+    store = rows.sparkSession.sparkContext._jsc.sc().statusStore()
+    stages = [store.taskList(stage, 0, 2**31 - 1) for stage in work.stages]
+    metrics = [tasks.apply(task).taskMetrics() for tasks in stages for task in range(tasks.size())]
+    return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())
+
+
 def rows_per_task(rows: DataFrame) -> list[int]:
     """How many of the rows each task of the last stage makes."""
     tasks = [row["task"] for row in rows.selectExpr("*", "spark_partition_id() AS task").collect()]
