@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pricetide.functions import named
 from pricetide.llm.batches import Batches, Columns, map_partitions
 from pricetide.llm.corpus import ascii_lower, drawn
-from pricetide.operators.joins import lookup, measured
+from pricetide.operators.joins import lookup, measured, rows_per_task, stacked
 from pricetide.sources.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -47,7 +47,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     matches = map_partitions(_in_ranges(_url_keys(addresses, rules), _rule_keys(rules)), _sweep, _MATCH)
     rule = "concat(rule_host, rule_path)"
     precedence = f"struct(length({rule}), length(rule_host), verdict, {rule} AS rule)"
-    winners = matches.groupBy("host", "path", "pages").agg(*named(best=f"max({precedence})"))
+    # An address with very many pages is listed even if no rule fits it, so that the join splits it too.
+    crowded = addresses.where(f"pages > {rows_per_task(pages.sparkSession)}")
+    winners = stacked(matches, crowded).groupBy("host", "path", "pages").agg(*named(best=f"max({precedence})"))
     winners = measured(winners.select("host", "path", "pages", "best.rule", "best.verdict"))
     judged = lookup(urls, winners, ["host", "path"], spread_by="page_id", counts="pages")
     return judged.drop("pages").fillna({"verdict": default})

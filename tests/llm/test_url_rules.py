@@ -3,6 +3,7 @@ import re
 
 from pricetide.llm.url_rules import judge_urls
 from tests.frames import frame, rows_of
+from tests.work import rows_per_task
 
 PAGES = "page_id BIGINT, url STRING"
 RULES = "host STRING, path STRING, verdict STRING"
@@ -45,6 +46,13 @@ def test_hosts_match_by_whole_labels_and_paths_as_they_are(spark):
     assert [row[1:] for row in rows_of(found)] == list(outcomes.values())
 
 
+def test_the_pages_of_a_hot_address_without_a_rule_are_spread_over_tasks(spark, as_at_scale):
+    pages = spark.range(1000).selectExpr("id AS page_id", "IF(id < 10, 'http://a.net/', NULL) AS url")
+    judged = judge_urls(pages, frame(spark, RULES, [("net", "/", "block")]))
+    assert rows_of(judged.groupBy("rule", "verdict").count()) == [("net/", "block", 10), (None, "allow", 990)]
+    assert max(rows_per_task(judged)) < 400
+
+
 def test_awkward_rows(spark, with_clashing_columns):
     urls = [(1, None), (2, ""), (3, "a.b/"), (4, "x://a.b/" + "c" * 10**6), (5, "x://b"), (5, "x://b"), (None, "x://c")]
     listed = [("b", None, "allow"), ("b", "", "block"), ("b", "", "block"), (None, "", "block"), ("c", "", None)]
