@@ -21,7 +21,8 @@ class Block:
     """Holds some *residents* in memory. Any number of *visitors* are compared with them, one after the other.
 
     Only documents that share a band and are not yet connected are compared, so a group of near copies costs about one
-    comparison for each of its members.
+    comparison for each of its members. A visitor can share with one resident no more than it shares with all of them
+    together, so one that only resembles a group is mostly turned away without any comparison.
     """
 
     def __init__(self, residents: Sequence[Candidate], threshold: Fraction):
@@ -39,27 +40,33 @@ class Block:
         for visitor in visitors:
             shared_bands = (self.bands == visitor.bands[:, None]).sum(axis=0, dtype=np.int16)
             strangers = np.flatnonzero((shared_bands > 0) & (self.roots != self._find(visitor.component)))
-            strangers = strangers[np.argsort(-shared_bands[strangers], kind="stable")]
-            # The likeliest are tried first and in growing numbers, since each success settles a whole component.
-            attempt = 1
-            while len(strangers):
-                for root in np.unique(self.roots[self._similar(visitor, strangers[:attempt])]).tolist():
-                    self._unite(visitor.component, root)
-                strangers, attempt = strangers[attempt:], 16 * attempt
-                strangers = strangers[self.roots[strangers] != self._find(visitor.component)]
+            if len(strangers):
+                self._compare(visitor, strangers[np.argsort(-shared_bands[strangers], kind="stable")])
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Each component that was merged into a smaller one, with that one."""
         return ((component, self._find(component)) for component in list(self.parents))
 
-    def _similar(self, visitor: Candidate, residents: np.ndarray) -> np.ndarray:
-        """Those of the residents whose exact Jaccard similarity with the visitor reaches the threshold."""
-        numbers = np.searchsorted(self.universe, visitor.shingles)
-        numbers = numbers[self.universe.take(numbers, mode="clip") == visitor.shingles]
-        self.marked[numbers] = True
-        is_shared = self.marked[np.concatenate([self.shingle_numbers[one] for one in residents.tolist()])]
-        self.marked[numbers] = False
-        common = np.add.reduceat(is_shared, bounds_of(self.sizes[residents])[:-1], dtype=np.int64)
+    def _compare(self, visitor: Candidate, strangers: np.ndarray) -> None:
+        """The likeliest are tried first and in growing numbers, since each success settles a whole component."""
+        known = np.searchsorted(self.universe, visitor.shingles)
+        known = known[self.universe.take(known, mode="clip") == visitor.shingles]
+        strangers = self._similar(visitor, strangers, np.minimum(self.sizes[strangers], len(known)))
+        self.marked[known] = True
+        attempt = 1
+        while len(strangers):
+            tried, strangers, attempt = strangers[:attempt], strangers[attempt:], 16 * attempt
+            for root in np.unique(self.roots[self._similar(visitor, tried, self._count_marked(tried))]).tolist():
+                self._unite(visitor.component, root)
+            strangers = strangers[self.roots[strangers] != self._find(visitor.component)]
+        self.marked[known] = False
+
+    def _count_marked(self, residents: np.ndarray) -> np.ndarray:
+        is_marked = self.marked[np.concatenate([self.shingle_numbers[one] for one in residents.tolist()])]
+        return np.add.reduceat(is_marked, bounds_of(self.sizes[residents])[:-1], dtype=np.int64)
+
+    def _similar(self, visitor: Candidate, residents: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The residents whose Jaccard similarity with the visitor reaches the threshold, given ``common`` shingles."""
         union = self.sizes[residents] + len(visitor.shingles) - common
         return residents[common * self.threshold.denominator >= union * self.threshold.numerator]
 

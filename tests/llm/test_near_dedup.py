@@ -1,10 +1,12 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from pricetide.llm.near_dedup import near_duplicates
+from pricetide.llm.near_links import Block, Candidate
 from pricetide.llm.superminhash import EMPTY, signatures
 from pricetide.llm.words import GOLDEN, bounds_of, mix
 from tests.frames import rows_of
@@ -65,6 +67,20 @@ def test_components_equal_brute_force_however_small_the_blocks_are(as_at_scale,
     assert rows_of(found) == by_brute_force(texts, size)
 
 
+def test_a_visitor_that_only_resembles_a_group_is_compared_with_none_of_it(monkeypatch):
+    def candidate(number: int, shared: int) -> Candidate:
+        return Candidate(number, np.zeros(1), np.append(np.arange(shared), 1000 * number + np.arange(100 - shared)))
+
+    group = [candidate(number, shared=95) for number in range(1, 51)]
+    block, compared = Block(group, Fraction(4, 5)), []
+    block.meet(group)
+    count_marked = block._count_marked
+    monkeypatch.setattr(block, "_count_marked", lambda some: compared.extend(some) or count_marked(some))
+    block.meet([candidate(60, shared=75), candidate(61, shared=90)])
+    assert len(compared) == 1
+    assert dict(block.links()) == dict.fromkeys([*range(2, 51), 61], 1)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(documents):
     found = near_duplicates(documents("a b c d e f", "A B C D E", "a b c d", "É", "é"), shingle_words=2)
     assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)]
