@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pricetide.functions import named, quoted
+from pricetide.operators.joins import stacked
 
 TURNS_PER_PART = 1024
 
@@ -31,6 +32,10 @@ class Template:
             if len(control) < 2 or "\\" in control or openers & set(control[1:]) or ambiguous:
                 raise ValueError(f"{control!r} is too short, has a backslash, or can overlap another control string")
 
+    def header(self, role: str) -> str:
+        """The SQL expression for what stands before the first text of a message."""
+        return f"concat({quoted(self.begin)}, {self.escape(role)}, {quoted(self.body)})"
+
     def escape(self, text: str) -> str:
         """The SQL expression for ``text`` without any control string."""
         openers = "|".join(rf"{first}(?=\\*+{rest})" for first, rest in self._patterns)
@@ -58,11 +63,14 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """``conv_id``, ``part``, ``formatted``, ``loss_spans`` and ``open_role`` for every conversation.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Adjacent turns of one role become one message.
+    ``loss_spans`` are the ``start`` and ``end``, in code points of ``formatted``, of the texts of ``trained_role``.
 
-    Adjacent turns of one role become one message. ``loss_spans`` are the ``start`` and ``end``, in code points, of the
-    texts of ``trained_role``. A conversation gives one row for every ``turns_per_part`` turn numbers, so that an
-    endless one is formatted by many tasks; ordinary ones are whole in part 0.
+    A conversation gives one row for every ``turns_per_part`` turn numbers, so that an endless one is formatted by many
+    tasks; ordinary ones are whole in part 0. Put end to end, the parts are the same text wherever they were cut. A part
+    that begins inside a message has its role as ``open_role``, which is otherwise null.
 
     Null roles and texts are empty, and long texts stay whole. Turns without a number come first. Turns with the same
     number are all kept, in the order of role and text. Rows without ``conv_id`` form one conversation. Other columns
@@ -70,17 +78,21 @@ def format_conversations(
     """
     turn = "struct(turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     parts = turns.select("conv_id", *named(part=f"greatest(turn, 0) DIV {turns_per_part:d}", turn=turn))
-    ordered = parts.groupBy("conv_id", "part").agg(*named(turns="sort_array(collect_list(turn))"))
-    merged = ordered.select("conv_id", "part", *named(messages=_merge_adjacent("turns")))
-    pieces = merged.select("conv_id", "part", *named(pieces=_pieces("messages", template, trained_role)))
+    gathered = named(turns="sort_array(collect_list(turn))", resumes="any(resumes)", goes_on="any(goes_on)")
+    ordered = stacked(parts, _seams(parts)).groupBy("conv_id", "part").agg(*gathered)
+    merged = ordered.selectExpr("*", f"{_merge_adjacent('turns')} AS messages")
+    merged = merged.selectExpr("*", "IF(resumes, turns[0].role, NULL) AS open_role")
+    pieces = merged.select("conv_id", "part", "open_role", *named(pieces=_pieces("messages", template, trained_role)))
     formatted = "array_join(transform(pieces, piece -> concat(piece.before, piece.text, piece.after)), '')"
-    return pieces.select("conv_id", "part", *named(formatted=formatted, loss_spans=_loss_spans("pieces")))
+    return pieces.select("conv_id", "part", *named(formatted=formatted, loss_spans=_loss_spans("pieces")), "open_role")
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Add what formatted rows say: their ``turns`` (``role``, ``text``), and ``loss_text``, all that is masked in."""
     header, more, end = _any_of(template.begin, template.body), _any_of(template.more), _any_of(template.end)
-    messages = f"transform(array_remove(split(formatted, {end}), ''), message -> split(message, {header}))"
+    reopened = f"concat({template.header('open_role')}, substring(formatted, {len(template.more) + 1}))"
+    whole = f"IF(open_role IS NULL, formatted, {reopened})"
+    messages = f"transform(array_remove(split({whole}, {end}), ''), message -> split(message, {header}))"
     turn = f"struct({template.unescape('fields[1]')} AS role, {template.unescape('said')} AS text)"
     masked = template.unescape("substring(formatted, span.start + 1, span.end - span.start)")
     return formatted.select(
@@ -96,6 +108,18 @@ def _any_of(*markers: str) -> str:
     return quoted("|".join(map(re.escape, markers)))
 
 
+def _seams(parts: DataFrame) -> DataFrame:
+    """The parts whose first message ``resumes`` that of the part before, or whose last one ``goes_on`` in the next.
+
+    No text is read for this, and a conversation's task sees only two roles for each of its parts.
+    """
+    place = "struct(turn.turn, turn.role)"
+    edges = parts.groupBy("conv_id", "part").agg(*named(opener=f"min({place}).role", closer=f"max({place}).role"))
+    in_order = "OVER (PARTITION BY conv_id ORDER BY part)"
+    seams = named(resumes=f"opener = lag(closer) {in_order}", goes_on=f"closer = lead(opener) {in_order}")
+    return edges.select("conv_id", "part", *seams).where("resumes OR goes_on")
+
+
 def _merge_adjacent(turns: str) -> str:
     """Fold turns into messages of ``role`` and ``texts``."""
     return f"""
@@ -108,13 +132,14 @@ def _merge_adjacent(turns: str) -> str:
 
 
 def _pieces(messages: str, template: Template, trained_role: str) -> str:
-    """Each escaped text with the markers ``before`` and ``after`` it."""
-    header = f"concat({quoted(template.begin)}, {template.escape('message.role')}, {quoted(template.body)})"
+    """Each escaped text with the markers ``before`` and ``after`` it. No message begins or ends at a seam."""
+    begins = "place = 0 AND (number > 0 OR resumes IS NOT TRUE)"
+    ends = f"place = size(message.texts) - 1 AND (number < size({messages}) - 1 OR goes_on IS NOT TRUE)"
     return f"""
-        flatten(transform({messages}, message -> transform(message.texts, (said, place) -> struct(
-            IF(place = 0, {header}, {quoted(template.more)}) AS before,
+        flatten(transform({messages}, (message, number) -> transform(message.texts, (said, place) -> struct(
+            IF({begins}, {template.header("message.role")}, {quoted(template.more)}) AS before,
             {template.escape("said")} AS text,
-            IF(place = size(message.texts) - 1, {quoted(template.end)}, '') AS after,
+            IF({ends}, {quoted(template.end)}, '') AS after,
             message.role = {quoted(trained_role)} AS trained))))"""
 
 

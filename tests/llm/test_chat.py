@@ -50,6 +50,20 @@ def test_an_endless_conversation_is_formatted_in_parts_and_without_python(spark,
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 7])
+def test_where_parts_are_cut_changes_neither_text_nor_mask(spark, turns_per_part):
+    chance, roles = random.Random(11), ["user", "assistant", None]
+    rows = [(chance.choice([1, 2, None]), chance.randrange(90), chance.choice(roles), f"<s>{n}") for n in range(200)]
+    turns = frame(spark, TURNS, rows)
+    parts = read_back(format_conversations(turns, turns_per_part=turns_per_part)).orderBy("part").collect()
+    assert any(part.open_role is not None for part in parts)
+    for whole in read_back(format_conversations(turns)).collect():
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert "".join(part.loss_text for part in own) == whole.loss_text
+        assert [turn for part in own for turn in part.turns] == whole.turns
+
+
 @pytest.mark.parametrize("end", ["", "<|more|>", "<|a<|", r"<\n>"])
 def test_markers_that_could_be_confused_are_refused(end):
     with pytest.raises(ValueError):
