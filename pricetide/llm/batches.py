@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,7 @@ Columns = Sequence
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists or arrays, one for each column of ``schema``."""
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, 8 * CHUNK_BYTES)
+    _keep_batches_small(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
@@ -41,6 +41,17 @@ def map_chunks(
     return map_partitions(rows, lambda batches: map(work, chunks(batches, chunk_bytes)), schema)
 
 
+def text_score(spark: SparkSession, work: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that ``work`` gives to each ``text``, null counting as empty. Other columns stay in the JVM."""
+    _keep_batches_small(spark)
+
+    def score(text: pa.Array) -> pa.Array:
+        scores = [work(chunk["text"]) for chunk in chunks([pa.record_batch({"text": text})])]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
+
+    return F.arrow_udf(score, "DOUBLE")(F.expr("coalesce(STRING(text), '')"))
+
+
 def chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
     """Whole rows, at least one, with about ``chunk_bytes`` of ``text``."""
     for batch in filter(len, batches):
@@ -63,3 +74,8 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an array column of numbers; the inverse of ``lists``."""
     offsets = column.offsets.to_numpy()
     return column.flatten().to_numpy(), offsets - offsets[0]
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * CHUNK_BYTES)

@@ -27,6 +27,15 @@ class DomainModel:
     prior: np.ndarray
     log_likelihood: np.ndarray
 
+    def classify(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words of each text, and a row with its probability of each domain."""
+        rows, buckets = _buckets(documents)
+        tokens = np.bincount(rows, minlength=len(documents))
+        evidence = np.column_stack([np.bincount(rows, domain[buckets], len(tokens)) for domain in self.log_likelihood])
+        evidence = np.where(self.prior > 0, evidence / np.maximum(tokens / _EVIDENCE_WORDS, 1)[:, None], -np.inf)
+        odds = self.prior * np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return tokens, odds / odds.sum(axis=1, keepdims=True)
+
 
 def train_domains(
     docs: DataFrame, labelled: DataFrame, domains: Sequence[str], max_labelled: int = 20_000
@@ -59,12 +68,8 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """``doc_id``, ``n_tokens`` (its words) and ``posterior``, the probability of each of the model's domains."""
 
     def classify(chunk: pa.RecordBatch) -> Columns:
-        rows, buckets = _buckets(chunk["text"])
-        tokens = np.bincount(rows, minlength=len(chunk))
-        evidence = np.column_stack([np.bincount(rows, domain[buckets], len(chunk)) for domain in model.log_likelihood])
-        evidence = np.where(model.prior > 0, evidence / np.maximum(tokens / _EVIDENCE_WORDS, 1)[:, None], -np.inf)
-        odds = model.prior * np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        return chunk["doc_id"], tokens, rows_as_lists(odds / odds.sum(axis=1, keepdims=True))
+        tokens, posteriors = model.classify(chunk["text"])
+        return chunk["doc_id"], tokens, rows_as_lists(posteriors)
 
     return map_chunks(texts(docs), classify, "doc_id BIGINT, n_tokens BIGINT, posterior ARRAY<DOUBLE>")
 

@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import Batches, Columns, flat, map_partitions
+from pricetide.llm.batches import Batches, Columns, flat, map_partitions, text_score
 from pricetide.llm.corpus import one_per_id
 from pricetide.llm.domains import DomainModel, memberships
 from pricetide.sources.scratch import materialize
@@ -33,12 +33,12 @@ class _Descent:
     ceiling: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+    def rates(self, tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
         before = rates = np.full(len(posteriors), min(self.start, self.ceiling))
         for momentum, direction in self.steps:
             moved = rates + momentum * (rates - before) - posteriors @ direction
             before, rates = rates, np.clip(moved, 0, self.ceiling)
-        return rates
+        return np.where(tokens > 0, rates, 0)
 
 
 def mixing_rates(
@@ -62,21 +62,40 @@ def mixing_rates(
     the first is named. Rows without an id are left out, a repeated id counts once, other columns are ignored, and an
     empty table gives an empty result.
     """
-    shares = np.array([weights.get(domain, 0) for domain in model.domains], float)
-    if weights.keys() - set(model.domains) or (shares < 0).any() or not shares.sum() > 0:
-        raise ValueError(f"weights must be non-negative, not all zero, and for the domains {list(model.domains)}")
+    shares = _shares(model, weights)
     table = materialize(memberships(docs, model))
-    descent = _fit(table, shares / shares.sum(), total_tokens, max_rate, tolerance, max_steps)
+    descent = _fit(table, shares, total_tokens, max_rate, tolerance, max_steps)
 
     def with_rates(batches: Batches) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            tokens, posteriors = _arrays(batch)
-            yield *batch.columns, np.where(tokens > 0, descent.rates(posteriors), 0)
+            yield *batch.columns, descent.rates(*_arrays(batch))
 
     rated = map_partitions(table, with_rates, "doc_id BIGINT, n_tokens BIGINT, posterior ARRAY<DOUBLE>, rate DOUBLE")
     likeliest = F.element_at(F.lit(list(model.domains)), F.expr("INT(array_position(posterior, array_max(posterior)))"))
-    copies = F.expr(f"INT(floor(rate + pmod(xxhash64(doc_id, 'copies', {seed:d}), {2**30}) / {2**30}))")
-    return rated.select("doc_id", "n_tokens", "posterior", likeliest.alias("domain"), "rate", copies.alias("copies"))
+    copies = _copies(F.col("rate"), seed)
+    return rated.select("doc_id", "n_tokens", "posterior", likeliest.alias("domain"), "rate", copies)
+
+
+def mixture(
+    docs: DataFrame,
+    model: DomainModel,
+    weights: Mapping[str, float],
+    total_tokens: int | None = None,
+    max_rate: float = 8.0,
+    tolerance: float = 1e-3,
+    max_steps: int = 50,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that ``resample`` makes of ``mixing_rates`` with the same arguments, without shuffling a text.
+
+    Once fitted, a rate depends on nothing but the text. It is computed again in the task that repeats the document,
+    which costs a second classification and spares the join of the whole corpus with its rates.
+    """
+    shares = _shares(model, weights)
+    descent = _fit(materialize(memberships(docs, model)), shares, total_tokens, max_rate, tolerance, max_steps)
+    rate = text_score(docs.sparkSession, lambda documents: descent.rates(*model.classify(documents)))
+    counted = one_per_id(docs).select(F.expr("struct(*) AS row"), _copies(rate, seed))
+    return counted.selectExpr("inline(array_repeat(row, copies))")
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -86,6 +105,18 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return counted.selectExpr("inline(array_repeat(row, copies))")
 
 
+def _shares(model: DomainModel, weights: Mapping[str, float]) -> np.ndarray:
+    shares = np.array([weights.get(domain, 0) for domain in model.domains], float)
+    if weights.keys() - set(model.domains) or (shares < 0).any() or not shares.sum() > 0:
+        raise ValueError(f"weights must be non-negative, not all zero, and for the domains {list(model.domains)}")
+    return shares / shares.sum()
+
+
+def _copies(rate: Column, seed: int) -> Column:
+    luck = F.expr(f"pmod(xxhash64(BIGINT(doc_id), 'copies', {seed:d}), {2**30}) / {2**30}")
+    return F.floor(rate + luck).cast("int").alias("copies")
+
+
 def _fit(
     table: DataFrame, shares: np.ndarray, total_tokens: int | None, max_rate: float, tolerance: float, max_steps: int
 ) -> _Descent:
@@ -113,7 +144,7 @@ def _fit(
 
 
 def _expected_tokens(table: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
-    return _sum(table, lambda tokens, posteriors: (descent.rates(posteriors) * tokens) @ posteriors, domains)
+    return _sum(table, lambda tokens, posteriors: (descent.rates(tokens, posteriors) * tokens) @ posteriors, domains)
 
 
 def _sum(table: DataFrame, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import named
-from pricetide.llm.batches import Batches, Columns, flat, lists, map_chunks, map_partitions, rows_as_lists
+from pricetide.llm.batches import Batches, Columns, flat, lists, map_chunks, map_partitions, rows_as_lists, text_score
 from pricetide.llm.classifier_chain import Link, Presence, fit_chain, predict_chain
-from pricetide.llm.corpus import labelled_sample, texts
+from pricetide.llm.corpus import labelled_sample, one_per_id, texts
 from pricetide.llm.words import NOT_ALPHANUMERIC, Words, distinct_within, members
 from pricetide.sources.scratch import materialize
 
@@ -64,6 +64,18 @@ def score_toxicity(
     return scored.select("doc_id", *named(rejected=rejected, **{f"p_{name}": p for name, p in probability.items()}))
 
 
+def without_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_on: Sequence[str] | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """The documents that ``score_toxicity`` does not reject, with all their columns and their nulls as they are.
+
+    Each is judged in the task that reads it, so there is no join and no shuffle however many are rejected.
+    """
+    places = [model.categories.index(category) for category in reject_on or model.categories]
+    worst = text_score(docs.sparkSession, lambda documents: model.probabilities(documents)[:, places].max(axis=1))
+    return one_per_id(docs).where(worst < threshold)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from pricetide.llm.domains import train_domains
-from pricetide.llm.mixing import mixing_rates, resample
+from pricetide.llm.mixing import mixing_rates, mixture, resample
+from pricetide.sources.scratch import materialize
 from tests.frames import frame, rows_of
 
 DOMAINS = ["web", "code", "law"]
@@ -46,6 +47,14 @@ def test_pure_documents_are_placed_and_mixed_ones_stay_mixed(corpus):
             assert min(row.posterior[1:]) > 0.01
 
 
+def test_the_mixture_follows_the_rates_without_a_shuffle(as_at_scale, corpus):
+    docs, model, weights = materialize(corpus[0]), corpus[1], dict.fromkeys(DOMAINS, 1)
+    mixed = mixture(docs, model, weights, seed=3)
+    assert rows_of(mixed) == rows_of(resample(docs, mixing_rates(docs, model, weights, seed=3)))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_targets_out_of_reach_are_approached_and_logged(corpus, caplog):
     rates = mixing_rates(*corpus[:2], {"web": 1, "law": 9}, max_rate=2)
     assert "were not met" in caplog.text
@@ -59,7 +68,7 @@ def test_awkward_rows(spark, awkward):
     model = train_domains(awkward, labelled, DOMAINS)
     rates = mixing_rates(awkward, model, {"web": 1}, total_tokens=2 * 320_001)
     assert rows_of(rates, "doc_id", "domain", "copies") == [(doc, "web", 2 * (doc > 3)) for doc in range(1, 7)]
-    mixture = resample(awkward, rates)
-    assert (mixture.columns, rows_of(mixture, "doc_id")) == (awkward.columns, [(4,), (4,), (5,), (5,), (6,), (6,)])
+    for mixed in (resample(awkward, rates), mixture(awkward, model, {"web": 1}, total_tokens=2 * 320_001)):
+        assert (mixed.columns, rows_of(mixed, "doc_id")) == (awkward.columns, [(4,), (4,), (5,), (5,), (6,), (6,)])
     nothing = awkward.limit(0)
     assert mixing_rates(nothing, train_domains(nothing, labelled, DOMAINS), {"web": 1}).isEmpty()

@@ -5,7 +5,8 @@ import random
 import numpy as np
 
 from pricetide.llm.classifier_chain import Presence, fit_chain, predict_chain
-from pricetide.llm.toxicity import score_toxicity, train_toxicity
+from pricetide.llm.toxicity import score_toxicity, train_toxicity, without_toxic
+from pricetide.sources.scratch import materialize
 from tests.frames import frame, rows_of
 
 MARKERS = {"insult": ["blorp", "snarfle", "grubnik"], "threat": ["zapzap", "kaboom"]}
@@ -26,6 +27,14 @@ def test_unseen_documents_get_the_right_categories(spark, as_at_scale, documents
     assert rows_of(scores, "doc_id", "INT(p_insult > 0.5)", "INT(rejected)") == labels[450:]
 
 
+def test_rejected_documents_are_dropped_without_a_shuffle(spark, as_at_scale, documents, prose):
+    docs = documents(*(prose(40) + ["blorp"] * (number % 4 == 0) for number in range(200)))
+    model = train_toxicity(docs, spark.range(150).selectExpr("id AS doc_id", "id % 4 = 0 AS insult"), ["insult"])
+    kept = without_toxic(materialize(docs), model)
+    assert rows_of(kept) == rows_of(docs.where("doc_id % 4 > 0"))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_later_category_leans_on_an_earlier_one():
     """Thirty features mark both categories, but no text with one of the last five has a label for the second."""
     presence = Presence(np.arange(300), np.arange(300) // 10, size=600, width=30)
@@ -46,3 +55,6 @@ def test_awkward_rows(spark, awkward):
     for model in (train_toxicity(awkward, labels, ["toxic"]), train_toxicity(awkward.limit(0), labels, ["toxic"])):
         assert rows_of(score_toxicity(awkward, model), "doc_id", "rejected") == [(doc, False) for doc in range(1, 7)]
         assert score_toxicity(awkward.limit(0), model).isEmpty()
+    kept = without_toxic(awkward, model)
+    assert (kept.columns, rows_of(kept, "doc_id")) == (awkward.columns, [(doc,) for doc in range(1, 7)])
+    assert without_toxic(awkward.limit(0), model).isEmpty()
