@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.llm import queries
 from pricetide.llm.corpus import one_per_id, read_table
 from pricetide.llm.exact_dedup import exact_duplicates
-from pricetide.llm.mixing import resample
+from pricetide.llm.mixing import mixture
 from pricetide.llm.near_dedup import near_duplicates
+from pricetide.llm.toxicity import without_toxic
 from pricetide.sources.scratch import materialize, scratch_path, step_scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,7 +24,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, trained on the labelled ones among ``docs``, finds toxic."""
-    return _without(docs, queries.toxicity_scores(spark, sf_dir, docs).where("rejected"))
+    model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    return without_toxic(docs.select(*COLUMNS), model, queries.REJECTED_CATEGORIES)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each language has its share of the tokens."""
-    return resample(docs.select(*COLUMNS), queries.language_mixture(spark, sf_dir, docs))
+    model = queries.language_classifier(docs, read_table(spark, sf_dir, "labels"))
+    return mixture(docs.select(*COLUMNS), model, queries.LANGUAGE_WEIGHTS)
 
 
 STAGES = [

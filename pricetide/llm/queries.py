@@ -11,7 +11,7 @@ from pricetide.functions import named, quoted
 from pricetide.llm.chat import TURNS_PER_PART, format_conversations, read_back
 from pricetide.llm.corpus import read_table, texts
 from pricetide.llm.decontamination import contamination
-from pricetide.llm.domains import train_domains
+from pricetide.llm.domains import DomainModel, train_domains
 from pricetide.llm.exact_dedup import exact_duplicates, text_digests
 from pricetide.llm.lm_scoring import score_documents, train_language_model
 from pricetide.llm.mixing import mixing_rates
@@ -19,7 +19,7 @@ from pricetide.llm.near_dedup import near_duplicates
 from pricetide.llm.pii import find_personal_data, label_by_patterns, train_tagger
 from pricetide.llm.pii_patterns import KINDS
 from pricetide.llm.substring_dedup import remove_repeats
-from pricetide.llm.toxicity import score_toxicity, train_toxicity
+from pricetide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from pricetide.llm.url_rules import judge_urls
 from pricetide.operators.joins import lookup, measured
 
@@ -32,6 +32,7 @@ URL_RULES = (
 )
 # The share of the mixture's tokens that each language is to have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+REJECTED_CATEGORIES = ("toxic",)
 IS_HELD_OUT = "crc32(STRING(doc_id)) % 10 = 0"
 
 
@@ -68,19 +69,28 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
-def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Predict low quality and then toxicity for every document, and reject the toxic ones."""
-    docs = read_table(spark, folder, "documents") if docs is None else docs
-    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS low_quality", "toxic")
-    return score_toxicity(docs, train_toxicity(docs, labels, ["low_quality", "toxic"]), reject_on=["toxic"])
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")), REJECTED_CATEGORIES)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The chain from low quality to toxicity that the labelled ones among ``docs`` teach."""
+    categories = labels.selectExpr("doc_id", "1 - quality AS low_quality", "toxic")
+    return train_toxicity(docs, categories, ["low_quality", "toxic"])
 
 
-def language_mixture(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the rate at which the corpus meets its language weights, learnt from the labelled ones."""
-    docs = read_table(spark, folder, "documents") if docs is None else docs
-    labels = read_table(spark, folder, "labels").select("doc_id")
-    labelled = docs.selectExpr("doc_id", "lang AS domain").join(labels, "doc_id", "left_semi")
-    return mixing_rates(docs, train_domains(docs, labelled, list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS)
+    docs = read_table(spark, folder, "documents")
+    return mixing_rates(docs, language_classifier(docs, read_table(spark, folder, "labels")), LANGUAGE_WEIGHTS)
+
+
+def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainModel:
+    """Languages as domains, learnt from the ``lang`` of the labelled ones among ``docs``."""
+    labelled = docs.selectExpr("doc_id", "lang AS domain").join(labels.select("doc_id"), "doc_id", "left_semi")
+    return train_domains(docs, labelled, list(LANGUAGE_WEIGHTS))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
